@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from tallyworks.operators.reshape import union_labelled
 from tallyworks.sources.stored import publish_all
 from tallyworks.sources.tables import table_path
 
+# Keys other than the book's may be numbers or codes, so they are compared as text.
 BOOKSTORE = {
     "books": """
         book_id bigint, author_id string, title string, num_pages bigint, publication_date date,
@@ -31,21 +31,14 @@ MANY_RATINGS = 50
 
 
 def bookstore_report(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
-    """Answer the bookstore's questions from its five Parquet tables."""
-    tables = {name: spark.read.parquet(table_path(tables_dir, name)) for name in BOOKSTORE}
-    return report_on_tables(spark, tables, output_dir)
+    """Count recent books, and find the leading publisher, the best author and raters' habits.
 
-
-def report_on_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
-) -> DataFrame:
-    """Count recent books, and find the leading publisher, the best author and heavy raters' habits.
-
-    The tables may come from files or a database, and are cast to their declared schemas.
+    ``tables_dir`` holds the five Parquet tables, which are cast to their declared schemas.
     Publishes ``book_feedback`` and ``answers``, and returns the last.
     """
     books, authors, publishers, ratings, reviews = (
-        tables[name].to(StructType.fromDDL(schema)) for name, schema in BOOKSTORE.items()
+        spark.read.parquet(table_path(tables_dir, name)).to(StructType.fromDDL(schema))
+        for name, schema in BOOKSTORE.items()
     )
     answers = {
         "recent_books": feedback.count_after(books, RECENT_AFTER),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -22,7 +22,7 @@ from tallyworks.workspace import map_concurrently
 class KMeansSearch:
     """How hard k-means looks: its independent starts, and when each of them stops."""
 
-    starts: int = 4
+    starts: int = 3
     iterations: int = 50
     tolerance: float = 0.01
     seeding_passes: int = 2
@@ -30,15 +30,15 @@ class KMeansSearch:
 
 
 # The leaves of a hierarchy only have to be small, not optimal.
-LEAF_SEARCH = KMeansSearch(starts=1, iterations=5, seeding_passes=3)
-LEAVES = 128
+LEAF_SEARCH = KMeansSearch(starts=1, iterations=5)
+LEAVES = 64
 
 
 def kmeans_segments(
     df: DataFrame, key: str, features: Sequence[str], k: int, search: KMeansSearch = KMeansSearch()
 ) -> DataFrame:
     """Add each row's ``cluster_no`` and its ``squared_distance`` to that cluster's mean."""
-    assigned = _assign(df, key, features, k, search)
+    assigned = _assign(df, key, features, k, k, search)
     clusters = _measure(assigned, len(features))
     means = [
         _by_cluster(clusters.numbers, clusters.means[:, axis].tolist(), "double")
@@ -58,7 +58,7 @@ def hierarchical_segments(
     """
     if max(cuts) > leaves:
         raise ValueError(f"{leaves} leaves can't be cut into {max(cuts)} clusters")
-    assigned = _assign(df, key, features, leaves, LEAF_SEARCH)
+    assigned = _assign(df, key, features, leaves, max(cuts), LEAF_SEARCH)
     clusters = _measure(assigned, len(features))
     labels = ward_cuts(clusters.means, clusters.sizes, cuts)
     return assigned.select(
@@ -121,28 +121,37 @@ class _Clusters:
 
 
 def _assign(
-    df: DataFrame, key: str, features: Sequence[str], k: int, search: KMeansSearch
+    df: DataFrame, key: str, features: Sequence[str], k: int, needed: int, search: KMeansSearch
 ) -> DataFrame:
-    """Add the standardized ``point`` and its ``cluster_no`` under the best of several starts."""
+    """Add the standardized ``point`` and its ``cluster_no``, using at least ``needed`` of ``k``."""
     scaler = Scaler.fit(df, features)
     points = scaler.with_features(df)
     if scaler.n_rows == 0:
         return points.withColumn("cluster_no", F.lit(0))
 
     with fitting_rows(points.select(key, "features"), key, scaler.n_rows) as cached:
-
-        def fit(start: int) -> KMeansModel:
-            return KMeans(
-                k=k,
-                maxIter=search.iterations,
-                tol=search.tolerance,
-                initSteps=search.seeding_passes,
-                seed=search.seed + start,
-                predictionCol="cluster_no",
-            ).fit(cached)
-
-        models = map_concurrently(df.sparkSession, fit, range(search.starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        model = _best_fit(cached, k, search)
+        if np.count_nonzero(model.summary.clusterSizes) < min(needed, scaler.n_rows):
+            # Seeding can overlook a rare point among many copies of others. Each pass finds one.
+            model = _best_fit(cached, k, replace(search, seeding_passes=needed))
+    return model.transform(points)
+
+
+def _best_fit(rows: DataFrame, k: int, search: KMeansSearch) -> KMeansModel:
+    def fit(start: int) -> KMeansModel:
+        return KMeans(
+            k=k,
+            maxIter=search.iterations,
+            tol=search.tolerance,
+            initSteps=search.seeding_passes,
+            seed=search.seed + start,
+            predictionCol="cluster_no",
+            # The block solver fails when there are fewer than k distinct points.
+            solver="row",
+        ).fit(rows)
+
+    models = map_concurrently(rows.sparkSession, fit, range(search.starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _measure(assigned: DataFrame, dimensions: int) -> _Clusters:

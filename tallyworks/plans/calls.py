@@ -30,7 +30,7 @@ FEATURES = (
 CLUSTERS = 4
 
 # A few very busy operators give k-means many poor local optima, so it gets extra starts.
-CLUSTER_SEARCH = KMeansSearch(starts=8)
+CLUSTER_SEARCH = KMeansSearch(starts=6)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyworks.operators.columns import normalized_names
 
 # Spark reads an empty field and a quoted empty text alike unless null has a marker of its own.
 # U+FFFF is not a character, so no text holds it.
-NULL_MARKER = "￿"
+NULL_MARKER = "\uffff"
 
 
 def read_csv(

@@ -27,7 +27,8 @@ def read_multi_delimited(
     fields = F.col("fields")
     lines = (
         spark.read.text(path)
-        .withColumn("fields", F.split("value", pattern, -1))
+        # Behind a generator, the split isn't repeated in every filter that mentions a field.
+        .withColumn("fields", F.explode(F.array(F.split("value", pattern, -1))))
         .where(fields != F.lit(declared.names))
     )
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -48,6 +50,13 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
         assert same, f"found {found}, expected {wanted}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     plain = [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
     return sorted(plain, key=lambda row: [(v is not None, _sortable(v)) for v in row])
