@@ -31,6 +31,7 @@ from tallyworks.timerange import TimeRange
 COMMANDS: dict[str, Callable[..., Any]] = {
     "unit-economics": site.unit_economics_report,
     "merge-first-seen": site.merge_first_seen,
+    "idea-priorities": experiment.idea_priorities,
     "experiment-report": experiment.experiment_report,
     "experiment-stream": update_daily_metrics,
     "feed-refresh": feed.refresh_rollups,

@@ -23,6 +23,6 @@ def festival_table(
 
 
 def festival_demand(spark: SparkSession, weeks_csv: str, output_dir: str) -> DataFrame:
-    """Test whether festival weeks sell a different number of tickets, and publish the ``verdict``."""
+    """Test whether ticket sales differ in festival weeks, and publish the ``verdict``."""
     weeks = read_csv(spark, weeks_csv, WEEKLY_TICKETS)
     return publish(festival_effect(weeks), output_dir, "verdict")

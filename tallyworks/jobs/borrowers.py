@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.categories import bucketize
-from tallyworks.functions.numeric import format_percent
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.functions.numeric import format_percent, or_zero
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators.aggregates import target_rate
+from tallyworks.operators.cleaning import replace_values
 from tallyworks.operators.lemmas import keyword_category
 from tallyworks.operators.ordered import number_rows
 from tallyworks.operators.quality import reconcile_counts
@@ -16,7 +17,10 @@ from tallyworks.operators.ranking import highest_first
 from tallyworks.plans import borrowers
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.stored import publish, publish_all
+from tallyworks.sources.stored import publish_all
+
+# The report fixes the stand-in for an unknown gender, whichever is commoner in one export.
+ASSUMED_GENDER = {"XNA": "F"}
 
 # The monthly incomes at which a new band starts. A band is labelled by its start.
 INCOME_EDGES = (25_000, 50_000, 100_000, 200_000, 500_000, 1_000_000)
@@ -36,30 +40,36 @@ def default_report(
     Publishes ``applicants``, ``repairs``, ``repeats`` and ``ranked_rates``, and returns the rates.
     ``lexicon_csv`` replaces the built-in table of word forms.
     """
-    (raw,) = parse_once(read_csv(spark, applications_csv, schemas.BORROWERS))
     if lexicon_csv is None:
         lexicon = borrowers.lexicon_table(spark)
     else:
         lexicon = read_csv(spark, lexicon_csv, borrowers.LEXICON_SCHEMA)
-
-    banded = borrowers.repair_applications(raw).withColumn(
-        "income_band", bucketize("total_income", INCOME_EDGES, (0, *INCOME_EDGES))
-    )
-    purposes = keyword_category(raw, "row_no", "purpose", borrowers.PURPOSE_KEYWORDS, lexicon)
-    categorized = banded.join(purposes.toDF("row_no", "purpose_category"), "row_no", "left")
-    applicants = publish(categorized, output_dir, "applicants")
+    with parsed_once(read_csv(spark, applications_csv, schemas.BORROWERS)) as (raw,):
+        outputs = {
+            "applicants": lambda: _applicants(raw, lexicon),
+            "repairs": borrowers.repair_counts(raw),
+        }
+        applicants = publish_all(spark, outputs, output_dir)["applicants"]
 
     rates = target_rate(applicants, FACTORS, "debt").withColumnsRenamed(
         {"n": "applicants", "positives": "defaults", "percent": "default_pct"}
     )
     outputs = {
         "ranked_rates": lambda: _ranked(rates),
-        "repairs": borrowers.repair_counts(raw),
         "repeats": reconcile_counts(applicants, {"raw": F.col("copies"), "distinct": F.lit(1)}),
     }
     return publish_all(spark, outputs, output_dir)["ranked_rates"].select(*rates.columns)
 
 
+def _applicants(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
+    repaired = borrowers.repair_applications(replace_values(raw, "gender", ASSUMED_GENDER))
+    band = bucketize(or_zero("total_income"), INCOME_EDGES, (0, *INCOME_EDGES))
+    purposes = keyword_category(raw, "row_no", "purpose", borrowers.PURPOSE_KEYWORDS, lexicon)
+    return repaired.withColumn("income_band", band).join(
+        purposes.withColumnRenamed("category", "purpose_category"), "row_no", "left"
+    )
+
+
 def _ranked(rates: DataFrame) -> DataFrame:
     labelled = rates.withColumn("default_rate", format_percent(F.col("default_pct") / 100))
     return number_rows(labelled, ["factor"], highest_first("default_pct", "label"))

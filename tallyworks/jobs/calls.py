@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import strip_offset
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators import dashboards
 from tallyworks.operators.aggregates import aggregate, with_share
 from tallyworks.operators.quality import require_none
@@ -70,9 +70,9 @@ def dashboard_panels(
 
     Publishes ``unreadable_dates`` and ``panels``, and returns the last.
     """
-    (calls,) = parse_once(read_csv(spark, calls_csv, schemas.CALL_STATS))
-    outputs = {
-        "unreadable_dates": dashboards.unreadable_call_dates(calls),
-        "panels": dashboards.call_overview(calls, directions, internal),
-    }
-    return publish_all(spark, outputs, output_dir)["panels"]
+    with parsed_once(read_csv(spark, calls_csv, schemas.CALL_STATS)) as (calls,):
+        outputs = {
+            "unreadable_dates": dashboards.unreadable_call_dates(calls),
+            "panels": dashboards.call_overview(calls, directions, internal),
+        }
+        return publish_all(spark, outputs, output_dir)["panels"]

@@ -1,4 +1,4 @@
-"""The closing report of an A/B experiment."""
+"""Choosing what to test, and the closing report of an A/B experiment."""
 
 from __future__ import annotations
 
@@ -6,14 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import day_of
-from tallyworks.jobs.ingest import parse_once
-from tallyworks.operators import experiments
+from tallyworks.jobs.ingest import parsed_once
+from tallyworks.operators import experiments, priorities
 from tallyworks.operators.columns import decimals_to_doubles
 from tallyworks.operators.reshape import union_labelled
 from tallyworks.plans.experiment import FIXED_LIMITS, UPPER_PERCENTILES
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.stored import publish, publish_all
+from tallyworks.sources.stored import publish_all
+from tallyworks.workspace import map_concurrently, materialize
+
+IDEAS = "hypothesis string, reach int, impact int, confidence int, efforts int"
+
+
+def idea_priorities(spark: SparkSession, ideas_csv: str, output_dir: str) -> DataFrame:
+    """Rank a file of growth ideas by their ICE and RICE scores."""
+    return publish_priorities(read_csv(spark, ideas_csv, IDEAS), output_dir)
+
+
+def publish_priorities(ideas: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the ``invalid_ideas`` and the ``priorities`` of the others, and return the latter."""
+    outputs = {
+        "invalid_ideas": priorities.invalid_ideas(ideas),
+        "priorities": priorities.prioritize(ideas).drop(*priorities.SCORES),
+    }
+    return publish_all(ideas.sparkSession, outputs, output_dir)["priorities"]
 
 
 def experiment_report(
@@ -24,26 +41,30 @@ def experiment_report(
     Publishes ``inputs`` (repeats, groups and period), ``cumulative``, ``percentiles``,
     ``abnormal_buyers`` and ``verdict``, and returns the last.
     """
-    orders, visits = parse_once(
+    with parsed_once(
         read_csv(spark, orders_csv, schemas.SITE_ORDERS),
         read_csv(spark, visits_csv, schemas.SITE_VISITS),
-    )
-
-    def verdict() -> DataFrame:
-        abnormal = experiments.abnormal_users(orders, {"fixed": FIXED_LIMITS})
-        return experiments.verdict(orders, visits, publish(abnormal, output_dir, "abnormal_buyers"))
+    ) as (raw_orders, visits):
+        found = {"orders": _groups(raw_orders, "buy_ts"), "visits": _groups(visits, "start_ts")}
+        prepared = [
+            experiments.experiment_orders(raw_orders),
+            experiments.daily_visitors(visits),
+            union_labelled(found, "input"),
+        ]
+        orders, visitors, inputs = map_concurrently(spark, materialize, prepared)
 
-    inputs = {"orders": _groups_found(orders, "buy_ts"), "visits": _groups_found(visits, "start_ts")}
+    abnormal = experiments.abnormal_users(orders, {"fixed": FIXED_LIMITS})
     outputs = {
-        "verdict": verdict,
+        "verdict": lambda: experiments.verdict(orders, visitors, abnormal),
         "percentiles": lambda: experiments.order_percentiles(orders, UPPER_PERCENTILES),
-        "inputs": union_labelled(inputs, "input"),
-        "cumulative": decimals_to_doubles(experiments.cumulative_metrics(orders, visits)),
+        "cumulative": decimals_to_doubles(experiments.cumulative_metrics(orders, visitors)),
+        "abnormal_buyers": abnormal,
+        "inputs": inputs,
     }
     return publish_all(spark, outputs, output_dir)["verdict"]
 
 
-def _groups_found(rows: DataFrame, time: str) -> DataFrame:
+def _groups(rows: DataFrame, time: str) -> DataFrame:
     """Per value of the group column, unexpected ones included: rows, repeats and period."""
     return (
         rows.groupBy(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import all_present
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.ml.classification import classification_metrics
 from tallyworks.ml.features import TEST
 from tallyworks.operators.reshape import union_labelled
@@ -17,17 +17,18 @@ from tallyworks.sources.stored import publish, publish_all
 
 
 def churn_model_report(spark: SparkSession, members_csv: str, output_dir: str) -> DataFrame:
-    """Train a logistic regression and a random forest, and judge both on the same held-out members.
+    """Train a logistic regression and a random forest, and score both on the same held-out members.
 
     Publishes ``left_out``, ``logistic_predictions``, ``forest_predictions`` and ``metrics``, and
     returns the last.
     """
-    (members,) = parse_once(read_csv(spark, members_csv, schemas.GYM_MEMBERS))
-    outputs = {
-        f"{model}_predictions": predictions.where(F.col("split") == TEST)
-        for model, predictions in churn_predictions(members, list(MODELS)).items()
-    }
-    stored = publish_all(spark, {**outputs, "left_out": _left_out(members)}, output_dir)
+    export = read_csv(spark, members_csv, schemas.GYM_MEMBERS, line_breaks=False)
+    with parsed_once(export) as (members,):
+        outputs = {
+            f"{model}_predictions": predictions.where(F.col("split") == TEST)
+            for model, predictions in churn_predictions(members, list(MODELS)).items()
+        }
+        stored = publish_all(spark, {**outputs, "left_out": _left_out(members)}, output_dir)
     metrics = {
         model: classification_metrics(stored[f"{model}_predictions"], LABEL) for model in MODELS
     }

@@ -1,23 +1,27 @@
-"""The first step of every job that starts from text files."""
+"""The first step of a job that reads the same text files for several outputs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from tallyworks.workspace import map_concurrently, run_folder
+from tallyworks.workspace import map_concurrently, scratch_folder
 
 
-def parse_once(*exports: DataFrame) -> list[DataFrame]:
-    """Copy text exports to Parquet in the shared folder, and return the copies.
+@contextmanager
+def parsed_once(*exports: DataFrame) -> Iterator[list[DataFrame]]:
+    """Parquet copies of text exports, which last as long as the ``with`` block.
 
-    A job has many outputs. This way the text is parsed once rather than for each of them, they
-    all see the same rows, and each reads only the columns it needs.
+    The text is parsed once rather than for each output, all outputs see the same rows, and each
+    reads only the columns it needs.
     """
     spark = exports[0].sparkSession
+    with scratch_folder(spark) as scratch:
 
-    def copy(export: DataFrame) -> DataFrame:
-        path = run_folder(spark, "parsed")
-        export.write.parquet(path)
-        return spark.read.schema(export.schema).parquet(path)
+        def copy(number: int) -> DataFrame:
+            exports[number].write.parquet(f"{scratch}/{number}")
+            return spark.read.schema(exports[number].schema).parquet(f"{scratch}/{number}")
 
-    return map_concurrently(spark, copy, exports)
+        yield map_concurrently(spark, copy, range(len(exports)))

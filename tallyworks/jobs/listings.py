@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import ratio
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators.filters import filter_ranges, within_bounds
 from tallyworks.operators.quality import null_profile, reconcile_counts
 from tallyworks.operators.quantiles import quantiles
@@ -49,17 +49,17 @@ def price_report(spark: SparkSession, listings_tsv: str, output_dir: str) -> Dat
     Publishes ``missing_values``, ``listings``, ``outlier_stages`` and ``price_factors``, and
     returns the last.
     """
-    (raw,) = parse_once(read_csv(spark, listings_tsv, schemas.FLAT_LISTINGS, separator="\t"))
-    listings = prepare_listings(raw)
     each_bound = (within_bounds({name: bounds}) for name, bounds in TYPICAL.items())
     stages = dict(zip(["raw", *TYPICAL], accumulate(each_bound, and_, initial=F.lit(True))))
-    outputs = {
-        "price_factors": lambda: _price_factors(filter_ranges(listings, TYPICAL)),
-        "missing_values": null_profile(raw),
-        "listings": listings,
-        "outlier_stages": reconcile_counts(raw, stages),
-    }
-    return publish_all(spark, outputs, output_dir)["price_factors"]
+    export = read_csv(spark, listings_tsv, schemas.FLAT_LISTINGS, separator="\t")
+    with parsed_once(export) as (raw,):
+        outputs = {
+            "listings": prepare_listings(raw),
+            "missing_values": null_profile(raw),
+            "outlier_stages": reconcile_counts(raw, stages),
+        }
+        listings = publish_all(spark, outputs, output_dir)["listings"]
+    return publish(_price_factors(filter_ranges(listings, TYPICAL)), output_dir, "price_factors")
 
 
 def _price_factors(listings: DataFrame) -> DataFrame:

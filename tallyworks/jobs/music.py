@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.categories import ALL, in_daypart
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators.filters import filter_in
 from tallyworks.operators.quality import duplicate_report, null_profile, require_none
 from tallyworks.operators.ranking import top_k_per_group
@@ -30,19 +30,19 @@ def city_taste_report(spark: SparkSession, plays_csv: str, output_dir: str) -> D
     The export starts with an index column, and its other columns are taken by position. Publishes
     ``plays``, ``nulls``, ``repeats`` and ``top_genres``, and returns the last.
     """
-    (raw,) = parse_once(
-        read_csv(spark, plays_csv, schemas.MUSIC_PLAYS, drop_index=True, by_position=True)
-    )
-    plays = publish(clean_plays(raw), output_dir, "plays")
-    require_none(filter_in(plays, {"genre_name": GENRE_SYNONYMS}), "a genre synonym remains")
-
+    export = read_csv(spark, plays_csv, schemas.MUSIC_PLAYS, drop_index=True, by_position=True)
+    with parsed_once(export) as (raw,):
+        plays = publish(clean_plays(raw), output_dir, "plays")
+        require_none(filter_in(plays, {"genre_name": GENRE_SYNONYMS}), "a genre synonym remains")
+        outputs = {
+            name: union_labelled({"raw": report(raw), "clean": report(plays)}, "stage")
+            for name, report in (("nulls", null_profile), ("repeats", duplicate_report))
+        }
+        outputs["top_genres"] = _top_genres(plays)
+        return publish_all(spark, outputs, output_dir)["top_genres"]
+
+
+def _top_genres(plays: DataFrame) -> DataFrame:
     slots = {name: in_daypart("weekday", "play_time", *slot) for name, slot in SLOTS.items()}
     slotted = overlapping_groups(plays, "slot", {ALL: F.lit(True), **slots})
-    outputs = {
-        "nulls": union_labelled({"raw": null_profile(raw), "clean": null_profile(plays)}, "stage"),
-        "repeats": union_labelled(
-            {"raw": duplicate_report(raw), "clean": duplicate_report(plays)}, "stage"
-        ),
-        "top_genres": top_k_per_group(slotted, ["city", "slot"], "genre_name", TOP_PLACES, "plays"),
-    }
-    return publish_all(spark, outputs, output_dir)["top_genres"]
+    return top_k_per_group(slotted, ["city", "slot"], "genre_name", TOP_PLACES, "plays")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs.ingest import parse_once
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators import audience, cohorts, marketing
 from tallyworks.operators.columns import decimals_to_doubles
 from tallyworks.sources import schemas
@@ -21,18 +21,19 @@ def unit_economics_report(
     The exports start with an index column. Publishes ``active_users``, ``retention``,
     ``source_economics`` and ``cohort_economics``, and returns the last.
     """
-    visits, orders, costs = parse_once(
+    with parsed_once(
         read_csv(spark, visits_csv, schemas.SITE_VISITS, drop_index=True),
         read_csv(spark, orders_csv, schemas.SITE_ORDERS, drop_index=True),
         read_csv(spark, costs_csv, schemas.AD_COSTS, drop_index=True, line_breaks=False),
-    )
-    outputs = {
-        "active_users": audience.active_users(visits),
-        "retention": cohorts.cohort_retention(visits, "uid", "start_ts"),
-        "source_economics": decimals_to_doubles(marketing.source_economics(visits, orders, costs)),
-        "cohort_economics": decimals_to_doubles(marketing.cohort_romi(orders, costs)),
-    }
-    return publish_all(spark, outputs, output_dir)["cohort_economics"]
+    ) as (visits, orders, costs):
+        by_source = marketing.source_economics(visits, orders, costs)
+        outputs = {
+            "active_users": audience.active_users(visits),
+            "retention": cohorts.cohort_retention(visits, "uid", "start_ts"),
+            "source_economics": decimals_to_doubles(by_source),
+            "cohort_economics": decimals_to_doubles(marketing.cohort_romi(orders, costs)),
+        }
+        return publish_all(spark, outputs, output_dir)["cohort_economics"]
 
 
 def merge_first_seen(spark: SparkSession, visits_parquet: str, output_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def predict(
     lowest, highest = training.agg(F.min(label), F.max(label)).first()
 
     def decided(scored: DataFrame, probability: Column) -> DataFrame:
+        predicted = F.when(F.col("probability") > DECISION_THRESHOLD, 1).otherwise(0)
         chances = scored.select(key, "split", label, probability.alias("probability"))
-        return chances.withColumn("predicted", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+        return chances.withColumn("predicted", predicted)
 
     if lowest == highest:
         return dict.fromkeys(learners, decided(rows, F.lit(lowest).cast("double")))

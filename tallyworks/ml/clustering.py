@@ -109,7 +109,11 @@ def renumber_by_outcome(segments: DataFrame, outcome: str) -> DataFrame:
 
 def cluster_report(segments: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
     """Per cluster: its size, the rows with an outcome and their mean, and the feature means."""
-    portrait = {"members": F.count("*"), "labelled": F.count(outcome), "mean_outcome": F.avg(outcome)}
+    portrait = {
+        "members": F.count("*"),
+        "labelled": F.count(outcome),
+        "mean_outcome": F.avg(outcome),
+    }
     return aggregate(segments, ["cluster_no"], portrait | {name: F.avg(name) for name in features})
 
 

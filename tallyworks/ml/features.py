@@ -19,7 +19,7 @@ TEST_SHARE = 0.3
 DRAW_RESOLUTION = 1_000_000
 
 # Fewer rows than this aren't worth a task of their own in an iterative fit.
-ROWS_PER_FIT_TASK = 2_500
+ROWS_PER_FIT_TASK = 5_000
 
 
 def behaviour_means(measures: Mapping[str, ColumnOrName]) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.core import ColumnOrName, all_present, as_column, named, varies
 from tallyworks.functions.numeric import divide_half_even, ratio
-from tallyworks.operators.joins import as_lookup, equi_join
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordered import preceding_sum
 from tallyworks.operators.ranking import highest_first
 from tallyworks.operators.reshape import labelled_rows, melt
@@ -67,7 +67,7 @@ def mean_and_modes(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         ratio(F.sum(F.col(value).cast("double") * F.col("_uses")), F.sum("_uses")).alias("mean"),
         F.max("_uses").alias("_uses"),
     )
-    most_frequent = equi_join(counts, as_lookup(summary), [*by, "_uses"], null_safe=True)
+    most_frequent = Lookup(summary).join_onto(counts, [*by, "_uses"], null_safe=True)
     return most_frequent.groupBy(*by, "n", "mean").agg(
         F.sort_array(F.collect_list(value)).alias("modes")
     )

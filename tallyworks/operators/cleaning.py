@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyworks.functions.numeric import round_half_even
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.quantiles import quantiles
 from tallyworks.operators.ranking import highest_first
 from tallyworks.operators.reshape import melt
@@ -58,6 +59,18 @@ def fill_missing_where(df: DataFrame, column: str, condition: Column, value: Any
     return df.withColumn(column, F.coalesce(column, F.when(condition, value)))
 
 
+def replace_values(df: DataFrame, column: str, mapping: Mapping[Any, Any] | DataFrame) -> DataFrame:
+    """Recode whole values, such as sentinels and synonyms; all others stay.
+
+    A large mapping can be a table of old and new values. Of several new ones, the lowest is used.
+    """
+    if not isinstance(mapping, DataFrame):
+        return df.replace(dict(mapping), subset=[column])
+    entries = mapping.toDF(column, "_new").groupBy(column).agg(F.min("_new").alias("_new"))
+    matched = Lookup(entries).join_onto(df, [column], "left")
+    return matched.withColumn(column, F.coalesce("_new", column)).select(*df.columns)
+
+
 def fold_case(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Put text columns in lower case, in any script."""
     return df.withColumns({name: F.lower(name) for name in columns})

@@ -12,7 +12,7 @@ from tallyworks.operators.significance import t_test
 
 
 def city_arrivals(flights: DataFrame) -> DataFrame:
-    """Per ``city``: its flights, and their mean number on the dates of ``arrival_time`` with any."""
+    """Per ``city``: its flights, and their mean number per date of ``arrival_time``."""
     dated = flights.withColumn("day", day_of("arrival_time"))
     daily = aggregate(dated, ["city", "day"], {"flights": F.count("*")})
     return aggregate(

@@ -1,7 +1,8 @@
 """A/B tests of a shop: daily progress, abnormal buyers and the verdict.
 
-Orders and visits are as in :mod:`tallyworks.operators.cohorts`, with a ``test_group``. Only rows
-of groups ``A`` (control) and ``B`` take part, and a user seen in both counts in each.
+Only rows whose ``test_group`` is ``A`` (control) or ``B`` take part, and a user seen in both counts
+in each. The analyses take ``orders`` from :func:`experiment_orders` and ``visitors`` from
+:func:`daily_visitors`, so a report that runs several of them prepares each input once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tallyworks.functions.numeric import lift, money, ratio, round_half_even
 from tallyworks.functions.temporal import day_of
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.cohorts import distinct_orders
-from tallyworks.operators.joins import as_lookup
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.quantiles import quantiles
 from tallyworks.operators.reshape import (
     aggregate_cases,
@@ -50,13 +51,26 @@ def in_experiment(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(GROUP).isin(CONTROL, VARIANT) & F.col("uid").isNotNull())
 
 
-def cumulative_metrics(orders: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each group's totals, order value and conversion up to every date on which it has an order."""
-    buyers = running_distinct(
-        in_experiment(orders).withColumn("day", day_of("buy_ts")), [GROUP], "day", "uid", "buyers"
+def experiment_orders(raw_orders: DataFrame) -> DataFrame:
+    """Each order of the two groups once, with its ``day``."""
+    dated = in_experiment(raw_orders).withColumn("day", day_of("buy_ts"))
+    return distinct_orders(dated, GROUP, "uid", "day", "revenue")
+
+
+def daily_visitors(visits: DataFrame) -> DataFrame:
+    """The distinct ``visitors`` of each group and ``day``."""
+    return (
+        in_experiment(visits)
+        .groupBy(GROUP, day_of("start_ts").alias("day"))
+        .agg(F.count_distinct("uid").alias("visitors"))
     )
+
+
+def cumulative_metrics(orders: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Each group's totals, order value and conversion up to every date on which it has an order."""
+    buyers = running_distinct(orders, [GROUP], "day", "uid", "buyers")
     return (
-        _progress(orders, visits)
+        _progress(orders, visitors)
         .join(buyers, [GROUP, "day"])
         .select(
             GROUP,
@@ -71,14 +85,14 @@ def cumulative_metrics(orders: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def lift_series(orders: DataFrame, visits: DataFrame) -> DataFrame:
+def lift_series(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """B's cumulative order value and conversion relative to A's, on the dates A has orders."""
     lifts = {
         f"{metric}_lift": lift(_of_group(VARIANT, metric), _of_group(CONTROL, metric))
         for metric in ("avg_check", "conversion")
     }
     return (
-        _progress(orders, visits)
+        _progress(orders, visitors)
         .groupBy(F.col("day").alias("order_date"))
         .agg(*named(lifts), F.max(F.col(GROUP) == CONTROL).alias("has_control"))
         .where("has_control")
@@ -86,12 +100,12 @@ def lift_series(orders: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def daily_report(orders: DataFrame, visits: DataFrame) -> DataFrame:
+def daily_report(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """One wide row per date with orders in A: both groups' daily and cumulative figures.
 
     A figure and its running total are null on a day when the group has none of it.
     """
-    entries = union_all([_daily_orders(orders), _daily_visitors(visits)])
+    entries = union_all([_daily_orders(orders), visitors])
     sources = {"orders": "n_orders", "revenue": "revenue", "visitors": "visitors"}
     totals = running_total(
         entries, [GROUP], "day", {f"cum_{name}": source for name, source in sources.items()}
@@ -109,23 +123,21 @@ def daily_report(orders: DataFrame, visits: DataFrame) -> DataFrame:
     return report.where(F.col("orders_a").isNotNull())
 
 
-def user_sample(orders: DataFrame, visits: DataFrame) -> DataFrame:
+def user_sample(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """How many of a group's daily visitors placed each number of orders, as ``weight``.
 
     Non-buyers are a single row with 0 orders, however many of them there are.
     """
-    buyers = _buyers(orders)
-    counts = buyers.groupBy(GROUP, "n_orders").agg(F.count("*").alias("weight"))
-    zeros = _non_buyers(counts, visits).withColumn("n_orders", F.lit(0))
+    counts = _buyers(orders).groupBy(GROUP, "n_orders").agg(F.count("*").alias("weight"))
+    zeros = _non_buyers(counts, visitors).withColumn("n_orders", F.lit(0))
     return counts.unionByName(zeros)
 
 
 def order_percentiles(orders: DataFrame, levels: Mapping[str, float]) -> DataFrame:
     """Exact quantiles of the ``measure`` ``orders_per_buyer`` and of ``order_revenue``."""
-    placed = distinct_orders(in_experiment(orders), "uid", "revenue")
     samples = {
-        "orders_per_buyer": placed.groupBy("uid").agg(F.count("*").alias("value")),
-        "order_revenue": placed.select("uid", F.col("revenue").alias("value")),
+        "orders_per_buyer": orders.groupBy("uid").agg(F.count("*").alias("value")),
+        "order_revenue": orders.select("uid", F.col("revenue").alias("value")),
     }
     return quantiles(union_labelled(samples, "measure"), "value", levels, ["measure"]).drop("total")
 
@@ -166,14 +178,9 @@ def purchase_funnel_test(
     orders: DataFrame, visits: DataFrame, steps: Mapping[str, int] = PURCHASE_STEPS
 ) -> DataFrame:
     """Per step, a z-test of the shares of each group's visitors who place that many orders."""
-    activity = union_all(
-        [
-            in_experiment(visits).select(GROUP, "uid", F.lit(True).alias("visited")),
-            distinct_orders(in_experiment(orders), GROUP, "uid"),
-        ]
-    )
+    seen = in_experiment(visits).select(GROUP, "uid", F.lit(True).alias("visited"))
     users = aggregate(
-        activity,
+        union_all([seen, orders]),
         [GROUP, "uid"],
         {"visited": F.max("visited"), "n_orders": F.count("transaction_id")},
         having=F.col("visited"),
@@ -181,26 +188,26 @@ def purchase_funnel_test(
     cases = {step: {} for step in steps}
     for step, least_orders in steps.items():
         for side, group in SIDES.items():
-            member = F.col(GROUP) == group
+            member, reached = F.col(GROUP) == group, F.col("n_orders") >= least_orders
             cases[step][f"users_{side}"] = F.count_if(member)
-            cases[step][f"reached_{side}"] = F.count_if(member & (F.col("n_orders") >= least_orders))
+            cases[step][f"reached_{side}"] = F.count_if(member & reached)
     return proportion_z_test(aggregate_cases(users, "step", cases), "reached", "users")
 
 
-def verdict(orders: DataFrame, visits: DataFrame, excluded: DataFrame) -> DataFrame:
+def verdict(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> DataFrame:
     """Mann-Whitney tests and lifts of ``conversion`` and ``order_value``, to four decimals.
 
     The variant ``filtered`` leaves out the users in ``excluded`` but keeps all non-buyers.
     """
-    marks = as_lookup(excluded.select("uid", F.lit(True).alias("excluded")).distinct())
-    placed = distinct_orders(in_experiment(orders), GROUP, "uid", "revenue").join(marks, "uid", "left")
+    marks = Lookup(excluded.select("uid", F.lit(True).alias("excluded")).distinct())
+    placed = marks.join_onto(orders, ["uid"], "left")
     buyers = (
         placed.groupBy(GROUP, "uid", "excluded")
         .agg(F.count("*").alias("value"))
         .groupBy(GROUP, "excluded", "value")
         .agg(F.count("*").alias("weight"))
     )
-    zeros = _non_buyers(buyers, visits).withColumn("value", F.lit(0))
+    zeros = _non_buyers(buyers, visitors).withColumn("value", F.lit(0))
     samples = {
         "conversion": union_all([buyers, zeros]),
         "order_value": placed.select(
@@ -235,25 +242,12 @@ def _of_group(group: str, figure: ColumnOrName) -> Column:
 
 
 def _daily_orders(orders: DataFrame) -> DataFrame:
-    return (
-        distinct_orders(in_experiment(orders), GROUP, "buy_ts", "revenue")
-        .groupBy(GROUP, day_of("buy_ts").alias("day"))
-        .agg(F.count("*").alias("n_orders"), F.sum(money("revenue")).alias("revenue"))
-    )
-
-
-def _daily_visitors(visits: DataFrame) -> DataFrame:
-    return (
-        in_experiment(visits)
-        .groupBy(GROUP, day_of("start_ts").alias("day"))
-        .agg(F.count_distinct("uid").alias("visitors"))
-    )
+    figures = {"n_orders": F.count("*"), "revenue": F.sum(money("revenue"))}
+    return aggregate(orders, [GROUP, "day"], figures)
 
 
-def _progress(orders: DataFrame, visits: DataFrame) -> DataFrame:
-    days = aggregate_up_to(
-        _daily_orders(orders), _daily_visitors(visits), [GROUP], "day", ["visitors"]
-    )
+def _progress(orders: DataFrame, visitors: DataFrame) -> DataFrame:
+    days = aggregate_up_to(_daily_orders(orders), visitors, [GROUP], "day", ["visitors"])
     totals = running_total(days, [GROUP], "day", {"n_orders": "n_orders", "revenue": "revenue"})
     return totals.withColumns(
         {"avg_check": ratio("revenue", "n_orders"), "conversion": ratio("n_orders", "visitors")}
@@ -261,18 +255,15 @@ def _progress(orders: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _buyers(orders: DataFrame) -> DataFrame:
-    return (
-        distinct_orders(in_experiment(orders), GROUP, "uid", "revenue")
-        .groupBy(GROUP, "uid")
-        .agg(F.count("*").alias("n_orders"), F.max("revenue").alias("dearest"))
-    )
+    figures = {"n_orders": F.count("*"), "dearest": F.max("revenue")}
+    return aggregate(orders, [GROUP, "uid"], figures)
 
 
-def _non_buyers(buyer_weights: DataFrame, visits: DataFrame) -> DataFrame:
+def _non_buyers(buyer_weights: DataFrame, visitors: DataFrame) -> DataFrame:
     """Per group, by how many its daily visitors exceed its buyers, where they do."""
     balance = union_all(
         [
-            _daily_visitors(visits).select(GROUP, F.col("visitors").alias("weight")),
+            visitors.select(GROUP, F.col("visitors").alias("weight")),
             buyer_weights.select(GROUP, (-F.col("weight")).alias("weight")),
         ]
     )

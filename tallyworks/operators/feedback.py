@@ -62,8 +62,8 @@ def power_user_reviews(ratings: DataFrame, reviews: DataFrame, more_ratings_than
         {"ratings": F.count("rating")},
         having=F.col("ratings") > more_ratings_than,
     )
-    reviewers = aggregate(reviews, ["username"], {"reviews": F.count("*")})
-    return raters.join(reviewers, "username").agg(F.avg("reviews").alias("answer"))
+    written = aggregate(reviews, ["username"], {"reviews": F.count("*")})
+    return raters.join(written, "username").agg(F.avg("reviews").alias("answer"))
 
 
 def _book_ratings(ratings: DataFrame) -> DataFrame:

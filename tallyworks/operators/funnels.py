@@ -48,7 +48,9 @@ def segment_funnel_tests(
         )
     )
     numbered = number_rows(totals, [], ["segment"])
-    side_a, side_b = (numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab")
+    side_a, side_b = (
+        numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab"
+    )
     comparisons = (
         side_b.where(F.col("place_b") > 1)
         .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))

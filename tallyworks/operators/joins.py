@@ -1,4 +1,4 @@
-"""Equi-joins, with a safe way to join a computed set onto a large and skewed table."""
+"""Equi-joins, including ones that stay balanced when a key holds much of a table."""
 
 from __future__ import annotations
 
@@ -8,13 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.categories import one_of
 from tallyworks.functions.core import all_of
+from tallyworks.functions.numeric import or_zero
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tallyworks.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 HASH_ENTRY_BYTES = 48
 
+MOST_SALTS = 2_048
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 
 def equi_join(
     left: DataFrame,
@@ -46,30 +52,64 @@ def join_left(frames: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(on), "left"), suffixed)
 
 
-def as_lookup(df: DataFrame) -> DataFrame:
-    """Prepare a computed table for being joined onto one whose keys may be hot.
+def join_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``facts`` over many tasks.
 
-    Spark can't foresee the size of an aggregate, so it would shuffle the large side first, and it
-    doesn't split a skewed join that directly follows an aggregate. So the lookup is materialized
-    and measured. Within ``spark.tallyworks.broadcastBytes`` it is broadcast; beyond that, it is
-    a plain table in a shuffle join, whose hot keys adaptive execution splits among tasks.
+    One pass over the keys finds those with more than a task's share of the rows. Their facts are
+    salted by input partition, and only their dimension rows are repeated for every salt.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns))) + HASH_ENTRY_BYTES
-    lookup = materialize(df)
-    (size,) = lookup.agg(F.sum(row_bytes)).first()
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return F.broadcast(lookup) if (size or 0) <= limit else lookup.hint("merge")
+    if how not in SALTABLE_JOINS:
+        raise ValueError(f"a salted join is one of {SALTABLE_JOINS}, not {how!r}")
+    salts = min(shuffle_partitions(facts.sparkSession), MOST_SALTS)
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], 1 / salts).first()
+    is_hot = one_of(key, hot_keys)
+
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, repeated = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
+    return equi_join(salted, repeated, [*on, "_salt"], how, null_safe).drop("_salt")
+
+
+class Lookup:
+    """A computed table, ready to be joined onto large tables whose keys may be hot.
+
+    Spark can't foresee the size of an aggregate, so it would shuffle the large side regardless.
+    Here the table is materialized and measured first. It is broadcast if it is within
+    ``spark.tallyworks.broadcastBytes``, and goes through :func:`join_salted` otherwise.
+    """
+
+    def __init__(self, df: DataFrame) -> None:
+        self.rows = materialize(df)
+        row_bytes = F.octet_length(F.to_json(F.struct(*df.columns))) + HASH_ENTRY_BYTES
+        (size,) = self.rows.agg(or_zero(F.sum(row_bytes))).first()
+        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+        self._fits_broadcast = size <= limit
+
+    def join_onto(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    ) -> DataFrame:
+        """``facts`` joined with this table, which is the right side."""
+        if self._fits_broadcast:
+            return equi_join(facts, F.broadcast(self.rows), on, how, null_safe)
+        return join_salted(facts, self.rows.hint("merge"), on, how, null_safe)
 
 
 def join_semi(df: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``members``."""
-    return df.join(_key_set(members, on), list(on), "left_semi").select(*df.columns)
+    return _key_set(members, on).join_onto(df, on, "left_semi").select(*df.columns)
 
 
 def join_anti(df: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop the rows whose key occurs in ``members``. Unlike ``NOT IN``, nulls drop nothing."""
-    return df.join(_key_set(members, on), list(on), "left_anti").select(*df.columns)
+    return _key_set(members, on).join_onto(df, on, "left_anti").select(*df.columns)
 
 
-def _key_set(members: DataFrame, on: Sequence[str]) -> DataFrame:
-    return as_lookup(members.select(*on).distinct())
+def _key_set(members: DataFrame, on: Sequence[str]) -> Lookup:
+    return Lookup(members.select(*on).distinct())

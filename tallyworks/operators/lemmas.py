@@ -15,14 +15,14 @@ from tallyworks.functions.categories import one_of
 from tallyworks.functions.core import ColumnOrName
 from tallyworks.functions.text import letter_runs
 from tallyworks.operators.aggregates import aggregate
-from tallyworks.operators.joins import as_lookup
+from tallyworks.operators.cleaning import replace_values
 from tallyworks.operators.ordered import number_rows
 
 
 def lemmatize(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
     """Each unique ``key`` with the ``lemmas`` of its text in order; none for a null text."""
     found = _with_lemma(_words(df, key, text), lexicon)
-    placed = F.collect_list(F.when(F.col("form").isNotNull(), F.struct("position", "lemma")))
+    placed = F.collect_list(F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma")))
     return found.groupBy(key).agg(F.sort_array(placed)["lemma"].alias("lemmas"))
 
 
@@ -66,5 +66,5 @@ def _words(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _with_lemma(forms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    entries = as_lookup(lexicon.groupBy("form").agg(F.min("lemma").alias("lemma")))
-    return forms.join(entries, "form", "left").withColumn("lemma", F.coalesce("lemma", "form"))
+    words = forms.withColumnRenamed("form", "lemma")
+    return replace_values(words, "lemma", lexicon.select("form", "lemma"))

@@ -22,9 +22,9 @@ def prioritize(ideas: DataFrame) -> DataFrame:
 
     Equal scores share a rank, and ``rank_gain`` is how many places reach lifts an idea.
     """
-    fractional = [name for name in SCORES if not isinstance(ideas.schema[name].dataType, IntegralType)]
-    if fractional:
-        raise TypeError(f"scores must be integers: {fractional}")
+    for name in SCORES:
+        if not isinstance(ideas.schema[name].dataType, IntegralType):
+            raise TypeError(f"the score {name} must be an integer")
     valid = filter_ranges(ideas, SCALE)
 
     # One division of exact integers, so equal fractions give equal doubles.

@@ -74,7 +74,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     declared = inline_table(
         df.sparkSession,
-        [(name, kind.simpleString(), isinstance(kind, NumericType)) for name, kind in types.items()],
+        [(name, kind, isinstance(types[name], NumericType)) for name, kind in df.dtypes],
         "column_name string, data_type string, is_numeric boolean",
     )
     n_null = F.col("n_rows") - F.col("non_null")
@@ -204,5 +204,5 @@ def reconcile_counts(
 
 
 def _for_each_column(names: DataFrame, figures: DataFrame) -> DataFrame:
-    """Attach ``figures``, which has at most a row per column, with counts of 0 where it has none."""
+    """Attach ``figures``, at most one row per column, with counts of 0 where there is none."""
     return names.join(F.broadcast(figures), "column_name", "left").fillna(0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.core import ColumnOrName, as_column, named, varies
 from tallyworks.functions.numeric import EDGE_TOLERANCE, or_zero, ratio
-from tallyworks.operators.joins import as_lookup, equi_join
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordered import preceding_sum
 from tallyworks.operators.reshape import melt
 from tallyworks.sources.tables import inline_table
@@ -91,7 +91,7 @@ def box_stats(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> Dat
     boxes = ranked.groupBy(*by).agg(F.struct(*_quantile_columns(QUARTILES)).alias("_box"))
     values = ranked.select(*by, "_value", "_n")
     if by:
-        values = equi_join(values, as_lookup(boxes), by, null_safe=True)
+        values = Lookup(boxes).join_onto(values, by, null_safe=True)
     else:
         values = values.withColumn("_box", boxes.scalar())
 

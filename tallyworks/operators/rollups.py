@@ -86,7 +86,8 @@ def late_events(log: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     )
     peaks = events.groupBy("block").agg(F.max("ts").alias("peak"))
     carried = preceding_max(peaks, [], ["block"], ["peak"]).select("block", "peak_before")
-    so_far = Window.partitionBy("block").orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_arrival_order = Window.partitionBy("block").orderBy("event_id")
+    so_far = in_arrival_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lag = F.greatest("peak_before", F.max("ts").over(so_far)) - F.col("ts")
     return (
         events.join(carried, "block")
@@ -106,7 +107,7 @@ def daily_reach_summaries(log: DataFrame) -> DataFrame:
 
 
 def reach(summaries: DataFrame) -> DataFrame:
-    """Events and estimated users per topic and event, for each day given and for ``all`` of them."""
+    """Events and estimated users per topic and event, for each day and for ``all`` days."""
     return aggregate(
         summaries.withColumn("period", F.explode(F.array(day_label("day"), F.lit(ALL)))),
         ["item_topic", "event_name", "period"],

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import or_zero, round_half_even, whole_number
-from tallyworks.operators import aggregates, lemmas
-from tallyworks.operators.cleaning import Imputation, deduplicate, fold_case, impute_statistic
+from tallyworks.operators import aggregates, cleaning, lemmas
+from tallyworks.operators.cleaning import Imputation
 from tallyworks.operators.quality import check_rules
 from tallyworks.operators.reshape import aggregate_cases
 from tallyworks.sources.tables import inline_table, load_table
@@ -42,12 +42,12 @@ def lexicon_table(spark: SparkSession) -> DataFrame:
 def repair_applications(applications: DataFrame) -> DataFrame:
     """Replace sentinel and missing values, unify labels, and merge the rows that are then equal."""
     normalized = (
-        fold_case(applications, MIXED_CASE_LABELS)
+        cleaning.fold_case(applications, MIXED_CASE_LABELS)
         .withColumn("days_employed", _tenure())
         .withColumn("total_income", round_half_even("total_income", 2))
     )
-    imputed = impute_statistic(normalized, _imputations())
-    return deduplicate(imputed.replace({-1: 0}, subset=["children"]), "row_no")
+    imputed = cleaning.impute_statistic(normalized, _imputations())
+    return cleaning.deduplicate(cleaning.replace_values(imputed, "children", {-1: 0}), "row_no")
 
 
 def repair_counts(applications: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ CLUSTERS = 4
 CLUSTER_SEARCH = KMeansSearch(starts=6)
 
 
-def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duplicate_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many rows repeat, whole and by bundle key. Publishes ``repeated_<basis>`` for both."""
     calls = load_table(spark, data_dir, "call_stats")
     bases = {"whole_row": calls.columns, "bundle": BUNDLE_KEY}
@@ -74,7 +76,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(_operators(spark, data_dir), FEATURES)
 
 
-def operator_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def operator_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each operator's behaviour cluster. Publishes ``clusters``, with their mean penalties."""
     operators = materialize(_operators(spark, data_dir).select("operator_id", *FEATURES, "penalty"))
     segments = kmeans_segments(operators, "operator_id", FEATURES, CLUSTERS, CLUSTER_SEARCH)

@@ -13,7 +13,9 @@ _INTEGER_REPORTS = " UNION ALL ".join(
         count(*) FILTER (NOT fits) AS n_failed, count(*) FILTER (fits) AS n_converted,
         count(*) FILTER (fits AND v <> trunc(v)) AS n_truncated,
         n_converted = count(*) AS convertible
-    FROM (SELECT {name}::DOUBLE AS v, v >= -pow(2, 63) AND v < pow(2, 63) AS fits FROM flat_listings)
+    FROM (
+        SELECT {name}::DOUBLE AS v, v >= -pow(2, 63) AND v < pow(2, 63) AS fits FROM flat_listings
+    )
     """
     for name in _WANTED_AS_INTEGERS
 )

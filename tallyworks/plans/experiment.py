@@ -15,41 +15,46 @@ UPPER_PERCENTILES = {"p95": 0.95, "p99": 0.99}
 
 def cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's running totals, order value and conversion, to see whether they have settled."""
-    return decimals_to_doubles(experiments.cumulative_metrics(*_tables(spark, data_dir)))
+    return decimals_to_doubles(experiments.cumulative_metrics(*_inputs(spark, data_dir)))
 
 
 def lift_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far group B is ahead of group A, day by day."""
-    return experiments.lift_series(*_tables(spark, data_dir))
+    return experiments.lift_series(*_inputs(spark, data_dir))
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both groups side by side, with one row per day."""
-    return decimals_to_doubles(experiments.daily_report(*_tables(spark, data_dir)))
+    return decimals_to_doubles(experiments.daily_report(*_inputs(spark, data_dir)))
 
 
 def user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of orders per visitor in each group, as weights."""
-    return experiments.user_sample(*_tables(spark, data_dir))
+    return experiments.user_sample(*_inputs(spark, data_dir))
 
 
 def order_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper percentiles of orders per buyer and of order revenue, for choosing limits."""
-    orders, _ = _tables(spark, data_dir)
-    return experiments.order_percentiles(orders, UPPER_PERCENTILES)
+    return experiments.order_percentiles(_orders(spark, data_dir), UPPER_PERCENTILES)
 
 
 def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers who would distort the test, under the fixed limits and under percentile limits."""
-    orders, _ = _tables(spark, data_dir)
+    orders = _orders(spark, data_dir)
     limits = {"fixed": FIXED_LIMITS, "percentile": experiments.percentile_limits(orders)}
     return experiments.abnormal_users(orders, limits)
 
 
 def funnel_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the groups differ in the shares of visitors who order, and who order again."""
-    return experiments.purchase_funnel_test(*_tables(spark, data_dir))
+    visits = load_table(spark, data_dir, "site_visits")
+    return experiments.purchase_funnel_test(_orders(spark, data_dir), visits)
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "site_orders"), load_table(spark, data_dir, "site_visits")
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.experiment_orders(load_table(spark, data_dir, "site_orders"))
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    visitors = experiments.daily_visitors(load_table(spark, data_dir, "site_visits"))
+    return _orders(spark, data_dir), visitors

@@ -94,7 +94,7 @@ ABNORMAL_USERS = f"""
 bounds AS (
     SELECT 'fixed' AS limits, 4::DOUBLE AS order_limit, 28000::DOUBLE AS revenue_limit
     UNION ALL SELECT 'percentile',
-        (SELECT quantile_cont(n, 0.99) FROM (SELECT count(*)::DOUBLE AS n FROM placed GROUP BY uid)),
+        (SELECT quantile_cont(n, 0.99) FROM (SELECT count(*) AS n FROM placed GROUP BY uid)),
         (SELECT quantile_cont(revenue, 0.95) FROM placed)
 )
 SELECT limits, peaks.*, order_limit, revenue_limit

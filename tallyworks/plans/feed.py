@@ -11,7 +11,7 @@ from tallyworks.functions.temporal import round_to_minute
 from tallyworks.operators import funnels, rollups
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.dashboards import FeedSelection
-from tallyworks.operators.joins import as_lookup
+from tallyworks.operators.joins import join_anti
 from tallyworks.operators.reshape import union_labelled
 from tallyworks.operators.rollups import ENGAGEMENT, VISITS
 from tallyworks.sources.feed_store import FeedStore
@@ -118,12 +118,11 @@ def dashboard_panels(
 
 
 def late_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the visits that arrived on time, repair them with the late ones, and list the changes."""
+    """Store the visits that arrived on time, add the late ones, and list what that changed."""
     log = _log(spark, data_dir)
     late = materialize(rollups.late_events(log))
     store = FeedStore(spark, store_dir or run_folder(spark, "feed"))
-    on_time = log.join(as_lookup(late.select("event_id")), "event_id", "left_anti")
-    store.table(VISITS).replace(VISITS.build(on_time))
+    store.table(VISITS).replace(VISITS.build(join_anti(log, late, ["event_id"])))
     return store.reload_minutes(VISITS, log, late.select(round_to_minute("ts").alias("dt")))
 
 

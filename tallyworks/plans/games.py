@@ -36,7 +36,9 @@ def clean_games(titles: DataFrame) -> DataFrame:
 
 def current_games(games: DataFrame) -> DataFrame:
     """The recent releases on platforms that had one in the current year."""
-    return catalog.active_catalog(games, "platform", "year_of_release", CURRENT_YEAR, LOOKBACK_YEARS)
+    return catalog.active_catalog(
+        games, "platform", "year_of_release", current=CURRENT_YEAR, lookback=LOOKBACK_YEARS
+    )
 
 
 def platform_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:

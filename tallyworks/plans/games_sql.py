@@ -27,7 +27,9 @@ current_games AS (
 )
 """
 
-PLATFORM_LIFESPANS = f"{GAME_TABLES} SELECT *, avg(lifespan) OVER () AS mean_lifespan FROM lifespans"
+PLATFORM_LIFESPANS = f"""
+{GAME_TABLES} SELECT *, avg(lifespan) OVER () AS mean_lifespan FROM lifespans
+"""
 
 ACTIVE_CATALOG = f"""
 {GAME_TABLES}

@@ -93,12 +93,12 @@ def split_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chances of leaving by logistic regression. Publishes ``predictions`` and test ``metrics``."""
-    return _predict_and_judge(spark, data_dir, "logistic", output_dir)
+    return _predict_and_score(spark, data_dir, "logistic", output_dir)
 
 
 def churn_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chances of leaving by a random forest. Publishes ``predictions`` and test ``metrics``."""
-    return _predict_and_judge(spark, data_dir, "forest", output_dir)
+    return _predict_and_score(spark, data_dir, "forest", output_dir)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.kmeans_segments(_complete(spark, data_dir), KEY, FEATURES, SEGMENTS)
 
 
-def _predict_and_judge(
+def _predict_and_score(
     spark: SparkSession, data_dir: str, model: str, output_dir: str | None
 ) -> DataFrame:
     output_dir = output_dir or run_folder(spark, f"churn-{model}")

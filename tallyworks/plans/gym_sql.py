@@ -2,7 +2,9 @@
 
 from tallyworks.plans import statistics_sql as stats
 
-_CATEGORICAL = "gender near_location partner promo_friends phone contract_period group_visits".split()
+_CATEGORICAL = """
+    gender near_location partner promo_friends phone contract_period group_visits
+""".split()
 _NUMERIC = """
     age avg_additional_charges_total month_to_end_contract lifetime avg_class_frequency_total
     avg_class_frequency_current_month
@@ -36,16 +38,6 @@ FROM (
 )
 """
 
-FEATURE_HISTOGRAMS = f"""
-WITH features AS ({stats.long_form("gym_members", _NUMERIC)}),
-grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT churn) FROM features WHERE churn + v IS NOT NULL)) AS churn
-    FROM ({stats.bin_grid(stats.spanning_layouts("features", 10))})
-)
-SELECT g.churn, g.column_name, bin_no, lower_edge, upper_edge, count(v) AS n
-FROM grid g LEFT JOIN features f
-    ON f.churn = g.churn AND f.column_name = g.column_name AND {stats.VALUE_IN_BIN}
-GROUP BY ALL
-"""
+FEATURE_HISTOGRAMS = stats.grouped_histograms("gym_members", _NUMERIC, "churn", 10)
 
 CORRELATION_MATRIX = stats.correlation_matrix("gym_members", [*_FEATURES, "churn"])

@@ -9,11 +9,13 @@ from tallyworks.functions.categories import indicator
 from tallyworks.functions.numeric import round_half_even
 from tallyworks.operators import billing
 from tallyworks.operators.aggregates import group_stats
+from tallyworks.operators.histograms import histogram, spanning_bins
 from tallyworks.operators.significance import normal_probability, t_test
 from tallyworks.sources.tables import inline_table, load_table
 from tallyworks.workspace import materialize
 
 CAPITAL = "Korvessa"
+HISTOGRAM_BINS = 20
 
 # Name and fee; included minutes, messages and megabytes; prices per minute, message and gigabyte.
 TARIFFS = [
@@ -42,6 +44,13 @@ def tariff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.withColumnRenamed("n", "bills")
 
 
+def usage_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How monthly minutes, messages and megabytes are spread on each tariff, on the same bins."""
+    bills = materialize(_bills(spark, data_dir).select("tariff", *billing.BILLED_MEASURES))
+    bins = spanning_bins(bills, billing.BILLED_MEASURES, HISTOGRAM_BINS)
+    return histogram(bills, bins, ["tariff"])
+
+
 def revenue_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bills differ between the tariffs, and between the capital and everywhere else."""
     tariff, in_capital = F.col("tariff"), indicator("city", CAPITAL)

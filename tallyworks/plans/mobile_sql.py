@@ -1,6 +1,6 @@
 """The results of :mod:`tallyworks.plans.mobile` in DuckDB SQL."""
 
-from tallyworks.plans.statistics_sql import long_form, normal_upper_tail, t_test
+from tallyworks.plans.statistics_sql import grouped_histograms, long_form, normal_upper_tail, t_test
 
 BILLING_TABLES = """
 WITH metered AS (
@@ -36,6 +36,10 @@ SELECT bill_month, tariff, column_name AS measure, count(*) AS bills, avg(v) AS
 FROM ({long_form("measured", ["minutes", "messages", "revenue", "gb"])}) GROUP BY ALL
 """
 
+USAGE_HISTOGRAMS = BILLING_TABLES + grouped_histograms(
+    "bills", ["minutes", "messages", "mb"], "tariff", 20
+)
+
 _BY_TARIFF = t_test("bills", "revenue", "tariff = 'ultra'", "tariff = 'smart'")
 _BY_CITY = t_test("bills", "revenue", "city = 'Korvessa'", "city IS DISTINCT FROM 'Korvessa'")
 
@@ -53,7 +57,8 @@ FROM (
     SELECT if(city = 'Korvessa', 'capital', 'other') AS area, count(*) AS bills,
         avg(revenue) AS mean_revenue, stddev_samp(revenue) AS std_revenue,
         (
-            SELECT avg(mean) FROM (SELECT avg(revenue) AS mean FROM bills GROUP BY bill_month, tariff)
+            SELECT avg(mean)
+            FROM (SELECT avg(revenue) AS mean FROM bills GROUP BY bill_month, tariff)
         ) AS typical
     FROM bills GROUP BY area
 )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.categories import UNKNOWN
 from tallyworks.functions.text import whole_word_pattern
 from tallyworks.operators import quality
+from tallyworks.operators.cleaning import replace_values
 from tallyworks.operators.filters import filter_regex
 from tallyworks.operators.reshape import crosstab
 from tallyworks.sources.tables import load_table
@@ -20,12 +21,9 @@ VERSION_WORDS = ("live", "remix")
 
 def clean_plays(plays: DataFrame) -> DataFrame:
     """Distinct plays with a genre, under its usual spelling; missing names become ``unknown``."""
-    return (
-        plays.fillna({"track_name": UNKNOWN, "artist_name": UNKNOWN})
-        .where(F.col("genre_name").isNotNull())
-        .distinct()
-        .replace(GENRE_SYNONYMS, subset=["genre_name"])
-    )
+    named = plays.fillna({"track_name": UNKNOWN, "artist_name": UNKNOWN})
+    distinct = named.where(F.col("genre_name").isNotNull()).distinct()
+    return replace_values(distinct, "genre_name", GENRE_SYNONYMS)
 
 
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:

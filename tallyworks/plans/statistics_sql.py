@@ -130,6 +130,24 @@ def spanning_layouts(values: str, bins: int) -> str:
     """
 
 
+def grouped_histograms(table: str, columns: list[str], group: str, bins: int) -> str:
+    """Each column's histogram within each group, on bins that span the whole table."""
+    groups = f"SELECT list(DISTINCT {group}) FROM long WHERE {group} IS NOT NULL AND v IS NOT NULL"
+    return f"""
+    FROM (
+        WITH long AS ({long_form(table, columns)}),
+        grid AS (
+            SELECT *, unnest(({groups})) AS {group}
+            FROM ({bin_grid(spanning_layouts("long", bins))})
+        )
+        SELECT g.{group}, g.column_name, bin_no, lower_edge, upper_edge, count(v) AS n
+        FROM grid g LEFT JOIN long l
+            ON l.{group} = g.{group} AND l.column_name = g.column_name AND {VALUE_IN_BIN}
+        GROUP BY ALL
+    )
+    """
+
+
 def exact_half_even(dividend: str, divisor: str) -> str:
     """The quotient of two integers as the nearest whole number, a tie going to the even one."""
     is_tie = f"abs(2 * ({dividend} % {divisor})) = {divisor}"

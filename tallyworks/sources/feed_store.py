@@ -9,7 +9,7 @@ from tallyworks.functions.core import any_of
 from tallyworks.functions.temporal import day_of, round_to_minute, time_literal
 from tallyworks.operators import dashboards
 from tallyworks.operators.filters import scan_time_range
-from tallyworks.operators.joins import as_lookup, join_left
+from tallyworks.operators.joins import Lookup, join_left
 from tallyworks.operators.reshape import union_labelled
 from tallyworks.operators.rollups import ENGAGEMENT, MINUTE_REACH, VISITS, MinuteRollup
 from tallyworks.sources.stored import StoredTable
@@ -62,18 +62,18 @@ class FeedStore:
 
         Returns the rows that changed or appeared, with their measure before and after.
         """
-        wanted = as_lookup(minutes.select("dt").distinct())
-        daily_extents = wanted.groupBy(day_of("dt")).agg(F.min("dt"), F.max("dt")).collect()
+        wanted = Lookup(minutes.select("dt").distinct())
+        daily_extents = wanted.rows.groupBy(day_of("dt")).agg(F.min("dt"), F.max("dt")).collect()
         days = [str(day) for day, _, _ in daily_extents]
         spans = [TimeRange(first, last).widened(MINUTE_REACH) for _, first, last in daily_extents]
         in_reach = any_of(span.holds_epoch_ms("ts") for span in covering_ranges(spans, SCAN_RANGES))
         events = log.where(in_reach).withColumn("dt", round_to_minute("ts"))
-        rebuilt = rollup.build(events.join(wanted, "dt", "left_semi"))
+        rebuilt = rollup.build(wanted.join_onto(events, ["dt"], "left_semi"))
 
         table = self.table(rollup)
         before = table.read(days, if_absent=rebuilt.schema)
-        table.replace(before.join(wanted, "dt", "left_anti").unionByName(rebuilt), days)
-        after = table.read(days).join(wanted, "dt", "left_semi")
+        table.replace(wanted.join_onto(before, ["dt"], "left_anti").unionByName(rebuilt), days)
+        after = wanted.join_onto(table.read(days), ["dt"], "left_semi")
 
         old, new = f"{rollup.measure}_before", f"{rollup.measure}_after"
         return (

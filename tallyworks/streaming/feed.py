@@ -59,7 +59,7 @@ class RollupStream:
         self.late_minutes.clear()
 
     def _updates(self) -> DataFrame:
-        """The rows that a batch changes, and with a null measure the minute of each of its events."""
+        """The rows that a batch changes, followed by each event's minute with a null measure."""
         rollup = self._rollup
         log = read_deliveries(self._spark, self._landing_dir, schemas.FEED_LOG)
         events = rollup.counted_events(log).withColumn(

@@ -68,7 +68,7 @@ def covering_ranges(spans: Iterable[TimeRange], at_most: int) -> list[TimeRange]
         return []
     widest = sorted(range(1, len(merged)), key=lambda n: merged[n - 1].end - merged[n].start)
     breaks = [0, *sorted(widest[: at_most - 1]), len(merged)]
-    return [TimeRange(merged[first].start, merged[stop - 1].end) for first, stop in pairwise(breaks)]
+    return [TimeRange(merged[low].start, merged[high - 1].end) for low, high in pairwise(breaks)]
 
 
 def _parse_utc(text: str) -> datetime:

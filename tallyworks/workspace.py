@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.folders import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -38,6 +41,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder for intermediate files, and remove that folder again on leaving."""
+    name = run_folder(spark, "scratch")
+    path, file_system = locate(spark, name)
+    file_system.mkdirs(path)
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext

@@ -1,4 +1,4 @@
-"""Single-machine NumPy versions of the models, to judge the distributed ones by."""
+"""Single-machine NumPy versions of the models, to compare the distributed ones with."""
 
 from __future__ import annotations
 

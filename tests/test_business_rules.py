@@ -83,7 +83,7 @@ def test_the_two_dashboard_choices_are_independent(table):
 
 
 def test_the_lookback_is_the_mean_lifespan_rounded_to_even(table):
-    rows = [("new", 2012), ("new", 2013), ("new", 2014), ("new", 2016), ("old", 2014), ("old", 2015)]
+    rows = [("new", year) for year in (2012, 2013, 2014, 2016)] + [("old", 2014), ("old", 2015)]
     active = catalog.active_catalog(table(rows, "platform string, year int"), "platform", "year")
     assert_rows(active, [("new", 2014), ("new", 2016)])
 
@@ -95,7 +95,7 @@ def test_reviews_are_not_multiplied_by_ratings(table):
     assert_rows(feedback.item_feedback(books, ratings, reviews), [(1, None, 2, 3, 4.0, 6, 1)])
 
 
-def test_an_author_is_judged_by_the_mean_of_book_means(table):
+def test_an_author_is_ranked_by_the_mean_of_book_means(table):
     books = table([(1, 1), (2, 1), (3, 2)], "book_id int, author_id int")
     authors = table([(1, "One"), (2, "Two")], "author_id int, author string")
     ratings = table([(1, 5)] * 8 + [(2, 1)] * 2 + [(3, 4)] * 2, "book_id int, rating int")

@@ -35,7 +35,9 @@ def test_estimated_reach_counts_a_reader_of_several_days_once(spark, small_dir):
 def test_estimated_quantiles_are_real_values_at_nearly_the_right_place(spark, small_dir):
     exact = """
         SELECT period, list(revenue ORDER BY revenue)
-        FROM (SELECT DISTINCT *, unnest([strftime(buy_ts, '%Y-%m'), 'all']) AS period FROM site_orders)
+        FROM (
+            SELECT DISTINCT *, unnest([strftime(buy_ts, '%Y-%m'), 'all']) AS period FROM site_orders
+        )
         GROUP BY period
     """
     revenues = dict(connect(small_dir).sql(exact).fetchall())

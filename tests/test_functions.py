@@ -2,6 +2,7 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ def test_rounding_agrees_with_numpy(evaluate):
 
 
 def test_exact_division_sends_ties_to_the_even_cent(evaluate):
-    cases = [(cents, count) for cents in (-203, -201, 0, 1, 201, 203, 10**15) for count in (1, 2, 6)]
+    cases = list(product((-203, -201, 0, 1, 201, 203, 10**15), (1, 2, 6)))
     rows = [(Decimal(cents) / 100, count) for cents, count in cases]
     found = evaluate(numeric.divide_half_even("x", "n", 2), "x decimal(24,2), n bigint", *rows)
     assert found == [round(Fraction(cents, count)) / 100 for cents, count in cases]

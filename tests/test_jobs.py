@@ -69,7 +69,10 @@ def published(spark, output):
 
 
 def test_unit_economics(spark, file, output, published):
-    visits = ",Uid,Device,Source Id,Start Ts,End Ts,Test Group\n0,01,touch,3,2019-01-05 10:00:00,,\n"
+    visits = """
+        ,Uid,Device,Source Id,Start Ts,End Ts,Test Group
+        0,01,touch,3,2019-01-05 10:00:00,,
+    """
     orders = """
         ,Transaction Id,Uid,Buy Ts,Revenue,Test Group
         0,1,01,2019-01-06 10:00:00,10.5,
@@ -93,6 +96,13 @@ def test_an_earlier_visit_that_comes_late_moves_the_cohort(spark, parquet, outpu
     assert_rows(result, [("u", january, 2, None, date(2019, 1, 1), march)])
 
 
+def test_idea_priorities(spark, file, output, published):
+    ideas = "Hypothesis,Reach,Impact,Confidence,Efforts\nBanner,10,7,8,5\nVague,3,,2,11\n"
+    result = experiment.idea_priorities(spark, file("ideas", ideas), output)
+    assert_rows(result, [("Banner", 11.2, 112.0, 1, 1, 0)])
+    assert_rows(published("invalid_ideas", "hypothesis"), [("Vague",)])
+
+
 def test_experiment_report(spark, file, output, published):
     orders = """
         transaction_id,uid,buy_ts,revenue,test_group
@@ -172,7 +182,10 @@ def test_monthly_bills_with_a_price_list_from_a_file(spark, file, output, publis
         "calls": "id,user_id,call_date,duration\nc1,1,2018-05-02,2.5\nc2,1,2018-05-03,0\n",
         "messages": "id,user_id,message_date\nm1,1,2018-05-02\n",
         "sessions": "id,user_id,session_date,mb_used\ns1,1,2018-05-02,511.2\n",
-        "users": "user_id,first_name,last_name,age,reg_date,churn_date,city,tariff\n1,,,,,,X,mini\n",
+        "users": """
+            user_id,first_name,last_name,age,reg_date,churn_date,city,tariff
+            1,,,,,,X,mini
+        """,
     }
     tariffs = """
         tariff,fee,minutes_included,messages_included,mb_included,per_minute,per_message,per_gb
@@ -185,7 +198,7 @@ def test_monthly_bills_with_a_price_list_from_a_file(spark, file, output, publis
     assert_rows(published("city_revenue"), [("X", 1, 110.5, 110.5)])
 
 
-def test_both_churn_models_are_judged_on_the_same_members(spark, tiny_dir, tmp_path, output, published):
+def test_churn_models_share_their_test_rows(spark, tiny_dir, tmp_path, output, published):
     members = load_table(spark, tiny_dir, "gym_members")
     write_csv(members, f"{tmp_path}/members")
     metrics = gym.churn_model_report(spark, f"{tmp_path}/members", output).collect()
@@ -213,7 +226,8 @@ Critic_Score,User_Score,Rating
 
 
 def test_broken_listing_lines_are_set_aside(spark, file, output, published):
-    result = listings.import_listings(spark, file("l", "1,5.0\t2\t1\tX\t\n2,5\t2\t1\tX, Y\t3\n"), output)
+    lines = file("lines", "1,5.0\t2\t1\tX\t\n2,5\t2\t1\tX, Y\t3\n")
+    result = listings.import_listings(spark, lines, output)
     assert_rows(result.select("row_no", "status"), [(1, "ok"), (2, "broken")])
     assert_rows(published("broken_lines"), [(2, "2,5\t2\t1\tX, Y\t3")])
 
@@ -251,8 +265,8 @@ family_status_id,gender,income_type,debt,total_income,purpose
     incomes = published("ranked_rates").where("factor = 'income'")
     assert_rows(incomes.select("place", "default_rate"), [(1, "100.0%"), (2, "0.0%")])
     assert_rows(published("repeats", "stage", "removed"), [("raw", 0), ("distinct", 1)])
-    repaired = published("repairs").where("repaired > 0")
-    assert_rows(repaired, [(name, 1) for name in ("children", "days_employed", "education", "gender")])
+    repaired = [(name, 1) for name in ("children", "days_employed", "education", "gender")]
+    assert_rows(published("repairs").where("repaired > 0"), repaired)
 
 
 def test_genres_are_renamed_after_repeats_are_removed(spark, file, output, published):
@@ -269,7 +283,7 @@ def test_genres_are_renamed_after_repeats_are_removed(spark, file, output, publi
 
 
 def test_bookstore_report(spark, parquet, tmp_path, output):
-    catalogue = [(1, 1, "Long", 51, date(2000, 1, 2), 1), (2, 1, "Brochure", 50, date(2000, 1, 1), 2)]
+    catalogue = [(1, 1, "Long", 51, date(2000, 1, 2), 1), (2, 1, "Short", 50, date(2000, 1, 1), 2)]
     columns = "book_id int, author_id int, title string, num_pages int, publication_date date"
     parquet("books", catalogue, f"{columns}, publisher_id int")
     parquet("authors", [(1, "Writer")], "author_id int, author string")

@@ -82,7 +82,8 @@ def test_the_forest_is_nearly_as_accurate_on_held_out_rows(spark, small_dir, mem
     result = by_key(gym.churn_forest(spark, small_dir))
     held_out = result.split == "test"
     linear_hits = (ridge_optimum(members, result.split) > 0.5) == members.churn
-    assert (result.predicted == members.churn)[held_out].mean() >= linear_hits[held_out].mean() - 0.04
+    hits = result.predicted == members.churn
+    assert hits[held_out].mean() >= linear_hits[held_out].mean() - 0.04
     assert (result.predicted == (result.probability > 0.5)).all()
 
 
@@ -98,7 +99,7 @@ def test_neither_test_labels_nor_row_order_influence_a_forest(spark):
     assert_rows(first, second.collect())
 
 
-@pytest.mark.parametrize(("side", "outcome"), [("train", (1.0, 1)), ("test", (None, None))])
+@pytest.mark.parametrize(("side", "outcome"), [("train", (1.0, 1)), ("test", (None, 0))])
 def test_training_rows_of_one_class_or_none(table, side, outcome):
     rows = table([(1, 0.5, 1, side), (2, 0.9, 0, "test")], "id int, x double, y int, split string")
     for result in classification.predict(rows, "id", ["x"], "y", gym.MODELS).values():
@@ -138,7 +139,7 @@ def test_portraits_are_ordered_by_churn_and_add_up(spark, small_dir, members):
     assert np.allclose(overall, members[FEATURES].mean())
 
 
-def test_each_cut_splits_one_cluster_of_the_cut_before(spark, small_dir, points, best_error, tmp_path):
+def test_each_cut_splits_one_more_cluster(spark, small_dir, points, best_error, tmp_path):
     result = by_key(gym.hierarchical_segments(spark, small_dir, str(tmp_path)))
     report = read_published(spark, str(tmp_path), "cuts").toPandas()
     for k in gym.CUTS:

@@ -69,6 +69,7 @@ PAIRS = [
     (calls.feature_correlations, calls_sql.FEATURE_CORRELATIONS),
     (mobile.usage_meter, mobile_sql.USAGE_METER),
     (mobile.tariff_stats, mobile_sql.TARIFF_STATS),
+    (mobile.usage_histograms, mobile_sql.USAGE_HISTOGRAMS),
     (mobile.revenue_t_tests, mobile_sql.REVENUE_T_TESTS),
     (mobile.revenue_normal_probability, mobile_sql.REVENUE_NORMAL_PROBABILITY),
     (gym.numeric_summary, gym_sql.NUMERIC_SUMMARY),

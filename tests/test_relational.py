@@ -97,9 +97,26 @@ def test_membership_ignores_repeats_and_nulls_in_the_set(table, either_size):
     assert_rows(joins.join_anti(df, members, ["k"]), [("b", 2), ("c", None)])
 
 
+@pytest.mark.parametrize("how", joins.SALTABLE_JOINS)
+def test_salting_changes_no_join(spark, table, how):
+    facts = spark.range(90, numPartitions=9).selectExpr("nullif(if(id % 3 = 0, 7, id), 1) AS k")
+    dimension = table([(7, "hot"), (7, "twin"), (8, "cold"), (None, "null")], "k int, name string")
+    expected = facts.join(dimension, "k", how).collect()
+    assert_rows(joins.join_salted(facts, dimension, ["k"], how), expected)
+
+
+def test_a_hot_key_is_joined_by_several_tasks(spark, request):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", "true"))
+    facts = spark.range(800, numPartitions=8).select(F.lit(7).cast("bigint").alias("id"))
+    joined = joins.join_salted(facts, spark.range(10).hint("merge"), ["id"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 and len(per_task) > 1
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, request):
     def plan():
-        return physical_plan(spark.range(1_000).join(joins.as_lookup(spark.range(10)), "id"))
+        return physical_plan(joins.Lookup(spark.range(10)).join_onto(spark.range(1_000), ["id"]))
 
     assert "BroadcastHashJoin" in plan()
     request.getfixturevalue("as_if_large")
@@ -135,7 +152,8 @@ def test_top_lists_break_ties_by_label_and_skip_nulls(table):
 def test_nulls_sort_last_in_both_directions(table):
     df = table([(None,), (1,), (2,)], "x int")
     for ascending, expected in ((True, [1, 2, None]), (False, [2, 1, None])):
-        assert [x for (x,) in df.orderBy(ranking.sort_order({"x": ascending})).collect()] == expected
+        ordered = df.orderBy(ranking.sort_order({"x": ascending}))
+        assert [x for (x,) in ordered.collect()] == expected
 
 
 def test_extremes_keep_all_ties_and_may_coincide(table):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyworks.operators import audience, cohorts, experiments, funnels, marketing, priorities
+from tallyworks.operators.experiments import Limits, daily_visitors, experiment_orders
 from tallyworks.sources import schemas
 from tests.comparison import assert_rows
 
@@ -84,7 +85,8 @@ def test_the_two_attributions(visits, orders, costs):
 
 
 def test_a_funnel_lists_steps_that_nobody_reached(table):
-    events = table([(1, "show"), (1, "show"), (1, "view"), (2, "view"), (None, "click")], "u int, e string")
+    rows = [(1, "show"), (1, "show"), (1, "view"), (2, "view"), (None, "click")]
+    events = table(rows, "u int, e string")
     assert_rows(
         funnels.product_funnel(events, "u", "e", ["show", "click", "view"]),
         [(1, "show", 1, 1.0, None), (2, "click", 0, 0.0, 0.0), (3, "view", 2, 2.0, None)],
@@ -111,7 +113,7 @@ def test_non_buyers_are_one_weighted_row(visits, orders):
     seen = visits(*(visit(f"u{n}", at(3), group="A") for n in range(10)))
     placed = orders(*((uid, at(3), 1.0, "A") for uid in ("u1", "u2", "u2")), ("x", at(3), 1.0, "B"))
     expected = [("A", 0, 8), ("A", 1, 1), ("A", 2, 1), ("B", 1, 1)]
-    assert_rows(experiments.user_sample(placed, seen), expected)
+    assert_rows(experiments.user_sample(experiment_orders(placed), daily_visitors(seen)), expected)
 
 
 def test_order_counts_are_limited_within_a_group(orders):
@@ -121,14 +123,15 @@ def test_order_counts_are_limited_within_a_group(orders):
         ("rich", at(3), 100.01, "B"),
         ("outsider", at(3), 999.0, None),
     )
-    found = experiments.abnormal_users(placed, {"fixed": experiments.Limits(2, 100)})
+    found = experiments.abnormal_users(experiment_orders(placed), {"fixed": Limits(2, 100)})
     assert_rows(found.select("uid"), [("busy",), ("rich",)])
 
 
 def test_filtering_removes_buyers_but_keeps_the_zeros(table, visits, orders):
     seen = visits(*(visit(f"u{n}", at(3), group=group) for n in range(5) for group in "AB"))
     placed = orders(("u0", at(3), 10.0, "A"), ("u1", at(3), 15.0, "B"), ("u2", at(3), 45.0, "B"))
-    result = experiments.verdict(placed, seen, table([("u2",)], "uid string"))
+    excluded = table([("u2",)], "uid string")
+    result = experiments.verdict(experiment_orders(placed), daily_visitors(seen), excluded)
     assert_rows(
         result.select("metric", "variant", "n_a", "n_b", "u_a", "lift"),
         [

@@ -81,7 +81,8 @@ def database(spark, tmp_path):
 
 
 def test_a_split_database_read_loses_and_doubles_nothing(spark, table, database):
-    rows = [(-5, " Ёж 😀", date(1969, 12, 31)), (None, "", None), (7, None, None), (10**12, "x", None)]
+    rows = [(-5, " Ёж 😀", date(1969, 12, 31)), (None, "", None), (7, None, None)]
+    rows.append((10**12, "far from the others", None))
     for part in (rows[:2], rows[2:]):
         database.append(table(part, "id bigint, name string, left_on date"), "people")
 
