@@ -7,6 +7,8 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from tallyworks.jobs import (
     airline,
     books,
@@ -19,6 +21,7 @@ from tallyworks.jobs import (
     listings,
     mobile,
     music,
+    queries,
     site,
 )
 from tallyworks.session import build_session
@@ -28,7 +31,11 @@ from tallyworks.streaming.feed import update_rollups
 from tallyworks.streaming.mobile import update_bills
 from tallyworks.timerange import TimeRange
 
+# A missing path, a wrong header or a failed check needs a message rather than a stack trace.
+INPUT_ERRORS = (AnalysisException, FileNotFoundError, ValueError)
+
 COMMANDS: dict[str, Callable[..., Any]] = {
+    "query": queries.run_query,
     "unit-economics": site.unit_economics_report,
     "merge-first-seen": site.merge_first_seen,
     "idea-priorities": experiment.idea_priorities,
@@ -68,7 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
 
-    result = COMMANDS[command](build_session(f"tallyworks {command}"), **arguments)
+    try:
+        result = COMMANDS[command](build_session(f"tallyworks {command}"), **arguments)
+    except INPUT_ERRORS as error:
+        parser.exit(1, f"tallyworks {command}: {error}\n")
     if result is not None:
         result.show(truncate=40)
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.aggregates import aggregate, with_overall
 from tallyworks.operators.joins import join_semi
+from tallyworks.workspace import materialize
 
 
 def entity_lifespan(df: DataFrame, entity: str, period: str) -> DataFrame:
     """Per entity: its rows, first and last period and their distance, beside the mean distance."""
-    return with_overall(_lifespans(df, entity, period), "mean_lifespan", F.avg("lifespan"))
+    lifespans = materialize(_lifespans(df, entity, period))
+    return with_overall(lifespans, "mean_lifespan", F.avg("lifespan"))
 
 
 def active_catalog(
@@ -21,15 +23,17 @@ def active_catalog(
 
     By default the current period is the latest one, and the lookback the rounded mean lifespan.
     """
+    presence = df.select(entity, period)
     if current is None or lookback is None:
-        spans = _lifespans(df, entity, period)
+        presence = materialize(presence.distinct())
+        spans = _lifespans(presence, entity, period)
         latest, mean_lifespan = spans.agg(F.max("last_period"), F.avg("lifespan")).first()
         if latest is None:
             return df.where(F.lit(False))
         current = latest if current is None else current
         lookback = round(mean_lifespan) if lookback is None else lookback
     recent = df.where(F.col(period) >= current - lookback)
-    return join_semi(recent, df.where(F.col(period) == current), [entity])
+    return join_semi(recent, presence.where(F.col(period) == current), [entity])
 
 
 def _lifespans(df: DataFrame, entity: str, period: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.core import all_present
 from tallyworks.functions.numeric import EDGE_TOLERANCE, or_zero
 from tallyworks.operators.reshape import labelled_rows
+from tallyworks.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,10 @@ def histogram(df: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -
         .agg(F.count("*").alias("n"))
     )
 
-    groups = counts.where(F.col("n") > 0).select(*by).distinct() if by else df.sparkSession.range(1)
+    groups = df.sparkSession.range(1, numPartitions=1)
+    if by:
+        counts = materialize(counts)
+        groups = counts.select(*by).distinct()
     grid = (
         groups.select(*by, labelled_rows("column_name", layouts))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(1), count)))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from tallyworks.operators.columns import normalized_names
 
@@ -28,7 +29,7 @@ def read_csv(
 
     Headers are matched in lower case with underscores, so ``Start Ts`` fills ``start_ts``;
     clashing and missing headers are errors, and undeclared columns are left out. An empty field
-    is null. A value that doesn't fit its type stops the job instead of turning into null.
+    or a NaN is null. A value that doesn't fit its type stops the job instead of turning into null.
 
     :param drop_index: the first column only numbers the rows and is not data.
     :param by_position: ignore the header's wording and take the columns in the schema's order.
@@ -46,11 +47,7 @@ def read_csv(
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
 
-    names = ["_index"] * skipped + names
-    types = {field.name: field.dataType for field in declared}
-    as_written = StructType(
-        [StructField(title, types.get(name, StringType())) for title, name in zip(header, names)]
-    )
+    as_written = StructType([StructField(title, StringType()) for title in header])
     rows = spark.read.options(
         header=True,
         enforceSchema=False,
@@ -60,7 +57,7 @@ def read_csv(
         nullValue=NULL_MARKER,
         mode="FAILFAST",
     ).csv(path, schema=as_written)
-    return rows.toDF(*names).select(*declared.names)
+    return rows.toDF(*["_index"] * skipped, *names).select(*map(_typed, declared))
 
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
@@ -75,6 +72,20 @@ def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     ).csv(path)
 
 
+def _typed(field: StructField) -> Column:
+    text = value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    if isinstance(field.dataType, IntegralType):
+        # pandas exports a column of integers that has gaps as 7.0, 8.0 and so on.
+        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    problem = F.concat(F.lit(f"{field.name} is no valid {field.dataType.simpleString()}: "), text)
+    value = F.coalesce(value.try_cast(field.dataType), F.raise_error(problem))
+    if isinstance(field.dataType, DoubleType):
+        value = F.nanvl(value, F.lit(None))
+    return F.when(text != "", value).alias(field.name)
+
+
 def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
     line = spark.read.text(path).first()
     if line is None:

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from tallyworks.sources.folders import Folder
 from tallyworks.workspace import map_concurrently
 
+Folders = dict[str, list[str]]
+
 PARTITION = "table_partition"
 UNPARTITIONED = "none"
 
@@ -31,7 +33,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     batch_id: int | None = None
 
 
@@ -69,6 +71,13 @@ class StoredTable:
         ]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether a stream's batch has been written already."""
+        if batch_id is None:
+            return False
+        latest = self.version().batch_id
+        return latest is not None and batch_id <= latest
+
     def partitions_of(self, df: DataFrame) -> list[str]:
         """The partitions that rows would go to."""
         if self._partition is None:
@@ -76,26 +85,18 @@ class StoredTable:
         return [name for (name,) in df.select(self._partition_name()).distinct().collect()]
 
     def append(self, df: DataFrame) -> None:
-        """Add rows, leaving the earlier ones as they are."""
-        self.replace(df, partitions=())
+        """Add rows without shuffling them, leaving the earlier ones as they are."""
+        base = self.version()
+        self._add(df, base, base.folders, base.batch_id, rebalance=False)
 
     def replace(
         self, df: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
     ) -> None:
         """Drop the named partitions, or all of them, and add the rows of ``df``, in one step."""
         base = self.version()
-        folders = {
-            partition: kept
-            for partition, kept in base.folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        if folders and StructType.fromJson(base.schema).simpleString() != df.schema.simpleString():
-            raise ValueError(f"{df.schema.simpleString()} is not the schema of {self.path}")
-        for partition, folder in self._write(df).items():
-            folders[partition] = [*folders.get(partition, []), folder]
-
-        last_batch = base.batch_id if batch_id is None else batch_id
-        self._commit(Version(base.number + 1, df.schema.jsonValue(), folders, last_batch))
+        dropped = base.folders if partitions is None else partitions
+        kept = {name: folders for name, folders in base.folders.items() if name not in dropped}
+        self._add(df, base, kept, base.batch_id if batch_id is None else batch_id, rebalance=True)
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -112,20 +113,31 @@ class StoredTable:
             if name.startswith("data-") and name not in used
         ]
 
+    def _add(
+        self, df: DataFrame, base: Version, kept: Folders, batch_id: int | None, rebalance: bool
+    ) -> None:
+        if kept and StructType.fromJson(base.schema).simpleString() != df.schema.simpleString():
+            raise ValueError(f"{df.schema.simpleString()} is not the schema of {self.path}")
+        added = self._write(df, rebalance)
+        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}
+        self._commit(Version(base.number + 1, df.schema.jsonValue(), folders, batch_id))
+
     def _commit(self, version: Version) -> None:
         self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.nullif(self._partition.cast("string"), F.lit("")), F.lit(UNPARTITIONED))
 
-    def _write(self, df: DataFrame) -> dict[str, str]:
+    def _write(self, df: DataFrame, rebalance: bool) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._partition is None:
             df.write.parquet(target)
             return {UNPARTITIONED: folder}
-        # Rebalancing merges small partitions into few files and splits a large one among tasks.
-        rows = df.withColumn(PARTITION, self._partition_name()).hint("rebalance", PARTITION)
+        rows = df.withColumn(PARTITION, self._partition_name())
+        if rebalance:
+            # This merges a small partition into one file and splits a large one among tasks.
+            rows = rows.hint("rebalance", PARTITION)
         rows.write.partitionBy(PARTITION).parquet(target)
         return {
             unquote(name.removeprefix(f"{PARTITION}=")): f"{folder}/{name}"

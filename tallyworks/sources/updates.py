@@ -25,14 +25,12 @@ def replace_time_range(table: StoredTable, rows: DataFrame, time: str, span: Tim
     table.replace(outside.unionByName(rows.where(span.holds(time))), days)
 
 
-def upsert_rows(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
-) -> None:
+def upsert_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert rows, replacing stored ones with the same keys. The keys decide the partition."""
     touched = table.partitions_of(rows)
     stored = table.read(touched, if_absent=rows.schema)
     others = equi_join(stored, rows.select(*keys), keys, "left_anti", null_safe=True)
-    table.replace(others.unionByName(rows), touched, batch_id)
+    table.replace(others.unionByName(rows), touched)
 
 
 def merge_rows(
@@ -41,7 +39,12 @@ def merge_rows(
     combine: Callable[[DataFrame], DataFrame],
     batch_id: int | None = None,
 ) -> None:
-    """Store what ``combine``, usually an aggregate by key, makes of the stored and the new rows."""
+    """Store what ``combine``, usually an aggregate by key, makes of the stored and the new rows.
+
+    A batch whose id the table already has is not merged again.
+    """
+    if table.has_batch(batch_id):
+        return
     touched = table.partitions_of(rows)
     stored = table.read(touched, if_absent=rows.schema).select(*rows.columns)
     table.replace(combine(stored.unionByName(rows)), touched, batch_id)

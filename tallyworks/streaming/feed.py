@@ -6,6 +6,7 @@ the stream notes their minutes, and a repair rebuilds those from the delivered f
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from tallyworks.operators.rollups import ALLOWED_DELAY, ENGAGEMENT, VISITS, Minu
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.stored import StoredTable
-from tallyworks.sources.updates import add_totals, upsert_rows
+from tallyworks.sources.updates import add_totals, daily_table, upsert_rows
 from tallyworks.streaming.runner import (
     catch_up,
     flag_first_arrivals,
     read_delivered,
     read_deliveries,
 )
+from tallyworks.workspace import map_concurrently
 
 
 class RollupStream:
@@ -44,6 +46,7 @@ class RollupStream:
         self._store = FeedStore(spark, store_dir)
         self.table = self._store.table(rollup)
         self.late_minutes = StoredTable(spark, f"{store_dir}/{rollup.name}_late_minutes")
+        self._streamed = daily_table(spark, f"{store_dir}/{rollup.name}_streamed", "dt")
 
     def catch_up(self) -> None:
         """Count the new events of open minutes, and note the closed minutes that got any."""
@@ -77,16 +80,25 @@ class RollupStream:
         return both.withColumn("dt", from_epoch(F.unix_seconds("dt"), "second"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        rollup = self._rollup
-        # A minute is open or closed as a whole, so one with events but no change is closed.
-        closed = aggregate(
-            batch, ["dt"], {"changes": F.count(rollup.measure)}, having=F.col("changes") == 0
-        )
+        steps = (lambda: self._note_closed_minutes(batch), lambda: self._count(batch, batch_id))
+        map_concurrently(self._spark, operator.call, steps)
+
+    def _note_closed_minutes(self, batch: DataFrame) -> None:
+        """A minute is open or closed as a whole, so one with events but no change is closed."""
+        changes = {"changes": F.count(self._rollup.measure)}
+        closed = aggregate(batch, ["dt"], changes, having=F.col("changes") == 0)
         self.late_minutes.append(closed.select("dt"))
 
-        # Event counts arrive as totals so far, distinct users as newcomers.
-        store = upsert_rows if rollup.distinct is None else add_totals
-        store(self.table, batch.where(F.col(rollup.measure).isNotNull()), rollup.keys, batch_id)
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        rollup = self._rollup
+        totals = batch.where(F.col(rollup.measure).isNotNull())
+        if rollup.distinct is not None:
+            # Newcomers are added up apart from the rollup, where a refresh may have counted them.
+            newcomers = totals
+            add_totals(self._streamed, newcomers, rollup.keys, batch_id)
+            so_far = self._streamed.read(self._streamed.partitions_of(newcomers))
+            totals = so_far.join(newcomers.select("dt").distinct(), "dt", "left_semi")
+        upsert_rows(self.table, totals, rollup.keys)
 
 
 def update_rollups(spark: SparkSession, landing_dir: str, store_dir: str) -> None:

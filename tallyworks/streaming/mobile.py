@@ -24,9 +24,9 @@ def update_bills(
     tariffs = tariff_table(spark)
     table = StoredTable(spark, f"{output_dir}/bills", partition=F.col("bill_month"))
 
-    def apply(meters: DataFrame, batch_id: int) -> None:
+    def apply(meters: DataFrame, _batch_id: int) -> None:
         bills = bill_overage(meters, users, tariffs).drop("city", "calls")
-        upsert_rows(table, bills, ["user_id", "bill_month"], batch_id)
+        upsert_rows(table, bills, ["user_id", "bill_month"])
 
     catch_up(meter_usage(read_deliveries(spark, landing_dir, schemas.MOBILE_USAGE)), table, apply)
     return table.read()

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: reading deliveries, spotting repeats and applying batches once."""
+"""What the streaming jobs share: reading deliveries, spotting repeats and running the batches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import SHUFFLE_PARTITIONS, runs_locally
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import StoredTable
 
@@ -56,31 +57,27 @@ def catch_up(
 ) -> None:
     """Process all that has arrived since the last run, and stop.
 
-    ``apply`` takes a batch of updated rows and its id, and must store that id with its write to
-    ``table``. A batch that is in the table already is not applied again after a restart. Progress
-    is kept inside the table's folder, so the two can't be separated.
+    ``apply`` takes a batch of updated rows and its id. After a crash it gets the last batch again,
+    so it must either overwrite by key or store the id with its write. Progress is kept inside the
+    folder of ``table``, so the two can't be separated.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        applied = table.version().batch_id
-        if applied is not None and batch_id <= applied:
-            # Spark saves a batch's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
+    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Spark saves the state only if the whole batch is computed, whatever is done with it.
+            batch.write.format("noop").mode("append").save()
             apply(batch, batch_id)
         finally:
             batch.unpersist()
 
     progress = f"{table.path}/_progress"
-    on_local_disk = Folder(table.spark, progress).is_local()
-    with _defaults(table.spark, STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if on_local_disk else {})):
+    with _defaults(table.spark, _settings_for(table.spark, progress)):
         query = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", progress)
             .trigger(availableNow=True)
-            .foreachBatch(apply_once)
+            .foreachBatch(compute_and_apply)
             .start()
         )
         try:
@@ -89,6 +86,16 @@ def catch_up(
             query.stop()
 
 
+def _settings_for(spark: SparkSession, progress_dir: str) -> dict[str, str]:
+    settings = dict(STREAM_SETTINGS)
+    if Folder(spark, progress_dir).is_local():
+        settings |= LOCAL_DISK_SETTINGS
+    if runs_locally(spark):
+        # Every partition has a state store, and adaptive execution never merges those.
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a while, apply those settings that the session hasn't chosen for itself."""

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from textwrap import dedent
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyworks import cli
 from tallyworks.jobs import (
@@ -25,8 +26,10 @@ from tallyworks.jobs import (
 )
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import write_csv
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import read_published
 from tallyworks.sources.tables import load_table
+from tallyworks.workspace import shared_folder
 from tests.comparison import assert_rows
 from tests.events import event, minute
 
@@ -166,6 +169,25 @@ def test_the_command_line_rejects_bad_times(times):
     assert stop.value.code == 2
 
 
+def test_a_query_can_be_run_by_name(spark, tiny_dir, output, published, capsys):
+    command = ["query", "--data-dir", tiny_dir, "--output-dir", output, "--name"]
+    cli.main([*command, "feed.product_funnel"])
+    assert_rows(published("feed.product_funnel", "step_no"), [(1,), (2,), (3,)])
+
+    with pytest.raises(SystemExit) as stop:
+        cli.main([*command, "feed.load_table"])
+    assert stop.value.code == 1
+    assert "site.payback_curve" in capsys.readouterr().err
+
+
+def test_a_job_leaves_no_scratch_copy_even_if_it_fails(spark, file, output):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    with pytest.raises(PySparkException, match="calls_count"):
+        calls.dashboard_panels(spark, file("calls", CALLS.replace(",20,", ",many,")), output)
+    assert not [name for name in set(shared.names()) - before if name.startswith("scratch")]
+
+
 def test_feed_jobs_share_one_store(spark, parquet, output, published):
     log = parquet("log", [event(1, 3_600), event(2, 0)], schemas.FEED_LOG)
     one_o_clock = ("2019-09-24 01:00",) * 2

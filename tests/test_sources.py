@@ -42,6 +42,17 @@ def test_headers_are_matched_by_name_after_the_index(spark, files):
     assert_rows(df, [("016879256277535980062", datetime(2018, 6, 1, 10, 44))])
 
 
+def test_integers_may_be_written_with_a_zero_fraction(spark, files):
+    df = read_csv(spark, files("id,n\n9007199254740993.0,-3\n,1\n"), "id bigint, n int")
+    assert_rows(df, [(9_007_199_254_740_993, -3), (None, 1)])
+
+
+def test_quoted_gaps_and_nan_are_null_except_in_text(spark, files):
+    path = files('s,x,d\n"","",""\nNaN,NaN,\n')
+    rows = read_csv(spark, path, "s string, x double, d date")
+    assert_rows(rows, [("", None, None), ("NaN", None, None)])
+
+
 def test_columns_can_be_named_by_position(spark, files):
     df = read_csv(spark, files("  who,what.for\n1,a\n"), "id int, name string", by_position=True)
     assert_rows(df, [(1, "a")])
@@ -53,7 +64,9 @@ def test_unusable_headers_are_rejected(spark, files, header, problem):
         read_csv(spark, files(f"{header}\n"), "start_ts string")
 
 
-@pytest.mark.parametrize("texts", [["a,b\n1,many\n"], ["a,b\n1,2\n", "b,a\n1,2\n"]])
+@pytest.mark.parametrize(
+    "texts", [["a,b\n1,many\n"], ["a,b\n1,2.5\n"], ["a,b\n1,2\n", "b,a\n1,2\n"]]
+)
 def test_bad_values_and_differing_headers_stop_the_read(spark, files, texts):
     with pytest.raises(TASK_FAILURE):
         read_csv(spark, files(*texts), "a int, b int").collect()

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyworks.operators.rollups import ENGAGEMENT, VISITS
 from tallyworks.sources import schemas
+from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.stored import StoredTable
 from tallyworks.streaming.calls import update_operator_totals
 from tallyworks.streaming.experiment import update_daily_metrics
@@ -54,6 +55,15 @@ def test_open_minutes_are_updated_and_closed_ones_repaired(spark, table, deliver
     assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
+@pytest.mark.parametrize("rollup", [VISITS, ENGAGEMENT], ids=lambda rollup: rollup.name)
+def test_events_that_a_refresh_has_counted_are_not_added_again(spark, deliver, output, rollup):
+    landing = deliver("feed_log", event(1, 0), event(2, 0, user=2))
+    FeedStore(spark, output).rebuild(spark.read.parquet(landing))
+    stream = RollupStream(spark, rollup, landing, output)
+    stream.catch_up()
+    assert_rows(stream.table.read().select(rollup.measure), [(2,)])
+
+
 @pytest.mark.parametrize("stored_first", [False, True], ids=["before_write", "after_write"])
 def test_a_crash_loses_and_doubles_nothing(spark, deliver, output, monkeypatch, stored_first):
     first, second = [(1, "day", "in", False, 7, missed, 2, 30, 40) for missed in (False, True)]
