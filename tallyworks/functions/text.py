@@ -16,8 +16,8 @@ NEITHER_LETTER_NOR_DIGIT = r"[^\p{L}\p{Nd}]"
 
 
 def letter_runs(text: ColumnOrName) -> Column:
-    """The longest runs of letters in a text, in order and as written."""
-    return F.regexp_extract_all(text, F.lit(LETTER_RUN), 0)
+    """The longest runs of letters in a text, in order and as written; none for a null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LETTER_RUN), 0)
 
 
 def whole_word_pattern(words: Iterable[str]) -> str:

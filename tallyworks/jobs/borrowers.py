@@ -10,7 +10,6 @@ from tallyworks.functions.numeric import format_percent, or_zero
 from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators.aggregates import target_rate
 from tallyworks.operators.cleaning import replace_values
-from tallyworks.operators.lemmas import keyword_category
 from tallyworks.operators.ordered import number_rows
 from tallyworks.operators.quality import reconcile_counts
 from tallyworks.operators.ranking import highest_first
@@ -64,10 +63,8 @@ def default_report(
 def _applicants(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     repaired = borrowers.repair_applications(replace_values(raw, "gender", ASSUMED_GENDER))
     band = bucketize(or_zero("total_income"), INCOME_EDGES, (0, *INCOME_EDGES))
-    purposes = keyword_category(raw, "row_no", "purpose", borrowers.PURPOSE_KEYWORDS, lexicon)
-    return repaired.withColumn("income_band", band).join(
-        purposes.withColumnRenamed("category", "purpose_category"), "row_no", "left"
-    )
+    categorized = borrowers.categorize_purposes(repaired.withColumn("income_band", band), lexicon)
+    return categorized.drop("lemmas").withColumnRenamed("category", "purpose_category")
 
 
 def _ranked(rates: DataFrame) -> DataFrame:

@@ -1,45 +1,52 @@
 """Free text to base forms, by a lexicon table of ``form`` and ``lemma``.
 
 A word is a longest run of letters, in lower case. A word that the lexicon lacks is its own lemma,
-and a form that it lists twice takes the lower lemma.
+and a form that it lists twice takes the lower lemma. ``key`` identifies a text's row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.categories import one_of
-from tallyworks.functions.core import ColumnOrName
+from tallyworks.functions.core import all_present
 from tallyworks.functions.text import letter_runs
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.cleaning import replace_values
 from tallyworks.operators.ordered import number_rows
 
+# Spark searches a map constant entry by entry, so only a short lexicon is worth writing as one.
+MOST_INLINE_FORMS = 100
 
-def lemmatize(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """Each unique ``key`` with the ``lemmas`` of its text in order; none for a null text."""
-    found = _with_lemma(_words(df, key, text), lexicon)
-    placed = F.collect_list(F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma")))
-    return found.groupBy(key).agg(F.sort_array(placed)["lemma"].alias("lemmas"))
 
+def lemmatize(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """Add the ``lemmas`` of each text, in order; none for a null text.
 
-def first_keyword(lemmas: ColumnOrName, keywords: Sequence[str]) -> Column:
-    """The first of the lemmas, in text order, that is a keyword; null if none is."""
-    return F.get(F.array_intersect(lemmas, F.lit(list(keywords)).cast("array<string>")), 0)
+    A short lexicon is applied within each row, with no shuffle. A long one is joined to the words.
+    """
+    entries = lexicon.select("form", "lemma").where(all_present(["form", "lemma"]))
+    first_entries = entries.take(MOST_INLINE_FORMS + 1)
+    if len(first_entries) <= MOST_INLINE_FORMS:
+        lowest_lemmas = dict(sorted(first_entries, reverse=True))
+        return df.withColumn("lemmas", _lemmas_within_row(text, lowest_lemmas))
+
+    placed = F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma"))
+    texts = (
+        _to_lemmas(_words(df, key, text), entries)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(placed))["lemma"].alias("lemmas"))
+    )
+    return df.join(texts, key).select(*df.columns, "lemmas")
 
 
 def keyword_category(
     df: DataFrame, key: str, text: str, keywords: Sequence[str], lexicon: DataFrame
 ) -> DataFrame:
-    """Each ``key`` whose lemmas include a keyword, with the first as ``category``.
-
-    Cheaper than :func:`lemmatize`, because only the keywords found are shuffled.
-    """
-    hits = _with_lemma(_words(df, key, text), lexicon).where(one_of("lemma", keywords))
-    return hits.groupBy(key).agg(F.min_by("lemma", "position").alias("category"))
+    """Add the ``lemmas``, and as ``category`` the first of them that is a keyword, if any is."""
+    found_in_text_order = F.array_intersect("lemmas", _text_array(keywords))
+    return lemmatize(df, key, text, lexicon).withColumn("category", F.get(found_in_text_order, 0))
 
 
 def vocabulary(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
@@ -48,9 +55,8 @@ def vocabulary(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFr
     Words are counted before they are looked up, so a common word is one row in the join.
     """
     uses = {"occurrences": F.count("*"), "first_use": F.min(F.struct(key, "position"))}
-    forms = aggregate(_words(df, key, text), ["form"], uses)
     lemmas = (
-        _with_lemma(forms, lexicon)
+        _to_lemmas(aggregate(_words(df, key, text), ["form"], uses), lexicon)
         .groupBy("lemma")
         .agg(F.sum("occurrences").alias("occurrences"), F.min("first_use").alias("first_use"))
     )
@@ -59,12 +65,22 @@ def vocabulary(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFr
     )
 
 
+def _lemmas_within_row(text: str, lemma_of: dict[str, str]) -> Column:
+    known = F.map_from_arrays(_text_array(lemma_of), _text_array(lemma_of.values()))
+    forms = F.transform(letter_runs(text), F.lower)
+    return F.transform(forms, lambda form: F.coalesce(known[form], form))
+
+
 def _words(df: DataFrame, key: str, text: str) -> DataFrame:
     """A row per word, with its ``position`` and ``form``; one row of nulls for a text with none."""
     words = df.select(key, F.posexplode_outer(letter_runs(text)).alias("position", "form"))
     return words.withColumn("form", F.lower("form"))
 
 
-def _with_lemma(forms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    words = forms.withColumnRenamed("form", "lemma")
-    return replace_values(words, "lemma", lexicon.select("form", "lemma"))
+def _to_lemmas(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    renamed = words.withColumnRenamed("form", "lemma")
+    return replace_values(renamed, "lemma", lexicon.select("form", "lemma"))
+
+
+def _text_array(texts: Iterable[str]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.core import ColumnOrName, all_present, named
+from tallyworks.functions.core import ColumnOrName, all_present, any_of, named
 from tallyworks.operators.reshape import melt, overlapping_groups
 
 
@@ -31,6 +31,8 @@ def top_k(
 
     Spark applies the limit before the shuffle, so a task passes on only ``k`` rows per group.
     """
+    if not by:
+        df = df.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     others = [name for name in df.columns if name not in by]
     return df.withColumn("place", place).where(F.col("place") <= k).select(*by, "place", *others)
@@ -52,11 +54,8 @@ def top_k_per_measure(
 
 
 def extreme_rows(df: DataFrame, column: str) -> DataFrame:
-    """All rows tied at the highest or the lowest value, with ``max`` or ``min`` as ``extreme``."""
-    is_extreme = {
-        "max": F.col(column) == df.agg(F.max(column)).scalar(),
-        "min": F.col(column) == df.agg(F.min(column)).scalar(),
-    }
-    flagged = df.withColumns({f"_is_{name}": flag for name, flag in is_extreme.items()})
-    groups = {name: F.col(f"_is_{name}") for name in is_extreme}
-    return overlapping_groups(flagged, "extreme", groups).select("extreme", *df.columns)
+    """All rows tied at the highest or the lowest number, with ``max`` or ``min`` as ``extreme``."""
+    highest, lowest = df.agg(F.max(column), F.min(column)).first()
+    groups = {"max": F.col(column) == highest, "min": F.col(column) == lowest}
+    tied = df.where(any_of(groups.values()))
+    return overlapping_groups(tied, "extreme", groups).select("extreme", *df.columns)

@@ -60,6 +60,11 @@ def repair_counts(applications: DataFrame) -> DataFrame:
     return aggregate_cases(applications, "column_name", cases)
 
 
+def categorize_purposes(applications: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the ``lemmas`` of each purpose, and its first keyword as ``category``."""
+    return lemmas.keyword_category(applications, "row_no", "purpose", PURPOSE_KEYWORDS, lexicon)
+
+
 def repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired columns of each distinct application, with the number of its copies."""
     return repair_applications(_applications(spark, data_dir)).select(
@@ -97,11 +102,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def purpose_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stated purpose in base forms, with the category of its first keyword."""
     applications = _applications(spark, data_dir)
-    return lemmas.lemmatize(applications, "row_no", "purpose", lexicon_table(spark)).select(
+    return categorize_purposes(applications, lexicon_table(spark)).select(
         "row_no",
         F.array_join("lemmas", " ").alias("lemmas"),
         F.size("lemmas").alias("n_lemmas"),
-        lemmas.first_keyword("lemmas", PURPOSE_KEYWORDS).alias("category"),
+        "category",
     )
 
 

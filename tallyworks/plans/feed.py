@@ -29,6 +29,8 @@ PEAK_LOADS = (
     TimeRange.parse("2019-09-24 18:00", "2019-09-24 18:30"),
     TimeRange.parse("2019-09-24 18:30", "2019-09-24 19:00"),
 )
+
+# Scheduled refreshes overlap, and the last runs again in case more late events have come.
 PEAK_REFRESHES = (
     TimeRange.parse("2019-09-24 18:00", "2019-09-24 18:40"),
     TimeRange.parse("2019-09-24 18:20", "2019-09-24 19:00"),

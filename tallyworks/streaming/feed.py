@@ -55,10 +55,9 @@ class RollupStream:
     def repair(self) -> None:
         """Rebuild the noted minutes. The stream never touches them again, so nothing doubles."""
         minutes = self.late_minutes.read(if_absent=StructType.fromDDL("dt timestamp_ntz"))
-        if minutes.isEmpty():
-            return
-        log = read_delivered(self._spark, self._landing_dir, schemas.FEED_LOG)
-        self._store.reload_minutes(self._rollup, log, minutes)
+        if not minutes.isEmpty():
+            log = read_delivered(self._spark, self._landing_dir, schemas.FEED_LOG)
+            self._store.reload_minutes(self._rollup, log, minutes)
         self.late_minutes.clear()
 
     def _updates(self) -> DataFrame:

@@ -112,21 +112,24 @@ def purposes(table):
     return table(rows, "id int, purpose string")
 
 
-@pytest.fixture
-def lexicon(table):
-    return table([("свадьбу", "свадьба")] * 2, "form string, lemma string")
+@pytest.fixture(params=[0, lemmas.MOST_INLINE_FORMS], ids=["short", "long"])
+def lexicon(table, request):
+    padding = [(f"form{n}", "unused") for n in range(request.param)]
+    entries = [("свадьбу", "торжество"), ("свадьбу", "свадьба"), ("и", None), (None, "ничто")]
+    return table(padding + entries, "form string, lemma string")
 
 
 def test_lemmas_keep_the_order_of_the_text(purposes, lexicon, either_size):
     assert_rows(
-        lemmas.lemmatize(purposes, "id", "purpose", lexicon),
+        lemmas.lemmatize(purposes, "id", "purpose", lexicon).drop("purpose"),
         [(1, ["жилье"]), (2, ["сыграть", "свадьба", "и", "жилье"]), (3, []), (4, [])],
     )
 
 
 def test_the_category_is_the_keyword_that_comes_first_in_the_text(purposes, lexicon):
     found = lemmas.keyword_category(purposes, "id", "purpose", ["жилье", "свадьба"], lexicon)
-    assert_rows(found, [(1, "жилье"), (2, "свадьба")])
+    expected = [(1, "жилье"), (2, "свадьба"), (3, None), (4, None)]
+    assert_rows(found.select("id", "category"), expected)
 
 
 def test_the_vocabulary_is_in_order_of_first_use(purposes, lexicon):
