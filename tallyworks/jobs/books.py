@@ -25,6 +25,7 @@ BOOKSTORE = {
     "reviews": "book_id bigint, username string",
 }
 
+# When a book counts as recent, up to what length it is a brochure, and how many ratings are many.
 RECENT_AFTER = date(2000, 1, 1)
 BROCHURE_PAGES = 50
 MANY_RATINGS = 50

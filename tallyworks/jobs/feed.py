@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.functions.temporal import round_to_minute
 from tallyworks.operators.dashboards import FeedSelection
-from tallyworks.operators.rollups import ENGAGEMENT, VISITS, late_events
+from tallyworks.operators.rollups import ENGAGEMENT, VISITS, late_minutes, with_lateness
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.timerange import TimeRange
@@ -34,7 +33,7 @@ def extract_range(
 def backfill_late_events(spark: SparkSession, log_parquet: str, store_dir: str) -> DataFrame:
     """Rebuild every minute that has a late event in both rollups, and list the changed visits."""
     log, store = _read_log(spark, log_parquet), FeedStore(spark, store_dir)
-    minutes = materialize(late_events(log).select(round_to_minute("ts").alias("dt")).distinct())
+    minutes = materialize(late_minutes(with_lateness(log)))
     store.reload_minutes(ENGAGEMENT, log, minutes)
     return store.reload_minutes(VISITS, log, minutes)
 

@@ -45,26 +45,22 @@ def predict(
     """
     training = rows.where(F.col("split") == TRAIN)
     scaler = Scaler.fit(training, features)
-    lowest, highest = training.agg(F.min(label), F.max(label)).first()
-
-    def decided(scored: DataFrame, probability: Column) -> DataFrame:
-        predicted = F.when(F.col("probability") > DECISION_THRESHOLD, 1).otherwise(0)
-        chances = scored.select(key, "split", label, probability.alias("probability"))
-        return chances.withColumn("predicted", predicted)
-
-    if lowest == highest:
-        return dict.fromkeys(learners, decided(rows, F.lit(lowest).cast("double")))
-
     examples = scaler.with_features(training).select(
         key, "features", F.col(label).cast("double").alias("label", metadata=TWO_CLASSES)
     )
+    kept = [key, "split", label]
+
     with fitting_rows(examples, key, scaler.n_rows) as cached:
+        lowest, highest = cached.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return dict.fromkeys(learners, _decided(rows, kept, F.lit(lowest).cast("double")))
         models = map_concurrently(
             rows.sparkSession, lambda make: make(scaler.n_rows).fit(cached), learners.values()
         )
-    inputs = scaler.with_features(rows).select(key, "split", label, "features")
+
+    inputs = scaler.with_features(rows).select(*kept, "features")
     return {
-        name: decided(model.transform(inputs), vector_to_array("probability")[1])
+        name: _decided(model.transform(inputs), kept, vector_to_array("probability")[1])
         for name, model in zip(learners, models)
     }
 
@@ -87,3 +83,9 @@ def classification_metrics(predictions: DataFrame, label: str) -> DataFrame:
             "recall_score": ratio(tp, tp + F.col("fn")),
         }
     )
+
+
+def _decided(scored: DataFrame, kept: Sequence[str], probability: Column) -> DataFrame:
+    chances = scored.select(*kept, probability.alias("probability"))
+    is_likely = F.col("probability") > DECISION_THRESHOLD
+    return chances.withColumn("predicted", F.when(is_likely, 1).otherwise(0))

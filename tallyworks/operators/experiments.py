@@ -19,22 +19,16 @@ from tallyworks.functions.numeric import lift, money, ratio, round_half_even
 from tallyworks.functions.temporal import day_of
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.cohorts import distinct_orders
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import join_anti
 from tallyworks.operators.quantiles import quantiles
-from tallyworks.operators.reshape import (
-    aggregate_cases,
-    labelled_rows,
-    overlapping_groups,
-    union_all,
-    union_labelled,
-)
+from tallyworks.operators.reshape import aggregate_cases, labelled_rows, union_all, union_labelled
 from tallyworks.operators.significance import mann_whitney, proportion_z_test
 from tallyworks.operators.windows import aggregate_up_to, running_distinct, running_total
 from tallyworks.sources.tables import inline_table
 
 GROUP = "test_group"
-CONTROL, VARIANT = "A", "B"
-SIDES = {"a": CONTROL, "b": VARIANT}
+CONTROL, TREATMENT = "A", "B"
+SIDES = {"a": CONTROL, "b": TREATMENT}
 PURCHASE_STEPS = {"ordered": 1, "ordered_again": 2}
 
 
@@ -48,7 +42,7 @@ class Limits:
 
 def in_experiment(rows: DataFrame) -> DataFrame:
     """The orders or visits of known users in the two groups."""
-    return rows.where(F.col(GROUP).isin(CONTROL, VARIANT) & F.col("uid").isNotNull())
+    return rows.where(F.col(GROUP).isin(CONTROL, TREATMENT) & F.col("uid").isNotNull())
 
 
 def experiment_orders(raw_orders: DataFrame) -> DataFrame:
@@ -88,7 +82,7 @@ def cumulative_metrics(orders: DataFrame, visitors: DataFrame) -> DataFrame:
 def lift_series(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """B's cumulative order value and conversion relative to A's, on the dates A has orders."""
     lifts = {
-        f"{metric}_lift": lift(_of_group(VARIANT, metric), _of_group(CONTROL, metric))
+        f"{metric}_lift": lift(_of_group(TREATMENT, metric), _of_group(CONTROL, metric))
         for metric in ("avg_check", "conversion")
     }
     return (
@@ -128,9 +122,7 @@ def user_sample(orders: DataFrame, visitors: DataFrame) -> DataFrame:
 
     Non-buyers are a single row with 0 orders, however many of them there are.
     """
-    counts = _buyers(orders).groupBy(GROUP, "n_orders").agg(F.count("*").alias("weight"))
-    zeros = _non_buyers(counts, visitors).withColumn("n_orders", F.lit(0))
-    return counts.unionByName(zeros)
+    return _order_counts(orders).unionByName(_non_buyers(orders, visitors))
 
 
 def order_percentiles(orders: DataFrame, levels: Mapping[str, float]) -> DataFrame:
@@ -153,8 +145,9 @@ def percentile_limits(
 
 def abnormal_users(orders: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     """The buyers who exceed either limit, under each named set of ``limits``."""
+    figures = {"n_orders": F.count("*"), "dearest": F.max("revenue")}
     peaks = (
-        _buyers(orders)
+        aggregate(orders, [GROUP, "uid"], figures)
         .groupBy("uid")
         .agg(F.max("n_orders").alias("max_group_orders"), F.max("dearest").alias("max_revenue"))
     )
@@ -199,25 +192,18 @@ def verdict(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> Data
 
     The variant ``filtered`` leaves out the users in ``excluded`` but keeps all non-buyers.
     """
-    marks = Lookup(excluded.select("uid", F.lit(True).alias("excluded")).distinct())
-    placed = marks.join_onto(orders, ["uid"], "left")
-    buyers = (
-        placed.groupBy(GROUP, "uid", "excluded")
-        .agg(F.count("*").alias("value"))
-        .groupBy(GROUP, "excluded", "value")
-        .agg(F.count("*").alias("weight"))
-    )
-    zeros = _non_buyers(buyers, visitors).withColumn("value", F.lit(0))
+    variants = {"raw": orders, "filtered": join_anti(orders, excluded, ["uid"])}
+    placed = union_labelled(variants, "variant")
+    zeros = _non_buyers(orders, visitors).withColumn("variant", F.explode(F.lit(list(variants))))
     samples = {
-        "conversion": union_all([buyers, zeros]),
-        "order_value": placed.select(
-            GROUP, "excluded", F.col("revenue").alias("value"), F.lit(1).alias("weight")
-        ),
+        "conversion": _order_counts(placed, "variant")
+        .unionByName(zeros)
+        .withColumnRenamed("n_orders", "value"),
+        "order_value": placed.withColumns({"value": F.col("revenue"), "weight": F.lit(1)}),
     }
-    variants = {"raw": F.lit(True), "filtered": F.col("excluded").isNull()}
     keys = ["metric", "variant"]
-    observations = overlapping_groups(union_labelled(samples, "metric"), "variant", variants)
-    tests = mann_whitney(observations, GROUP, "value", (CONTROL, VARIANT), "weight", keys)
+    observations = union_labelled(samples, "metric")
+    tests = mann_whitney(observations, GROUP, "value", (CONTROL, TREATMENT), "weight", keys)
 
     asked = inline_table(
         orders.sparkSession, product(samples, variants), "metric string, variant string"
@@ -254,17 +240,15 @@ def _progress(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     )
 
 
-def _buyers(orders: DataFrame) -> DataFrame:
-    figures = {"n_orders": F.count("*"), "dearest": F.max("revenue")}
-    return aggregate(orders, [GROUP, "uid"], figures)
+def _order_counts(orders: DataFrame, *by: str) -> DataFrame:
+    """The number of each group's buyers, as ``weight``, for each number of orders."""
+    buyers = aggregate(orders, [*by, GROUP, "uid"], {"n_orders": F.count("*")})
+    return aggregate(buyers, [*by, GROUP, "n_orders"], {"weight": F.count("*")})
 
 
-def _non_buyers(buyer_weights: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Per group, by how many its daily visitors exceed its buyers, where they do."""
-    balance = union_all(
-        [
-            visitors.select(GROUP, F.col("visitors").alias("weight")),
-            buyer_weights.select(GROUP, (-F.col("weight")).alias("weight")),
-        ]
-    )
-    return aggregate(balance, [GROUP], {"weight": F.sum("weight")}, having=F.col("weight") > 0)
+def _non_buyers(orders: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The same for 0 orders: by how many a group's daily visitors exceed its buyers, if they do."""
+    arrived = visitors.select(GROUP, F.col("visitors").alias("weight"))
+    bought = _order_counts(orders).select(GROUP, (-F.col("weight")).alias("weight"))
+    balance = {"n_orders": F.lit(0), "weight": F.sum("weight")}
+    return aggregate(arrived.unionByName(bought), [GROUP], balance, having=F.col("weight") > 0)

@@ -16,7 +16,13 @@ from tallyworks.functions.categories import ALL
 from tallyworks.functions.core import all_present
 from tallyworks.functions.numeric import floor_divide
 from tallyworks.functions.sketches import distinct_sketch, merged_estimate
-from tallyworks.functions.temporal import SECONDS_PER, day_label, from_epoch, nearest_epoch_minute
+from tallyworks.functions.temporal import (
+    SECONDS_PER,
+    day_label,
+    from_epoch,
+    nearest_epoch_minute,
+    round_to_minute,
+)
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.ordered import preceding_max
 from tallyworks.timerange import TimeRange
@@ -75,14 +81,14 @@ ENGAGEMENT = MinuteRollup(
 )
 
 
-def late_events(log: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
-    """The events that arrived after one whose time is more than ``delay`` ahead of their own.
+def with_lateness(log: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
+    """For events with a time: ``late_by_ms`` behind the newest before them, and ``is_late``.
 
-    Returns ``event_id``, ``ts`` and how far behind each was, as ``late_by_ms``. The running maximum
-    of time is taken within blocks of ids, and only each block's own maximum is carried onward.
+    The running maximum of time is taken within blocks of ids, and only each block's own maximum is
+    carried onward, so no window is larger than a block.
     """
-    events = log.where(all_present(["ts"])).select(
-        "event_id", "ts", floor_divide("event_id", IDS_PER_BLOCK).alias("block")
+    events = log.where(all_present(["ts"])).withColumn(
+        "block", floor_divide("event_id", IDS_PER_BLOCK)
     )
     peaks = events.groupBy("block").agg(F.max("ts").alias("peak"))
     carried = preceding_max(peaks, [], ["block"], ["peak"]).select("block", "peak_before")
@@ -91,11 +97,18 @@ def late_events(log: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     lag = F.greatest("peak_before", F.max("ts").over(so_far)) - F.col("ts")
     return (
         events.join(carried, "block")
-        .select("event_id", "ts", lag.alias("late_by_ms"))
-        .where(F.col("late_by_ms") > delay // timedelta(milliseconds=1))
+        .select(*log.columns, lag.alias("late_by_ms"))
+        .withColumn("is_late", F.col("late_by_ms") > delay // timedelta(milliseconds=1))
     )
 
 
+def late_minutes(timed: DataFrame) -> DataFrame:
+    """From :func:`with_lateness`: each minute with late events, their number and the worst lag."""
+    late = timed.where("is_late").withColumn("dt", round_to_minute("ts"))
+    figures = {"late_events": F.count("*"), "max_late_by_ms": F.max("late_by_ms")}
+    return aggregate(late, ["dt"], figures)
+
+
 def daily_reach_summaries(log: DataFrame) -> DataFrame:
     """Per topic, event and UTC ``day``: the number of events and a sketch of their ``users``."""
     day = F.date_from_unix_date(floor_divide("ts", SECONDS_PER["day"] * 1000).cast("int"))

@@ -7,18 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.temporal import round_to_minute
 from tallyworks.operators import funnels, rollups
-from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.dashboards import FeedSelection
-from tallyworks.operators.joins import join_anti
 from tallyworks.operators.reshape import union_labelled
 from tallyworks.operators.rollups import ENGAGEMENT, VISITS
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.updates import daily_table
 from tallyworks.timerange import TimeRange
-from tallyworks.workspace import materialize, run_folder
+from tallyworks.workspace import run_folder
 
 FUNNEL_STEPS = ("show", "click", "view")
 
@@ -61,9 +58,7 @@ def funnel_z_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that got late events, and how late: how far back a refresh has to reach."""
-    late = rollups.late_events(_log(spark, data_dir))
-    figures = {"late_events": F.count("*"), "max_late_by_ms": F.max("late_by_ms")}
-    return aggregate(late.withColumn("dt", round_to_minute("ts")), ["dt"], figures)
+    return rollups.late_minutes(rollups.with_lateness(_log(spark, data_dir)))
 
 
 def reach_approx(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -122,10 +117,10 @@ def dashboard_panels(
 def late_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the visits that arrived on time, add the late ones, and list what that changed."""
     log = _log(spark, data_dir)
-    late = materialize(rollups.late_events(log))
+    timed = rollups.with_lateness(log)
     store = FeedStore(spark, store_dir or run_folder(spark, "feed"))
-    store.table(VISITS).replace(VISITS.build(join_anti(log, late, ["event_id"])))
-    return store.reload_minutes(VISITS, log, late.select(round_to_minute("ts").alias("dt")))
+    store.table(VISITS).replace(VISITS.build(timed.where(~F.col("is_late"))))
+    return store.reload_minutes(VISITS, log, rollups.late_minutes(timed))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

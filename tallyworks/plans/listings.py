@@ -22,6 +22,8 @@ from tallyworks.operators.reshape import overlapping_groups
 from tallyworks.sources.tables import load_table
 
 CAPITAL = "Korvessa"
+
+# The radius of the capital's centre, and that within which an advertisement counts parks and ponds.
 CENTRE_KM = 3
 NEARBY_METRES = 3_000
 
@@ -32,6 +34,8 @@ TYPICAL = {
     "rooms": (None, 9),
     "last_price": (None, 200_000_000),
 }
+
+# The number of bins and the range of each histogram.
 HISTOGRAMS = {
     "total_area": Bins(50, 20, 120),
     "last_price": Bins(100, 0, 20_000_000),
@@ -39,6 +43,7 @@ HISTOGRAMS = {
     "ceiling_height": Bins(100, 2.5, 5),
     "days_exposition": Bins(130, 0, 1_000),
 }
+
 PRICE_FACTORS = ("total_area", "rooms", "floor_no", "city_centers_nearest", "days_exposition")
 DATE_PARTS = {"listed_weekday": F.weekday, "listed_month": F.month, "listed_year": F.year}
 

@@ -45,8 +45,8 @@ class RollupStream:
         self._landing_dir, self._delay = landing_dir, delay
         self._store = FeedStore(spark, store_dir)
         self.table = self._store.table(rollup)
-        self.late_minutes = StoredTable(spark, f"{store_dir}/{rollup.name}_late_minutes")
-        self._streamed = daily_table(spark, f"{store_dir}/{rollup.name}_streamed", "dt")
+        self.late_minutes = StoredTable(spark, f"{self.table.path}/late_minutes")
+        self._streamed = daily_table(spark, f"{self.table.path}/streamed", "dt")
 
     def catch_up(self) -> None:
         """Count the new events of open minutes, and note the closed minutes that got any."""

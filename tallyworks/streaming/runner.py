@@ -12,6 +12,12 @@ from tallyworks.session import SHUFFLE_PARTITIONS, runs_locally
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import StoredTable
 
+BATCH_BYTES_SETTING = "spark.tallyworks.batchBytes"
+BATCH_BYTES = 256 * 1024**3
+
+# By default, Spark ignores a file that is moved in over a week after it was written.
+ANY_AGE = "36500d"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State grows with users and orders, so it lives on disk, and only its changes are uploaded. In
@@ -32,8 +38,17 @@ LOCAL_DISK_SETTINGS = {
 
 
 def read_deliveries(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
+    """The Parquet files that arrive in a folder or below it, as a stream.
+
+    A backlog is taken in batches of ``spark.tallyworks.batchBytes``, oldest files first.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", True)
+        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+        .option("maxFileAge", ANY_AGE)
+        .parquet(landing_dir)
+    )
 
 
 def read_delivered(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:

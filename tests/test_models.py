@@ -55,7 +55,7 @@ def assert_good_segments(result, points, k, most_error):
 
 def test_scaling_comes_from_the_training_rows(spark, small_dir, members):
     result = by_key(gym.split_standardize(spark, small_dir))
-    values = members[members.churn.notna()][FEATURES].to_numpy(float)
+    values = members[members.churn.isin([0, 1])][FEATURES].to_numpy(float)
     expected = brute_force.standardize(values, by=values[result.split == "train"])
     assert np.allclose(result[FEATURES], expected, rtol=0, atol=1e-9)
     assert abs((result.split == "test").sum() - 0.3 * len(result)) <= 2 * math.sqrt(len(result))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import workspace
 from tallyworks.operators.dashboards import FeedSelection
-from tallyworks.operators.rollups import ENGAGEMENT, IDS_PER_BLOCK, VISITS, late_events
+from tallyworks.operators.rollups import ENGAGEMENT, IDS_PER_BLOCK, VISITS, with_lateness
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.folders import Folder
@@ -148,8 +148,8 @@ def test_a_second_backfill_changes_nothing(table, store, log, either_size):
 def test_lateness_carries_across_blocks_of_ids(table, either_size):
     seconds = [1_000, 400, 399, 2_000, 1_399, 1_400]
     events = [event(n * IDS_PER_BLOCK * 2 // 3, second) for n, second in enumerate(seconds)]
-    late = late_events(table(events[::-1], schemas.FEED_LOG))
-    assert_rows(late.drop("ts"), [(events[2][0], 601_000), (events[4][0], 601_000)])
+    late = with_lateness(table(events[::-1], schemas.FEED_LOG)).where("is_late")
+    assert_rows(late.select("event_id", "late_by_ms"), [(events[n][0], 601_000) for n in (2, 4)])
 
 
 def test_depth_is_a_mean_over_rollup_rows_relative_to_the_largest(table, store):

@@ -1,6 +1,8 @@
 """Each stream ends up equal to its batch query, whatever comes late, twice or across a crash."""
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from tallyworks.streaming.calls import update_operator_totals
 from tallyworks.streaming.experiment import update_daily_metrics
 from tallyworks.streaming.feed import RollupStream
 from tallyworks.streaming.mobile import update_bills
-from tallyworks.streaming.runner import STREAM_SETTINGS
+from tallyworks.streaming.runner import BATCH_BYTES_SETTING, STREAM_SETTINGS
 from tests.comparison import assert_rows
 from tests.events import event, minute
 
@@ -83,6 +85,22 @@ def test_a_crash_loses_and_doubles_nothing(spark, deliver, output, monkeypatch,
     assert_rows(totals, [(7, 2, 4, 1, 20, 0.25)])
 
 
+def test_a_backlog_is_cut_into_batches_and_old_files_count(spark, deliver, output, request):
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    request.addfinalizer(lambda: spark.conf.unset(BATCH_BYTES_SETTING))
+    rows = [(1, day, "in", False, 7, False, 1, 3, 4) for day in ("first", "second", "third")]
+    landing = deliver("call_stats", rows[0])
+    update_operator_totals(spark, landing, output)
+
+    processed = set(Path(landing).glob("*.parquet"))
+    for row in rows[1:]:
+        deliver("call_stats", row)
+    for path in set(Path(landing).glob("*.parquet")) - processed:
+        os.utime(path, (1e9, 1e9))
+    assert update_operator_totals(spark, landing, output).first().n_rows == 3
+    assert StoredTable(spark, f"{output}/operator_totals").version().batch_id == 2
+
+
 def test_the_two_experiment_streams_may_run_at_different_paces(spark, deliver, output):
     monday, tuesday = datetime(2019, 3, 4, 9), datetime(2019, 3, 5, 9)
     visit = ("1", "touch", 1, monday, None, "A")
