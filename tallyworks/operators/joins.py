@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.categories import one_of
@@ -58,25 +58,43 @@ def join_salted(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` over many tasks.
 
-    One pass over the keys finds those with more than a task's share of the rows. Their facts are
-    salted by input partition, and only their dimension rows are repeated for every salt.
+    A key is hot if it has more than a task's share of the rows; without one, the join is plain.
+    Only hot dimension rows are repeated for every salt. Hot facts are salted by a hash of
+    ``spread_by``, or else by input partition, which no later filter can be pushed past.
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"a salted join is one of {SALTABLE_JOINS}, not {how!r}")
     salts = min(shuffle_partitions(facts.sparkSession), MOST_SALTS)
     key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], 1 / salts).first()
-    is_hot = one_of(key, hot_keys)
+    hot = hot_values(facts, key, salts)
+    if not hot:
+        return equi_join(facts, dimension, on, how, null_safe)
 
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    is_hot = one_of(key, hot)
+    spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, repeated = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
     return equi_join(salted, repeated, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def hot_values(df: DataFrame, value: Column, parts: int) -> list:
+    """The values that fill more than one in ``parts`` rows; there are fewer than ``parts``.
+
+    A sketch names the suspects in one pass. It also names rare values, so they are then counted.
+    """
+    values = df.select(value.alias("value"))
+    (suspects,) = values.freqItems(["value"], 1 / parts).first()
+    suspect = F.when(one_of("value", suspects), F.col("value"))
+    counts = values.groupBy(suspect).count().collect()
+    fair_share = max(sum(count for _, count in counts) / parts, 1)
+    return [found for found, count in counts if found is not None and count > fair_share]
+
+
 class Lookup:
     """A computed table, ready to be joined onto large tables whose keys may be hot.
 
