@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.core import ColumnOrName
+from tallyworks.functions.core import ColumnOrName, as_column
 from tallyworks.functions.numeric import or_zero, row_sum
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
@@ -52,6 +52,40 @@ def number_rows(
     return counted.select(*df.columns, (F.col("_row_before") + 1).alias(name))
 
 
+def sum_before_in_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: ColumnOrName,
+    ties: Sequence[ColumnOrName],
+    value: ColumnOrName,
+    name: str,
+) -> DataFrame:
+    """Add the sum of ``value`` over each group's earlier rows, ordered by ``position``, ``ties``.
+
+    ``position`` must be spread over 0 to 1, as a hash or a random key is. It then names a row's
+    slice by itself, so nothing is sampled or saved. ``df`` is read twice.
+    """
+    slice_no = F.floor(as_column(position) * shuffle_partitions(df.sparkSession))
+    rows = df.withColumn("_part", F.struct(slice_no.alias("_slice"), *keys))
+    earlier_slices = (
+        Window.partitionBy(*(F.col("_part")[key] for key in keys))
+        .orderBy("_part._slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        rows.groupBy("_part")
+        .agg(F.sum(value).alias("_total"))
+        .select("_part", F.sum("_total").over(earlier_slices).alias("_carried"))
+    )
+    earlier_rows = (
+        Window.partitionBy("_part")
+        .orderBy(position, *ties)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = row_sum([F.col("_carried"), F.sum(value).over(earlier_rows)])
+    return rows.join(carried, "_part").select(*df.columns, before.alias(name))
+
+
 def _scan(
     df: DataFrame,
     keys: Sequence[str],

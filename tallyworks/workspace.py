@@ -61,6 +61,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def save_table(df: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table under ``parent`` or the shared folder.
+
+    Unlike a checkpoint, the table is compressed, tells Spark its size, and lets each later pass
+    read only the columns that it needs.
+    """
+    spark = df.sparkSession
+    path = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
