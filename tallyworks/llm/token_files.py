@@ -39,7 +39,8 @@ from tallyworks.workspace import save_table, scratch_folder
 
 CODE_FILE = "code.json"
 MAGIC = b"HUF1"
-FRAME_HEAD = struct.Struct("<4sIII")
+FRAME_HEAD = "<4sIII"
+HEAD_BYTES = struct.calcsize(FRAME_HEAD)
 FRAME_DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("has_no_id", "?")])
 CHECKPOINT = np.dtype("<i8")
 
@@ -208,7 +209,7 @@ def _frame(chunk: pa.RecordBatch) -> bytes:
     within_documents, blocks = from_binary(chunk["checkpoints"], np.int64)
     checkpoints = (within_documents + 8 * code_bounds[owners(blocks)]).astype(CHECKPOINT)
     body = documents.tobytes() + checkpoints.tobytes() + codes.tobytes()
-    return FRAME_HEAD.pack(MAGIC, zlib.crc32(body), len(documents), len(checkpoints)) + body
+    return struct.pack(FRAME_HEAD, MAGIC, zlib.crc32(body), len(documents), len(checkpoints)) + body
 
 
 def _read_frames(
@@ -217,9 +218,9 @@ def _read_frames(
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         path = _file_path(folder, entry["file_no"])
         with open_file(path) as file:
-            frame = file.read_at(entry["n_bytes"], entry["offset"]).ljust(FRAME_HEAD.size)
-        magic, checksum, n_documents, n_blocks = FRAME_HEAD.unpack_from(frame)
-        body = frame[FRAME_HEAD.size :]
+            frame = file.read_at(entry["n_bytes"], entry["offset"]).ljust(HEAD_BYTES)
+        magic, checksum, n_documents, n_blocks = struct.unpack_from(FRAME_HEAD, frame)
+        body = frame[HEAD_BYTES:]
         if (magic, checksum) != (MAGIC, zlib.crc32(body)):
             raise ValueError(f"{path} has a damaged frame at byte {entry['offset']}")
 
