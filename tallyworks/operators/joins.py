@@ -95,6 +95,18 @@ def hot_values(df: DataFrame, value: Column, parts: int) -> list:
     return [found for found, count in counts if found is not None and count > fair_share]
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a hash table of ``df`` is within ``spark.tallyworks.broadcastBytes``."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns))) + HASH_ENTRY_BYTES
+    (size,) = df.agg(or_zero(F.sum(row_bytes))).first()
+    return size <= int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` as a join side that is broadcast if it fits, and otherwise left to a shuffle."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 class Lookup:
     """A computed table, ready to be joined onto large tables whose keys may be hot.
 
@@ -105,10 +117,7 @@ class Lookup:
 
     def __init__(self, df: DataFrame) -> None:
         self.rows = materialize(df)
-        row_bytes = F.octet_length(F.to_json(F.struct(*df.columns))) + HASH_ENTRY_BYTES
-        (size,) = self.rows.agg(or_zero(F.sum(row_bytes))).first()
-        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-        self._fits_broadcast = size <= limit
+        self._fits_broadcast = fits_broadcast(self.rows)
 
     def join_onto(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
