@@ -6,10 +6,16 @@ so other columns may be called anything.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import ColumnOrName
+from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.tables import table_path
 from tallyworks.workspace import save_table
 
@@ -36,6 +42,24 @@ def uniform(seed: int, *columns: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2**52
 
 
+def count_groups(spark: SparkSession, total: float, per_group: int) -> int:
+    """How many groups hold at most ``per_group`` of ``total`` each, and keep all tasks busy."""
+    return max(math.ceil(total / per_group), shuffle_partitions(spark))
+
+
+def hash_group(n_groups: Column | int, *columns: ColumnOrName) -> Column:
+    """A number from 0 to below ``n_groups`` that depends only on the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(n_groups))
+
+
+def map_groups(
+    df: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to each group's rows. The caller sees to it that groups are small."""
+    # Spark inspects the function's type hints, and fails on a partial.
+    return df.groupBy(key).applyInArrow(lambda group: function(group), schema)
+
+
 def sample_documents(docs: DataFrame, candidates: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to ``n`` rows of ``candidates``, drawn by a hash of ``doc_id``, each with its text."""
     present = candidates.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -50,7 +74,7 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """
     ids = marks.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = save_table(ids.where(~F.col("kept") | (F.col("n") > 1)))
-    dropped = exceptions.where(~F.col("kept"))
+    dropped = broadcast_if_small(exceptions.where(~F.col("kept")).select("doc_id"))
     left = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
     has_repeats = not exceptions.where("kept").isEmpty()
     return left.dropDuplicates(["doc_id", "text"]) if has_repeats else left

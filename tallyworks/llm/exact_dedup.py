@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import from_binary, run_bounds, to_binary
-from tallyworks.llm.corpus import id_and_text, keep_marked
+from tallyworks.llm.corpus import id_and_text, keep_marked, map_groups
 from tallyworks.operators.joins import join_salted
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import save_table
@@ -85,8 +85,8 @@ def merge_digest_runs(prints: DataFrame, fan_in: int = 8) -> DataFrame:
 
     sent = prints.mapInArrow(partial(_send_leaf_runs, first), RUNS)
     for level in later:
-        sent = sent.groupBy("node").applyInArrow(partial(_merge_and_send, level), RUNS)
-    return sent.groupBy("node").applyInArrow(_merge_at_root, GROUPS)
+        sent = map_groups(sent, "node", partial(_merge_and_send, level), RUNS)
+    return map_groups(sent, "node", _merge_at_root, GROUPS)
 
 
 def _fingerprint(text: Column) -> Column:
