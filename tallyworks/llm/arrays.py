@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +64,24 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(values[start]), slice(start, end)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, as many as its length says, end to end."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def slabs(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive groups of sequences, each of about ``size`` elements in all."""
+    return (extent for _, extent in runs(bounds_of(lengths)[:-1] // size))
+
+
+def is_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once, first occurrences included."""
+    ordered = np.sort(hashes)
+    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
+    return pc.is_in(hashes, pa.array(repeats)).to_numpy(zero_copy_only=False)
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each sequence's raw bytes as one value of an Arrow array, without copying them."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32())

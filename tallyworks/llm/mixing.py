@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import or_zero, ratio
 from tallyworks.llm.corpus import id_and_text, uniform
 from tallyworks.llm.texts import Texts, byte_set, chunked
-from tallyworks.operators.joins import Lookup, equi_join
+from tallyworks.operators.joins import Lookup, broadcast_if_small, equi_join
 from tallyworks.operators.ordered import number_rows, preceding_sum, sum_before_in_slices
 from tallyworks.sources.tables import inline_table
 from tallyworks.workspace import save_table
@@ -110,7 +110,7 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Rows that share an id, or have none, all come as often as the most repeated of them.
     """
     by_id = mix.groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    changed = save_table(by_id.where("copies != 1"))
+    changed = broadcast_if_small(save_table(by_id.where("copies != 1")))
     joined = docs.join(changed, docs["doc_id"].eqNullSafe(changed["id"]), "left")
     copies = F.coalesce(changed["copies"], F.lit(1))
     return joined.select(F.inline(F.array_repeat(F.struct(docs["*"]), copies)))

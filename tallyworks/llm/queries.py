@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import exact_dedup, mixing, packing, sharding, token_files, warc
+from tallyworks.llm import (
+    cross_entropy,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+    warc,
+)
 from tallyworks.llm.corpus import id_and_text, load_corpus_table
+from tallyworks.llm.crf import ChainModel
 from tallyworks.llm.tokens import tokenizer_file
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.workspace import run_folder, save_table
 
+FOLDS = 5
 END_ID = 2
 SEQUENCE_TOKENS = 1_024
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -18,6 +32,39 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out from the fit."""
+    model = quality_model(spark, data_dir)
+    scored = quality_classifier.score_quality(_documents(spark, data_dir), model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """The quality classifier, fitted without the fifth of the labels that is kept to test it."""
+    labels = load_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality_classifier.fit_quality_model(_documents(spark, data_dir), labels)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its share of content, and whether the quality rules keep it."""
+    docs = _documents(spark, data_dir)
+    judged = quality_rules.judge_documents(docs, quality_rules.fit_boilerplate_model(docs))
+    return judged.drop("boilerplate_lines")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, the target being all that are labelled good."""
+    labels = load_corpus_table(spark, data_dir, "labels")
+    good = labels.where("quality = 1").select("doc_id", "quality").distinct()
+    docs = _documents(spark, data_dir).join(broadcast_if_small(good), "doc_id", "left")
+    return cross_entropy.cross_entropy_difference(docs, F.col("quality") == 1)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by sharing 80% of their word pairs."""
+    return near_dedup.mark_near_copies(_documents(spark, data_dir), shingle_words=2)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, and describe each record as it is read back."""
     folder = run_folder(spark, "warc")
@@ -85,3 +132,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus_table(spark, data_dir, "documents")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

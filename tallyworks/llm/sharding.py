@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import or_zero
+from tallyworks.llm.corpus import hash_group
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import inline_table
 
@@ -68,7 +69,7 @@ def record_size(text: str = "text") -> Column:
 
 def virtual_slot(n_slots: int) -> Column:
     """The slot of a row's ``doc_id``. Rows that share an id, or have none, share a slot."""
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(n_slots)).cast("int")
+    return hash_group(n_slots, F.col("doc_id").cast("bigint")).cast("int")
 
 
 def load_slot_map(spark: SparkSession, map_dir: str, version: int | None = None) -> SlotMap | None:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.arrays import GOLDEN, bounds_of, from_binary, mix, places, runs, sums
+from tallyworks.llm.arrays import GOLDEN, bounds_of, from_binary, mix, places, slabs, sums
 
 # Small enough for a chunk's temporary arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -27,8 +27,7 @@ def chunked(
     """The same rows in batches that hold about ``size`` bytes of ``column``; no row is cut."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for _, rows in runs(bounds_of(lengths)[:-1] // size):
-            yield batch[rows]
+        yield from (batch[rows] for rows in slabs(lengths, size))
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
