@@ -1,52 +1,45 @@
 """Free text to base forms, by a lexicon table of ``form`` and ``lemma``.
 
 A word is a longest run of letters, in lower case. A word that the lexicon lacks is its own lemma,
-and a form that it lists twice takes the lower lemma. ``key`` identifies a text's row.
+and a form that it lists twice takes the lower lemma.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.core import all_present
 from tallyworks.functions.text import letter_runs
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.cleaning import replace_values
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordered import number_rows
 
-# Spark searches a map constant entry by entry, so only a short lexicon is worth writing as one.
-MOST_INLINE_FORMS = 100
 
+def lemmatize(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Add the ``lemmas`` of each row's text, in order; none for a null text.
 
-def lemmatize(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add the ``lemmas`` of each text, in order; none for a null text.
-
-    A short lexicon is applied within each row, with no shuffle. A long one is joined to the words.
+    Each distinct text is split and looked up once, under its digest, so rows need no key.
     """
-    entries = lexicon.select("form", "lemma").where(all_present(["form", "lemma"]))
-    first_entries = entries.take(MOST_INLINE_FORMS + 1)
-    if len(first_entries) <= MOST_INLINE_FORMS:
-        lowest_lemmas = dict(sorted(first_entries, reverse=True))
-        return df.withColumn("lemmas", _lemmas_within_row(text, lowest_lemmas))
-
+    rows = df.withColumn("_text", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+    words = _words(rows.select("_text", text).distinct(), "_text", text)
     placed = F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma"))
     texts = (
-        _to_lemmas(_words(df, key, text), entries)
-        .groupBy(key)
+        _to_lemmas(words, lexicon)
+        .groupBy("_text")
         .agg(F.sort_array(F.collect_list(placed))["lemma"].alias("lemmas"))
     )
-    return df.join(texts, key).select(*df.columns, "lemmas")
+    return Lookup(texts).join_onto(rows, ["_text"]).select(*df.columns, "lemmas")
 
 
 def keyword_category(
-    df: DataFrame, key: str, text: str, keywords: Sequence[str], lexicon: DataFrame
+    df: DataFrame, text: str, keywords: Sequence[str], lexicon: DataFrame
 ) -> DataFrame:
     """Add the ``lemmas``, and as ``category`` the first of them that is a keyword, if any is."""
-    found_in_text_order = F.array_intersect("lemmas", _text_array(keywords))
-    return lemmatize(df, key, text, lexicon).withColumn("category", F.get(found_in_text_order, 0))
+    found_in_text_order = F.array_intersect("lemmas", F.lit(list(keywords)).cast("array<string>"))
+    return lemmatize(df, text, lexicon).withColumn("category", F.get(found_in_text_order, 0))
 
 
 def vocabulary(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
@@ -65,12 +58,6 @@ def vocabulary(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFr
     )
 
 
-def _lemmas_within_row(text: str, lemma_of: dict[str, str]) -> Column:
-    known = F.map_from_arrays(_text_array(lemma_of), _text_array(lemma_of.values()))
-    forms = F.transform(letter_runs(text), F.lower)
-    return F.transform(forms, lambda form: F.coalesce(known[form], form))
-
-
 def _words(df: DataFrame, key: str, text: str) -> DataFrame:
     """A row per word, with its ``position`` and ``form``; one row of nulls for a text with none."""
     words = df.select(key, F.posexplode_outer(letter_runs(text)).alias("position", "form"))
@@ -80,7 +67,3 @@ def _words(df: DataFrame, key: str, text: str) -> DataFrame:
 def _to_lemmas(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     renamed = words.withColumnRenamed("form", "lemma")
     return replace_values(renamed, "lemma", lexicon.select("form", "lemma"))
-
-
-def _text_array(texts: Iterable[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")

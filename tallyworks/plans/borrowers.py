@@ -62,7 +62,7 @@ def repair_counts(applications: DataFrame) -> DataFrame:
 
 def categorize_purposes(applications: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add the ``lemmas`` of each purpose, and its first keyword as ``category``."""
-    return lemmas.keyword_category(applications, "row_no", "purpose", PURPOSE_KEYWORDS, lexicon)
+    return lemmas.keyword_category(applications, "purpose", PURPOSE_KEYWORDS, lexicon)
 
 
 def repair(spark: SparkSession, data_dir: str) -> DataFrame:

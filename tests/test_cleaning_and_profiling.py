@@ -112,7 +112,7 @@ def purposes(table):
     return table(rows, "id int, purpose string")
 
 
-@pytest.fixture(params=[0, lemmas.MOST_INLINE_FORMS], ids=["short", "long"])
+@pytest.fixture(params=[0, 10_000], ids=["short", "long"])
 def lexicon(table, request):
     padding = [(f"form{n}", "unused") for n in range(request.param)]
     entries = [("свадьбу", "торжество"), ("свадьбу", "свадьба"), ("и", None), (None, "ничто")]
@@ -121,13 +121,20 @@ def lexicon(table, request):
 
 def test_lemmas_keep_the_order_of_the_text(purposes, lexicon, either_size):
     assert_rows(
-        lemmas.lemmatize(purposes, "id", "purpose", lexicon).drop("purpose"),
+        lemmas.lemmatize(purposes, "purpose", lexicon).drop("purpose"),
         [(1, ["жилье"]), (2, ["сыграть", "свадьба", "и", "жилье"]), (3, []), (4, [])],
     )
 
 
+def test_rows_with_null_or_repeated_keys_keep_their_own_lemmas(table, lexicon):
+    rows = [(1, "на свадьбу"), (1, "жилье"), (1, "жилье"), (None, "свадьбу"), (None, "")]
+    found = lemmas.lemmatize(table(rows, "id int, purpose string"), "purpose", lexicon)
+    expected = [["на", "свадьба"], ["жилье"], ["жилье"], ["свадьба"], []]
+    assert_rows(found, [(*row, own) for row, own in zip(rows, expected)])
+
+
 def test_the_category_is_the_keyword_that_comes_first_in_the_text(purposes, lexicon):
-    found = lemmas.keyword_category(purposes, "id", "purpose", ["жилье", "свадьба"], lexicon)
+    found = lemmas.keyword_category(purposes, "purpose", ["жилье", "свадьба"], lexicon)
     expected = [(1, "жилье"), (2, "свадьба"), (3, None), (4, None)]
     assert_rows(found.select("id", "category"), expected)
 
