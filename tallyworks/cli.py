@@ -101,7 +101,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         option = {"required": True}
     else:
         option = {"default": parameter.default}
-    if parameter.annotation == Sequence[str]:
+    if parameter.annotation in (int, float):
+        option |= {"type": parameter.annotation}
+    elif parameter.annotation is bool:
+        option |= {"action": argparse.BooleanOptionalAction}
+    elif parameter.annotation in (Sequence[str], Sequence[str] | None):
         option |= {"nargs": "*"}
     elif parameter.annotation == Sequence[bool]:
         option |= {"nargs": "*", "type": _boolean}

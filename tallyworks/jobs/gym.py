@@ -7,30 +7,44 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.core import all_present
 from tallyworks.jobs.ingest import parsed_once
-from tallyworks.ml.classification import classification_metrics
+from tallyworks.ml.classification import (
+    LEAF_SHARE,
+    MAX_DEPTH,
+    classification_metrics,
+    random_forest,
+    ridge_logistic,
+)
 from tallyworks.ml.features import TEST
 from tallyworks.operators.reshape import union_labelled
-from tallyworks.plans.gym import FEATURES, KEY, LABEL, MODELS, churn_predictions
+from tallyworks.plans.gym import FEATURES, KEY, LABEL, churn_predictions
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.stored import publish, publish_all
 
 
-def churn_model_report(spark: SparkSession, members_csv: str, output_dir: str) -> DataFrame:
+def churn_model_report(
+    spark: SparkSession,
+    members_csv: str,
+    output_dir: str,
+    forest_depth: int = MAX_DEPTH,
+    min_leaf_share: float = LEAF_SHARE,
+) -> DataFrame:
     """Train a logistic regression and a random forest, and score both on the same held-out members.
 
     Publishes ``left_out``, ``logistic_predictions``, ``forest_predictions`` and ``metrics``, and
     returns the last.
     """
+    forest = random_forest(depth=forest_depth, min_leaf_share=min_leaf_share)
+    models = {"logistic": ridge_logistic(), "forest": forest}
     export = read_csv(spark, members_csv, schemas.GYM_MEMBERS, line_breaks=False)
     with parsed_once(export) as (members,):
         outputs = {
             f"{model}_predictions": predictions.where(F.col("split") == TEST)
-            for model, predictions in churn_predictions(members, list(MODELS)).items()
+            for model, predictions in churn_predictions(members, models).items()
         }
         stored = publish_all(spark, {**outputs, "left_out": _left_out(members)}, output_dir)
     metrics = {
-        model: classification_metrics(stored[f"{model}_predictions"], LABEL) for model in MODELS
+        model: classification_metrics(stored[f"{model}_predictions"], LABEL) for model in models
     }
     return publish(union_labelled(metrics, "model"), output_dir, "metrics")
 

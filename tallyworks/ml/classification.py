@@ -17,6 +17,10 @@ from tallyworks.workspace import map_concurrently
 # Makes an estimator, given the number of training rows.
 Learner = Callable[[int], Estimator]
 
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
+LEAF_SHARE = 0.001
+
 DECISION_THRESHOLD = 0.5
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -28,10 +32,19 @@ def ridge_logistic(inverse_penalty: float = 1.0) -> Learner:
     )
 
 
-def random_forest(trees: int = 100, depth: int = 8, seed: int = SEED) -> Learner:
-    """A random forest that tries the square root of the features at each split."""
+def random_forest(
+    trees: int = 100, depth: int = MAX_DEPTH, min_leaf_share: float = LEAF_SHARE, seed: int = SEED
+) -> Learner:
+    """A random forest that tries the square root of the features at each split.
+
+    A leaf holds at least ``min_leaf_share`` of the rows, so a tree doesn't grow with the table.
+    """
     return lambda n_rows: RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        minWeightFractionPerNode=min_leaf_share,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
     )
 
 
@@ -44,16 +57,16 @@ def predict(
     If those hold one class, it is the probability; if there are none, the probability is null.
     """
     training = rows.where(F.col("split") == TRAIN)
-    scaler = Scaler.fit(training, features)
+    measured = Scaler.fit(training, [*features, label])
+    scaler = Scaler(measured.n_rows, {name: measured.moments[name] for name in features})
+    kept, (share_of_ones, _) = [key, "split", label], measured.moments[label]
+    if share_of_ones in (None, 0, 1):
+        return dict.fromkeys(learners, _decided(rows, kept, F.lit(share_of_ones).cast("double")))
+
     examples = scaler.with_features(training).select(
         key, "features", F.col(label).cast("double").alias("label", metadata=TWO_CLASSES)
     )
-    kept = [key, "split", label]
-
     with fitting_rows(examples, key, scaler.n_rows) as cached:
-        lowest, highest = cached.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return dict.fromkeys(learners, _decided(rows, kept, F.lit(lowest).cast("double")))
         models = map_concurrently(
             rows.sparkSession, lambda make: make(scaler.n_rows).fit(cached), learners.values()
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -20,17 +21,19 @@ from tallyworks.workspace import map_concurrently
 
 @dataclass(frozen=True)
 class KMeansSearch:
-    """How hard k-means looks: its independent starts, and when each of them stops."""
+    """How hard k-means looks: its independent starts, and when each of them has converged.
+
+    That is when no mean moves by over ``tolerance`` standard deviations. A start that is still
+    moving after ``iterations`` is stopped with a warning.
+    """
 
     starts: int = 3
-    iterations: int = 50
+    iterations: int = 1_000
     tolerance: float = 0.01
     seeding_passes: int = 2
     seed: int = SEED
 
 
-# The leaves of a hierarchy only have to be small, not optimal.
-LEAF_SEARCH = KMeansSearch(starts=1, iterations=5)
 LEAVES = 64
 
 
@@ -58,7 +61,7 @@ def hierarchical_segments(
     """
     if max(cuts) > leaves:
         raise ValueError(f"{leaves} leaves can't be cut into {max(cuts)} clusters")
-    assigned = _assign(df, key, features, leaves, max(cuts), LEAF_SEARCH)
+    assigned = _assign(df, key, features, leaves, max(cuts), KMeansSearch())
     clusters = _measure(assigned, len(features))
     labels = ward_cuts(clusters.means, clusters.sizes, cuts)
     return assigned.select(
@@ -155,6 +158,8 @@ def _best_fit(rows: DataFrame, k: int, search: KMeansSearch) -> KMeansModel:
         ).fit(rows)
 
     models = map_concurrently(rows.sparkSession, fit, range(search.starts))
+    if any(model.summary.numIter >= search.iterations for model in models):
+        warnings.warn(f"k-means did not converge in {search.iterations} iterations", stacklevel=2)
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

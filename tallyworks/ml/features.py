@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import ColumnOrName, as_column, varies
-from tallyworks.session import shuffle_partitions
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 SEED = 2024
 TEST_SHARE = 0.3
 DRAW_RESOLUTION = 1_000_000
 
-# Fewer rows than this aren't worth a task of their own in an iterative fit.
-ROWS_PER_FIT_TASK = 5_000
+# The tasks of a fit grow with the square root of its rows: 3 for 9,000 and 1,000 for a billion.
+ROWS_PER_SQUARED_TASK = 1_000
 
 
 def behaviour_means(measures: Mapping[str, ColumnOrName]) -> dict[str, Column]:
@@ -77,10 +77,10 @@ class Scaler:
 def fitting_rows(df: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     """Cache rows for an iterative fit, laid out by key.
 
-    MLlib draws its random numbers by partition and position. Fixing both makes a seeded fit
-    independent of the input's order, and lets a lost executor's share be rebuilt exactly.
+    MLlib draws its random numbers by partition and position. Here both follow from the rows alone,
+    so a seeded fit is the same in any session, and a lost executor's share is rebuilt exactly.
     """
-    tasks = min(shuffle_partitions(df.sparkSession), n_rows // ROWS_PER_FIT_TASK + 1)
+    tasks = max(math.isqrt(n_rows // ROWS_PER_SQUARED_TASK), 1)
     rows = df.repartition(tasks, key).sortWithinPartitions(key).persist()
     try:
         yield rows

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.core import all_present
 from tallyworks.ml import classification, clustering
+from tallyworks.ml.classification import MAX_DEPTH, Learner
 from tallyworks.ml.features import TRAIN, UNLABELLED, Scaler, train_test_split
 from tallyworks.operators import correlation
 from tallyworks.operators.aggregates import segment_profile, target_rate
@@ -37,7 +38,6 @@ NUMERIC_FEATURES = (
 )
 FEATURES = CATEGORICAL_FEATURES + NUMERIC_FEATURES
 
-MODELS = {"logistic": classification.ridge_logistic(), "forest": classification.random_forest()}
 SEGMENTS = 5
 CUTS = range(2, 9)
 HISTOGRAM_BINS = 10
@@ -48,12 +48,16 @@ def split_members(members: DataFrame) -> DataFrame:
     return train_test_split(members.where(all_present(FEATURES)), KEY, LABEL)
 
 
-def churn_predictions(members: DataFrame, models: Sequence[str]) -> dict[str, DataFrame]:
+def churn_predictions(members: DataFrame, learners: Mapping[str, Learner]) -> dict[str, DataFrame]:
     """Each named model's chance of leaving for every member who has all features."""
-    learners = {name: MODELS[name] for name in models}
     return classification.predict(split_members(members), KEY, FEATURES, LABEL, learners)
 
 
+def segment_members(members: DataFrame) -> DataFrame:
+    """The members who have every feature, each with their behaviour segment."""
+    return clustering.kmeans_segments(members.where(all_present(FEATURES)), KEY, FEATURES, SEGMENTS)
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every feature and of churn."""
     return describe(_members(spark, data_dir), [*FEATURES, LABEL])
@@ -93,12 +97,15 @@ def split_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chances of leaving by logistic regression. Publishes ``predictions`` and test ``metrics``."""
-    return _predict_and_score(spark, data_dir, "logistic", output_dir)
+    return _predict_and_score(spark, data_dir, classification.ridge_logistic(), output_dir)
 
 
-def churn_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = MAX_DEPTH
+) -> DataFrame:
     """Chances of leaving by a random forest. Publishes ``predictions`` and test ``metrics``."""
-    return _predict_and_score(spark, data_dir, "forest", output_dir)
+    forest = classification.random_forest(depth=depth)
+    return _predict_and_score(spark, data_dir, forest, output_dir)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +143,14 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.kmeans_segments(_complete(spark, data_dir), KEY, FEATURES, SEGMENTS)
+    return segment_members(_members(spark, data_dir))
 
 
 def _predict_and_score(
-    spark: SparkSession, data_dir: str, model: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None
 ) -> DataFrame:
-    output_dir = output_dir or run_folder(spark, f"churn-{model}")
-    scored = churn_predictions(_members(spark, data_dir), [model])[model]
+    output_dir = output_dir or run_folder(spark, "churn")
+    scored = churn_predictions(_members(spark, data_dir), {LABEL: learner})[LABEL]
     predictions = publish(scored, output_dir, "predictions")
     publish(classification.classification_metrics(predictions, LABEL), output_dir, "metrics")
     return predictions

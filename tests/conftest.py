@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyworks.operators.joins import BROADCAST_BYTES_SETTING
 from tallyworks.operators.ordered import ONE_TASK_ROWS_SETTING
-from tallyworks.session import build_session
+from tallyworks.session import SHUFFLE_PARTITIONS, build_session
 from tallyworks.sources.tables import inline_table
 
 # The suite runs in a zone with daylight saving time, to show that no result depends on the zone.
@@ -60,3 +60,10 @@ def either_size(request) -> None:
     """Run a test once on each route."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def shuffle_partitions(spark) -> Iterator[Callable[[int], None]]:
+    """Set the number of shuffle partitions for the rest of the test."""
+    yield partial(spark.conf.set, SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, TEST_SETTINGS[SHUFFLE_PARTITIONS])

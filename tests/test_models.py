@@ -99,10 +99,39 @@ def test_neither_test_labels_nor_row_order_influence_a_forest(spark):
     assert_rows(first, second.collect())
 
 
+def test_seeded_fits_are_the_same_under_any_number_of_shuffle_partitions(spark, shuffle_partitions):
+    rows = spark.range(12_000).selectExpr("id", "sin(id) x", "cos(id * id) z", "int(id % 3 = 0) y")
+    forest = {"forest": classification.random_forest(trees=3, depth=4)}
+
+    def fits(partitions):
+        shuffle_partitions(partitions)
+        split = train_test_split(rows, "id", "y")
+        scored = classification.predict(split, "id", ["x", "z"], "y", forest)
+        segments = clustering.kmeans_segments(rows, "id", ["x", "z"], 7)
+        return by_key(scored["forest"]).probability.tolist(), by_key(segments).cluster_no.tolist()
+
+    assert fits(2) == fits(6)
+
+
+def test_a_forest_grows_as_deep_as_its_labels_need(spark):
+    rows = spark.range(3_100).selectExpr("id", "id % 31 x", "int(x % 2) y", "'train' split")
+    learners = {"deep": classification.random_forest(3), "cut": classification.random_forest(3, 8)}
+    scored = classification.predict(rows, "id", ["x"], "y", learners)
+    assert scored["deep"].where("predicted != y").isEmpty()
+    assert not scored["cut"].where("predicted != y").isEmpty()
+
+
+def test_k_means_says_when_it_stops_before_converging(spark):
+    rows, hasty = spark.range(300).withColumn("x", F.sin("id")), clustering.KMeansSearch(1, 1)
+    with pytest.warns(UserWarning, match="did not converge"):
+        clustering.kmeans_segments(rows, "id", ["x"], 4, hasty)
+
+
 @pytest.mark.parametrize(("side", "outcome"), [("train", (1.0, 1)), ("test", (None, 0))])
 def test_training_rows_of_one_class_or_none(table, side, outcome):
     rows = table([(1, 0.5, 1, side), (2, 0.9, 0, "test")], "id int, x double, y int, split string")
-    for result in classification.predict(rows, "id", ["x"], "y", gym.MODELS).values():
+    models = {"logistic": classification.ridge_logistic(), "forest": classification.random_forest()}
+    for result in classification.predict(rows, "id", ["x"], "y", models).values():
         assert_rows(result.select("probability", "predicted"), [outcome] * 2)
 
 
