@@ -13,6 +13,10 @@ from tallyworks.functions.numeric import floor_divide
 
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
+
+# A timestamp reaches some 292,000 years to either side of the epoch.
+MOST_EPOCH_MS = 9 * 10**15
+
 GRAINS = ("day", "week", "month")
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -41,6 +45,11 @@ def from_epoch(count: ColumnOrName, unit: str) -> Column:
     return F.timestamp_add(unit, as_column(count), time_literal(EPOCH))
 
 
+def is_epoch_ms(milliseconds: ColumnOrName) -> Column:
+    """Whether a number of epoch milliseconds is present and names a time that Spark can hold."""
+    return as_column(milliseconds).between(-MOST_EPOCH_MS, MOST_EPOCH_MS)
+
+
 def from_epoch_ms(milliseconds: ColumnOrName) -> Column:
     """Epoch milliseconds as a UTC time, cut to whole seconds."""
     return from_epoch(floor_divide(milliseconds, 1000), "second")

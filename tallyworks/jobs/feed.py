@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.functions.temporal import is_epoch_ms
 from tallyworks.operators.dashboards import FeedSelection
 from tallyworks.operators.rollups import ENGAGEMENT, VISITS, late_minutes, with_lateness
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
+from tallyworks.sources.stored import StoredTable
 from tallyworks.timerange import TimeRange
 from tallyworks.workspace import materialize
 
@@ -31,23 +34,42 @@ def extract_range(
 
 
 def backfill_late_events(spark: SparkSession, log_parquet: str, store_dir: str) -> DataFrame:
-    """Rebuild every minute that has a late event in both rollups, and list the changed visits."""
+    """Rebuild the minutes that got late events in both rollups, and list the changed visits.
+
+    The job remembers the last event that it has checked, and looks only at later arrivals.
+    """
     log, store = _read_log(spark, log_parquet), FeedStore(spark, store_dir)
-    minutes = materialize(late_minutes(with_lateness(log)))
+    progress = StoredTable(spark, f"{store_dir}/backfill_progress")
+    timed = log.where(is_epoch_ms("ts")).select("event_id", "ts")
+    checked = progress.read(if_absent=timed.schema)
+    last_id, peak = checked.first() or (None, None)
+    arrivals = timed if last_id is None else timed.where(F.col("event_id") > last_id)
+
+    minutes = materialize(late_minutes(with_lateness(arrivals, earlier_peak=peak)))
     store.reload_minutes(ENGAGEMENT, log, minutes)
-    return store.reload_minutes(VISITS, log, minutes)
+    changes = store.reload_minutes(VISITS, log, minutes)
+    progress.replace(checked.union(arrivals).groupBy().max().toDF(*timed.columns))
+    return changes
+
+
+def dashboard_choices(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List the topics, age segments and minutes that the feed dashboard can be asked for."""
+    return FeedStore(spark, store_dir).choices()
 
 
 def dashboard_panels(
     spark: SparkSession,
     store_dir: str,
-    topics: Sequence[str],
-    ages: Sequence[str],
-    start: str,
-    end: str,
+    topics: Sequence[str] | None = None,
+    ages: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
-    """Answer the feed dashboard from the stored rollups, for chosen topics, ages and times."""
-    selection = FeedSelection(topics, ages, TimeRange.parse(start, end))
+    """Answer the feed dashboard from the stored rollups, for chosen topics, ages and times.
+
+    By default, all topics, all ages and the whole stored time range are chosen.
+    """
+    selection = FeedSelection(topics, ages, TimeRange.parse_optional(start, end))
     return FeedStore(spark, store_dir).panels(selection)
 
 

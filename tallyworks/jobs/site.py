@@ -10,7 +10,7 @@ from tallyworks.operators.columns import decimals_to_doubles
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.stored import StoredTable, publish_all
-from tallyworks.sources.updates import merge_rows
+from tallyworks.sources.updates import RunningAggregate
 
 
 def unit_economics_report(
@@ -36,12 +36,22 @@ def unit_economics_report(
         return publish_all(spark, outputs, output_dir)["cohort_economics"]
 
 
-def merge_first_seen(spark: SparkSession, visits_parquet: str, output_dir: str) -> DataFrame:
-    """Merge a batch of visits into ``first_seen``, each visitor's first and latest visit.
+def merge_first_seen(
+    spark: SparkSession, visits_parquet: str, output_dir: str, compact: bool = False
+) -> DataFrame:
+    """Merge a batch of visits into the stored table of each visitor's first and latest visit.
 
-    Batches may come in any order and any number of times; earlier ones aren't read again.
+    Batches may come in any order and any number of times. Each writes one row for each of its own
+    visitors and reads nothing else; ``compact`` then rewrites the table as one part.
     """
-    batch = spark.read.schema(schemas.SITE_VISITS).parquet(visits_parquet)
-    table = StoredTable(spark, f"{output_dir}/first_seen")
-    merge_rows(table, audience.visit_spans(batch), audience.merge_visit_spans)
+    table = first_seen_table(spark, output_dir)
+    table.add(audience.visit_spans(spark.read.schema(schemas.SITE_VISITS).parquet(visits_parquet)))
+    if compact:
+        table.compact()
     return table.read()
+
+
+def first_seen_table(spark: SparkSession, output_dir: str) -> RunningAggregate:
+    """The table that :func:`merge_first_seen` keeps."""
+    parts = StoredTable(spark, f"{output_dir}/first_seen_parts")
+    return RunningAggregate(parts, audience.merge_visit_spans)

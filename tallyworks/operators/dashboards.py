@@ -14,22 +14,39 @@ from tallyworks.functions.numeric import ratio, round_half_even
 from tallyworks.functions.temporal import day_label, strip_offset
 from tallyworks.operators.aggregates import aggregate, with_overall, with_share
 from tallyworks.operators.filters import filter_in
-from tallyworks.operators.reshape import labelled_rows
+from tallyworks.operators.reshape import labelled_rows, melt
 from tallyworks.timerange import TimeRange
+from tallyworks.workspace import materialize
+
+SELECTORS = ("item_topic", "age_segment")
 
 
 @dataclass(frozen=True)
 class FeedSelection:
-    """The card topics, age segments and minutes that a viewer has chosen."""
+    """The card topics, age segments and minutes that a viewer has chosen; all where not given."""
 
-    topics: Collection[str]
-    ages: Collection[str]
-    span: TimeRange
+    topics: Collection[str] | None = None
+    ages: Collection[str] | None = None
+    span: TimeRange | None = None
 
     def apply(self, rollup: DataFrame) -> DataFrame:
         """The selected rows of a minute rollup."""
-        chosen = filter_in(rollup, {"item_topic": self.topics, "age_segment": self.ages})
-        return chosen.where(self.span.holds("dt"))
+        choices = zip(SELECTORS, (self.topics, self.ages))
+        chosen = filter_in(rollup, {name: made for name, made in choices if made is not None})
+        return chosen.where(self.span.holds("dt")) if self.span else chosen
+
+
+def feed_choices(visits: DataFrame) -> DataFrame:
+    """Each ``selector``'s possible choices with their visits, beside the first and last minute."""
+    choices = aggregate(
+        melt(visits, SELECTORS, "selector", "choice", keep=["dt", "visits"]),
+        ["selector", "choice"],
+        {"visits": F.sum("visits"), "first_dt": F.min("dt"), "last_dt": F.max("dt")},
+    )
+    extent = F.struct(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
+    return with_overall(materialize(choices), "extent", extent).select(
+        "selector", "choice", "visits", "extent.*"
+    )
 
 
 def topic_history(visits: DataFrame, selection: FeedSelection) -> DataFrame:

@@ -1,7 +1,8 @@
 """Per-minute rollups and daily reach summaries of a content feed's event log.
 
 An event has an ``event_id`` that rises with arrival, and its own time ``ts`` in epoch
-milliseconds. It belongs to the nearest minute, ``dt``.
+milliseconds. It belongs to the nearest minute, ``dt``, however implausible that is. Only a ``ts``
+that no timestamp can hold counts as missing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tallyworks.functions.temporal import (
     SECONDS_PER,
     day_label,
     from_epoch,
+    is_epoch_ms,
     nearest_epoch_minute,
     round_to_minute,
 )
@@ -56,15 +58,23 @@ class MinuteRollup:
 
     def counted_events(self, log: DataFrame) -> DataFrame:
         """The events that count, each with the number of its ``minute`` since the epoch."""
-        usable = log.where(all_present(["ts", *self.dimensions]))
+        usable = log.where(is_epoch_ms("ts") & all_present(self.dimensions))
         return usable.withColumn("minute", nearest_epoch_minute("ts"))
 
     def build(self, log: DataFrame) -> DataFrame:
         """The rollup of all the events given."""
-        total = F.count_distinct(self.distinct) if self.distinct else F.count("*")
+        return self.finish(self.counted_events(log).withColumn("events", F.lit(1)))
+
+    def condense(self, log: DataFrame, *apart: str) -> DataFrame:
+        """The fewest rows from which :meth:`finish` can still count, alone or along with others."""
+        kept = ["minute", *self.dimensions, *filter(None, [self.distinct]), *apart]
+        return self.counted_events(log).groupBy(*kept).agg(F.count("*").alias("events"))
+
+    def finish(self, condensed: DataFrame) -> DataFrame:
+        """The rollup of the events that rows from :meth:`condense` stand for."""
+        total = F.count_distinct(self.distinct) if self.distinct else F.sum("events")
         return (
-            self.counted_events(log)
-            .groupBy("minute", *self.dimensions)
+            condensed.groupBy("minute", *self.dimensions)
             .agg(total.alias(self.measure))
             .select(from_epoch("minute", "minute").alias("dt"), *self.dimensions, self.measure)
         )
@@ -81,20 +91,22 @@ ENGAGEMENT = MinuteRollup(
 )
 
 
-def with_lateness(log: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
+def with_lateness(
+    log: DataFrame, delay: timedelta = ALLOWED_DELAY, earlier_peak: int | None = None
+) -> DataFrame:
     """For events with a time: ``late_by_ms`` behind the newest before them, and ``is_late``.
 
     The running maximum of time is taken within blocks of ids, and only each block's own maximum is
-    carried onward, so no window is larger than a block.
+    carried onward, so no window is larger than a block. ``earlier_peak`` is the newest ``ts`` of
+    events that came before all of ``log``.
     """
-    events = log.where(all_present(["ts"])).withColumn(
-        "block", floor_divide("event_id", IDS_PER_BLOCK)
-    )
+    block = floor_divide("event_id", IDS_PER_BLOCK)
+    events = log.where(is_epoch_ms("ts")).withColumn("block", block)
     peaks = events.groupBy("block").agg(F.max("ts").alias("peak"))
     carried = preceding_max(peaks, [], ["block"], ["peak"]).select("block", "peak_before")
     in_arrival_order = Window.partitionBy("block").orderBy("event_id")
     so_far = in_arrival_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lag = F.greatest("peak_before", F.max("ts").over(so_far)) - F.col("ts")
+    lag = F.greatest("peak_before", F.lit(earlier_peak), F.max("ts").over(so_far)) - F.col("ts")
     return (
         events.join(carried, "block")
         .select(*log.columns, lag.alias("late_by_ms"))
@@ -113,7 +125,7 @@ def daily_reach_summaries(log: DataFrame) -> DataFrame:
     """Per topic, event and UTC ``day``: the number of events and a sketch of their ``users``."""
     day = F.date_from_unix_date(floor_divide("ts", SECONDS_PER["day"] * 1000).cast("int"))
     return aggregate(
-        log.where(all_present(["ts", "user_id"])).withColumn("day", day),
+        log.where(is_epoch_ms("ts") & all_present(["user_id"])).withColumn("day", day),
         ["item_topic", "event_name", "day"],
         {"n_events": F.count("*"), "users": distinct_sketch("user_id")},
     )

@@ -114,13 +114,22 @@ def dashboard_panels(
     return store.panels(selection)
 
 
+def dashboard_choices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store the visits rollup, and list the topics, age segments and minutes that it offers."""
+    store = FeedStore(spark, store_dir or run_folder(spark, "feed"))
+    store.table(VISITS).replace(VISITS.build(_log(spark, data_dir)))
+    return store.choices()
+
+
 def late_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the visits that arrived on time, add the late ones, and list what that changed."""
     log = _log(spark, data_dir)
-    timed = rollups.with_lateness(log)
+    counts = materialize(VISITS.condense(rollups.with_lateness(log), "is_late"))
     store = FeedStore(spark, store_dir or run_folder(spark, "feed"))
-    store.table(VISITS).replace(VISITS.build(timed.where(~F.col("is_late"))))
-    return store.reload_minutes(VISITS, log, rollups.late_minutes(timed))
+    store.table(VISITS).replace(VISITS.finish(counts.where(~F.col("is_late"))))
+    return store.reload_minutes(VISITS, log, VISITS.finish(counts.where("is_late")))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ VISITS_ROLLUP = f"{FEED_TABLES} SELECT * EXCLUDE (on_time) FROM visits"
 
 ENGAGEMENT_ROLLUP = f"{FEED_TABLES} FROM engagement"
 
+DASHBOARD_CHOICES = f"""
+{FEED_TABLES}
+SELECT selector, choice, sum(visits)::BIGINT AS visits,
+    (SELECT min(dt) FROM visits) AS first_dt, (SELECT max(dt) FROM visits) AS last_dt
+FROM (UNPIVOT visits ON item_topic, age_segment INTO NAME selector VALUE choice)
+GROUP BY selector, choice
+"""
+
 PRODUCT_FUNNEL = """
 SELECT *, users / nullif(first(users) OVER (ORDER BY step_no), 0) AS share_of_first,
     users / nullif(lag(users) OVER (ORDER BY step_no), 0) AS share_of_previous

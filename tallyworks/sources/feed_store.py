@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import any_of
-from tallyworks.functions.temporal import day_of, round_to_minute, time_literal
+from tallyworks.functions.temporal import EPOCH, day_label, elapsed, round_to_minute, time_literal
 from tallyworks.operators import dashboards
 from tallyworks.operators.filters import scan_time_range
 from tallyworks.operators.joins import Lookup, join_left
@@ -63,10 +65,14 @@ class FeedStore:
         Returns the rows that changed or appeared, with their measure before and after.
         """
         wanted = Lookup(minutes.select("dt").distinct())
-        daily_extents = wanted.rows.groupBy(day_of("dt")).agg(F.min("dt"), F.max("dt")).collect()
-        days = [str(day) for day, _, _ in daily_extents]
-        spans = [TimeRange(first, last).widened(MINUTE_REACH) for _, first, last in daily_extents]
-        in_reach = any_of(span.holds_epoch_ms("ts") for span in covering_ranges(spans, SCAN_RANGES))
+        # Times stay numbers and text here, since Python's own end with the year 9999.
+        epoch_ms = elapsed(time_literal(EPOCH), "dt") * 1000
+        reach = MINUTE_REACH // timedelta(milliseconds=1)
+        extent = F.min(epoch_ms) - reach, F.max(epoch_ms) + reach + 999
+        daily_extents = wanted.rows.groupBy(day_label("dt")).agg(*extent).collect()
+        days = [day for day, _, _ in daily_extents]
+        spans = covering_ranges([(first, last) for _, first, last in daily_extents], SCAN_RANGES)
+        in_reach = any_of(F.col("ts").between(first, last) for first, last in spans)
         events = log.where(in_reach).withColumn("dt", round_to_minute("ts"))
         rebuilt = rollup.build(wanted.join_onto(events, ["dt"], "left_semi"))
 
@@ -83,12 +89,18 @@ class FeedStore:
             .fillna({old: 0})
         )
 
-    def panels(self, selection: dashboards.FeedSelection) -> DataFrame:
+    def choices(self) -> DataFrame:
+        """What the dashboard can be asked for, read from the stored visits alone."""
+        return dashboards.feed_choices(self.table(VISITS).read())
+
+    def panels(self, selection: dashboards.FeedSelection = dashboards.FeedSelection()) -> DataFrame:
         """The dashboard's three panels in one table, read from the selected days alone.
 
         Rows that sum up the whole range carry its start as ``dt``.
         """
-        visits, engagement = (self.table(rollup).read(selection.span.days()) for rollup in ROLLUPS)
+        span = selection.span
+        visits, engagement = (self.table(rollup).read(span and span.days()) for rollup in ROLLUPS)
+        start = time_literal(span.start) if span else visits.agg(F.min("dt")).scalar()
         panels = {
             "history": dashboards.topic_history(visits, selection).toDF("label", "dt", "amount"),
             "sources": dashboards.source_share(visits, selection).toDF("label", "amount", "share"),
@@ -96,5 +108,5 @@ class FeedStore:
                 "label", "amount", "share"
             ),
         }
-        dt = F.coalesce("dt", time_literal(selection.span.start)).alias("dt")
+        dt = F.coalesce("dt", start).alias("dt")
         return union_labelled(panels, "panel").select("panel", "label", dt, "amount", "share")

@@ -3,7 +3,7 @@
 Overwriting Parquet in place deletes before it writes, can't read from its own target, and leaves
 a partition alone when it has no new rows. So every write here goes to a new folder, and then adds
 a small version file that lists the table's current folders. A write that stops halfway changes
-nothing, readers keep the version they opened, and no file is ever deleted.
+nothing, and readers keep the version they opened.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.folders import Folder
+from tallyworks.sources.folders import Folder, locate
 from tallyworks.workspace import map_concurrently
 
 Folders = dict[str, list[str]]
@@ -29,12 +29,16 @@ UNPARTITIONED = "none"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table held after one write: its folders by partition, and the last batch in it."""
+    """What a table held after one write: its folders by partition, and the last batch in it.
+
+    ``mark`` is a number that the writer wants to find again with exactly these rows.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: Folders = field(default_factory=dict)
     batch_id: int | None = None
+    mark: int | None = None
 
 
 class StoredTable:
@@ -49,6 +53,7 @@ class StoredTable:
         self.path = path
         self._partition = partition
         self._versions = Folder(spark, f"{path}/_versions")
+        self._written: set[str] = set()
 
     def version(self) -> Version:
         """The latest version; number 0 before the first write."""
@@ -84,24 +89,24 @@ class StoredTable:
             return [UNPARTITIONED]
         return [name for (name,) in df.select(self._partition_name()).distinct().collect()]
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows without shuffling them, leaving the earlier ones as they are."""
-        base = self.version()
-        self._add(df, base, base.folders, base.batch_id, rebalance=False)
+    def append(self, df: DataFrame, batch_id: int | None = None, mark: int | None = None) -> None:
+        """Add rows without shuffling them. A batch that the table already has is skipped."""
+        if not self.has_batch(batch_id):
+            base = self.version()
+            batch_id = base.batch_id if batch_id is None else batch_id
+            self._add(df, replace(base, batch_id=batch_id, mark=mark), rebalance=False)
 
-    def replace(
-        self, df: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, df: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Drop the named partitions, or all of them, and add the rows of ``df``, in one step."""
         base = self.version()
         dropped = base.folders if partitions is None else partitions
         kept = {name: folders for name, folders in base.folders.items() if name not in dropped}
-        self._add(df, base, kept, base.batch_id if batch_id is None else batch_id, rebalance=True)
+        self._add(df, replace(base, folders=kept), rebalance=True)
 
     def clear(self) -> None:
         """Make the table empty."""
         base = self.version()
-        self._commit(Version(base.number + 1, base.schema, {}, base.batch_id))
+        self._commit(replace(base, number=base.number + 1, folders={}))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version doesn't use, for a retention policy to clear."""
@@ -113,14 +118,19 @@ class StoredTable:
             if name.startswith("data-") and name not in used
         ]
 
-    def _add(
-        self, df: DataFrame, base: Version, kept: Folders, batch_id: int | None, rebalance: bool
-    ) -> None:
+    def discard_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote; none of an earlier run."""
+        for folder in self._written.intersection(self.superseded_folders()):
+            path, file_system = locate(self.spark, folder)
+            file_system.delete(path, True)
+
+    def _add(self, df: DataFrame, base: Version, rebalance: bool) -> None:
+        kept, schema = base.folders, df.schema.jsonValue()
         if kept and StructType.fromJson(base.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"{df.schema.simpleString()} is not the schema of {self.path}")
         added = self._write(df, rebalance)
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}
-        self._commit(Version(base.number + 1, df.schema.jsonValue(), folders, batch_id))
+        self._commit(replace(base, number=base.number + 1, schema=schema, folders=folders))
 
     def _commit(self, version: Version) -> None:
         self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
@@ -131,6 +141,7 @@ class StoredTable:
     def _write(self, df: DataFrame, rebalance: bool) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
+        self._written.add(target)
         if self._partition is None:
             df.write.parquet(target)
             return {UNPARTITIONED: folder}

@@ -1,8 +1,9 @@
-"""Incremental changes to stored tables. Each rewrites only the partitions that it touches."""
+"""Incremental changes to stored tables. None rewrites more than the partitions it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,34 +26,49 @@ def replace_time_range(table: StoredTable, rows: DataFrame, time: str, span: Tim
     table.replace(outside.unionByName(rows.where(span.holds(time))), days)
 
 
-def upsert_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert rows, replacing stored ones with the same keys. The keys decide the partition."""
-    touched = table.partitions_of(rows)
+def upsert_rows(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], touched: Collection[str] | None = None
+) -> None:
+    """Insert rows, replacing stored ones with the same keys. The keys decide the partition.
+
+    A caller that knows the ``touched`` partitions saves a pass over the rows.
+    """
+    touched = table.partitions_of(rows) if touched is None else touched
     stored = table.read(touched, if_absent=rows.schema)
     others = equi_join(stored, rows.select(*keys), keys, "left_anti", null_safe=True)
     table.replace(others.unionByName(rows), touched)
 
 
-def merge_rows(
-    table: StoredTable,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int | None = None,
-) -> None:
-    """Store what ``combine``, usually an aggregate by key, makes of the stored and the new rows.
+@dataclass(frozen=True)
+class RunningAggregate:
+    """An aggregate by key that is kept as one partial result for each batch.
 
-    A batch whose id the table already has is not merged again.
+    ``combine`` must give the same for partial results as for their rows. A batch then costs only
+    its own keys, however large the table is, and reading combines the parts.
     """
-    if table.has_batch(batch_id):
-        return
-    touched = table.partitions_of(rows)
-    stored = table.read(touched, if_absent=rows.schema).select(*rows.columns)
-    table.replace(combine(stored.unionByName(rows)), touched, batch_id)
 
+    parts: StoredTable
+    combine: Callable[[DataFrame], DataFrame]
 
-def add_totals(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
-) -> None:
-    """Add every other column of ``rows`` to the stored totals of its keys."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    merge_rows(table, rows, lambda both: both.groupBy(*keys).agg(*sums), batch_id)
+    @classmethod
+    def of_totals(cls, parts: StoredTable, keys: Sequence[str]) -> RunningAggregate:
+        """The sums of all other columns by ``keys``."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            measures = [(name, kind) for name, kind in rows.dtypes if name not in keys]
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in measures]
+            return rows.groupBy(*keys).agg(*sums)
+
+        return cls(parts, add_up)
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Take in a batch, unless its id shows that the table has it already."""
+        self.parts.append(self.combine(rows), batch_id)
+
+    def read(self) -> DataFrame:
+        """One row for each key."""
+        return self.combine(self.parts.read())
+
+    def compact(self) -> None:
+        """Rewrite all parts as one, which makes later reads cheaper and changes no result."""
+        self.parts.replace(self.read())

@@ -7,23 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.scorecards import operator_kpis, operator_totals, usable_calls
 from tallyworks.sources import schemas
 from tallyworks.sources.stored import StoredTable
-from tallyworks.sources.updates import add_totals
+from tallyworks.sources.updates import RunningAggregate
 from tallyworks.streaming.runner import catch_up, flag_first_arrivals, read_deliveries
 
 
-def update_operator_totals(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``operator_totals`` up to date, and return them with each operator's waiting share.
+def operator_totals_table(spark: SparkSession, output_dir: str) -> RunningAggregate:
+    """The table that :func:`update_operator_totals` keeps."""
+    parts = StoredTable(spark, f"{output_dir}/operator_total_parts")
+    return RunningAggregate.of_totals(parts, ["operator_id"])
 
-    A repeated row counts once however much later it comes, so every distinct row stays in the
+
+def update_operator_totals(
+    spark: SparkSession, landing_dir: str, output_dir: str, compact: bool = False
+) -> DataFrame:
+    """Bring the operators' totals up to date, and return them with each one's waiting share.
+
+    A batch writes one row for each operator in it; ``compact`` then rewrites the table as one
+    part. A repeated row counts once however much later it comes, so every distinct row stays in the
     state, which is spread over the executors' disks.
     """
     calls = usable_calls(read_deliveries(spark, landing_dir, schemas.CALL_STATS))
-    table = StoredTable(spark, f"{output_dir}/operator_totals")
+    table = operator_totals_table(spark, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_totals(table, operator_totals(batch.where("is_new")), ["operator_id"], batch_id)
+        table.add(operator_totals(batch.where("is_new")), batch_id)
 
-    catch_up(flag_first_arrivals(calls, calls.columns), table, apply)
+    catch_up(flag_first_arrivals(calls, calls.columns), table.parts, apply)
+    if compact:
+        table.compact()
     return operator_kpis(table.read()).select(
         "operator_id", "n_rows", "calls", "missed_rows", "wait_seconds", "wait_share"
     )

@@ -12,16 +12,21 @@ from tallyworks.operators.experiments import GROUP, in_experiment
 from tallyworks.operators.reshape import labelled_rows, union_all
 from tallyworks.sources import schemas
 from tallyworks.sources.stored import StoredTable
-from tallyworks.sources.updates import add_totals
+from tallyworks.sources.updates import RunningAggregate
 from tallyworks.streaming.runner import catch_up, flag_first_arrivals, read_deliveries
 
 KEYS = [GROUP, "metric_date"]
 
 
+def daily_metrics_table(spark: SparkSession, output_dir: str) -> RunningAggregate:
+    """The table that :func:`update_daily_metrics` keeps."""
+    return RunningAggregate.of_totals(StoredTable(spark, f"{output_dir}/daily_metric_parts"), KEYS)
+
+
 def update_daily_metrics(
     spark: SparkSession, visits_landing_dir: str, orders_landing_dir: str, output_dir: str
 ) -> DataFrame:
-    """Bring ``daily_metrics`` up to date: each group's visitors, orders, buyers and revenue.
+    """Bring the daily metrics up to date: each group's visitors, orders, buyers and revenue.
 
     A row counts on its own date however late it comes, so there is no watermark. The state is one
     entry per order and per day of a visitor or buyer, and ends with the experiment.
@@ -29,12 +34,13 @@ def update_daily_metrics(
     visits = in_experiment(read_deliveries(spark, visits_landing_dir, schemas.SITE_VISITS))
     orders = in_experiment(read_deliveries(spark, orders_landing_dir, schemas.SITE_ORDERS))
     facts = _facts(visits, orders)
-    table = StoredTable(spark, f"{output_dir}/daily_metrics")
+    table = daily_metrics_table(spark, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_totals(table, _increments(batch.where("is_new")), KEYS, batch_id)
+        table.add(_increments(batch.where("is_new")), batch_id)
 
-    catch_up(flag_first_arrivals(facts, facts.columns), table, apply)
+    catch_up(flag_first_arrivals(facts, facts.columns), table.parts, apply)
+    table.compact()
     return decimals_to_doubles(table.read())
 
 

@@ -1,34 +1,36 @@
 """The feed's minute rollups, kept current from the event stream.
 
-A watermark keeps the state down to the latest minutes. Events that come after it are not lost:
-the stream notes their minutes, and a repair rebuilds those from the delivered files.
+Each batch is condensed and stored by day, and the minutes that it touches are counted again from
+those stored rows. Old minutes get a few stragglers in every batch, so they are only noted, and a
+repair recounts them together. Neither step opens a delivered file again.
+
+There is no watermark, which a single event from the future would move for good. Whether a minute
+is old is judged against the bulk of the batch before, and decides only when it is counted.
 """
 
 from __future__ import annotations
 
 import operator
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.temporal import from_epoch
-from tallyworks.operators.aggregates import aggregate
-from tallyworks.operators.reshape import union_all
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.rollups import ALLOWED_DELAY, ENGAGEMENT, VISITS, MinuteRollup
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.stored import StoredTable
-from tallyworks.sources.updates import add_totals, daily_table, upsert_rows
-from tallyworks.streaming.runner import (
-    catch_up,
-    flag_first_arrivals,
-    read_delivered,
-    read_deliveries,
-)
+from tallyworks.sources.updates import daily_table, upsert_rows
+from tallyworks.streaming.runner import catch_up, read_deliveries
 from tallyworks.workspace import map_concurrently
 
+# A batch's front is the minute that this share of its condensed rows doesn't pass.
+FRONT_SHARE = 0.75
+
 
 class RollupStream:
     """One stored rollup, fed by the events that arrive in ``landing_dir``."""
@@ -43,61 +45,50 @@ class RollupStream:
     ) -> None:
         self._spark, self._rollup = spark, rollup
         self._landing_dir, self._delay = landing_dir, delay
-        self._store = FeedStore(spark, store_dir)
-        self.table = self._store.table(rollup)
+        self.table = FeedStore(spark, store_dir).table(rollup)
         self.late_minutes = StoredTable(spark, f"{self.table.path}/late_minutes")
-        self._streamed = daily_table(spark, f"{self.table.path}/streamed", "dt")
+        self._condensed = daily_table(spark, f"{self.table.path}/condensed", "dt")
 
     def catch_up(self) -> None:
         """Count the new events of open minutes, and note the closed minutes that got any."""
-        catch_up(self._updates(), self.table, self._apply)
+        log = read_deliveries(self._spark, self._landing_dir, schemas.FEED_LOG)
+        catch_up(log, self.table, self._apply, self._rollup.condense)
 
     def repair(self) -> None:
-        """Rebuild the noted minutes. The stream never touches them again, so nothing doubles."""
-        minutes = self.late_minutes.read(if_absent=StructType.fromDDL("dt timestamp_ntz"))
-        if not minutes.isEmpty():
-            log = read_delivered(self._spark, self._landing_dir, schemas.FEED_LOG)
-            self._store.reload_minutes(self._rollup, log, minutes)
+        """Count the noted minutes again."""
+        self._recount(self.late_minutes.read(if_absent=StructType.fromDDL("dt timestamp_ntz")))
         self.late_minutes.clear()
 
-    def _updates(self) -> DataFrame:
-        """The rows that a batch changes, followed by each event's minute with a null measure."""
-        rollup = self._rollup
-        log = read_deliveries(self._spark, self._landing_dir, schemas.FEED_LOG)
-        events = rollup.counted_events(log).withColumn(
-            "dt", F.timestamp_seconds(F.col("minute") * 60)
-        )
-        timely = events.withWatermark("dt", f"{self._delay.total_seconds():.0f} seconds")
-        if rollup.distinct is None:
-            changes = timely.groupBy(*rollup.keys).agg(F.count("*").alias(rollup.measure))
-        else:
-            counts = F.col("is_new") & F.col(rollup.distinct).isNotNull()
-            changes = flag_first_arrivals(timely, [*rollup.keys, rollup.distinct]).select(
-                *rollup.keys, counts.cast("bigint").alias(rollup.measure)
-            )
-        both = union_all([changes, events.select("dt")])
-        return both.withColumn("dt", from_epoch(F.unix_seconds("dt"), "second"))
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        steps = (lambda: self._note_closed_minutes(batch), lambda: self._count(batch, batch_id))
+    def _apply(self, condensed: DataFrame, batch_id: int) -> None:
+        batch = condensed.withColumn("dt", from_epoch("minute", "minute"))
+        (front,) = batch.agg(F.percentile_approx("minute", FRONT_SHARE)).first()
+        is_open = self._is_open(front)
+        steps = [
+            partial(self.late_minutes.append, batch.where(~is_open).select("dt").distinct()),
+            partial(self._condensed.append, batch, batch_id, front),
+        ]
         map_concurrently(self._spark, operator.call, steps)
-
-    def _note_closed_minutes(self, batch: DataFrame) -> None:
-        """A minute is open or closed as a whole, so one with events but no change is closed."""
-        changes = {"changes": F.count(self._rollup.measure)}
-        closed = aggregate(batch, ["dt"], changes, having=F.col("changes") == 0)
-        self.late_minutes.append(closed.select("dt"))
-
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        rollup = self._rollup
-        totals = batch.where(F.col(rollup.measure).isNotNull())
-        if rollup.distinct is not None:
-            # Newcomers are added up apart from the rollup, where a refresh may have counted them.
-            newcomers = totals
-            add_totals(self._streamed, newcomers, rollup.keys, batch_id)
-            so_far = self._streamed.read(self._streamed.partitions_of(newcomers))
-            totals = so_far.join(newcomers.select("dt").distinct(), "dt", "left_semi")
-        upsert_rows(self.table, totals, rollup.keys)
+        self._recount(batch.where(is_open), is_open)
+
+    def _is_open(self, front: int | None) -> Column:
+        """Whether a minute is within the delay of the last batch's front.
+
+        If this batch's own front isn't, one of the two is an outlier, and no minute has to wait.
+        """
+        last_front = self._condensed.version().mark
+        if last_front is None or front is None:
+            return F.lit(True)
+        oldest = last_front - self._delay // timedelta(minutes=1)
+        return F.col("minute") >= oldest if front >= oldest else F.lit(True)
+
+    def _recount(self, minutes: DataFrame, within: Column | None = None) -> None:
+        """Store the totals of the minutes in ``dt``; ``within`` is a filter that they all pass."""
+        if days := self._condensed.partitions_of(minutes):
+            stored = self._condensed.read(days)
+            stored = stored if within is None else stored.where(within)
+            wanted = broadcast_if_small(minutes.select("dt").distinct())
+            totals = self._rollup.finish(stored.join(wanted, "dt", "left_semi"))
+            upsert_rows(self.table, totals, self._rollup.keys, days)
 
 
 def update_rollups(spark: SparkSession, landing_dir: str, store_dir: str) -> None:

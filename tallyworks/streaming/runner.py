@@ -51,11 +51,6 @@ def read_deliveries(spark: SparkSession, landing_dir: str, schema: str) -> DataF
     )
 
 
-def read_delivered(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
-    """Everything that has arrived so far, as a table."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
-
-
 def flag_first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each batch's distinct ``keys``, with ``is_new`` for those that no earlier batch had.
 
@@ -68,17 +63,21 @@ def flag_first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def catch_up(
-    updates: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
+    updates: DataFrame,
+    table: StoredTable,
+    apply: Callable[[DataFrame, int], None],
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Process all that has arrived since the last run, and stop.
 
-    ``apply`` takes a batch of updated rows and its id. After a crash it gets the last batch again,
-    so it must either overwrite by key or store the id with its write. Progress is kept inside the
-    folder of ``table``, so the two can't be separated.
+    ``apply`` takes a batch of updated rows, after ``reduce``, and its id. After a crash it gets the
+    last batch again, so it must either overwrite by key or store the id with its write. Progress
+    is kept inside the folder of ``table``, so the two can't be separated. What one batch of this
+    run wrote to the table and a later one replaced is removed at the end.
     """
 
-    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def compute_and_apply(rows: DataFrame, batch_id: int) -> None:
+        batch = reduce(rows).persist()
         try:
             # Spark saves the state only if the whole batch is computed, whatever is done with it.
             batch.write.format("noop").mode("append").save()
@@ -99,6 +98,7 @@ def catch_up(
             query.awaitTermination()
         finally:
             query.stop()
+    table.discard_own_superseded()
 
 
 def _settings_for(spark: SparkSession, progress_dir: str) -> dict[str, str]:

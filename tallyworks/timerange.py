@@ -34,6 +34,13 @@ class TimeRange:
         """Read two ISO times, such as ``2019-09-24 18:00``. An offset is converted to UTC."""
         return cls(_parse_utc(start), _parse_utc(end))
 
+    @classmethod
+    def parse_optional(cls, start: str | None, end: str | None) -> TimeRange | None:
+        """Like :meth:`parse`, but ``None`` if neither time is given."""
+        if (start is None) != (end is None):
+            raise ValueError("give both a start and an end, or neither")
+        return None if start is None else cls.parse(start, end)
+
     def widened(self, margin: timedelta) -> TimeRange:
         """The range with ``margin`` added at both ends."""
         return TimeRange(self.start - margin, self.end + margin)
@@ -56,19 +63,18 @@ class TimeRange:
         return as_column(milliseconds).between(first, last + 999)
 
 
-def covering_ranges(spans: Iterable[TimeRange], at_most: int) -> list[TimeRange]:
-    """A few ranges that cover all of ``spans``, leaving out the widest gaps between them."""
-    merged: list[TimeRange] = []
-    for span in sorted(spans, key=lambda span: span.start):
-        if merged and span.start <= merged[-1].end:
-            merged[-1] = TimeRange(merged[-1].start, max(merged[-1].end, span.end))
+def covering_ranges(spans: Iterable[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
+    """A few closed ranges that cover all of ``spans``, leaving out the widest gaps between them."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
         else:
-            merged.append(span)
-    if not merged:
-        return []
-    widest = sorted(range(1, len(merged)), key=lambda n: merged[n - 1].end - merged[n].start)
-    breaks = [0, *sorted(widest[: at_most - 1]), len(merged)]
-    return [TimeRange(merged[low].start, merged[high - 1].end) for low, high in pairwise(breaks)]
+            starts.append(start)
+            ends.append(end)
+    widest = sorted(range(1, len(starts)), key=lambda n: ends[n - 1] - starts[n])
+    breaks = sorted({0, *widest[: at_most - 1], len(starts)})
+    return [(starts[low], ends[high - 1]) for low, high in pairwise(breaks)]
 
 
 def _parse_utc(text: str) -> datetime:

@@ -50,6 +50,11 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
         assert same, f"found {found}, expected {wanted}"
 
 
+def as_text(df: DataFrame) -> DataFrame:
+    """All columns as text, for values that Python's own types can't hold."""
+    return df.select(*(df[name].cast("string") for name in df.columns))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -13,3 +13,11 @@ def minute(number: int) -> datetime:
 def event(event_id: int, second: int, name: str = "show", user: int | None = 1) -> tuple:
     ts = MIDNIGHT_MS + second * 1000
     return event_id, "18-25", name, 1, "pets", "article", 1, "news", "blog", ts, user
+
+
+def event_at(event_id: int, ts: int) -> tuple:
+    return *event(event_id, 0)[:-2], ts, 1
+
+
+# The year 2099, two times given in microseconds, one before 1970, and one in nanoseconds.
+FAR_OFF_TIMES = [4_070_908_800_000, MIDNIGHT_MS * 1000, MIDNIGHT_MS * 999, -(10**14), 10**18]

@@ -161,11 +161,8 @@ def test_time_ranges_are_checked_and_converted_to_utc():
 
 @given(st.lists(st.tuples(st.integers(0, 500), st.integers(0, 30))), st.integers(1, 5))
 def test_covering_ranges_are_few_and_miss_nothing(intervals, at_most):
-    spans = [
-        TimeRange(*(temporal.EPOCH + timedelta(hours=hour) for hour in (start, start + length)))
-        for start, length in intervals
-    ]
+    spans = [(start, start + length) for start, length in intervals]
     cover = covering_ranges(spans, at_most)
     assert len(cover) <= at_most
-    for span in spans:
-        assert any(part.start <= span.start and span.end <= part.end for part in cover)
+    for start, end in spans:
+        assert any(first <= start and end <= last for first, last in cover)

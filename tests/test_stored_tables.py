@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 
 from tallyworks import workspace
 from tallyworks.operators.dashboards import FeedSelection
-from tallyworks.operators.rollups import ENGAGEMENT, IDS_PER_BLOCK, VISITS, with_lateness
+from tallyworks.operators.rollups import (
+    ENGAGEMENT,
+    IDS_PER_BLOCK,
+    VISITS,
+    late_minutes,
+    with_lateness,
+)
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import StoredTable
-from tallyworks.sources.updates import add_totals, upsert_rows
+from tallyworks.sources.updates import RunningAggregate, upsert_rows
 from tallyworks.timerange import TimeRange
-from tests.comparison import assert_rows
-from tests.events import MIDNIGHT, event, minute
+from tests.comparison import as_text, assert_rows
+from tests.events import FAR_OFF_TIMES, MIDNIGHT, event, event_at, minute
 
 SCHEMA = "k string, n bigint"
 
@@ -54,13 +60,28 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, stored):
 
 
 def test_totals_add_up_over_batches(table, stored):
-    add_totals(stored, table([("a", 1), ("a", 2), ("b", None)], SCHEMA), ["k"], batch_id=0)
-    add_totals(stored, table([("a", 4)], SCHEMA), ["k"], batch_id=1)
+    totals = RunningAggregate.of_totals(stored, ["k"])
+    totals.add(table([("a", 1), ("a", 2), ("b", None)], SCHEMA), batch_id=0)
+    for _ in range(2):
+        totals.add(table([("a", 4)], SCHEMA), batch_id=1)
     stored.append(table([("c", 1)], SCHEMA))
+    assert_rows(totals.read(), [("a", 7), ("b", None), ("c", 1)])
+    totals.compact()
     assert_rows(stored.read(), [("a", 7), ("b", None), ("c", 1)])
     assert stored.version().batch_id == 1
 
 
+def test_a_writer_discards_only_what_it_wrote_and_replaced(spark, table, stored):
+    StoredTable(spark, stored.path).replace(table([("earlier run", 1)], SCHEMA))
+    earlier = stored.read()
+    for n in (2, 3):
+        stored.replace(table([("a", n)], SCHEMA))
+    assert len(stored.superseded_folders()) == 2
+    stored.discard_own_superseded()
+    assert len(stored.superseded_folders()) == 1
+    assert_rows(earlier.union(stored.read()), [("earlier run", 1), ("a", 3)])
+
+
 def test_a_failed_write_changes_nothing(table, stored):
     stored.replace(table([("a", 1)], SCHEMA))
     with pytest.raises(PySparkException, match="lost"):
@@ -145,6 +166,23 @@ def test_a_second_backfill_changes_nothing(table, store, log, either_size):
     assert_rows(visits_by_minute(store), [(minute(-1_440), 1), (minute(0), 2), (minute(10), 1)])
 
 
+def test_a_backfill_takes_any_time(table, store):
+    events = [*(event_at(n, ts) for n, ts in enumerate(FAR_OFF_TIMES)), event(9, 0)]
+    whole = table(events, schemas.FEED_LOG)
+    store.rebuild(with_lateness(whole).where("not is_late"))
+    assert store.reload_minutes(VISITS, whole, late_minutes(with_lateness(whole))).count() == 3
+    assert_rows(as_text(store.table(VISITS).read()), as_text(VISITS.build(whole)).collect())
+
+
+def test_the_dashboard_offers_what_is_stored_and_selects_all_of_it(store, log):
+    store.rebuild(log(-86_400, 60, 61))
+    extent = 3, minute(-1_440), minute(1)
+    choices = [("item_topic", "pets", *extent), ("age_segment", "18-25", *extent)]
+    assert_rows(store.choices(), choices)
+    sources = store.panels().where("panel = 'sources'")
+    assert_rows(sources, [("sources", "news", minute(-1_440), 3.0, 1.0)])
+
+
 def test_lateness_carries_across_blocks_of_ids(table, either_size):
     seconds = [1_000, 400, 399, 2_000, 1_399, 1_400]
     events = [event(n * IDS_PER_BLOCK * 2 // 3, second) for n, second in enumerate(seconds)]

@@ -1,6 +1,7 @@
 """Each stream ends up equal to its batch query, whatever comes late, twice or across a crash."""
 
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,13 +12,13 @@ from tallyworks.operators.rollups import ENGAGEMENT, VISITS
 from tallyworks.sources import schemas
 from tallyworks.sources.feed_store import FeedStore
 from tallyworks.sources.stored import StoredTable
-from tallyworks.streaming.calls import update_operator_totals
+from tallyworks.streaming.calls import operator_totals_table, update_operator_totals
 from tallyworks.streaming.experiment import update_daily_metrics
 from tallyworks.streaming.feed import RollupStream
 from tallyworks.streaming.mobile import update_bills
 from tallyworks.streaming.runner import BATCH_BYTES_SETTING, STREAM_SETTINGS
-from tests.comparison import assert_rows
-from tests.events import event, minute
+from tests.comparison import as_text, assert_rows
+from tests.events import FAR_OFF_TIMES, event, event_at, minute
 
 
 @pytest.fixture
@@ -66,25 +67,89 @@ def test_events_that_a_refresh_has_counted_are_not_added_again(spark, deliver, o
     assert_rows(stream.table.read().select(rollup.measure), [(2,)])
 
 
-@pytest.mark.parametrize("stored_first", [False, True], ids=["before_write", "after_write"])
-def test_a_crash_loses_and_doubles_nothing(spark, deliver, output, monkeypatch, stored_first):
-    first, second = [(1, "day", "in", False, 7, missed, 2, 30, 40) for missed in (False, True)]
-    update_operator_totals(spark, deliver("call_stats", first, first), output)
+@pytest.mark.parametrize("rollup", [VISITS, ENGAGEMENT], ids=lambda rollup: rollup.name)
+def test_far_off_times_hold_up_no_later_batch(spark, table, deliver, output, tmp_path, rollup):
+    deliveries = [
+        [event(1, 0)],
+        [event_at(2 + n, ts) for n, ts in enumerate(FAR_OFF_TIMES)],
+        [event(10, 60), event(11, 7_200)],
+        [event(12, 7_200, user=2), event(13, 7_260), event_at(14, FAR_OFF_TIMES[3])],
+    ]
+    for events in deliveries:
+        stream = RollupStream(spark, rollup, deliver("feed_log", *events), output)
+        stream.catch_up()
+    current = stream.table.read(["2019-09-24"]).select("dt", rollup.measure)
+    assert_rows(current, [(minute(0), 1), (minute(1), 1), (minute(120), 2), (minute(121), 1)])
+
+    RollupStream(spark, rollup, f"{tmp_path}/no_files_here", output).repair()
+    whole = rollup.build(table(sum(deliveries, []), schemas.FEED_LOG))
+    assert_rows(as_text(stream.table.read()), as_text(whole).collect())
+    assert whole.count() == 8
+
+
+@pytest.fixture(params=[False, True], ids=["before_write", "after_write"])
+def crash_at(request, monkeypatch):
+    """Within the block, a stream dies just before or after it commits to the named table."""
     commit = StoredTable._commit
 
-    def crash(table, version):
-        if stored_first:
-            commit(table, version)
-        raise InterruptedError
+    @contextmanager
+    def crashing(name):
+        def crash(table, version):
+            if request.param or not table.path.endswith(name):
+                commit(table, version)
+            if table.path.endswith(name):
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(StoredTable, "_commit", crash)
+            yield
+
+    return crashing
+
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "_commit", crash)
+def test_a_crash_loses_and_doubles_nothing(spark, deliver, output, crash_at):
+    first, second = [(1, "day", "in", False, 7, missed, 2, 30, 40) for missed in (False, True)]
+    update_operator_totals(spark, deliver("call_stats", first, first), output)
+    with crash_at("parts"):
         update_operator_totals(spark, deliver("call_stats", first, second), output)
 
-    totals = update_operator_totals(spark, deliver("call_stats", second), output)
+    totals = update_operator_totals(spark, deliver("call_stats", second), output, compact=True)
     assert_rows(totals, [(7, 2, 4, 1, 20, 0.25)])
 
 
+@pytest.mark.parametrize(("rollup", "name"), [(VISITS, "condensed"), (ENGAGEMENT, "engagement")])
+def test_a_crash_of_a_feed_stream(spark, table, deliver, output, crash_at, rollup, name):
+    events = [event(1, 0), event(2, 0, user=2), event(3, 3_600), event(4, 3_660), event(5, -3_600)]
+    stream = RollupStream(spark, rollup, deliver("feed_log", events[0]), output)
+    stream.catch_up()
+    deliver("feed_log", *events[1:])
+    with crash_at(name):
+        stream.catch_up()
+    stream.catch_up()
+    stream.repair()
+    assert_rows(stream.table.read(), rollup.build(table(events, schemas.FEED_LOG)).collect())
+
+
+def test_a_crash_of_the_experiment_stream(spark, deliver, output, crash_at):
+    monday = datetime(2019, 3, 4, 9)
+    visits = deliver("site_visits", ("1", "touch", 1, monday, None, "A"))
+    orders = deliver("site_orders", (1, "1", monday, 2.5, "A"))
+    with crash_at("parts"):
+        update_daily_metrics(spark, visits, orders, output)
+    metrics = update_daily_metrics(spark, visits, orders, output)
+    assert_rows(metrics, [("A", monday.date(), 1, 1, 1, 2.5)])
+
+
+def test_a_crash_of_the_billing_stream(spark, deliver, output, crash_at):
+    may = date(2018, 5, 1)
+    users = deliver("mobile_users", (1, None, None, None, may, None, None, "smart"))
+    records = [(service, 1, service, may, 1.0) for service in ("call", "message", "internet")]
+    landing = deliver("mobile_usage", *records)
+    with crash_at("bills"):
+        update_bills(spark, landing, users, output)
+    assert_rows(update_bills(spark, landing, users, output), [(1, may, "smart", 1, 1, 1, 550.0)])
+
+
 def test_a_backlog_is_cut_into_batches_and_old_files_count(spark, deliver, output, request):
     spark.conf.set(BATCH_BYTES_SETTING, "1")
     request.addfinalizer(lambda: spark.conf.unset(BATCH_BYTES_SETTING))
@@ -98,7 +163,7 @@ def test_a_backlog_is_cut_into_batches_and_old_files_count(spark, deliver, outpu
     for path in set(Path(landing).glob("*.parquet")) - processed:
         os.utime(path, (1e9, 1e9))
     assert update_operator_totals(spark, landing, output).first().n_rows == 3
-    assert StoredTable(spark, f"{output}/operator_totals").version().batch_id == 2
+    assert operator_totals_table(spark, output).parts.version().batch_id == 2
 
 
 def test_the_two_experiment_streams_may_run_at_different_paces(spark, deliver, output):
