@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.jobs.ingest import parsed_once
 from tallyworks.operators.demand import festival_effect
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.html_tables import extract_html_table
-from tallyworks.sources.stored import publish
+from tallyworks.sources.html_tables import parse_html_tables
+from tallyworks.sources.stored import publish, publish_all
 
 PAGES = "page_id bigint, html string"
 WEEKLY_TICKETS = "week_start date, ticket_amount bigint, festival_name string"
@@ -16,10 +18,17 @@ WEEKLY_TICKETS = "week_start date, ticket_amount bigint, festival_name string"
 def festival_table(
     spark: SparkSession, pages_parquet: str, output_dir: str, table_id: str = "best_festivals"
 ) -> DataFrame:
-    """Extract the list of festivals from stored web pages, and publish it as ``festival_cells``."""
+    """Extract the list of festivals from stored web pages.
+
+    Publishes ``page_problems``, for malformed pages, and ``festival_cells``, and returns the last.
+    """
     pages = spark.read.schema(PAGES).parquet(pages_parquet)
-    cells = extract_html_table(pages, "page_id", "html", table_id)
-    return publish(cells, output_dir, "festival_cells")
+    with parsed_once(parse_html_tables(pages, "page_id", "html", table_id)) as (parsed,):
+        outputs = {
+            "page_problems": parsed.select("page_id", F.explode("problems").alias("problem")),
+            "festival_cells": parsed.select("page_id", F.inline("cells")),
+        }
+        return publish_all(spark, outputs, output_dir)["festival_cells"]
 
 
 def festival_demand(spark: SparkSession, weeks_csv: str, output_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from tallyworks.operators.columns import normalized_names
 # U+FFFF is not a character, so no text holds it.
 NULL_MARKER = "\uffff"
 
+LINE_BREAKS_SETTING = "spark.tallyworks.csvLineBreaks"
+LINE_BREAK_CHOICES = {"detect": None, "true": True, "false": False}
+
 
 def read_csv(
     spark: SparkSession,
@@ -23,7 +26,7 @@ def read_csv(
     drop_index: bool = False,
     by_position: bool = False,
     separator: str = ",",
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into the columns of ``schema``.
 
@@ -33,8 +36,9 @@ def read_csv(
 
     :param drop_index: the first column only numbers the rows and is not data.
     :param by_position: ignore the header's wording and take the columns in the schema's order.
-    :param line_breaks: quoted text may span lines, so each file is read by one task. Turn this
-        off for exports without such text, and Spark splits large files as well.
+    :param line_breaks: whether quoted text spans lines. If it does, each file is read by one task;
+        if not, Spark splits large files. By default ``spark.tallyworks.csvLineBreaks`` says, and
+        its own default is to find out, with a quick scan that is split too.
     """
     declared = StructType.fromDDL(schema)
     header = _header(spark, path, separator)
@@ -53,7 +57,7 @@ def read_csv(
         enforceSchema=False,
         sep=separator,
         escape='"',
-        multiLine=line_breaks,
+        multiLine=_has_line_breaks(spark, path) if line_breaks is None else line_breaks,
         nullValue=NULL_MARKER,
         mode="FAILFAST",
     ).csv(path, schema=as_written)
@@ -86,6 +90,20 @@ def _typed(field: StructField) -> Column:
     return F.when(text != "", value).alias(field.name)
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    setting = spark.conf.get(LINE_BREAKS_SETTING, "detect")
+    if setting not in LINE_BREAK_CHOICES:
+        raise ValueError(f"{LINE_BREAKS_SETTING} must be one of {list(LINE_BREAK_CHOICES)}")
+    if (stated := LINE_BREAK_CHOICES[setting]) is not None:
+        return stated
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Read line by line, a row of tabs and empty fields would be skipped as blank.
+    looks_blank = (line < "!") & line.rlike(r"^[\x00-\x20]+\z")
+    odd_lines = spark.read.text(path).where((line.contains('"') & (quotes % 2 == 1)) | looks_blank)
+    return odd_lines.count() > 0
+
+
 def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
     line = spark.read.text(path).first()
     if line is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,18 +20,22 @@ def read_multi_delimited(
 ) -> DataFrame:
     """Split every line at the regular expression ``pattern`` into the columns of ``schema``.
 
-    Lines that spell the column names are headers and give no row. Empty fields are null. A line
-    with the wrong number of fields, or a value that doesn't fit its type, gets the ``status``
-    ``broken`` instead of ``ok``: only its first column is read, to identify it, and ``raw_line``
-    keeps its text.
+    Lines that spell the column names, as ``Last Price`` does ``last_price``, are headers and give
+    no row. Empty fields are null. A line with the wrong number of fields, or a value that doesn't
+    fit its type, gets the ``status`` ``broken`` instead of ``ok``: only its first column is read,
+    to identify it, and ``raw_line`` keeps its text.
     """
     declared = StructType.fromDDL(schema)
     fields = F.col("fields")
+    is_header = (F.size(fields) == len(declared)) & all_of(
+        F.get(fields, position).rlike(_title_pattern(name))
+        for position, name in enumerate(declared.names)
+    )
     lines = (
         spark.read.text(path)
         # Behind a generator, the split isn't repeated in every filter that mentions a field.
         .withColumn("fields", F.explode(F.array(F.split("value", pattern, -1))))
-        .where(fields != F.lit(declared.names))
+        .where(~is_header)
     )
 
     texts = [F.nullif(F.get(fields, position), F.lit("")) for position in range(len(declared))]
@@ -44,3 +50,8 @@ def read_multi_delimited(
         *(F.when(intact, value).alias(name) for name, value in zip(declared.names[1:], values[1:])),
         F.when(~intact, F.col("value")).alias("raw_line"),
     )
+
+
+def _title_pattern(name: str) -> str:
+    words = r"(?:_|\s+)".join(map(re.escape, name.split("_")))
+    return rf"(?iu)^\s*{words}\s*\z"

@@ -2,53 +2,91 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from contextlib import suppress
 from html.parser import HTMLParser
+from itertools import chain, repeat
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELLS = "array<struct<row_no: int, column_name: string, cell_text: string>>"
+PARSED = """
+    cells array<struct<row_no: int, column_name: string, cell_text: string>>, problems array<string>
+"""
+
+# A decimal character reference that is too long for a code point, and may be too long for ``int``.
+OVERLONG_REFERENCE = re.compile(r"&#(\d{8,})")
+REPLACEMENT_CHARACTER = "65533"
 
 # The parser travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def extract_html_table(pages: DataFrame, key: str, html: str, table_id: str) -> DataFrame:
-    """The data cells of each page's first table with id ``table_id``.
+def parse_html_tables(pages: DataFrame, key: str, html: str, table_id: str) -> DataFrame:
+    """``key``, the ``cells`` of its first table with id ``table_id``, and the ``problems`` met.
 
-    Header cells name the columns, and rows without header cells are data, numbered from 1.
-    Returns ``key``, ``row_no``, ``column_name`` (null past the last header) and ``cell_text``,
-    which has tags removed, entities decoded and white space kept. A malformed page gives what
-    could be read of it. Only pages that mention the id are sent to the parser.
+    Header cells name the columns, and rows without header cells are data, numbered from 1. A cell
+    has ``row_no``, ``column_name`` and ``cell_text``, with tags removed, entities decoded and white
+    space kept. A column without a header of its own is named by its place, such as ``column_3``.
+    The parser goes on after a malformed token. Only pages that mention the id are sent to it.
     """
 
-    def parse(documents: pd.Series) -> pd.Series:
-        return documents.map(lambda document: table_cells(document, table_id))
+    def parse(documents: pd.Series) -> pd.DataFrame:
+        parsed = [read_table(document, table_id) for document in documents]
+        return pd.DataFrame(parsed, columns=["cells", "problems"])
 
     candidates = pages.where(F.col(html).contains(table_id))
-    return candidates.select(key, F.inline(F.pandas_udf(parse, CELLS)(html)))
+    parsed = candidates.select(key, F.pandas_udf(parse, PARSED)(html).alias("parsed"))
+    return parsed.select(key, "parsed.*")
+
+
+def extract_html_table(pages: DataFrame, key: str, html: str, table_id: str) -> DataFrame:
+    """A row for each data cell that :func:`parse_html_tables` finds."""
+    return parse_html_tables(pages, key, html, table_id).select(key, F.inline("cells"))
 
 
-def table_cells(document: str, table_id: str) -> list[dict[str, object]]:
-    """The data cells of one page, in reading order."""
+def read_table(document: str, table_id: str) -> tuple[list[dict[str, object]], list[str]]:
+    """The data cells of one page in reading order, and the kinds of problem that it has."""
     reader = _TableReader(table_id)
-    # html.parser reports a declaration that it can't read with an AssertionError.
-    with suppress(_TableEnded, AssertionError, ValueError):
+    document, n_overlong = OVERLONG_REFERENCE.subn(_shortened, document)
+    if n_overlong:
+        reader.problems.add("overlong character reference")
+    with suppress(_TableEnded):
         reader.feed(document)
         reader.close()
+        if reader.rows:
+            reader.problems.add("table not closed")
 
     headers = ["".join(text) for row in reader.rows for tag, text in row if tag == "th"]
-    names = dict(enumerate(headers))
-    data_rows = (row for row in reader.rows if all(tag == "td" for tag, _ in row))
-    return [
-        {"row_no": row_no, "column_name": names.get(position), "cell_text": "".join(text)}
+    data_rows = [row for row in reader.rows if all(tag == "td" for tag, _ in row)]
+    names = _column_names(headers, max(map(len, data_rows), default=0))
+    if names != headers[: len(names)]:
+        reader.problems.add("column without a header of its own")
+    cells = [
+        {"row_no": row_no, "column_name": name, "cell_text": "".join(text)}
         for row_no, row in enumerate(data_rows, start=1)
-        for position, (_, text) in enumerate(row)
+        for name, (_, text) in zip(names, row)
     ]
+    return cells, sorted(reader.problems)
+
+
+def _shortened(reference: re.Match) -> str:
+    digits = reference[1].lstrip("0")
+    return f"&#{digits if 0 < len(digits) < 8 else REPLACEMENT_CHARACTER}"
+
+
+def _column_names(headers: list[str], count: int) -> list[str]:
+    names: dict[str, None] = {}
+    for place, name in zip(range(1, count + 1), chain(headers, repeat(None))):
+        if name is None or name in names:
+            name = f"column_{place}"
+            while name in headers:
+                name += "_"
+        names[name] = None
+    return list(names)
 
 
 class _TableEnded(Exception):
@@ -61,10 +99,19 @@ class _TableReader(HTMLParser):
     def __init__(self, table_id: str) -> None:
         super().__init__()
         self.rows: list[list[tuple[str, list[str]]]] = []
+        self.problems: set[str] = set()
         self._table_id = table_id
         self._depth = 0
         self._cell: list[str] | None = None
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip a section that the base class can't read up to the next ``>``, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self.problems.add("unreadable declaration")
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "table" and (self._depth or ("id", self._table_id) in attrs):
             self._depth += 1

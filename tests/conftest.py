@@ -67,3 +67,11 @@ def shuffle_partitions(spark) -> Iterator[Callable[[int], None]]:
     """Set the number of shuffle partitions for the rest of the test."""
     yield partial(spark.conf.set, SHUFFLE_PARTITIONS)
     spark.conf.set(SHUFFLE_PARTITIONS, TEST_SETTINGS[SHUFFLE_PARTITIONS])
+
+
+@pytest.fixture
+def small_splits(spark) -> Iterator[None]:
+    """Make a file of a few thousand lines large enough to be split."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

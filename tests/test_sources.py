@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.database import Database
 from tallyworks.sources.delimited import read_multi_delimited
-from tallyworks.sources.html_tables import extract_html_table
+from tallyworks.sources.html_tables import extract_html_table, read_table
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_rows
 
@@ -72,6 +72,30 @@ def test_bad_values_and_differing_headers_stop_the_read(spark, files, texts):
         read_csv(spark, files(*texts), "a int, b int").collect()
 
 
+@pytest.mark.parametrize(
+    ("last_line", "last_row", "is_split"),
+    [
+        ('9\t"a ""b"""', (9, 'a "b"'), True),
+        ('9\t"a\n1\tb"', (9, "a\n1\tb"), False),
+        ("\t", (None, None), False),
+    ],
+)
+def test_a_large_file_is_split_unless_a_row_would_suffer(
+    spark, files, small_splits, last_line, last_row, is_split
+):
+    rows = [(n, f"text {n}") for n in range(2_000)]
+    path = files("\n".join(["n\ttext", *(f"{n}\t{text}" for n, text in rows), last_line, ""]))
+    df = read_csv(spark, path, "n int, text string", separator="\t")
+    assert (df.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(df, [*rows, last_row])
+
+
+def test_a_delimited_header_may_be_written_as_titles(spark, files):
+    path = files("Row No, Last  Price\n1,2\nROW_NO\tlast_price\n")
+    lines = read_multi_delimited(spark, path, "row_no int, last_price int")
+    assert_rows(lines, [(1, "ok", 2, None)])
+
+
 def test_mixed_delimiters_and_broken_lines(spark, files):
     path = files("id,name\tn\n1, Уезд \t5\n2\t,\n", "id,name\tn\n3,a,b\t5\n4,a\tmany\n5\n")
     assert_rows(
@@ -134,7 +158,24 @@ def test_the_first_table_with_the_id_is_extracted(table):
             (1, 1, "Place", ""),
             (1, 2, "Name", "nested"),
             (1, 2, "Place", "b"),
-            (1, 2, None, "extra"),
+            (1, 2, "column_3", "extra"),
             (2, 1, "Name", "cut off"),
         ],
     )
+
+
+# These pages are malformed on purpose.
+@pytest.mark.parametrize(
+    ("before", "row", "cells", "problem"),
+    [
+        ("<![x[ y]]>", "b", [("A", "b")], "unreadable declaration"),
+        ("", f"&#{'9' * 5_000};&#{'0' * 5_000}98;", [("A", "\ufffdb")], "overlong character"),
+        ("", "b<td>c<td>d", [("A", "b"), ("column_2", "c"), ("column_3", "d")], "column without"),
+    ],
+    ids=["declaration", "reference", "surplus_cells"],
+)
+def test_the_parser_goes_on_after_a_problem_and_reports_it(before, row, cells, problem):
+    page = f"{before}<table id=t><tr><th>A<th>A<tr><td>a<tr><td>{row}<tr><td>z</table>"
+    found, (reported,) = read_table(page, "t")
+    expected = [(1, "A", "a"), *((2, *cell) for cell in cells), (3, "A", "z")]
+    assert [tuple(cell.values()) for cell in found] == expected and reported.startswith(problem)
