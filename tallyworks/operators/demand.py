@@ -9,25 +9,31 @@ from tallyworks.functions.temporal import day_of, period_start
 from tallyworks.operators.aggregates import aggregate, with_share
 from tallyworks.operators.ranking import highest_first, top_k
 from tallyworks.operators.significance import t_test
+from tallyworks.workspace import materialize
 
 
-def city_arrivals(flights: DataFrame) -> DataFrame:
-    """Per ``city``: its flights, and their mean number per date of ``arrival_time``."""
+def city_arrivals(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per ``city`` of ``airports``: its flights, and their mean per date of ``arrival_time``.
+
+    Flights are counted by ``airport`` and date before the join, so a hub is no hot key.
+    """
     dated = flights.withColumn("day", day_of("arrival_time"))
-    daily = aggregate(dated, ["city", "day"], {"flights": F.count("*")})
-    return aggregate(
-        daily, ["city"], {"flights": F.sum("flights"), "average_flights": F.avg("flights")}
-    )
+    landed = aggregate(dated, ["airport", "day"], {"flights": F.count("*")})
+    total = {"flights": F.sum("flights")}
+    daily = aggregate(landed.join(airports, "airport"), ["city", "day"], total)
+    return aggregate(daily, ["city"], total | {"average_flights": F.avg("flights")})
 
 
-def top_cities(flights: DataFrame, k: int = 10) -> DataFrame:
+def top_cities(flights: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """The cities with the most arriving flights per day."""
-    return top_k(city_arrivals(flights), highest_first("average_flights", "city"), k)
+    return top_k(city_arrivals(flights, airports), highest_first("average_flights", "city"), k)
 
 
-def model_flights(flights: DataFrame) -> DataFrame:
-    """Flights per aircraft ``model``, and each model's share of them."""
-    return with_share(aggregate(flights, ["model"], {"flights": F.count("*")}), "flights")
+def model_flights(flights: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Flights per ``model`` that ``fleet`` gives their ``aircraft``, and each model's share."""
+    flown = aggregate(flights, ["aircraft"], {"flights": F.count("*")}).join(fleet, "aircraft")
+    models = materialize(aggregate(flown, ["model"], {"flights": F.sum("flights")}))
+    return with_share(models, "flights")
 
 
 def weekly_tickets(tickets: DataFrame, festivals: DataFrame) -> DataFrame:

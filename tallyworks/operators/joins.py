@@ -89,6 +89,8 @@ def hot_values(df: DataFrame, value: Column, parts: int) -> list:
     """
     values = df.select(value.alias("value"))
     (suspects,) = values.freqItems(["value"], 1 / parts).first()
+    if not suspects:
+        return []
     suspect = F.when(one_of("value", suspects), F.col("value"))
     counts = values.groupBy(suspect).count().collect()
     fair_share = max(sum(count for _, count in counts) / parts, 1)

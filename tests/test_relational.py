@@ -114,6 +114,20 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, request):
     assert sum(per_task) == 800 and len(per_task) > 1
 
 
+def test_only_keys_above_a_fair_share_are_hot(spark):
+    uniform = spark.range(20_000, numPartitions=4).selectExpr("id % 1001 AS k")
+    assert joins.hot_values(uniform, F.col("k"), 200) == []
+    assert joins.hot_values(uniform, F.least("k", F.lit(990)), 200) == [990]
+    assert "_salt" not in physical_plan(joins.join_salted(uniform, uniform.distinct(), ["k"]))
+
+
+def test_a_filter_reaches_the_scan_through_a_join_that_is_salted_by_columns(spark, tmp_path):
+    spark.range(100).selectExpr("id", "7 AS k").write.parquet(f"{tmp_path}/facts")
+    facts, dimension = spark.read.parquet(f"{tmp_path}/facts"), spark.range(9).toDF("k")
+    joined = joins.join_salted(facts, dimension, ["k"], spread_by=["id"]).where("id = 5")
+    assert "_salt" in physical_plan(joined) and "EqualTo(id,5)" in physical_plan(joined)
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, request):
     def plan():
         return physical_plan(joins.Lookup(spark.range(10)).join_onto(spark.range(1_000), ["id"]))
