@@ -25,6 +25,7 @@ from tallyworks.jobs import (
     site,
 )
 from tallyworks.session import build_session
+from tallyworks.sources.csv_files import LINE_BREAK_CHOICES, LINE_BREAKS_SETTING
 from tallyworks.streaming.calls import update_operator_totals
 from tallyworks.streaming.experiment import update_daily_metrics
 from tallyworks.streaming.feed import update_rollups
@@ -39,20 +40,25 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "unit-economics": site.unit_economics_report,
     "merge-first-seen": site.merge_first_seen,
     "idea-priorities": experiment.idea_priorities,
+    "experiment-audit": experiment.integrity_audit,
     "experiment-report": experiment.experiment_report,
     "experiment-stream": update_daily_metrics,
     "feed-refresh": feed.refresh_rollups,
     "feed-extract": feed.extract_range,
     "feed-backfill": feed.backfill_late_events,
+    "feed-choices": feed.dashboard_choices,
     "feed-dashboard": feed.dashboard_panels,
     "feed-stream": update_rollups,
     "calls-ingest": calls.clean_ingest,
     "calls-scorecard": calls.operator_scorecard,
+    "calls-hierarchy": calls.operator_hierarchy,
     "calls-dashboard": calls.dashboard_panels,
     "calls-stream": update_operator_totals,
     "monthly-bills": mobile.monthly_bills,
+    "billing-reconciliation": mobile.billing_reconciliation,
     "bills-stream": update_bills,
     "churn-models": gym.churn_model_report,
+    "member-segments": gym.cluster_distributions,
     "games-market": games.market_report,
     "listings-import": listings.import_listings,
     "listings-prices": listings.price_report,
@@ -68,15 +74,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job, and show the first rows of its result if it has one."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    command = arguments.pop("command")
-    if "start" in arguments:
-        try:
-            TimeRange.parse(arguments["start"], arguments["end"])
-        except ValueError as error:
-            parser.error(str(error))
+    command, line_breaks = arguments.pop("command"), arguments.pop("csv_line_breaks")
+    settings = {LINE_BREAKS_SETTING: line_breaks} if line_breaks else {}
+    try:
+        TimeRange.parse_optional(arguments.get("start"), arguments.get("end"))
+    except ValueError as error:
+        parser.error(str(error))
 
     try:
-        result = COMMANDS[command](build_session(f"tallyworks {command}"), **arguments)
+        spark = build_session(f"tallyworks {command}", settings=settings)
+        result = COMMANDS[command](spark, **arguments)
     except INPUT_ERRORS as error:
         parser.exit(1, f"tallyworks {command}: {error}\n")
     if result is not None:
@@ -86,6 +93,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose commands take their options and help from the jobs' own signatures."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run an analytics job.")
+    parser.add_argument(
+        "--csv-line-breaks",
+        choices=LINE_BREAK_CHOICES,
+        help="whether quoted text in CSV files spans lines; stating it saves a scan",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)

@@ -1,4 +1,4 @@
-"""The call centre's ingest, operator scorecard and dashboard."""
+"""The call centre's ingest, operator scorecard and hierarchy, and dashboard."""
 
 from __future__ import annotations
 
@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import strip_offset
 from tallyworks.jobs.ingest import parsed_once
+from tallyworks.ml.clustering import cut_report, hierarchical_segments
 from tallyworks.operators import dashboards
 from tallyworks.operators.aggregates import aggregate, with_share
 from tallyworks.operators.quality import require_none
 from tallyworks.operators.reshape import union_all
-from tallyworks.operators.scorecards import CleaningAudit, scorecard
+from tallyworks.operators.scorecards import CleaningAudit, clean_calls, scorecard
+from tallyworks.plans.calls import FEATURES, describe_operators
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.stored import publish_all
 from tallyworks.workspace import materialize
 
+CUTS = range(2, 9)
+
+# A few operators lie far from all others, and each of those needs a leaf of their own.
+HIERARCHY_LEAVES = 256
+
 
 def clean_ingest(spark: SparkSession, calls_csv: str, output_dir: str) -> DataFrame:
     """Load raw call statistics into a clean typed table, accounting for every row.
@@ -59,6 +66,21 @@ def operator_scorecard(spark: SparkSession, calls_csv: str, output_dir: str) ->
     return publish_all(spark, outputs, output_dir)["scorecard"]
 
 
+def operator_hierarchy(spark: SparkSession, calls_csv: str, output_dir: str) -> DataFrame:
+    """Cluster operators by behaviour at every cut from two to eight, to choose their number.
+
+    Publishes ``assignments``, which it returns, and ``cuts``, with each cut's sizes and error.
+    """
+    calls = clean_calls(read_csv(spark, calls_csv, schemas.CALL_STATS))
+    operators = materialize(describe_operators(calls).select("operator_id", *FEATURES))
+    segments = hierarchical_segments(operators, "operator_id", FEATURES, CUTS, HIERARCHY_LEAVES)
+    outputs = {
+        "cuts": cut_report(segments, FEATURES, CUTS),
+        "assignments": segments.select("operator_id", "n_rows", *(f"cluster_{k}" for k in CUTS)),
+    }
+    return publish_all(spark, outputs, output_dir)["assignments"]
+
+
 def dashboard_panels(
     spark: SparkSession,
     calls_csv: str,

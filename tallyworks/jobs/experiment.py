@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import day_of
 from tallyworks.jobs.ingest import parsed_once
-from tallyworks.operators import experiments, priorities
+from tallyworks.operators import experiments, integrity, priorities
 from tallyworks.operators.columns import decimals_to_doubles
 from tallyworks.operators.reshape import union_labelled
 from tallyworks.plans.experiment import FIXED_LIMITS, UPPER_PERCENTILES
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.stored import publish_all
+from tallyworks.sources.stored import publish, publish_all
 from tallyworks.workspace import map_concurrently, materialize
 
 IDEAS = "hypothesis string, reach int, impact int, confidence int, efforts int"
@@ -55,15 +55,39 @@ def experiment_report(
 
     abnormal = experiments.abnormal_users(orders, {"fixed": FIXED_LIMITS})
     outputs = {
-        "verdict": lambda: experiments.verdict(orders, visitors, abnormal),
+        "verdict": lambda: experiments.verdict(
+            orders, visitors, publish(abnormal, output_dir, "abnormal_buyers")
+        ),
         "percentiles": lambda: experiments.order_percentiles(orders, UPPER_PERCENTILES),
         "cumulative": decimals_to_doubles(experiments.cumulative_metrics(orders, visitors)),
-        "abnormal_buyers": abnormal,
         "inputs": inputs,
     }
     return publish_all(spark, outputs, output_dir)["verdict"]
 
 
+def integrity_audit(
+    spark: SparkSession, orders_csv: str, visits_csv: str, output_dir: str
+) -> DataFrame:
+    """Check an experiment's data for repeats, users in both groups, and buyers without a visit.
+
+    Publishes ``outside_rows`` (those with another or no group), ``shared_users`` and ``audit``,
+    and returns the last.
+    """
+    with parsed_once(
+        read_csv(spark, orders_csv, schemas.SITE_ORDERS),
+        read_csv(spark, visits_csv, schemas.SITE_VISITS),
+    ) as (orders, visits):
+        members = materialize(integrity.group_members(orders, visits))
+        inputs = {"orders": orders, "visits": visits}
+        outside = {name: integrity.rows_outside(rows) for name, rows in inputs.items()}
+        outputs = {
+            "outside_rows": union_labelled(outside, "input"),
+            "shared_users": members.where("is_shared").select("uid").distinct(),
+            "audit": integrity.audit_groups(members),
+        }
+        return publish_all(spark, outputs, output_dir)["audit"]
+
+
 def _groups(rows: DataFrame, time: str) -> DataFrame:
     """Per value of the group column, unexpected ones included: rows, repeats and period."""
     return (

@@ -1,4 +1,4 @@
-"""The gym's comparison of churn models."""
+"""The gym's comparison of churn models, and its study of member segments."""
 
 from __future__ import annotations
 
@@ -14,13 +14,17 @@ from tallyworks.ml.classification import (
     random_forest,
     ridge_logistic,
 )
+from tallyworks.ml.clustering import cluster_report
 from tallyworks.ml.features import TEST
-from tallyworks.operators.reshape import union_labelled
-from tallyworks.plans.gym import FEATURES, KEY, LABEL, churn_predictions
+from tallyworks.operators.histograms import histogram, spanning_bins
+from tallyworks.operators.reshape import melt, union_labelled
+from tallyworks.plans.gym import FEATURES, KEY, LABEL, churn_predictions, segment_members
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.stored import publish, publish_all
 
+DISTRIBUTION_BINS = 50
+
 
 def churn_model_report(
     spark: SparkSession,
@@ -49,6 +53,28 @@ def churn_model_report(
     return publish(union_labelled(metrics, "model"), output_dir, "metrics")
 
 
+def cluster_distributions(spark: SparkSession, members_csv: str, output_dir: str) -> DataFrame:
+    """Find five behaviour segments, and show how every feature is spread within each of them.
+
+    All segments share a feature's bins, and only bins with members are listed. Publishes
+    ``member_clusters``, ``clusters`` (size, churn rate and means) and ``distributions``, and
+    returns the last.
+    """
+    export = read_csv(spark, members_csv, schemas.GYM_MEMBERS, line_breaks=False)
+    with parsed_once(export) as (members,):
+        segments = publish(segment_members(members), output_dir, "member_clusters")
+    portraits = cluster_report(segments, FEATURES, LABEL)
+    clusters = publish(
+        portraits.withColumnRenamed("mean_outcome", "churn_rate"), output_dir, "clusters"
+    )
+
+    bins = spanning_bins(segments, FEATURES, DISTRIBUTION_BINS, margin=0)
+    counts = histogram(segments, bins, ["cluster_no"]).withColumnRenamed("column_name", "feature")
+    means = melt(clusters, FEATURES, "feature", "cluster_mean", keep=["cluster_no"])
+    distributions = counts.where("n > 0").join(means, ["cluster_no", "feature"])
+    return publish(distributions, output_dir, "distributions")
+
+
 def _left_out(members: DataFrame) -> DataFrame:
     unlabelled = F.col(LABEL).isNull() | ~F.col(LABEL).isin(0, 1)
     reason = F.when(~all_present(FEATURES), "missing_feature").when(unlabelled, "missing_label")

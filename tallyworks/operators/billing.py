@@ -10,12 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import all_of
-from tallyworks.functions.numeric import round_half_even
+from tallyworks.functions.numeric import or_zero, round_half_even
 from tallyworks.functions.temporal import month_start
+from tallyworks.operators.aggregates import aggregate
+from tallyworks.operators.joins import Lookup, equi_join
+from tallyworks.operators.reshape import aggregate_cases
 
 MB_PER_GB = 1024
 BILLED_MEASURES = ("minutes", "messages", "mb")
 
+# What a month must have, in turn, to be billed.
+BILLING_STAGES = [
+    "any_service",
+    "calls",
+    "calls_and_messages",
+    "all_services",
+    "known_user",
+    "billed",
+]
+
 # A tariff: its monthly fee, what that includes, and the prices of anything beyond.
 TARIFF_SCHEMA = """
     tariff string, fee double, minutes_included bigint, messages_included bigint,
@@ -47,7 +60,7 @@ def meter_usage(records: DataFrame) -> DataFrame:
 
 def combine_usage(usage: DataFrame, users: DataFrame) -> DataFrame:
     """Add each user's ``city`` and ``tariff`` to metered usage; null for an unknown user."""
-    return usage.join(users.select("user_id", "city", "tariff"), "user_id", "left")
+    return equi_join(users.select("user_id", "city", "tariff"), usage, how="right")
 
 
 def bill_overage(
@@ -67,8 +80,8 @@ def bill_overage(
         + _excess("mb") / MB_PER_GB * F.col("per_gb")
     )
     return (
-        combine_usage(usage, users)
-        .join(tariffs, "tariff")
+        Lookup(tariffs)
+        .join_onto(combine_usage(usage, users), ["tariff"])
         .select(
             "user_id",
             F.col("usage_month").alias("bill_month"),
@@ -81,5 +94,50 @@ def bill_overage(
     )
 
 
+def trace_billing(usage: DataFrame, users: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Every metered month with ``city``, ``tariff`` and how many ``BILLING_STAGES`` it ``passed``.
+
+    ``dropped_at`` is the first stage that it fails, and null for a month that is billed.
+    """
+    known = users.select("user_id", "city", "tariff", F.lit(True).alias("is_known"))
+    priced = Lookup(tariffs.select("tariff", F.lit(True).alias("is_priced")).distinct())
+    months = equi_join(priced.join_onto(known, ["tariff"], "left"), usage, how="right")
+    checks = [F.lit(True), *(F.col(name) > 0 for name in BILLED_MEASURES), "is_known", "is_priced"]
+    outcomes = F.array(*(F.coalesce(check, F.lit(False)) for check in checks), F.lit(False))
+    passed = (F.array_position(outcomes, False) - 1).cast("int")
+    dropped_at = F.get(F.lit(BILLING_STAGES), passed)
+    return months.select(
+        *usage.columns, "city", "tariff", passed.alias("passed"), dropped_at.alias("dropped_at")
+    )
+
+
+def reconcile_billing(traced: DataFrame) -> DataFrame:
+    """From :func:`trace_billing`: the months, users and usage that are left after each stage."""
+    stage_no = F.explode(F.sequence(F.lit(1), F.col("passed")))
+    amounts = {
+        "user_months": F.lit(1),
+        "without_city": F.col("city").isNull().cast("int"),
+        **{name: F.col(name) for name in BILLED_MEASURES},
+    }
+    sums = {name: F.sum(amount) for name, amount in amounts.items()}
+    by_user = aggregate(traced.withColumn("stage_no", stage_no), ["user_id", "stage_no"], sums)
+
+    def left(number: int, amount: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("stage_no") == max(number, 1), amount)))
+
+    months = F.col("user_months")
+    cases = {
+        number: {
+            "stage": F.lit(stage),
+            "user_months": left(number, months),
+            "users": left(number, F.lit(1)),
+            "removed": left(number - 1, months) - left(number, months),
+        }
+        | {name: left(number, F.col(name)) for name in amounts}
+        for number, stage in enumerate(BILLING_STAGES, start=1)
+    }
+    return aggregate_cases(by_user, "stage_no", cases)
+
+
 def _excess(measure: str) -> Column:
     return F.greatest(F.col(measure) - F.col(f"{measure}_included"), F.lit(0))

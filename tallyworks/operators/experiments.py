@@ -20,8 +20,14 @@ from tallyworks.functions.temporal import day_of
 from tallyworks.operators.aggregates import aggregate
 from tallyworks.operators.cohorts import distinct_orders
 from tallyworks.operators.joins import join_anti
-from tallyworks.operators.quantiles import quantiles
-from tallyworks.operators.reshape import aggregate_cases, labelled_rows, union_all, union_labelled
+from tallyworks.operators.quantiles import quantiles, summarize
+from tallyworks.operators.reshape import (
+    aggregate_cases,
+    labelled_rows,
+    union_all,
+    union_distinct,
+    union_labelled,
+)
 from tallyworks.operators.significance import mann_whitney, proportion_z_test
 from tallyworks.operators.windows import aggregate_up_to, running_distinct, running_total
 from tallyworks.sources.tables import inline_table
@@ -29,6 +35,8 @@ from tallyworks.sources.tables import inline_table
 GROUP = "test_group"
 CONTROL, TREATMENT = "A", "B"
 SIDES = {"a": CONTROL, "b": TREATMENT}
+METRICS = ["conversion", "order_value"]
+VARIANTS = ["raw", "filtered"]
 PURCHASE_STEPS = {"ordered": 1, "ordered_again": 2}
 
 
@@ -167,6 +175,14 @@ def abnormal_users(orders: DataFrame, limits: Mapping[str, Limits]) -> DataFrame
     )
 
 
+def buyers_beyond(orders: DataFrame, limits: Limits) -> DataFrame:
+    """The ``uid`` of each buyer with too many orders in a group or too dear an order, once."""
+    too_many = F.col("n_orders") > limits.orders
+    frequent = aggregate(orders, [GROUP, "uid"], {"n_orders": F.count("*")}, having=too_many)
+    lavish = orders.where(F.col("revenue") > limits.revenue)
+    return union_distinct(buyers.select("uid") for buyers in (frequent, lavish))
+
+
 def purchase_funnel_test(
     orders: DataFrame, visits: DataFrame, steps: Mapping[str, int] = PURCHASE_STEPS
 ) -> DataFrame:
@@ -187,26 +203,40 @@ def purchase_funnel_test(
     return proportion_z_test(aggregate_cases(users, "step", cases), "reached", "users")
 
 
-def verdict(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Mann-Whitney tests and lifts of ``conversion`` and ``order_value``, to four decimals.
+def samples(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Each group's observations, as ``value`` and ``weight``, of each ``metric`` and ``variant``.
 
-    The variant ``filtered`` leaves out the users in ``excluded`` but keeps all non-buyers.
+    ``conversion`` observes orders per visitor, and ``order_value`` each order's revenue. The
+    variant ``filtered`` leaves out the users in ``excluded`` but keeps all non-buyers.
     """
-    variants = {"raw": orders, "filtered": join_anti(orders, excluded, ["uid"])}
+    variants = dict(zip(VARIANTS, [orders, join_anti(orders, excluded, ["uid"])]))
     placed = union_labelled(variants, "variant")
-    zeros = _non_buyers(orders, visitors).withColumn("variant", F.explode(F.lit(list(variants))))
-    samples = {
-        "conversion": _order_counts(placed, "variant")
-        .unionByName(zeros)
-        .withColumnRenamed("n_orders", "value"),
-        "order_value": placed.withColumns({"value": F.col("revenue"), "weight": F.lit(1)}),
-    }
+    zeros = _non_buyers(orders, visitors).withColumn("variant", F.explode(F.lit(VARIANTS)))
+    conversion = _order_counts(placed, "variant").unionByName(zeros)
+    order_value = placed.withColumns({"value": F.col("revenue"), "weight": F.lit(1)})
+    metrics = dict(zip(METRICS, [conversion.withColumnRenamed("n_orders", "value"), order_value]))
+    return union_labelled(metrics, "metric").select("metric", "variant", GROUP, "value", "weight")
+
+
+def sample_summary(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Size, mean, spread and exact quartiles of each of the eight :func:`samples`."""
+    asked = inline_table(
+        orders.sparkSession,
+        product(METRICS, VARIANTS, SIDES.values()),
+        f"metric string, variant string, {GROUP} string",
+    )
+    figures = summarize(samples(orders, visitors, excluded), "value", asked.columns, "weight")
+    return asked.join(F.broadcast(figures), asked.columns, "left").fillna({"n": 0})
+
+
+def verdict(orders: DataFrame, visitors: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Mann-Whitney tests and lifts between the groups' :func:`samples`, to four decimals."""
     keys = ["metric", "variant"]
-    observations = union_labelled(samples, "metric")
+    observations = samples(orders, visitors, excluded)
     tests = mann_whitney(observations, GROUP, "value", (CONTROL, TREATMENT), "weight", keys)
 
     asked = inline_table(
-        orders.sparkSession, product(samples, variants), "metric string, variant string"
+        orders.sparkSession, product(METRICS, VARIANTS), "metric string, variant string"
     )
     return (
         asked.join(F.broadcast(tests), keys, "left")

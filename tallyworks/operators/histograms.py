@@ -9,55 +9,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import all_present
-from tallyworks.functions.numeric import EDGE_TOLERANCE, or_zero
+from tallyworks.functions.numeric import EDGE_TOLERANCE, or_zero, ratio
 from tallyworks.operators.reshape import labelled_rows
 from tallyworks.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Bins:
-    """``count`` bins of equal width from ``low`` to ``high``."""
+    """``count`` bins of equal width from ``low`` to ``high``. Without width, the first has all."""
 
     count: int
     low: float
     high: float
 
     def __post_init__(self) -> None:
-        if self.count < 1 or self.low >= self.high:
-            raise ValueError(f"{self} needs at least one bin and a range of positive width")
+        if self.count < 1 or self.low > self.high:
+            raise ValueError(f"{self} needs at least one bin and a range that isn't reversed")
 
 
-def spanning_bins(df: DataFrame, columns: Sequence[str], count: int) -> dict[str, Bins]:
+def spanning_bins(
+    df: DataFrame, columns: Sequence[str], count: int, margin: float = 0.5
+) -> dict[str, Bins]:
     """Bins from each column's lowest to its highest value.
 
-    A constant gets a range of width 1 around it, and a column without values one around 0.
+    A constant gets ``margin`` to either side, and so does 0 for a column without values.
     """
     extents = df.agg(
         *(F.array(or_zero(F.min(name)), or_zero(F.max(name))) for name in columns)
     ).first()
     return {
-        name: Bins(count, low, high) if low < high else Bins(count, low - 0.5, high + 0.5)
+        name: Bins(count, low, high) if low < high else Bins(count, low - margin, high + margin)
         for name, (low, high) in zip(columns, extents)
     }
 
 
-def histogram(df: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    df: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = (), outside: bool = False
+) -> DataFrame:
     """Count each column's values per bin, numbered from 1, empty bins included.
 
     A bin includes its lower edge, and the last one its upper edge too. Nulls and values outside
-    the range are dropped for that column only. A group is listed if it has a value in any bin.
+    the range are dropped for that column only; with ``outside``, the latter are counted in bin 0
+    and in one more bin at the end, whose outer edges are null. A group is listed if it has a value
+    in any bin.
     """
     layouts = {name: _layout(spec) for name, spec in bins.items()}
     cases = {name: {"_value": F.col(name).cast("double"), **layouts[name]} for name in bins}
     values = df.where(all_present(by)).select(*by, labelled_rows("column_name", cases))
 
     value, count, low, high = (F.col(name) for name in ("_value", "_count", "_low", "_high"))
-    position = (value - low) * count / (high - low)
+    position = or_zero(ratio((value - low) * count, high - low))
     on_edge = F.abs(value - _edge(F.rint(position))) <= EDGE_TOLERANCE
     bins_below = F.when(on_edge, F.rint(position)).otherwise(position).cast("int")
+    bin_no = (
+        F.when(value < low - EDGE_TOLERANCE, 0)
+        .when(value > high + EDGE_TOLERANCE, count + 1)
+        .otherwise(F.least(bins_below + 1, count))
+    )
+    in_range = value.between(low - EDGE_TOLERANCE, high + EDGE_TOLERANCE)
     counts = (
-        values.where(value.between(low - EDGE_TOLERANCE, high + EDGE_TOLERANCE))
-        .groupBy(*by, "column_name", F.least(bins_below + 1, count).alias("bin_no"))
+        values.where(value.isNotNull() if outside else in_range)
+        .groupBy(*by, "column_name", bin_no.alias("bin_no"))
         .agg(F.count("*").alias("n"))
     )
 
@@ -65,15 +77,16 @@ def histogram(df: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -
     if by:
         counts = materialize(counts)
         groups = counts.select(*by).distinct()
+    bin_no, extra = F.col("bin_no"), int(outside)
     grid = (
         groups.select(*by, labelled_rows("column_name", layouts))
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), count)))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(1 - extra), count + extra)))
         .select(
             *by,
             "column_name",
             "bin_no",
-            _edge(F.col("bin_no") - 1).alias("lower_edge"),
-            _edge(F.col("bin_no")).alias("upper_edge"),
+            F.when(bin_no > 0, _edge(bin_no - 1)).alias("lower_edge"),
+            F.when(bin_no <= count, _edge(bin_no)).alias("upper_edge"),
         )
     )
     return grid.join(counts, [*by, "column_name", "bin_no"], "left").fillna({"n": 0})

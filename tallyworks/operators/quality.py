@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from tallyworks.functions.core import all_present, any_of, named
 from tallyworks.functions.numeric import or_zero, plain_decimal, ratio, whole_number
+from tallyworks.functions.temporal import day_of
 from tallyworks.operators.reshape import aggregate_cases, labelled_rows, melt
 from tallyworks.sources.tables import inline_table
 
@@ -112,6 +113,43 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _for_each_column(names, summary)
 
 
+def time_profile(df: DataFrame, times: Mapping[str, Column]) -> DataFrame:
+    """Per column: its values, how many differ, the earliest most frequent one, and their period.
+
+    ``times`` gives each column's reading as a time, which is null where it is unreadable.
+    """
+    cases = {
+        name: {"is_null": F.col(name).isNull(), "time": time.cast("timestamp_ntz")}
+        for name, time in times.items()
+    }
+    values = df.select(labelled_rows("column_name", cases))
+    uses = values.groupBy(*values.columns).agg(F.count("*").alias("uses"))
+    days = uses.groupBy("column_name", "is_null", day_of("time").alias("day")).agg(
+        F.sum("uses").alias("n_rows"),
+        F.count("time").alias("n_distinct"),
+        F.min(F.struct((-F.col("uses")).alias("rank"), "time")).alias("top"),
+        F.min("time").alias("first_ts"),
+        F.max("time").alias("last_ts"),
+    )
+
+    n_rows, is_read = F.col("n_rows"), F.col("day").isNotNull()
+    top = F.min(F.when(is_read, F.col("top")))
+    summary = days.groupBy("column_name").agg(
+        F.sum(F.when(is_read, n_rows)).alias("n"),
+        F.sum(F.when(F.col("is_null"), n_rows)).alias("n_null"),
+        F.sum(F.when(~is_read & ~F.col("is_null"), n_rows)).alias("n_unreadable"),
+        F.sum("n_distinct").alias("n_distinct"),
+        F.count("day").alias("n_dates"),
+        top["time"].alias("top_ts"),
+        (-top["rank"]).alias("top_count"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    names = inline_table(df.sparkSession, [(name,) for name in times], "column_name string")
+    span_days = F.datediff(day_of("last_ts"), day_of("first_ts"))
+    return _for_each_column(names, summary).withColumn("span_days", span_days)
+
+
 def check_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Per rule: the rows that pass, break it, or can't be checked because it gives null."""
     cases = {

@@ -55,20 +55,20 @@ def approximate_quantiles(
     return paired.select(*by, "n", F.inline(F.arrays_zip("pct", value)))
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each column's non-null values.
+def summarize(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Per group with values: their count, mean, sample deviation, extremes and quartiles.
 
-    Without ``by``, a column that has no values still gets its row.
+    A row stands for as many equal values as its positive whole ``weight`` says.
     """
-    keys = [*by, "column_name"]
-    values = melt(df, _as_doubles(columns), "column_name", "_value", keep=by)
     deviation = F.col("_value") - F.col("_mass_overall") / F.col("_n_overall")
     squares = F.when(varies("_value"), F.sum(F.col("_n") * deviation * deviation)).otherwise(0.0)
-    summary = (
-        _ranked_values(values, "_value", keys)
-        .groupBy(*keys)
+    return (
+        _ranked_values(df, value, by, weight)
+        .groupBy(*by)
         .agg(
-            F.sum("_n").alias("n"),
+            or_zero(F.sum("_n")).alias("n"),
             ratio(F.sum("_mass"), F.sum("_n")).alias("mean_value"),
             F.sqrt(ratio(squares, F.sum("_n") - 1)).alias("std_value"),
             F.min("_value").alias("min_value"),
@@ -76,6 +76,15 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
             F.max("_value").alias("max_value"),
         )
     )
+
+
+def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`summarize` for each column's non-null values.
+
+    Without ``by``, a column that has no values still gets its row.
+    """
+    values = melt(df, _as_doubles(columns), "column_name", "_value", keep=by)
+    summary = summarize(values, "_value", [*by, "column_name"])
     if by:
         return summary
     names = inline_table(df.sparkSession, [(name,) for name in columns], "column_name string")
@@ -115,13 +124,15 @@ def _as_doubles(columns: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name).cast("double") for name in columns}
 
 
-def _ranked_values(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
+def _ranked_values(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Each distinct ``_value`` with its count ``_n``, its sum ``_mass`` and their running sums."""
     counts = (
-        df.select(*by, as_column(value).cast("double").alias("_value"))
+        df.withColumn("_value", as_column(value).cast("double"))
         .where(F.col("_value").isNotNull())
         .groupBy(*by, "_value")
-        .agg(F.count("*").alias("_n"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_n"))
         .withColumn("_mass", F.col("_value") * F.col("_n"))
     )
     return preceding_sum(counts, by, ["_value"], ["_n", "_mass"])

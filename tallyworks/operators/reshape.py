@@ -79,6 +79,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_distinct(frames: Iterable[DataFrame]) -> DataFrame:
+    """Like :func:`union_all`, with each row once."""
+    return union_all(frames).distinct()
+
+
 def union_labelled(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:
     """Concatenate frames, with each one's key in a leading column ``label``."""
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())

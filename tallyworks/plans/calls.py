@@ -33,6 +33,21 @@ CLUSTERS = 4
 CLUSTER_SEARCH = KMeansSearch(starts=6)
 
 
+def describe_operators(clean_calls: DataFrame) -> DataFrame:
+    """Every operator's features and scorecard, from one aggregation."""
+    means = behaviour_means(
+        {
+            "inbound_share": indicator("direction", "in"),
+            "internal_share": "internal",
+            "missed_share": "is_missed_call",
+            "mean_calls": "calls_count",
+            "mean_duration": "total_call_duration",
+        }
+    )
+    totals = scorecards.operator_totals(clean_calls, means)
+    return scorecards.penalty_score(scorecards.operator_kpis(totals))
+
+
 def duplicate_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,15 +111,4 @@ def _clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every operator's features and scorecard, from one aggregation."""
-    means = behaviour_means(
-        {
-            "inbound_share": indicator("direction", "in"),
-            "internal_share": "internal",
-            "missed_share": "is_missed_call",
-            "mean_calls": "calls_count",
-            "mean_duration": "total_call_duration",
-        }
-    )
-    totals = scorecards.operator_totals(_clean_calls(spark, data_dir), means)
-    return scorecards.penalty_score(scorecards.operator_kpis(totals))
+    return describe_operators(_clean_calls(spark, data_dir))

@@ -1,11 +1,13 @@
-"""Checks to run before changing the types of columns."""
+"""Checks to run before changing the types of columns, or relying on their times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.functions.temporal import strip_offset
 from tallyworks.operators import quality
-from tallyworks.operators.reshape import union_all
+from tallyworks.operators.reshape import union_all, union_labelled
 from tallyworks.sources.tables import load_table
 
 # The type that analysts would like each of these columns to have, by table.
@@ -22,6 +24,14 @@ WANTED_TYPES = {
     "game_titles": {"user_score": "number"},
 }
 
+# The columns that hold dates or times, by table, and how each is read.
+TIME_COLUMNS = {
+    "site_visits": {"start_ts": F.col, "end_ts": F.col},
+    "site_orders": {"buy_ts": F.col},
+    "ad_costs": {"dt": F.col},
+    "call_stats": {"call_date": strip_offset},
+}
+
 
 def castability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns can take their wanted type, and what stands in the way of the others."""
@@ -29,3 +39,14 @@ def castability_report(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.castability_report(load_table(spark, data_dir, table), targets)
         for table, targets in WANTED_TYPES.items()
     )
+
+
+def time_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the shop's and the call centre's times are, and which period they cover."""
+    profiles = {
+        table: quality.time_profile(
+            load_table(spark, data_dir, table), {name: read(name) for name, read in columns.items()}
+        )
+        for table, columns in TIME_COLUMNS.items()
+    }
+    return union_labelled(profiles, "table_name")

@@ -1,4 +1,4 @@
-"""The result of :mod:`tallyworks.plans.column_types` in DuckDB SQL."""
+"""The results of :mod:`tallyworks.plans.column_types` in DuckDB SQL."""
 
 from tallyworks.plans.games_sql import NUMERIC_USER_SCORE
 
@@ -27,3 +27,30 @@ SELECT 'user_score', 'number', count(*) - count(user_score), count(user_score) -
     count(v), 0, count(user_score) = count(v)
 FROM (SELECT user_score, {NUMERIC_USER_SCORE} AS v FROM game_titles)
 """
+
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_CALL_TIME = rf"""
+    if(
+        regexp_full_match(call_date, '\d\d\d\d-\d\d-\d\d {_CLOCK}:[0-5]\d[+-]{_CLOCK}'),
+        try_strptime(call_date[:19], '%Y-%m-%d %H:%M:%S'), NULL
+    )
+"""
+_TIME_COLUMNS = [
+    ("site_visits", "start_ts", "start_ts"),
+    ("site_visits", "end_ts", "end_ts"),
+    ("site_orders", "buy_ts", "buy_ts"),
+    ("ad_costs", "dt", "dt"),
+    ("call_stats", "call_date", _CALL_TIME),
+]
+
+TIME_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(v) AS n,
+        count(*) - count({name}) AS n_null, count({name}) - count(v) AS n_unreadable,
+        count(DISTINCT v) AS n_distinct, count(DISTINCT v::DATE) AS n_dates,
+        first(v ORDER BY uses DESC, v) AS top_ts, coalesce(max(uses), 0) AS top_count,
+        min(v) AS first_ts, max(v) AS last_ts, (max(v)::DATE - min(v)::DATE)::INT AS span_days
+    FROM (SELECT *, {time}::TIMESTAMP AS v, count(v) OVER (PARTITION BY v) AS uses FROM {table})
+    """
+    for table, name, time in _TIME_COLUMNS
+)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import experiments
 from tallyworks.operators.columns import decimals_to_doubles
+from tallyworks.operators.histograms import histogram, spanning_bins
+from tallyworks.operators.quantiles import summarize
+from tallyworks.sources.stored import publish_all
 from tallyworks.sources.tables import load_table
+from tallyworks.workspace import map_concurrently, materialize, run_folder
 
 # More orders in one group, or a dearer order, than this marks a buyer as abnormal.
 FIXED_LIMITS = experiments.Limits(orders=4, revenue=28_000)
 UPPER_PERCENTILES = {"p95": 0.95, "p99": 0.99}
+REVENUE_BINS = 50
 
 
 def cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,23 @@ def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.abnormal_users(orders, limits)
 
 
+def sample_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The distributions that the tests compare, with and without abnormal buyers.
+
+    Publishes ``abnormal_buyers``, and for all orders ``revenue_summary`` and ``revenue_histogram``.
+    """
+    output_dir = output_dir or run_folder(spark, "experiment-samples")
+    orders, visitors = map_concurrently(spark, materialize, _inputs(spark, data_dir))
+    bins = partial(spanning_bins, orders, ["revenue"], REVENUE_BINS)
+    outputs = {
+        "abnormal_buyers": experiments.buyers_beyond(orders, FIXED_LIMITS),
+        "revenue_summary": lambda: summarize(orders, "revenue"),
+        "revenue_histogram": lambda: histogram(orders, bins()).drop("column_name"),
+    }
+    abnormal = publish_all(spark, outputs, output_dir)["abnormal_buyers"]
+    return experiments.sample_summary(orders, visitors, abnormal)
+
+
 def funnel_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the groups differ in the shares of visitors who order, and who order again."""
     visits = load_table(spark, data_dir, "site_visits")

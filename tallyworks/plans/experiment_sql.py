@@ -1,6 +1,6 @@
 """The results of :mod:`tallyworks.plans.experiment` in DuckDB SQL."""
 
-from tallyworks.plans.statistics_sql import z_test
+from tallyworks.plans.statistics_sql import NUMERIC_SUMMARY, z_test
 
 EXPERIMENT_TABLES = """
 WITH placed AS (
@@ -79,6 +79,24 @@ SELECT test_group, n_orders, count(*) AS weight FROM buyers GROUP BY ALL
 UNION ALL SELECT test_group, 0, weight FROM non_buyers WHERE weight > 0
 """
 
+SAMPLE_SUMMARY = f"""
+{EXPERIMENT_TABLES},
+observed AS (
+    SELECT 'conversion' AS metric, test_group, uid, n_orders::DOUBLE AS v FROM buyers
+    UNION ALL SELECT 'conversion', test_group, NULL, 0 * unnest(range(weight)) FROM non_buyers
+    UNION ALL SELECT 'order_value', test_group, uid, revenue FROM placed
+    UNION ALL SELECT metric, unnest(['A', 'B']), NULL, NULL
+    FROM (VALUES ('conversion'), ('order_value')) metrics(metric)
+)
+SELECT metric, variant, test_group, {NUMERIC_SUMMARY}
+FROM (
+    SELECT *, 'raw' AS variant FROM observed
+    UNION ALL SELECT *, 'filtered'
+    FROM observed ANTI JOIN (FROM buyers WHERE n_orders > 4 OR dearest > 28000) USING (uid)
+)
+GROUP BY ALL
+"""
+
 ORDER_PERCENTILES = f"""
 {EXPERIMENT_TABLES}
 SELECT measure, count(*) AS n, quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99

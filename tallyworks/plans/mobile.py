@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.categories import indicator
+from tallyworks.functions.core import named
 from tallyworks.functions.numeric import round_half_even
 from tallyworks.operators import billing
 from tallyworks.operators.aggregates import group_stats
 from tallyworks.operators.histograms import histogram, spanning_bins
+from tallyworks.operators.quantiles import summarize
+from tallyworks.operators.reshape import union_all
 from tallyworks.operators.significance import normal_probability, t_test
+from tallyworks.sources.stored import publish
 from tallyworks.sources.tables import inline_table, load_table
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, run_folder
 
 CAPITAL = "Korvessa"
 HISTOGRAM_BINS = 20
+AMOUNT_BINS = 100
 
 # Name and fee; included minutes, messages and megabytes; prices per minute, message and gigabyte.
 TARIFFS = [
@@ -51,6 +56,30 @@ def usage_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(bills, bins, ["tariff"])
 
 
+def amount_histograms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How calls and sessions, as recorded and as metered, and bills are spread by size.
+
+    A measure without values has no rows. Publishes ``bill_summary``.
+    """
+    amount, measures = F.col("amount"), {}
+    for service in ("call", "internet"):
+        is_own = F.col("service") == service
+        measures[service] = F.when(is_own, amount)
+        measures[f"{service}_metered"] = F.when(is_own & (amount > 0), F.ceil(amount))
+    records = load_table(spark, data_dir, "mobile_usage").where(amount.isNotNull())
+
+    bills = materialize(_bills(spark, data_dir).select(F.col("revenue").alias("bill")))
+    publish(summarize(bills, "bill"), output_dir or run_folder(spark, "amounts"), "bill_summary")
+    counts = union_all(
+        histogram(values, spanning_bins(values, values.columns, AMOUNT_BINS))
+        for values in (records.select(*named(measures)), bills)
+    ).withColumnRenamed("column_name", "measure")
+    n_values = F.sum("n").over(Window.partitionBy("measure"))
+    return counts.withColumn("n_values", n_values).where("n_values > 0").drop("n_values")
+
+
 def revenue_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bills differ between the tariffs, and between the capital and everywhere else."""
     tariff, in_capital = F.col("tariff"), indicator("city", CAPITAL)

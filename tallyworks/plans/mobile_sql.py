@@ -1,6 +1,14 @@
 """The results of :mod:`tallyworks.plans.mobile` in DuckDB SQL."""
 
-from tallyworks.plans.statistics_sql import grouped_histograms, long_form, normal_upper_tail, t_test
+from tallyworks.plans.statistics_sql import (
+    VALUE_IN_BIN,
+    bin_grid,
+    grouped_histograms,
+    long_form,
+    normal_upper_tail,
+    spanning_layouts,
+    t_test,
+)
 
 BILLING_TABLES = """
 WITH metered AS (
@@ -40,6 +48,23 @@ USAGE_HISTOGRAMS = BILLING_TABLES + grouped_histograms(
     "bills", ["minutes", "messages", "mb"], "tariff", 20
 )
 
+AMOUNT_HISTOGRAMS = f"""
+{BILLING_TABLES},
+recorded AS (
+    SELECT service AS column_name, amount AS v
+    FROM mobile_usage WHERE service IN ('call', 'internet') AND amount IS NOT NULL
+),
+amounts AS (
+    FROM recorded
+    UNION ALL SELECT column_name || '_metered', ceil(v) FROM recorded WHERE v > 0
+    UNION ALL SELECT 'bill', revenue FROM bills
+)
+SELECT grid.column_name AS measure, bin_no, lower_edge, upper_edge, count(v) AS n
+FROM ({bin_grid(spanning_layouts("amounts", 100))}) grid
+LEFT JOIN amounts ON amounts.column_name = grid.column_name AND {VALUE_IN_BIN}
+GROUP BY ALL
+"""
+
 _BY_TARIFF = t_test("bills", "revenue", "tariff = 'ultra'", "tariff = 'smart'")
 _BY_CITY = t_test("bills", "revenue", "city = 'Korvessa'", "city IS DISTINCT FROM 'Korvessa'")
 

@@ -10,12 +10,12 @@ from tallyworks.functions.temporal import elapsed, month_label
 from tallyworks.operators import audience, cohorts, marketing
 from tallyworks.operators.columns import decimals_to_doubles
 from tallyworks.operators.filters import sample_rows
-from tallyworks.operators.histograms import histogram, spanning_bins
+from tallyworks.operators.histograms import Bins, histogram
 from tallyworks.operators.quantiles import approximate_quantiles
 from tallyworks.sources.tables import load_table
 
 REVENUE_PERCENTS = (25, 50, 75, 95, 99)
-SESSION_LENGTH_BINS = 50
+SESSION_LENGTH_BINS = Bins(60, 0, 3_600)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,12 @@ def session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.withColumn("mode_seconds", F.array_join("mode_seconds", ","))
 
 
-def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of session lengths, from the shortest to the longest."""
+def session_length_histogram(
+    spark: SparkSession, data_dir: str, bins: Bins = SESSION_LENGTH_BINS
+) -> DataFrame:
+    """Sessions by length: by default each minute of an hour, and all shorter and all longer."""
     lengths = _visits(spark, data_dir).select(elapsed("start_ts", "end_ts").alias("seconds"))
-    bins = spanning_bins(lengths, ["seconds"], SESSION_LENGTH_BINS)
-    return histogram(lengths, bins).drop("column_name")
+    return histogram(lengths, {"seconds": bins}, outside=True).drop("column_name")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

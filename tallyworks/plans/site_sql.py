@@ -1,11 +1,6 @@
 """The results of :mod:`tallyworks.plans.site` in DuckDB SQL, written for clarity over speed."""
 
-from tallyworks.plans.statistics_sql import (
-    VALUE_IN_BIN,
-    bin_grid,
-    exact_half_even,
-    spanning_layouts,
-)
+from tallyworks.plans.statistics_sql import exact_half_even
 
 SHOP_TABLES = f"""
 WITH placed AS (SELECT DISTINCT * FROM site_orders),
@@ -95,13 +90,12 @@ FROM frequencies GROUP BY ALL
 """
 
 SESSION_LENGTH_HISTOGRAM = f"""
-WITH lengths AS (
-    SELECT 'seconds' AS column_name, {_SECONDS} AS v FROM site_visits
-    UNION ALL SELECT 'seconds', NULL
-)
-SELECT bin_no, lower_edge, upper_edge, count(v) AS n
-FROM ({bin_grid(spanning_layouts("lengths", 50))}) LEFT JOIN lengths ON {VALUE_IN_BIN}
-GROUP BY ALL
+SELECT bin::INT AS bin_no, if(bin > 0, 60 * (bin - 1), NULL)::DOUBLE AS lower_edge,
+    if(bin <= 60, 60 * bin, NULL)::DOUBLE AS upper_edge, count(v) AS n
+FROM range(62) bins(bin) LEFT JOIN (SELECT {_SECONDS} AS v FROM site_visits) ON bin = CASE
+    WHEN v < 0 THEN 0 WHEN v < 3600 THEN floor(v / 60) + 1 WHEN v = 3600 THEN 60 ELSE 61
+END
+GROUP BY bin
 """
 
 COHORT_RETENTION = f"""

@@ -52,3 +52,18 @@ def best_kmeans_error(points: np.ndarray, k: int, starts: int = 10) -> float:
             labels = squared_distances(points, cluster_means(points, labels)).argmin(axis=1)
         errors.append(clustering_error(points, labels))
     return min(errors)
+
+
+def ward_errors(points: np.ndarray) -> dict[int, float]:
+    """The error at every number of clusters, merging single points by Ward's rule."""
+    sizes, costs = np.ones(len(points)), squared_distances(points, points) / 2
+    np.fill_diagonal(costs, np.inf)
+    errors = {len(points): 0.0}
+    for k in range(len(points) - 1, 0, -1):
+        a, b = np.unravel_index(costs.argmin(), costs.shape)
+        errors[k] = errors[k + 1] + costs[a, b]
+        merged = (sizes[a] + sizes) * costs[a] + (sizes[b] + sizes) * costs[b] - sizes * costs[a, b]
+        costs[a] = costs[:, a] = merged / (sizes[a] + sizes[b] + sizes)
+        costs[b] = costs[:, b] = np.inf
+        sizes[a] += sizes[b]
+    return errors

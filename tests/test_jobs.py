@@ -25,7 +25,7 @@ from tallyworks.jobs import (
     site,
 )
 from tallyworks.sources import schemas
-from tallyworks.sources.csv_files import write_csv
+from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import read_published
 from tallyworks.sources.tables import load_table
@@ -99,6 +99,53 @@ def test_an_earlier_visit_that_comes_late_moves_the_cohort(spark, parquet, outpu
     assert_rows(result, [("u", january, 2, None, date(2019, 1, 1), march)])
 
 
+def test_a_small_batch_of_visits_writes_few_rows(spark, parquet, output):
+    def merge(name, users, month, **options):
+        rows = [(str(n), None, 1, datetime(2019, month, 5), None, None) for n in users]
+        batch = parquet(name, rows, schemas.SITE_VISITS)
+        return site.merge_first_seen(spark, batch, output, **options)
+
+    def rows_written():
+        return spark.read.parquet(f"{output}/first_seen_parts/data-*").count()
+
+    merge("large", range(5_000), 3)
+    merged = merge("small", range(4_995, 5_005), 1)
+    assert rows_written() == 5_010
+    expected = [(date(2019, 3, 1), 4_995), (date(2019, 1, 1), 10)]
+    assert_rows(merged.groupBy("cohort_month").count(), expected)
+    merge("none", [], 1, compact=True)
+    assert_rows(site.first_seen_table(spark, output).parts.read(), merged.collect())
+
+
+def test_integrity_audit(spark, file, output, published):
+    orders = """
+        transaction_id,uid,buy_ts,revenue,test_group
+        1,both,2019-03-01 10:00:00,10.5,A
+        1,both,2019-03-01 10:00:00,10.5,A
+        2,both,2019-03-05 10:00:00,7,B
+        3,prompt,2019-03-03 10:00:00,1,A
+        4,other,2019-03-03 10:00:00,1,a
+    """
+    visits = """
+        uid,device,source_id,start_ts,end_ts,test_group
+        both,,,2019-03-02 09:00:00,,A
+        prompt,,,2019-03-03 10:00:00,,A
+        ,,,2019-03-04 09:00:00,,A
+        ,,,2019-03-04 09:00:00,,A
+        ,,,2019-03-06 09:00:00,,B
+        prompt,,,2019-02-01 09:00:00,,
+    """
+    assert_rows(
+        experiment.integrity_audit(spark, file("o", orders), file("v", visits), output),
+        [
+            ("A", 4, 1, 3, 1, 2, 2, 1, 10.5, 0, 1, date(2019, 3, 1), date(2019, 3, 4)),
+            ("B", 1, 0, 1, 0, 0, 1, 1, 7.0, 1, 0, date(2019, 3, 5), date(2019, 3, 6)),
+        ],
+    )
+    assert_rows(published("shared_users"), [("both",)])
+    assert_rows(published("outside_rows"), [("orders", 0, 1), ("visits", 1, 0)])
+
+
 def test_idea_priorities(spark, file, output, published):
     ideas = "Hypothesis,Reach,Impact,Confidence,Efforts\nBanner,10,7,8,5\nVague,3,,2,11\n"
     result = experiment.idea_priorities(spark, file("ideas", ideas), output)
@@ -199,6 +246,57 @@ def test_feed_jobs_share_one_store(spark, parquet, output, published):
     assert_rows(panels.where("panel = 'sources'").select("label", "amount"), [("news", 2.0)])
 
 
+def test_a_backfill_looks_only_at_events_that_came_since_the_last(spark, parquet, output):
+    def changes(name, *events):
+        log = parquet(name, events, schemas.FEED_LOG)
+        return feed.backfill_late_events(spark, log, output).select("dt", "visits_after")
+
+    assert_rows(changes("first", event(1, 3_600), event(3, 0)), [(minute(0), 1)])
+    # Event 2 would be late if it were read, and only the remembered peak makes event 4 late.
+    assert_rows(changes("second", event(2, 60), event(4, 120)), [(minute(2), 1)])
+    assert changes("third").isEmpty()
+
+
+def test_the_command_line_splits_a_large_export(spark, file, output, small_splits, monkeypatch):
+    def counting_tasks(*arguments):
+        tasks.append((rows := read_csv(*arguments)).rdd.getNumPartitions())
+        return rows
+
+    tasks, export = [], file("calls", CALLS + "    2,n/a,out,true,8,false,20,900,1000\n" * 500)
+    monkeypatch.setattr(calls, "read_csv", counting_tasks)
+    for line_breaks in ("true", "false", "detect"):
+        paths = ["--calls-csv", export, "--output-dir", output]
+        cli.main(["--csv-line-breaks", line_breaks, "calls-dashboard", *paths])
+    assert tasks[0] == 1 < tasks[1] == tasks[2]
+
+
+def test_billing_reconciliation(spark, file, output, published):
+    def export(name, header, users, amount=""):
+        return file(name, "\n".join([header, *(f"r,{n},2018-05-02{amount}" for n in users)]))
+
+    header = "user_id,first_name,last_name,age,reg_date,churn_date,city,tariff"
+    paths = [
+        export("calls", "id,user_id,call_date,duration", [2, 3, 4, 5, 6], ",1.5"),
+        export("messages", "id,user_id,message_date", [1, 3, 4, 5, 6]),
+        export("sessions", "id,user_id,session_date,mb_used", [4, 5, 6], ",9.1"),
+        file("users", f"{header}\n1,,,,,,X,smart\n5,,,,,,X,\n6,,,,,,,ultra\n"),
+    ]
+    assert_rows(
+        mobile.billing_reconciliation(spark, *paths, output),
+        [
+            (1, "any_service", 6, 6, 0, 4, 10, 5, 30),
+            (2, "calls", 5, 5, 1, 4, 10, 4, 30),
+            (3, "calls_and_messages", 4, 4, 1, 3, 8, 4, 30),
+            (4, "all_services", 3, 3, 1, 2, 6, 3, 30),
+            (5, "known_user", 2, 2, 1, 1, 4, 2, 20),
+            (6, "billed", 1, 1, 1, 1, 2, 1, 10),
+        ],
+    )
+    dropped = ["calls", "calls_and_messages", "all_services", "known_user", "billed"]
+    assert_rows(published("unbilled_months", "user_id", "dropped_at"), enumerate(dropped, 1))
+    assert_rows(published("internet_usage", "user_id", "city"), [(4, None), (5, "X"), (6, None)])
+
+
 def test_monthly_bills_with_a_price_list_from_a_file(spark, file, output, published):
     exports = {
         "calls": "id,user_id,call_date,duration\nc1,1,2018-05-02,2.5\nc2,1,2018-05-03,0\n",

@@ -1,17 +1,21 @@
 """The models against NumPy versions that see all the data at once."""
 
 import math
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.jobs.calls import operator_hierarchy
+from tallyworks.jobs.gym import cluster_distributions
 from tallyworks.ml import classification, clustering
 from tallyworks.ml.features import train_test_split
 from tallyworks.plans import calls, gym
+from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.stored import read_published
+from tallyworks.sources.tables import load_table
 from tests import brute_force
 from tests.comparison import assert_rows
 
@@ -181,6 +185,37 @@ def test_each_cut_splits_one_more_cluster(spark, small_dir, points, best_error,
     assert brute_force.clustering_error(points, result.cluster_5.to_numpy()) <= 1.20 * best_error
 
 
+def test_every_cut_of_the_operators_is_close_to_wards(spark, small_dir, tmp_path):
+    features = by_key(calls.operator_features(spark, small_dir))
+    points = brute_force.standardize(features[list(calls.FEATURES)].to_numpy(float))
+    write_csv(load_table(spark, small_dir, "call_stats"), f"{tmp_path}/calls")
+    result = by_key(operator_hierarchy(spark, f"{tmp_path}/calls", str(tmp_path)))
+    assert result.n_rows.equals(features.n_rows)
+
+    best, cuts = brute_force.ward_errors(points), read_published(spark, str(tmp_path), "cuts")
+    for k, stated in cuts.select("n_clusters", "cut_error").distinct().collect():
+        error = brute_force.clustering_error(points, result[f"cluster_{k}"].to_numpy())
+        assert stated == pytest.approx(error) and error <= 1.25 * best[k]
+        assert len(result.loc[:, "cluster_2":f"cluster_{k}"].drop_duplicates()) == k
+
+
+def test_distributions_are_those_of_the_published_clusters(spark, tiny_dir, tmp_path):
+    export = load_table(spark, tiny_dir, "gym_members").withColumn("phone", F.lit(1))
+    write_csv(export, f"{tmp_path}/members")
+    result = cluster_distributions(spark, f"{tmp_path}/members", str(tmp_path))
+    members, expected = read_published(spark, str(tmp_path), "member_clusters").toPandas(), []
+    for (cluster_no, own), name in product(members.groupby("cluster_no"), FEATURES):
+        edges = np.linspace(members[name].min(), members[name].max(), 51)
+        bins = np.searchsorted(edges, own[name] + 1e-9).clip(1, 1 if name == "phone" else 50)
+        expected += [
+            (cluster_no, name, bin_no, edges[bin_no - 1], edges[bin_no], n, own[name].mean())
+            for bin_no, n in zip(*np.unique(bins, return_counts=True))
+        ]
+    assert_rows(result, expected)
+    clusters = by_key(read_published(spark, str(tmp_path), "clusters"))
+    assert np.allclose(clusters.churn_rate, members.groupby("cluster_no").churn.mean())
+
+
 def test_ward_merges_weigh_distance_by_size():
     means = np.array([[0.0], [2.0], [5.0]])
     assert clustering.ward_cuts(means, np.array([1, 1, 1]), [2, 4]) == {2: [0, 0, 1], 4: [0, 1, 2]}

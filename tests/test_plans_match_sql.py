@@ -52,6 +52,7 @@ PAIRS = [
     (experiment.user_sample, experiment_sql.USER_SAMPLE),
     (experiment.order_percentiles, experiment_sql.ORDER_PERCENTILES),
     (experiment.abnormal_users, experiment_sql.ABNORMAL_USERS),
+    (experiment.sample_summary, experiment_sql.SAMPLE_SUMMARY),
     (experiment.funnel_z_test, experiment_sql.FUNNEL_Z_TEST),
     (feed.visits_rollup, feed_sql.VISITS_ROLLUP),
     (feed.engagement_rollup, feed_sql.ENGAGEMENT_ROLLUP),
@@ -61,6 +62,7 @@ PAIRS = [
     (feed.range_append, feed_sql.APPENDED_RANGES),
     (feed.refresh_rollups, feed_sql.REFRESHED_ROLLUPS),
     (feed.dashboard_panels, feed_sql.DASHBOARD_PANELS),
+    (feed.dashboard_choices, feed_sql.DASHBOARD_CHOICES),
     (feed.late_backfill, feed_sql.BACKFILL_CHANGES),
     (calls.duplicate_report, calls_sql.DUPLICATE_REPORT),
     (calls.indicator_box_stats, calls_sql.INDICATOR_BOX_STATS),
@@ -70,6 +72,7 @@ PAIRS = [
     (mobile.usage_meter, mobile_sql.USAGE_METER),
     (mobile.tariff_stats, mobile_sql.TARIFF_STATS),
     (mobile.usage_histograms, mobile_sql.USAGE_HISTOGRAMS),
+    (mobile.amount_histograms, mobile_sql.AMOUNT_HISTOGRAMS),
     (mobile.revenue_t_tests, mobile_sql.REVENUE_T_TESTS),
     (mobile.revenue_normal_probability, mobile_sql.REVENUE_NORMAL_PROBABILITY),
     (gym.numeric_summary, gym_sql.NUMERIC_SUMMARY),
@@ -96,6 +99,7 @@ PAIRS = [
     (listings.price_correlations, listings_sql.PRICE_CORRELATIONS),
     (listings.date_correlations, listings_sql.DATE_CORRELATIONS),
     (column_types.castability_report, column_types_sql.CASTABILITY_REPORT),
+    (column_types.time_column_profile, column_types_sql.TIME_COLUMN_PROFILE),
     (borrowers.repair, borrowers_sql.REPAIRED),
     (borrowers.rule_violations, borrowers_sql.RULE_VIOLATIONS),
     (borrowers.value_counts, borrowers_sql.VALUE_COUNTS),
