@@ -2,12 +2,18 @@
 
 This is a grouped aggregate joined back to its input, for inputs with hundreds of keys a document.
 A block of documents totals its own keys and sends each bucket its share as one compressed row. The
-bucket combines what it got, and answers every block with the totals of just the keys that it sent.
-However common a key is, it arrives only once from each block, so no key is hot.
+bucket combines what it got, and answers every sender with the totals of just the keys that it sent.
+However common a key is, it arrives only once from each sender, so no key is hot.
+
+With very many blocks those rows would be tiny. Buckets then form tiers: one totals what a few
+blocks sent, and asks the next tier about that, as if it were a block itself.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,67 +22,147 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tallyworks.llm.arrays import bounds_of, mix, owners, run_bounds, runs
-from tallyworks.llm.corpus import map_groups
+from tallyworks.llm.corpus import count_groups, hash_group, map_groups
+
+BLOCK_KEYS = 1_000_000
+MOST_RECIPIENTS = 2_048
+
+MESSAGES = "sender bigint, bucket bigint, numbers binary"
+
+# Keys, which may repeat, and a matrix with a column of values for each; all are 64-bit integers.
+Tally = tuple[np.ndarray, np.ndarray]
+# Reduces the columns between each two bounds to one. It is applied to its own results again.
+Combiner = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def add_up(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The combiner that sums every value."""
+    return np.add.reduceat(values, bounds[:-1], axis=1)
+
+
+def census(
+    rows: DataFrame,
+    spread_by: str,
+    n_keys: int,
+    tally: Callable[[pa.Table], Tally],
+    conclude: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+    combine: Combiner = add_up,
+) -> DataFrame:
+    """What ``conclude`` makes of each block of rows, its keys, and those keys' overall totals.
 
-MESSAGES = "block bigint, bucket bigint, numbers binary"
+    Rows are hashed into blocks by the column ``spread_by``. ``tally`` lists a block's keys and
+    values, at least one; all blocks together have about ``n_keys``.
+    """
+    n_blocks = count_groups(rows.sparkSession, n_keys, BLOCK_KEYS)
+    n_tiers = max(math.ceil(math.log(n_blocks, MOST_RECIPIENTS)), 1)
+    tiers = [_Tier(n, math.ceil(n_blocks ** (1 / n_tiers)), combine) for n in range(n_tiers)]
 
+    def ask(block: pa.Table) -> pa.Table:
+        return tiers[0].ask(block["sender"][0].as_py(), *tally(block))
 
-class Census(NamedTuple):
-    """Each key has one value for each of ``combiners``, such as ``np.add`` or ``np.minimum``."""
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _ = tally(block)
+        return conclude(block.drop_columns("sender"), keys, tiers[0].read(keys, answers))
 
-    n_buckets: int
-    combiners: tuple[np.ufunc, ...]
+    blocks = rows.withColumn("sender", hash_group(n_blocks, spread_by))
+    answers = _answer(map_groups(blocks, "sender", ask, MESSAGES), tiers[1:], combine)
+    return blocks.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
 
-    def ask(self, block: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-        """A block's ``MESSAGES`` about its sorted distinct keys, given a row of each value."""
-        order, buckets = self._by_bucket(keys)
-        keys, values = keys[order], values[:, order]
-        messages = [
-            (block, bucket, np.vstack([np.diff(keys[own], prepend=0), values[:, own]]))
-            for bucket, own in runs(buckets)
-        ]
-        return _table(messages)
 
-    def answer(self, questions: DataFrame) -> DataFrame:
-        """One answer for each of all blocks' questions."""
-        return map_groups(questions, "bucket", self._total, MESSAGES)
+class _Tier(NamedTuple):
+    """A key's bucket has its sender's number, with this tier's digit taken from the key's hash."""
+
+    number: int
+    base: int
+    combine: Combiner
+
+    def ask(self, sender: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        order, equal = _grouped(keys)
+        keys, values = keys[order[equal[:-1]]], self.combine(values[:, order], equal)
+        order, digits = self._by_digit(keys)
+        keys, values, unit = keys[order], values[:, order], self.base**self.number
+        rest = sender - sender // unit % self.base * unit
+        return _pack(
+            (sender, rest + digit * unit, np.vstack([np.diff(keys[at], prepend=0), values[:, at]]))
+            for digit, at in runs(digits)
+        )
 
     def read(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The totals of the keys that a block asked about, laid out as its values were."""
-        received = _unpack(answers.sort_by("bucket"), len(self.combiners))
-        totals = np.empty((len(self.combiners), len(keys)), np.int64)
-        totals[:, self._by_bucket(keys)[0]] = np.hstack(received)
-        return totals
-
-    def _by_bucket(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        buckets = mix(keys.view(np.uint64)) % self.n_buckets
-        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
-        return order, buckets[order]
-
-    def _total(self, asked: pa.Table) -> pa.Table:
-        questions = _unpack(asked, 1 + len(self.combiners))
-        keys = np.concatenate([question[0].cumsum() for question in questions])
-        values = np.hstack([question[1:] for question in questions])
-        order = np.argsort(keys, kind="stable")
-        groups = run_bounds(keys[order])
-        for row, combine in zip(values, self.combiners, strict=True):
-            row[order] = combine.reduceat(row[order], groups[:-1])[owners(groups)]
-
-        ends = bounds_of([question.shape[1] for question in questions])[1:-1]
-        senders = asked["block"].to_pylist(), asked["bucket"].to_pylist()
-        return _table(list(zip(*senders, np.hsplit(values, ends), strict=True)))
-
-
-def _table(messages: list[tuple[int, int, np.ndarray]]) -> pa.Table:
-    """Numbers are stored byte by byte, lowest first, so that unused high bytes cost nothing."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks, buckets, matrices = zip(*messages, strict=True)
-    planes = (matrix.astype("<i8").reshape(-1, 1).view(np.uint8).T for matrix in matrices)
-    numbers = [compress(plane.tobytes()) for plane in planes]
-    return pa.table({"block": blocks, "bucket": buckets, "numbers": numbers})
-
-
-def _unpack(messages: pa.Table, n_rows: int) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(row), np.uint8) for row in messages["numbers"].to_pylist())
-    return [plane.reshape(8, -1).T.copy().view("<i8").reshape(n_rows, -1) for plane in planes]
+        order, equal = _grouped(keys)
+        received = np.hstack(_unpack(answers.sort_by("bucket")))
+        totals = np.empty_like(received)
+        totals[:, self._by_digit(keys[order[equal[:-1]]])[0]] = received
+        return _for_each_use(totals, order, equal)
+
+    def _by_digit(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        digits = (mix(keys.view(np.uint64)) // self.base**self.number % self.base).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        return order, digits[order]
+
+
+def _answer(questions: DataFrame, higher: list[_Tier], combine: Combiner) -> DataFrame:
+    if not higher:
+        return map_groups(questions, "bucket", partial(_total, combine), MESSAGES)
+    passed_on = map_groups(questions, "bucket", partial(_pass_on, higher[0]), MESSAGES)
+    answers = _answer(passed_on, higher[1:], combine).groupBy("sender")
+    answered = questions.groupBy("bucket").cogroup(answers)
+    return answered.applyInArrow(partial(_pass_back, higher[0]), MESSAGES)
+
+
+def _total(combine: Combiner, asked: pa.Table) -> pa.Table:
+    keys, values, bounds = _gather(asked)
+    order, equal = _grouped(keys)
+    return _reply(asked, _for_each_use(combine(values[:, order], equal), order, equal), bounds)
+
+
+def _pass_on(tier: _Tier, asked: pa.Table) -> pa.Table:
+    keys, values, _ = _gather(asked)
+    return tier.ask(asked["bucket"][0].as_py(), keys, values)
+
+
+def _pass_back(tier: _Tier, asked: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, _, bounds = _gather(asked)
+    return _reply(asked, tier.read(keys, answers), bounds)
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return order, run_bounds(keys[order])
+
+
+def _for_each_use(totals: np.ndarray, order: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    group = np.empty_like(order)
+    group[order] = owners(equal)
+    return totals.take(group, axis=1)
+
+
+def _gather(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and values of all questions, and the bounds of each question's."""
+    questions = _unpack(asked)
+    keys = np.concatenate([question[0].cumsum() for question in questions])
+    values = np.hstack([question[1:] for question in questions])
+    return keys, values, bounds_of([question.shape[1] for question in questions])
+
+
+def _reply(asked: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    parties = asked["sender"].to_pylist(), asked["bucket"].to_pylist()
+    return _pack(zip(*parties, np.hsplit(totals, bounds[1:-1]), strict=True))
+
+
+def _pack(messages: Iterable[tuple[int, int, np.ndarray]]) -> pa.Table:
+    """A matrix is stored as its height, then byte by byte, so unused high bytes cost nothing."""
+    compress, rows = zstandard.ZstdCompressor(level=1).compress, []
+    for sender, bucket, matrix in messages:
+        planes = matrix.astype("<i8").reshape(-1, 1).view(np.uint8).T
+        numbers = bytes([len(matrix)]) + compress(planes.tobytes())
+        rows.append({"sender": sender, "bucket": bucket, "numbers": numbers})
+    return pa.Table.from_pylist(rows)
+
+
+def _unpack(messages: pa.Table) -> list[np.ndarray]:
+    decompress, matrices = zstandard.ZstdDecompressor().decompress, []
+    for numbers in messages["numbers"].to_pylist():
+        planes = np.frombuffer(decompress(numbers[1:]), np.uint8).reshape(8, -1)
+        matrices.append(planes.T.copy().view("<i8").reshape(numbers[0], -1))
+    return matrices

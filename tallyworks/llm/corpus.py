@@ -43,8 +43,12 @@ def uniform(seed: int, *columns: ColumnOrName) -> Column:
 
 
 def count_groups(spark: SparkSession, total: float, per_group: int) -> int:
-    """How many groups hold at most ``per_group`` of ``total`` each, and keep all tasks busy."""
-    return max(math.ceil(total / per_group), shuffle_partitions(spark))
+    """How many groups hold at most ``per_group`` of ``total`` each.
+
+    There are more if that keeps all tasks busy, but none with under a fiftieth of that.
+    """
+    needed = max(total, 1) / per_group
+    return math.ceil(max(needed, min(shuffle_partitions(spark), 50 * needed)))
 
 
 def hash_group(n_groups: Column | int, *columns: ColumnOrName) -> Column:

@@ -21,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import from_binary, owners, run_bounds, sums, to_binary
-from tallyworks.llm.census import MESSAGES, Census
-from tallyworks.llm.corpus import count_groups, hash_group, id_and_text, map_groups
+from tallyworks.llm.census import Tally, census
+from tallyworks.llm.corpus import id_and_text
 from tallyworks.llm.texts import Texts, chunked
 from tallyworks.workspace import save_table
 
 BOUNDARY, UNKNOWN_WORD, FIRST_WORD = 0, 1, 2
 ORDER_SHIFT = 56
-BLOCK_TOKENS = 2_000_000
+
+# About how often a block of documents uses each of its n-grams, over all orders.
+GRAM_USES = 4
 
 # The lower order has the weight of this many sightings of a context, plus this share of them.
 BACKOFF_COUNT = 10.0
@@ -74,7 +76,8 @@ def cross_entropy_difference(
     target. Tokens are words with A to Z lower-cased, and an end mark. The vocabulary has the words
     that the target uses at least ``min_count`` times, up to the ``max_words`` most frequent and
     without any tied across that limit; all others are one unknown word. A document's own n-grams
-    are left out of the counts that score it, so being in the target is no advantage.
+    are left out of the counts that score it, so being in the target is no advantage. Those of its
+    copies do count, so it is best to deduplicate first.
 
     A null text is empty and has just the end mark. Where ``is_target`` is null it is false, and
     without any target text the target model is uniform. Rows are scored whether their ids are
@@ -89,13 +92,8 @@ def cross_entropy_difference(
     encoded = rows.mapInArrow(partial(_encode, shape, vocabulary), ENCODED)
     numbered = save_table(encoded.withColumn("row_no", F.monotonically_increasing_id()))
     (n_tokens,) = numbered.agg(F.sum("n_tokens")).first()
-    n_blocks = count_groups(docs.sparkSession, n_tokens or 0, BLOCK_TOKENS)
-    blocks = numbered.select(*encoded.columns, hash_group(n_blocks, "row_no").alias("block"))
-
-    census = Census(n_blocks, (np.add, np.add))
-    questions = map_groups(blocks, "block", partial(_count, shape, census), MESSAGES)
-    with_counts = blocks.groupBy("block").cogroup(census.answer(questions).groupBy("block"))
-    scored = with_counts.applyInArrow(partial(_score, shape, census), SCORED)
+    count, score = partial(_distinct_grams, shape), partial(_score, shape)
+    scored = census(numbered, "row_no", order * (n_tokens or 0) // GRAM_USES, count, score, SCORED)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -131,7 +129,7 @@ def _encode(
         )
 
 
-def _distinct_grams(shape: NgramShape, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_grams(shape: NgramShape, block: pa.Table) -> Tally:
     """A block's sorted n-grams of all orders, and their counts in its target and in all of it."""
     tokens, bounds = from_binary(block["tokens"], shape.token_type)
     in_target = np.repeat(block["in_target"].to_numpy(), np.diff(bounds))
@@ -144,13 +142,7 @@ def _distinct_grams(shape: NgramShape, block: pa.Table) -> tuple[np.ndarray, np.
     return np.concatenate(keys), np.hstack(counts)
 
 
-def _count(shape: NgramShape, census: Census, block: pa.Table) -> pa.Table:
-    return census.ask(block["block"][0].as_py(), *_distinct_grams(shape, block))
-
-
-def _score(shape: NgramShape, census: Census, block: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, _ = _distinct_grams(shape, block)
-    totals = census.read(keys, answers)
+def _score(shape: NgramShape, block: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
     chunks = chunked(block.to_batches(), "tokens", 1 << 18)
     target, background = np.hstack([_losses(shape, keys, totals, chunk) for chunk in chunks])
     return (

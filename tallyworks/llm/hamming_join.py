@@ -3,7 +3,10 @@
 Signatures are split into ``chunks``. By the pigeonhole principle, two that differ in fewer than
 ``chunks * (chunk_errors + 1)`` places differ in at most ``chunk_errors`` places of some chunk. Each
 chunk is therefore filed once for every choice of that many places, with those places blanked out,
-and every close pair is certain to share one of these keys.
+and every close pair is certain to share one of these keys. Those that share a key are a bucket.
+
+Rows have a distinct ``doc_id`` and a ``signature``. To be paired they also need a ``slack``: two
+rows whose slacks add up to less than 0 are known not to match. With 0 for all, no pair is exempt.
 """
 
 from __future__ import annotations
@@ -15,27 +18,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import bounds_of, from_binary, mix, ranges, run_bounds, slabs
-from tallyworks.llm.census import MESSAGES, Census
-from tallyworks.llm.corpus import count_groups, hash_group, map_groups
+from tallyworks.llm.arrays import from_binary, mix, owners, ranges, run_bounds, slabs, to_binary
+from tallyworks.llm.census import Tally, add_up, census
+from tallyworks.llm.corpus import count_groups, map_groups
 from tallyworks.operators.joins import join_salted
 from tallyworks.workspace import save_table
 
 KEY_NO_SHIFT = 48
-BLOCK_KEYS = 1_000_000
-GROUP_MEMBERS = 200_000
+GROUP_SEATS = 200_000
 
-# A bucket, the documents that share a key, is cut into cells of about this many.
-CELL_MEMBERS = 256
+# A bucket is cut into cells of about this many members.
+CELL_MEMBERS = 1_024
 
-FILED = """
-    doc_id bigint, signature binary, buckets array<struct<key: bigint, size: bigint>>,
-    leaders array<bigint>
-"""
 PAIRS = "doc_id bigint, partners array<bigint>"
+FOLLOWERS = "doc_id bigint, signature binary, leader bigint"
+SEATS = "first_group bigint, last_group bigint, step bigint, seats binary"
 
 
 class Scheme(NamedTuple):
@@ -66,12 +66,19 @@ class Scheme(NamedTuple):
         choices = combinations(range(self.chunk_length), self.chunk_errors)
         return np.array([np.isin(np.arange(self.chunk_length), choice) for choice in choices])
 
+    @property
+    def n_keys(self) -> int:
+        """The keys under which each signature is filed."""
+        if not (0 <= self.chunk_errors < self.chunk_length <= 8 and 0 < self.bits <= 8):
+            raise ValueError(f"{self} needs chunks of up to 8 places, and places of up to 8 bits")
+        return self.chunks * len(self.blanks)
+
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """A row of keys for each signature. A key's high bits are its number in the row."""
+        """All signatures' first keys, then their second, and so on; the high bits say which."""
         kept = _as_numbers(np.uint8(0xFF) * ~self.blanks)
         blanked = _as_numbers(signatures.reshape(-1, self.chunk_length))[:, None] & kept
         hashes = mix(blanked.reshape(len(signatures), -1)) >> (64 - KEY_NO_SHIFT)
-        return hashes.view(np.int64) | np.arange(hashes.shape[1]) << KEY_NO_SHIFT
+        return (hashes.view(np.int64) | np.arange(self.n_keys) << KEY_NO_SHIFT).T.ravel()
 
     def first_shared_key(self, differs: np.ndarray) -> np.ndarray:
         """The number of the first key of each close pair, given where its signatures differ."""
@@ -87,109 +94,90 @@ class Scheme(NamedTuple):
         return from_binary(column, np.uint8)[0].reshape(-1, self.length)
 
 
-def file_signatures(signed: DataFrame, scheme: Scheme) -> DataFrame:
-    """Those rows of ``doc_id, signature`` that share a key with another; ids must be distinct.
+def sharing_a_key(signed: DataFrame, scheme: Scheme) -> DataFrame:
+    """The rows that aren't alone in all of their buckets. No other row is in a close pair."""
 
-    ``buckets`` lists each shared key with the number of its documents, and ``leaders`` the
-    smallest id in each of those buckets.
-    """
-    if not (0 <= scheme.chunk_errors < scheme.chunk_length <= 8 and 0 < scheme.bits <= 8):
-        raise ValueError(f"{scheme} needs chunks of up to 8 places, and places of up to 8 bits")
-    n_keys = signed.count() * scheme.chunks * len(scheme.blanks)
-    n_blocks = count_groups(signed.sparkSession, n_keys, BLOCK_KEYS)
-    blocks = signed.select("doc_id", "signature", hash_group(n_blocks, "doc_id").alias("block"))
-
-    census = Census(n_blocks, (np.add, np.minimum))
-    questions = map_groups(blocks, "block", partial(_ask, scheme, census), MESSAGES)
-    answered = blocks.groupBy("block").cogroup(census.answer(questions).groupBy("block"))
-    return answered.applyInArrow(partial(_shared_keys, scheme, census), FILED)
-
-
-def leader_pairs(filed: DataFrame, scheme: Scheme) -> DataFrame:
-    """``PAIRS`` of each document with those leaders of its buckets that are close to it."""
-    leader = F.explode(F.array_distinct("leaders")).alias("leader")
-    followers = filed.select("doc_id", "signature", leader).where("leader != doc_id")
-    leaders = filed.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other"))
-    met = join_salted(followers, leaders, ["leader"], spread_by=["doc_id"])
+    def keep(block: pa.Table, _keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+        return block.filter((totals.reshape(-1, len(block)) > 1).any(axis=0))
+
+    def tally(block: pa.Table) -> Tally:
+        return _tally(scheme, block, 1)
+
+    n_keys = signed.count() * scheme.n_keys
+    return census(signed, "doc_id", n_keys, tally, keep, signed.schema.toDDL())
+
+
+def leader_pairs(signed: DataFrame, scheme: Scheme, scratch: str) -> DataFrame:
+    """``PAIRS`` of each row with the row of most slack in each of its buckets, if that is close."""
+
+    def tally(block: pa.Table) -> Tally:
+        return _tally(scheme, block, block["slack"], block["doc_id"])
+
+    n_keys = signed.count() * scheme.n_keys
+    followers = census(signed, "doc_id", n_keys, tally, _follow_leaders, FOLLOWERS, _strongest)
+    leaders = signed.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other"))
+    met = join_salted(save_table(followers, scratch), leaders, ["leader"], spread_by=["doc_id"])
     return met.mapInArrow(partial(_close_to_leader, scheme), PAIRS)
 
 
-def pairs_across(labelled: DataFrame, scheme: Scheme, scratch: str) -> DataFrame:
-    """``PAIRS`` that list, once each, all close pairs of filed documents whose ``label`` differs.
+def pairs_across(labelled: DataFrame, scheme: Scheme) -> DataFrame:
+    """``PAIRS`` that list, once each, all close pairs of rows whose ``label`` differs.
 
-    The members of a bucket's largest label never need to meet each other. Only the other members
-    probe the bucket, so a vast group that is already connected costs no more than its size. Probes
-    and members meet cell by cell, in tiles, so no bucket has to fit one task.
+    A bucket's bulk is its members with the prevailing label, or those with negative slack if they
+    are more. The bulk never needs to meet itself, so only the others probe the bucket, and a vast
+    group that is already connected costs no more than its size. Probes and members meet cell by
+    cell, in tiles, so no bucket has to fit one task.
     """
-    members = labelled.select("doc_id", "label", F.inline("buckets"))
-    mixed = (
-        members.groupBy("key", "label")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "label")).alias("major"), F.sum("count").alias("size"))
-        .where("size > major.count")
-        .select("key", "major", F.explode(_all_cells(F.col("size"))).alias("cell"))
-    )
-    in_cells = members.withColumn("cell", hash_group(_n_cells(F.col("size")), "doc_id"))
-    seats = save_table(_seats(in_cells.join(mixed, ["key", "cell"])), scratch)
-
-    n_groups = count_groups(labelled.sparkSession, seats.count(), GROUP_MEMBERS)
-    seated = seats.join(labelled.select("doc_id", "label", "signature"), "doc_id")
-    groups = seated.withColumn("group", hash_group(n_groups, "key", "tile"))
-    return map_groups(groups, "group", partial(_close_in_tiles, scheme), PAIRS)
-
-
-def _n_cells(n_members: Column) -> Column:
-    return F.ceil(n_members / CELL_MEMBERS)
-
-
-def _all_cells(n_members: Column) -> Column:
-    return F.sequence(F.lit(0), _n_cells(n_members) - 1)
-
-
-def _seats(members: DataFrame) -> DataFrame:
-    """A row for each tile that a member sits in, as a probe, as a target or as both."""
-    width, n_probes = _n_cells(F.col("size")), F.col("size") - F.col("major.count")
-    is_major = F.col("label") == F.col("major.label")
-    probe_row = F.when(~is_major, hash_group(_n_cells(n_probes), "doc_id"))
-    as_target = F.transform(_all_cells(n_probes), lambda row: row * width + F.col("cell"))
-    as_probe = F.sequence(probe_row * width, probe_row * width + width - 1)
-    tiles = F.when(is_major, as_target).otherwise(F.array_union(as_target, as_probe))
-    return members.withColumn("tile", F.explode(tiles)).select(
-        *("doc_id", "key", "tile"),
-        is_major.alias("is_major"),
-        F.floor(F.col("tile") / width).eqNullSafe(probe_row).alias("is_probe"),
-        (F.col("tile") % width == F.col("cell")).alias("is_target"),
-    )
+
+    def tally(block: pa.Table) -> Tally:
+        return _tally(scheme, block, 1, block["slack"].to_numpy() < 0, 1, block["label"])
+
+    n_keys = labelled.count() * scheme.n_keys
+    seat = partial(_seat, scheme, count_groups(labelled.sparkSession, n_keys, GROUP_SEATS))
+    seats = census(labelled, "doc_id", n_keys, tally, seat, SEATS, _prevailing)
+    group = F.explode(F.sequence("first_group", "last_group", "step")).alias("group")
+    return map_groups(seats.select(group, "seats"), "group", partial(_close_pairs, scheme), PAIRS)
 
 
 def _as_numbers(rows: np.ndarray) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, 8 - rows.shape[1]))).view("<u8").ravel()
 
 
-def _ask(scheme: Scheme, census: Census, block: pa.Table) -> pa.Table:
-    block = block.sort_by("doc_id")
-    keys = scheme.keys(scheme.read(block["signature"]))
-    distinct, firsts, counts = np.unique(keys.T, return_index=True, return_counts=True)
-    leaders = block["doc_id"].to_numpy()[firsts % len(block)]
-    return census.ask(block["block"][0].as_py(), distinct, np.vstack([counts, leaders]))
+def _tally(scheme: Scheme, block: pa.Table, *values: np.typing.ArrayLike) -> Tally:
+    """All keys of a block, each with the values of its row."""
+    by_row = np.array([np.broadcast_to(value, len(block)) for value in values], np.int64)
+    return scheme.keys(scheme.read(block["signature"])), np.tile(by_row, scheme.n_keys)
+
 
+def _strongest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Of columns of a strength and a name, the strongest; ties go to the lowest name."""
+    strength, name = values
+    most = np.maximum.reduceat(strength, bounds[:-1])
+    names = np.where(strength == most[owners(bounds)], name, np.iinfo(np.int64).max)
+    return np.array([most, np.minimum.reduceat(names, bounds[:-1])])
+
+
+def _prevailing(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum two counts, and find a label and its lead over all others together by majority vote.
+
+    The label has at least as many rows as its lead, which is all of them if it is the only one.
+    """
+    bucket = owners(bounds)
+    leads, labels = values[2:, np.lexsort((values[3], bucket))]
+    alike = np.union1d(bounds, run_bounds(labels))
+    parties = np.array([np.add.reduceat(leads, alike[:-1]), labels[alike[:-1]]])
+    votes, label = _strongest(parties, np.searchsorted(alike, bounds))
+    size, n_short, all_votes = add_up(values[:3], bounds)
+    return np.array([size, n_short, np.maximum(2 * votes - all_votes, 0), label])
 
-def _shared_keys(scheme: Scheme, census: Census, block: pa.Table, answers: pa.Table) -> pa.Table:
-    keys = scheme.keys(scheme.read(block["signature"]))
-    distinct, _ = np.unique(keys, return_counts=True)
-    sizes, leaders = census.read(distinct, answers)
-    found = np.searchsorted(distinct, keys.T).T
-    is_shared = (sizes > 1)[found]
-    bounds, shared = bounds_of(is_shared.sum(axis=1)), found[is_shared]
 
-    buckets = pa.StructArray.from_arrays([distinct[shared], sizes[shared]], ["key", "size"])
-    return (
-        block.drop_columns("block")
-        .append_column("buckets", pa.ListArray.from_arrays(bounds, buckets))
-        .append_column("leaders", pa.ListArray.from_arrays(bounds, leaders[shared]))
-        .filter(is_shared.any(axis=1))
-    )
+def _follow_leaders(block: pa.Table, _keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    slack, leader = totals.reshape(2, -1, len(block))
+    may_match = (leader != block["doc_id"].to_numpy()) & (slack + block["slack"].to_numpy() >= 0)
+    asked = pa.table({"row": may_match.nonzero()[1].copy(), "leader": leader[may_match]})
+    distinct = asked.group_by(["row", "leader"], use_threads=False).aggregate([])
+    followers = block.select(["doc_id", "signature"]).take(distinct["row"])
+    return followers.append_column("leader", distinct["leader"])
 
 
 def _close_to_leader(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,30 +187,66 @@ def _close_to_leader(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Itera
         yield _pair_lists(close["doc_id"].to_numpy(), close["leader"].to_numpy())
 
 
-def _close_in_tiles(scheme: Scheme, seats: pa.Table) -> pa.Table:
-    seats = seats.sort_by([("key", "ascending"), ("tile", "ascending")])
-    ids, labels, keys, tiles, is_major = (
-        seats[name].to_numpy() for name in ("doc_id", "label", "key", "tile", "is_major")
-    )
-    signatures = scheme.read(seats["signature"])
-    probes, targets = np.flatnonzero(seats["is_probe"]), np.flatnonzero(seats["is_target"])
-    tile_no = np.cumsum((keys != np.roll(keys, 1)) | (tiles != np.roll(tiles, 1)))
-    first = np.searchsorted(tile_no[targets], tile_no[probes], "left")
-    n_targets = np.searchsorted(tile_no[targets], tile_no[probes], "right") - first
-
-    found = [_pair_lists(ids[:0], ids[:0])]
-    for slab in slabs(n_targets, 20_000):
-        probe = np.repeat(probes[slab], n_targets[slab])
-        target = targets[ranges(first[slab], n_targets[slab])]
+def _seat_type(scheme: Scheme) -> np.dtype:
+    numbers = [(name, "<i8") for name in ("key", "doc_id", "label", "slack")]
+    flags = [("is_probe", "?"), ("in_bulk", "?")]
+    return np.dtype([*numbers, *flags, ("signature", "u1", scheme.length)])
+
+
+def _seat(
+    scheme: Scheme, n_groups: int, block: pa.Table, keys: np.ndarray, totals: np.ndarray
+) -> pa.Table:
+    """Seat a block's members down one column of their bucket's tiles, and probes along one row."""
+    is_mixed = totals[0] > totals[1:3].max(axis=0)
+    (size, n_short, lead, label), row = totals[:, is_mixed], np.flatnonzero(is_mixed) % len(block)
+    members = np.zeros(len(row), _seat_type(scheme))
+    members["key"], members["signature"] = keys[is_mixed], scheme.read(block["signature"])[row]
+    for name in ("doc_id", "label", "slack"):
+        members[name] = block[name].to_numpy()[row]
+    members["in_bulk"] = np.where(n_short > lead, members["slack"] < 0, members["label"] == label)
+
+    width, height = -(-size // CELL_MEMBERS), -((np.maximum(n_short, lead) - size) // CELL_MEMBERS)
+    draw = (mix(members["doc_id"].astype(np.uint64)) >> 1).view(np.int64)
+    top, left = draw % width, draw % height * width
+    columns = np.array([top, top + (height - 1) * width, width])
+    rows = np.array([left, left + width - 1, np.ones_like(left)])
+    is_probe = ~members["in_bulk"]
+    seats, tiles = np.append(members, members[is_probe]), np.hstack([columns, rows[:, is_probe]])
+    seats["is_probe"][len(members) :] = True
+
+    # Tiles with the same number share a group if their keys hash alike.
+    routes = tiles * n_groups
+    routes[:2] += (mix(seats["key"].astype(np.uint64)) % n_groups).view(np.int64)
+    order = np.lexsort(routes)
+    alike = np.unique(np.concatenate([run_bounds(part) for part in routes[:, order]]))
+    first, last, step = routes[:, order[alike[:-1]]]
+    packed = to_binary(seats[order], alike)
+    return pa.table({"first_group": first, "last_group": last, "step": step, "seats": packed})
+
+
+def _close_pairs(scheme: Scheme, group: pa.Table) -> pa.Table:
+    seats, _ = from_binary(group["seats"], _seat_type(scheme))
+    probes, members = seats[seats["is_probe"]], seats[~seats["is_probe"]]
+    members = members[np.argsort(members["key"])]
+    first = np.searchsorted(members["key"], probes["key"], "left")
+    n_met = np.searchsorted(members["key"], probes["key"], "right") - first
+
+    found = [_pair_lists(first[:0], first[:0])]
+    for slab in slabs(n_met, 20_000):
+        probe = np.repeat(np.arange(slab.start, slab.stop), n_met[slab])
+        member = ranges(first[slab], n_met[slab])
+        one, other = probes["label"][probe], members["label"][member]
         # Two probes meet twice, so only one of those meetings counts.
-        is_due = is_major[target] | (labels[probe] > labels[target])
-        probe, target = probe[is_due], target[is_due]
+        is_due = np.where(members["in_bulk"][member], one != other, one > other)
+        is_due &= probes["slack"][probe] + members["slack"][member] >= 0
+        probe, member = probe[is_due], member[is_due]
 
-        differs = signatures.take(probe, axis=0) != signatures.take(target, axis=0)
+        differs = probes["signature"][probe] != members["signature"][member]
         close = np.flatnonzero(differs.sum(axis=1) <= scheme.max_distance)
-        own = close[scheme.first_shared_key(differs[close]) == keys[probe[close]] >> KEY_NO_SHIFT]
-        found.append(_pair_lists(ids[probe[own]], ids[target[own]]))
-    return pa.Table.from_batches(found)
+        key_no = probes["key"][probe[close]] >> KEY_NO_SHIFT
+        own = close[scheme.first_shared_key(differs[close]) == key_no]
+        found.append(_pair_lists(probes["doc_id"][probe[own]], members["doc_id"][member[own]]))
+    return pa.Table.from_batches(found).combine_chunks()
 
 
 def _pair_lists(doc_ids: np.ndarray, partners: np.ndarray) -> pa.RecordBatch:

@@ -4,8 +4,10 @@ Documents are linked if their signatures are close and their full shingle sets c
 groups are the connected components of all such links, found without listing a group's pairs:
 
 1. Documents with equal sets are represented by the one with the smallest id.
-2. Each is compared with the leaders of its buckets, which connects most of any group.
-3. Every close pair that is still in different components is compared, so no link is lost.
+2. Of those that share a key, each counts the shingles that no other has. That bounds its similarity
+   to any other, which rules out most pairs that have only a much-used passage in common.
+3. Each is compared with the leaders of its buckets, which connects most of any group.
+4. Every close pair that is still in different components is compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,19 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import or_zero
 from tallyworks.llm.arrays import from_binary, mix, ranges, run_bounds, runs, sums, to_binary
+from tallyworks.llm.census import Tally, census
 from tallyworks.llm.components import LINKS, connected_components
 from tallyworks.llm.corpus import count_groups, id_and_text, keep_marked
-from tallyworks.llm.hamming_join import Scheme, file_signatures, leader_pairs, pairs_across
+from tallyworks.llm.hamming_join import Scheme, leader_pairs, pairs_across, sharing_a_key
 from tallyworks.llm.minhash import shingle_sets, signatures
 from tallyworks.llm.texts import chunked
 from tallyworks.operators.joins import broadcast_if_small, join_salted
-from tallyworks.workspace import map_concurrently, save_table, scratch_folder
+from tallyworks.workspace import save_table, scratch_folder
 
 GROUP_SHINGLES = 4_000_000
-GROUP_PAIRS = 2_000_000
 
 SETS = "doc_id bigint, digest binary, n_shingles bigint, shingles binary"
+SLACKS = "doc_id bigint, slack bigint"
 SKETCHES = "doc_id bigint, digest binary, n_shingles bigint, signature binary"
 
 
@@ -54,14 +58,11 @@ def mark_near_copies(
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
 
     with scratch_folder(docs.sparkSession) as scratch:
-        equal_sets = sketches.where(is_linkable).groupBy("digest")
-        firsts = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-        firsts = save_table(firsts, scratch)
-        chosen = firsts.groupBy("doc_id").agg(F.min("digest").alias("digest"))
-        signed = sketches.join(chosen, ["doc_id", "digest"]).dropDuplicates(["doc_id"])
-        parents = _link(
-            texts, save_table(signed, scratch), shingle_words, min_percent, scheme, scratch
-        )
+        firsts = save_table(_first_of_each_set(sketches.where(is_linkable)), scratch)
+        signed = _one_set_for_each_id(firsts, scratch)
+        suspects = save_table(sharing_a_key(signed, scheme), scratch)
+        sets = save_table(_shingle_again(texts, suspects, shingle_words), scratch)
+        parents = _link(suspects, sets, min_percent, scheme, scratch)
         components = save_table(
             firsts.join(parents.toDF("doc_id", "parent"), "doc_id", "left")
             .where("n_copies > 1 or parent is not null")
@@ -85,18 +86,58 @@ def drop_near_copies(
     return keep_marked(docs, mark_near_copies(docs, shingle_words, min_percent, scheme))
 
 
-def confirm_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _first_of_each_set(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.first("signature").alias("signature"),
+        F.count("*").alias("n_copies"),
+    )
+
+
+def _one_set_for_each_id(firsts: DataFrame, scratch: str) -> DataFrame:
+    by_id = firsts.groupBy("doc_id").agg(F.min("digest").alias("chosen"), F.count("*").alias("n"))
+    ambiguous = save_table(by_id.where("n > 1"), scratch)
+    chosen = firsts.join(ambiguous, "doc_id", "left").where("n is null or digest = chosen")
+    return chosen.select("doc_id", "digest", "signature")
+
+
+def _shingle_again(texts: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
+    """Sets are larger than their texts, so they are kept only for documents that share a key."""
+    wanted = texts.join(broadcast_if_small(suspects.select("doc_id", "digest")), "doc_id")
+    return wanted.mapInArrow(partial(_wanted_sets, shingle_words), SETS)
+
+
+def _link(
+    suspects: DataFrame, sets: DataFrame, min_percent: int, scheme: Scheme, scratch: str
+) -> DataFrame:
+    """``node, parent`` of the components among the suspects, whose sets all differ."""
+    n_sets, n_shingles = sets.agg(F.count("*"), or_zero(F.sum("n_shingles"))).first()
+    measure = partial(_measure_slack, min_percent)
+    slacks = census(sets.select("doc_id", "shingles"), "doc_id", n_shingles, _uses, measure, SLACKS)
+    hopefuls = save_table(suspects.drop("digest").join(slacks, "doc_id"), scratch)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _confirm_pairs(save_table(pairs, scratch), sets, n_sets, n_shingles, min_percent)
+
+    parents = connected_components(links(leader_pairs(hopefuls, scheme, scratch)), scratch)
+    with_parents = hopefuls.join(parents.toDF("doc_id", "parent"), "doc_id", "left")
+    labelled = with_parents.select(*hopefuls.columns, F.coalesce("parent", "doc_id").alias("label"))
+    return connected_components(parents.union(links(pairs_across(labelled, scheme))), scratch)
+
+
+def _confirm_pairs(
+    pairs: DataFrame, sets: DataFrame, n_sets: int, n_shingles: int, min_percent: int
+) -> DataFrame:
     """The links among rows of ``doc_id, partners`` whose ``sets`` are similar enough.
 
     Ids are hashed into cells, and all pairs between two cells are checked together. A set is thus
     sent at most once for each cell, however many partners it has, and a task holds few sets.
     """
-    n_pairs = pairs.agg(F.sum(F.size("partners"))).first()[0] or 0
-    n_shingles, mean = (n or 0 for n in sets.agg(F.sum("n_shingles"), F.avg("n_shingles")).first())
-    n_tiles = count_groups(pairs.sparkSession, n_pairs, GROUP_PAIRS)
-    n_cells = math.ceil(max(math.sqrt(4 * n_tiles), 4 * n_shingles / GROUP_SHINGLES))
-    sent = min(2 * n_pairs * mean, n_cells * n_shingles)
-    n_groups = max(n_tiles, math.ceil(sent / GROUP_SHINGLES))
+    (n_pairs,) = pairs.agg(or_zero(F.sum(F.size("partners")))).first()
+    n_tiles = count_groups(pairs.sparkSession, n_shingles + n_pairs, GROUP_SHINGLES)
+    n_cells = math.ceil(max(math.sqrt(2 * n_tiles), 2 * n_shingles / GROUP_SHINGLES))
+    times_sent = min(2 * n_pairs / max(n_sets, 1), n_cells)
+    n_groups = max(n_tiles, math.ceil(times_sent * n_shingles / GROUP_SHINGLES))
 
     deal = partial(_deal_pairs, n_cells, n_groups)
     groups = pairs.mapInArrow(deal, "group bigint, pairs binary").groupBy("group")
@@ -105,31 +146,6 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     return groups.cogroup(supplied).applyInArrow(partial(_confirm, min_percent), LINKS)
 
 
-def _link(
-    texts: DataFrame,
-    signed: DataFrame,
-    shingle_words: int,
-    min_percent: int,
-    scheme: Scheme,
-    scratch: str,
-) -> DataFrame:
-    """``node, parent`` of the components among the ``signed`` documents, whose sets all differ."""
-    save = partial(save_table, parent=scratch)
-    filed = save(file_signatures(signed, scheme))
-
-    # Sets are larger than their texts, so they are made again, for documents that share a key.
-    wanted = save(signed.join(filed, "doc_id", "left_semi").select("doc_id", "digest"))
-    suspects = texts.join(broadcast_if_small(wanted), "doc_id")
-    sets = suspects.mapInArrow(partial(_wanted_sets, shingle_words), SETS)
-    sets, pairs = map_concurrently(texts.sparkSession, save, [sets, leader_pairs(filed, scheme)])
-    parents = connected_components(confirm_pairs(pairs, sets, min_percent), scratch)
-
-    with_parents = filed.join(parents.toDF("doc_id", "parent"), "doc_id", "left")
-    labelled = with_parents.withColumn("label", F.coalesce("parent", "doc_id"))
-    pairs = save(pairs_across(labelled, scheme, scratch))
-    return connected_components(parents.union(confirm_pairs(pairs, sets, min_percent)), scratch)
-
-
 def _describe_sets(batch: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     halves = np.column_stack([sums(values, bounds, np.uint64) for values in (hashes, mix(hashes))])
     digests = to_binary(halves.ravel(), 2 * np.arange(len(bounds)))
@@ -155,6 +171,25 @@ def _wanted_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield sets.append_column("shingles", to_binary(hashes, bounds)).filter(is_wanted)
 
 
+def _uses(sets: pa.Table) -> Tally:
+    shingles, _ = from_binary(sets["shingles"], np.int64)
+    return shingles, np.ones((1, len(shingles)), np.int64)
+
+
+def _measure_slack(min_percent: int, sets: pa.Table, _: np.ndarray, uses: np.ndarray) -> pa.Table:
+    """The slack of each document that shares enough shingles with others to have any link.
+
+    Two sets have at most the mean of their shared shingles in common. That is enough for a link
+    exactly if their slacks add up to at least 0.
+    """
+    _, bounds = from_binary(sets["shingles"], np.int64)
+    size, shared = np.diff(bounds), sums(uses[0] > 1, bounds)
+    slack = (100 + min_percent) * shared - 2 * min_percent * size
+    _, once = np.unique(sets["doc_id"], return_index=True)
+    hopeful = once[100 * shared[once] >= min_percent * size[once]]
+    return pa.table({"doc_id": sets["doc_id"].take(hopeful), "slack": slack[hopeful]})
+
+
 def _deal_pairs(
     n_cells: int, n_groups: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -162,7 +197,8 @@ def _deal_pairs(
         doc_ids = batch["doc_id"].take(pc.list_parent_indices(batch["partners"]))
         pairs = np.column_stack([doc_ids, batch["partners"].flatten()])
         cells = mix(pairs.view(np.uint64)) % n_cells
-        groups = mix(cells.max(axis=1) * n_cells + cells.min(axis=1)) % n_groups
+        high, low = cells.max(axis=1), cells.min(axis=1)
+        groups = (high * (high + 1) // 2 + low) % n_groups
         order = np.argsort(groups, kind="stable")
         bounds = run_bounds(groups[order])
         yield pa.record_batch(

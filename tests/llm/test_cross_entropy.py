@@ -1,14 +1,11 @@
 import math
 from collections import Counter
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.census import MESSAGES, Census
 from tallyworks.llm.cross_entropy import cross_entropy_difference
 from tallyworks.llm.queries_sql import NEAR_COPIES
 from tests.comparison import assert_rows, connect
@@ -70,17 +67,6 @@ def test_an_empty_table_an_empty_target_and_an_impossible_order(documents):
         cross_entropy_difference(documents([]), F.lit(True), order=4)
 
 
-def test_a_census_answers_each_block_about_its_own_keys(spark):
-    census = Census(3, (np.add, np.minimum))
-    keys = {1: np.array([-(2**62), 5, 9]), 2: np.array([5, 2**62])}
-    values = {1: np.array([[1, 2, 3], [7, -8, 9]]), 2: np.array([[10, 20], [4, 2**63 - 1]])}
-    questions = pa.concat_tables(census.ask(n, keys[n], values[n]) for n in keys)
-    answers = census.answer(spark.createDataFrame(questions, MESSAGES))
-    totals = {n: census.read(keys[n], answers.where(f"block = {n}").toArrow()) for n in keys}
-    assert totals[1].tolist() == [[1, 12, 3], [7, -8, 9]]
-    assert totals[2].tolist() == [[12, 20], [-8, 2**63 - 1]]
-
-
 def test_documents_labelled_bad_are_further_from_the_target(spark, small_dir):
     scores = queries.target_likeness(spark, small_dir).toPandas()
     # A document with copies is well known to the background, whatever its quality.

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyworks.llm import hamming_join, near_dedup
+from tallyworks.llm import census, hamming_join, near_dedup
 from tallyworks.llm.components import LINKS, connected_components
-from tallyworks.llm.hamming_join import Scheme, file_signatures, pairs_across
+from tallyworks.llm.hamming_join import Scheme, pairs_across, sharing_a_key
 from tallyworks.llm.minhash import shingle_sets, signatures
 from tallyworks.llm.near_dedup import drop_near_copies, mark_near_copies
 from tests.comparison import assert_rows
@@ -43,6 +43,14 @@ def plain_marks(rows, width):
     return [(n, len(plain_set(text, width)), root.get(n), root.get(n) == n) for n, text in rows]
 
 
+@pytest.fixture(autouse=True)
+def small_groups(monkeypatch):
+    """Spread even a few rows over several blocks and groups."""
+    monkeypatch.setattr(census, "BLOCK_KEYS", 5_000)
+    monkeypatch.setattr(hamming_join, "GROUP_SEATS", 5_000)
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 20_000)
+
+
 def numbered(first, last):
     return " ".join(f"w{n}" for n in range(first, last))
 
@@ -66,21 +74,21 @@ def test_signature_distances_are_binomial_at_the_limit():
 
 
 @pytest.mark.parametrize("scheme", [Scheme(3, 4, 0, 1), Scheme(2, 6, 1, 1), Scheme(2, 5, 2, 2)])
-def test_the_join_lists_every_close_pair_across_labels_once(table, tmp_path, monkeypatch, scheme):
+def test_the_join_lists_every_close_pair_across_labels_once(table, monkeypatch, scheme):
     monkeypatch.setattr(hamming_join, "CELL_MEMBERS", 3)
     signed = np.random.default_rng(0).integers(0, 2**scheme.bits, (150, scheme.length), np.uint8)
-    rows = table([(n, row.tobytes()) for n, row in enumerate(signed)], "doc_id long, signature binary")
-    label = F.when(F.col("doc_id") % 2 == 0, -1).otherwise(F.col("doc_id") % 40)
-    labelled = file_signatures(rows, scheme).withColumn("label", label)
-    found = pairs_across(labelled, scheme, str(tmp_path)).select("doc_id", F.explode("partners"))
+    rows = [(n, n % 40 if n % 2 else -1, n % 7 - 3, row.tobytes()) for n, row in enumerate(signed)]
+    labelled = table(rows, "doc_id bigint, label bigint, slack bigint, signature binary")
+    found = pairs_across(sharing_a_key(labelled, scheme), scheme)
 
     expected = [
         [a, b]
-        for a, b in combinations(range(150), 2)
-        if (a % 2 or b % 2) and a % 40 != b % 40
+        for (a, label_a, slack_a, _), (b, label_b, slack_b, _) in combinations(rows, 2)
+        if label_a != label_b and slack_a + slack_b >= 0
         if (signed[a] != signed[b]).sum() <= scheme.max_distance
     ]
-    assert len(expected) > 50 and sorted(map(sorted, found.collect())) == expected
+    pairs = found.select("doc_id", F.explode("partners")).collect()
+    assert len(expected) > 50 and sorted(map(sorted, pairs)) == expected
 
 
 def test_components_of_long_paths_and_hubs(spark, table, tmp_path, request):
@@ -105,8 +113,8 @@ def test_groups_equal_those_of_comparing_all_pairs(documents, monkeypatch, width
 
 
 def test_no_link_depends_on_the_leaders(documents, monkeypatch):
-    def no_pairs(filed, scheme):
-        return hamming_join.leader_pairs(filed, scheme).where("false")
+    def no_pairs(*arguments):
+        return hamming_join.leader_pairs(*arguments).where("false")
 
     monkeypatch.setattr(near_dedup, "leader_pairs", no_pairs)
     at_the_limit = [numbered(0, 91), numbered(10, 101)]
@@ -116,6 +124,21 @@ def test_no_link_depends_on_the_leaders(documents, monkeypatch):
     assert_rows(found, enumerate([0, 0, 2, 3, 4, 4, 6, 7]))
 
 
+@pytest.mark.parametrize("has_template", [True, False])
+def test_pages_of_one_template_are_not_compared_in_pairs(documents, monkeypatch, has_template):
+    def counting(pairs, *arguments):
+        compared.append(pairs.select(F.explode("partners")).count())
+        return confirm(pairs, *arguments)
+
+    compared, confirm = [], near_dedup._confirm_pairs
+    monkeypatch.setattr(near_dedup, "_confirm_pairs", counting)
+    template = numbered(0, 85)
+    rows = [(n, f"{template} {numbered(100 * n, 100 * n + 15)}") for n in range(1, 501)]
+    marks = mark_near_copies(documents(rows + [(999, template)] * has_template))
+    assert marks.where("kept").count() == (1 if has_template else 500)
+    assert sum(compared) <= 500
+
+
 def test_odd_rows(odd_documents, documents, as_if_large):
     twins = [(1, edited(prose(7), 1, 1)), (2, prose(8)), (3, edited(ODD_ROWS[10][1], 1, 50))]
     docs = odd_documents.unionByName(documents(twins), allowMissingColumns=True)
