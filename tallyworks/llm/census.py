@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tallyworks.llm.arrays import bounds_of, mix, owners, run_bounds, runs
 from tallyworks.llm.corpus import count_groups, hash_group, map_groups
 
-BLOCK_KEYS = 1_000_000
+BLOCK_VALUES = 600_000
 MOST_RECIPIENTS = 2_048
 
 MESSAGES = "sender bigint, bucket bigint, numbers binary"
@@ -43,7 +43,7 @@ def add_up(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def census(
     rows: DataFrame,
     spread_by: str,
-    n_keys: int,
+    n_values: int,
     tally: Callable[[pa.Table], Tally],
     conclude: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     schema: str,
@@ -52,9 +52,9 @@ def census(
     """What ``conclude`` makes of each block of rows, its keys, and those keys' overall totals.
 
     Rows are hashed into blocks by the column ``spread_by``. ``tally`` lists a block's keys and
-    values, at least one; all blocks together have about ``n_keys``.
+    values, at least one; all blocks together have about ``n_values``.
     """
-    n_blocks = count_groups(rows.sparkSession, n_keys, BLOCK_KEYS)
+    n_blocks = count_groups(rows.sparkSession, n_values, BLOCK_VALUES)
     n_tiers = max(math.ceil(math.log(n_blocks, MOST_RECIPIENTS)), 1)
     tiers = [_Tier(n, math.ceil(n_blocks ** (1 / n_tiers)), combine) for n in range(n_tiers)]
 

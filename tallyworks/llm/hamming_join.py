@@ -113,8 +113,8 @@ def leader_pairs(signed: DataFrame, scheme: Scheme, scratch: str) -> DataFrame:
     def tally(block: pa.Table) -> Tally:
         return _tally(scheme, block, block["slack"], block["doc_id"])
 
-    n_keys = signed.count() * scheme.n_keys
-    followers = census(signed, "doc_id", n_keys, tally, _follow_leaders, FOLLOWERS, _strongest)
+    n_values = 2 * signed.count() * scheme.n_keys
+    followers = census(signed, "doc_id", n_values, tally, _follow_leaders, FOLLOWERS, _strongest)
     leaders = signed.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other"))
     met = join_salted(save_table(followers, scratch), leaders, ["leader"], spread_by=["doc_id"])
     return met.mapInArrow(partial(_close_to_leader, scheme), PAIRS)
@@ -134,7 +134,7 @@ def pairs_across(labelled: DataFrame, scheme: Scheme) -> DataFrame:
 
     n_keys = labelled.count() * scheme.n_keys
     seat = partial(_seat, scheme, count_groups(labelled.sparkSession, n_keys, GROUP_SEATS))
-    seats = census(labelled, "doc_id", n_keys, tally, seat, SEATS, _prevailing)
+    seats = census(labelled, "doc_id", 4 * n_keys, tally, seat, SEATS, _prevailing)
     group = F.explode(F.sequence("first_group", "last_group", "step")).alias("group")
     return map_groups(seats.select(group, "seats"), "group", partial(_close_pairs, scheme), PAIRS)
 

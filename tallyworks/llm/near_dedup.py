@@ -117,7 +117,9 @@ def _link(
     hopefuls = save_table(suspects.drop("digest").join(slacks, "doc_id"), scratch)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _confirm_pairs(save_table(pairs, scratch), sets, n_sets, n_shingles, min_percent)
+        found = _confirm_pairs(save_table(pairs, scratch), sets, n_sets, n_shingles, min_percent)
+        # Two Python steps in one stage would double the workers that every executor keeps.
+        return save_table(found, scratch)
 
     parents = connected_components(links(leader_pairs(hopefuls, scheme, scratch)), scratch)
     with_parents = hopefuls.join(parents.toDF("doc_id", "parent"), "doc_id", "left")

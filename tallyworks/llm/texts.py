@@ -28,6 +28,8 @@ def chunked(
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slabs(lengths, size))
+    # A worker outlives its task, and Arrow would hold on to all that the task ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from tests.comparison import assert_rows, physical_plan
 
 @pytest.mark.parametrize(("recipients", "tiers"), [(2_048, 1), (4, 2), (3, 3)])
 def test_any_number_of_tiers_gives_the_totals_of_a_window(spark, monkeypatch, recipients, tiers):
-    monkeypatch.setattr(census, "BLOCK_KEYS", 50)
+    monkeypatch.setattr(census, "BLOCK_VALUES", 50)
     monkeypatch.setattr(census, "MOST_RECIPIENTS", recipients)
     rows = spark.range(600).selectExpr("id", "xxhash64(if(id % 3 = 0, 0, id % 200)) AS key")
 

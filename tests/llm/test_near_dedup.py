@@ -46,7 +46,7 @@ def plain_marks(rows, width):
 @pytest.fixture(autouse=True)
 def small_groups(monkeypatch):
     """Spread even a few rows over several blocks and groups."""
-    monkeypatch.setattr(census, "BLOCK_KEYS", 5_000)
+    monkeypatch.setattr(census, "BLOCK_VALUES", 20_000)
     monkeypatch.setattr(hamming_join, "GROUP_SEATS", 5_000)
     monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 20_000)
 
