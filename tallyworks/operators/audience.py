@@ -22,7 +22,7 @@ from tallyworks.functions.temporal import (
     month_start,
     period_start,
 )
-from tallyworks.operators.aggregates import mean_and_modes
+from tallyworks.operators.aggregates import aggregate, mean_and_modes
 from tallyworks.operators.reshape import labelled_rows, melt
 
 # The ways that visits are broken down, and the column behind each.
@@ -30,11 +30,17 @@ DIMENSIONS = {"device": "device", "source": "source_id"}
 
 
 def active_users(visits: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Distinct users per day, week and month, beside their grain's mean without its fraction."""
-    starts = _starts("start_ts", grains)
-    periods = melt(_identified(visits), starts, "grain", "period_start", keep=["uid"])
-    counts = periods.groupBy("grain", "period_start").agg(
-        F.count_distinct("uid").alias("active_users")
+    """Distinct users per day, week and month, beside their grain's mean without its fraction.
+
+    A user is shuffled once, with the set of their days, which the calendar keeps small.
+    """
+    users = aggregate(visits, ["uid"], {"days": F.collect_set(day_of("start_ts"))})
+    starts = {grain: _distinct_starts("days", grain) for grain in grains}
+    counts = (
+        melt(users, starts, "grain", "starts")
+        .select("grain", F.explode("starts").alias("period_start"))
+        .groupBy("grain", "period_start")
+        .agg(F.count("*").alias("active_users"))
     )
     grain = Window.partitionBy("grain")
     mean = floor_divide(F.sum("active_users").over(grain), F.count("*").over(grain))
@@ -142,3 +148,7 @@ def _identified(visits: DataFrame) -> DataFrame:
 
 def _starts(time: str, grains: Sequence[str]) -> dict[str, Column]:
     return {grain: period_start(time, grain) for grain in grains}
+
+
+def _distinct_starts(days: str, grain: str) -> Column:
+    return F.array_distinct(F.transform(days, lambda day: period_start(day, grain)))

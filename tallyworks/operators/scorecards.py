@@ -20,7 +20,7 @@ from tallyworks.operators.filters import within_bounds
 from tallyworks.operators.quality import reconcile_counts
 from tallyworks.operators.reshape import aggregate_cases, melt, repeat_rows
 from tallyworks.operators.significance import proportion_z_test
-from tallyworks.workspace import materialize
+from tallyworks.workspace import save_table
 
 PLAUSIBLE_DURATIONS = dict.fromkeys(
     ("call_duration", "total_call_duration"), (None, SECONDS_PER["day"])
@@ -56,7 +56,7 @@ class CleaningAudit:
 
     def __init__(self, calls: DataFrame) -> None:
         self._columns = calls.columns
-        self._counted = materialize(calls.groupBy(*calls.columns).agg(F.count("*").alias("copies")))
+        self._counted = save_table(calls.groupBy(*calls.columns).agg(F.count("*").alias("copies")))
         copies, complete = F.col("copies"), all_present(calls.columns)
         self._rows_left = {
             "raw": copies,

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from dataclasses import replace as amended
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,19 +95,19 @@ class StoredTable:
         if not self.has_batch(batch_id):
             base = self.version()
             batch_id = base.batch_id if batch_id is None else batch_id
-            self._add(df, replace(base, batch_id=batch_id, mark=mark), rebalance=False)
+            self._add(df, amended(base, batch_id=batch_id, mark=mark), rebalance=False)
 
     def replace(self, df: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Drop the named partitions, or all of them, and add the rows of ``df``, in one step."""
         base = self.version()
         dropped = base.folders if partitions is None else partitions
         kept = {name: folders for name, folders in base.folders.items() if name not in dropped}
-        self._add(df, replace(base, folders=kept), rebalance=True)
+        self._add(df, amended(base, folders=kept), rebalance=True)
 
     def clear(self) -> None:
         """Make the table empty."""
         base = self.version()
-        self._commit(replace(base, number=base.number + 1, folders={}))
+        self._commit(amended(base, number=base.number + 1, folders={}))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version doesn't use, for a retention policy to clear."""
@@ -130,7 +131,7 @@ class StoredTable:
             raise ValueError(f"{df.schema.simpleString()} is not the schema of {self.path}")
         added = self._write(df, rebalance)
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}
-        self._commit(replace(base, number=base.number + 1, schema=schema, folders=folders))
+        self._commit(amended(base, number=base.number + 1, schema=schema, folders=folders))
 
     def _commit(self, version: Version) -> None:
         self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
