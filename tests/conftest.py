@@ -75,3 +75,20 @@ def small_splits(spark) -> Iterator[None]:
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def saved_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written, which a result's own plan can't show."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(method):
+        def record(df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return method(df)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans

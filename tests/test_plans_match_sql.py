@@ -122,10 +122,11 @@ def awkward_dir(small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("query", "sql"), PAIRS, ids=NAMES)
-def test_on_typical_tables(spark, tiny_dir, query, sql):
+def test_on_typical_tables(spark, tiny_dir, saved_plans, query, sql):
     result = query(spark, tiny_dir)
     assert_matches_sql(result, sql, tiny_dir)
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in physical_plan(result)]
+    plans = "".join([*saved_plans, physical_plan(result)])
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plans]
 
 
 @pytest.mark.parametrize(("query", "sql"), PAIRS, ids=NAMES)

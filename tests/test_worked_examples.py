@@ -90,7 +90,11 @@ def test_lift_is_missing_on_a_day_without_orders_in_b(trial):
 
 def test_daily_report(trial):
     columns = ["report_date", "cum_revenue_a", "orders_b", "cum_revenue_b", "cum_visitors_b"]
-    expected = [(FIRST, 10.0, 1, 30.0, 2), (SECOND, 30.0, None, None, 4), (THIRD, 60.0, 1, 80.0, None)]
+    expected = [
+        (FIRST, 10.0, 1, 30.0, 2),
+        (SECOND, 30.0, None, None, 4),
+        (THIRD, 60.0, 1, 80.0, None),
+    ]
     assert_rows(experiments.daily_report(*trial).select(*columns), expected)
 
 
@@ -120,8 +124,9 @@ def test_the_counts_behind_the_purchase_funnel_test(trial, trial_visits):
 
 
 def test_the_counts_behind_the_segment_funnel_tests(table):
-    rows = [(1, "a", "show"), (1, "a", "click"), (1, "a", "click"), (2, "a", None), (1, "b", "show")]
-    events = table([*rows, (None, "b", "click"), (3, None, "show")], "u int, age string, e string")
+    rows = [(1, "a", "show"), (1, "a", "click"), (1, "a", "click"), (2, "a", None)]
+    rows += [(1, "b", "show"), (None, "b", "click"), (3, None, "show")]
+    events = table(rows, "u int, age string, e string")
     tests = funnels.segment_funnel_tests(events, "u", "age", "e", ["show", "click"])
     expected = [("a", "b", "show", 2, 1, 1, 1), ("a", "b", "click", 2, 1, 1, 0)]
     assert_rows(tests.select(tests.columns[:7]), expected)
@@ -242,7 +247,8 @@ def test_a_time_profile_reads_local_times_and_breaks_ties_early(table):
 
 
 def test_topic_history_adds_up_the_chosen_ages(table):
-    rows = [(at(1), "pets", age, 2) for age in "abc"] + [(at(1), "cars", "a", 1), (at(3), "pets", "a", 1)]
+    rows = [(at(1), "pets", age, 2) for age in "abc"]
+    rows += [(at(1), "cars", "a", 1), (at(3), "pets", "a", 1)]
     visits = table(rows, "dt timestamp_ntz, item_topic string, age_segment string, visits bigint")
     selection = dashboards.FeedSelection(["pets"], ["a", "b"], TimeRange(at(1), at(2)))
     assert_rows(dashboards.topic_history(visits, selection), [("pets", at(1), 4)])
@@ -257,7 +263,8 @@ def test_flights_are_read_once_and_counted_before_the_join(spark, table, tmp_pat
     top = demand.top_cities(flights, airports)
     assert physical_plan(top).count(") Scan parquet") == 1
     assert_rows(top, [(1, "Hub", 2, 2.0), (2, "Twin", 3, 1.5)])
-    models = demand.model_flights(flights.toDF("aircraft", "at"), airports.toDF("aircraft", "model"))
+    fleet = airports.toDF("aircraft", "model")
+    models = demand.model_flights(flights.toDF("aircraft", "at"), fleet)
     assert_rows(models, [("Twin", 3, 0.5), ("Hub", 3, 0.5)])
 
 
@@ -277,4 +284,5 @@ def test_amount_histograms_leave_out_measures_without_values(spark, rows_of, tmp
     bins = mobile.amount_histograms(spark, str(tmp_path), str(tmp_path))
     filled = [("call", 1, 0.0, 0.005), ("call", 100, 0.495, 0.5), ("call_metered", 51, 1.0, 1.01)]
     assert_rows(bins.where("n = 1").drop("n"), filled)
-    assert bins.count() == 200 and read_published(spark, str(tmp_path), "bill_summary").first().n == 0
+    assert bins.count() == 200
+    assert read_published(spark, str(tmp_path), "bill_summary").first().n == 0
