@@ -12,6 +12,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from itertools import chain
 from typing import Any, BinaryIO, NamedTuple
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.llm.corpus import count_groups
 from tallyworks.llm.files import claim_folder, create_file, open_file
 from tallyworks.llm.texts import chunked
 from tallyworks.operators.joins import join_salted
@@ -36,6 +38,7 @@ RECORDS = """
 """
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
+WARC_MAGIC = b"WARC/"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 BLANK_LINE = b"\r\n\r\n"
 PAGE_URN = "urn:tallyworks:page:"
@@ -45,7 +48,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 STORED_BLOCK_BYTES = 65_535
 
 READ_BYTES = 8 << 10
-BUFFER_BYTES = 4 << 20
+BUFFER_BYTES = 1 << 20
+RANGES_PER_TASK = 50
 
 
 class Member(NamedTuple):
@@ -91,8 +95,8 @@ def write_warc(
         return save_table(records.mapInArrow(write, ARCHIVES))
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> DataFrame:
-    """One row per record of the ``*.warc.gz`` files at ``path``, a task per ``split_bytes``.
+def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> DataFrame:
+    """One row per record of the ``*.warc.gz`` files at ``path``, in ranges of ``split_bytes``.
 
     ``payload`` is the record's content without its HTTP head. ``payload_bytes`` and the SHA-256
     ``payload_digest`` are computed from it; a revisit has no payload and reports those of the one
@@ -103,7 +107,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     ranges = files.where("length > 0").select("path", F.explode(starts).alias("start"))
     read = partial(_read_ranges, split_bytes, to_arrow_schema(StructType.fromDDL(RECORDS)))
-    return ranges.repartition(max(ranges.count(), 1)).mapInArrow(read, RECORDS)
+    n_tasks = count_groups(spark, ranges.count(), RANGES_PER_TASK)
+    return ranges.repartition(n_tasks).mapInArrow(read, RECORDS)
 
 
 def _revisits(digests: DataFrame) -> DataFrame:
@@ -235,22 +240,37 @@ def _chain_holds(file: BinaryIO, offset: int, size: int) -> bool:
 
 
 def _decode_member(file: BinaryIO, offset: int) -> Member | None:
-    """The record at ``offset``, if its checksum, WARC head and stated length are all right."""
+    """The record at ``offset``, if its WARC head, stated length and checksum are all right.
+
+    The head is decoded first, so a false candidate is never inflated to its end.
+    """
     file.seek(offset)
-    inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
-    try:
-        while not inflater.eof and (compressed := file.read(READ_BYTES)):
-            parts.append(inflater.decompress(compressed))
-    except zlib.error:
-        return None
-    record = b"".join(parts)
-    if not inflater.eof or not record.startswith(b"WARC/"):
-        return None
+    inflater, record = zlib.decompressobj(GZIP_FORMAT), bytearray()
+    pieces = _inflate(file, inflater)
+    for piece in pieces:
+        record += piece
+        if not WARC_MAGIC.startswith(record[: len(WARC_MAGIC)]):
+            return None
+        if BLANK_LINE in record:
+            break
     fields, rest = _parse_head(record)
-    length = _content_length(fields)
-    if length is None or rest[length:] != BLANK_LINE:
+    if (length := _content_length(fields)) is None:
         return None
-    return Member(offset, file.tell() - len(inflater.unused_data), fields, rest[:length])
+
+    for piece in pieces:
+        rest += piece
+        if len(rest) > length + len(BLANK_LINE):
+            return None
+    if not inflater.eof or rest[length:] != BLANK_LINE:
+        return None
+    return Member(offset, file.tell() - len(inflater.unused_data), fields, bytes(rest[:length]))
+
+
+def _inflate(file: BinaryIO, inflater: Any) -> Iterator[bytes]:
+    """A member's content piece by piece. It stops short of ``inflater.eof`` if that is invalid."""
+    with suppress(zlib.error):
+        while not inflater.eof and (compressed := file.read(READ_BYTES)):
+            yield inflater.decompress(compressed)
 
 
 def _row(path: str, member: Member) -> dict[str, Any]:
