@@ -1,8 +1,9 @@
 """Scoring documents by cross-entropy difference, after Moore and Lewis.
 
 Two n-gram models are counted, one from the target documents and one from all of them. They are
-matched: they have the same order, the same smoothing and one vocabulary, the target's. A document
-whose tokens lose less under the target model than under the background resembles the target.
+matched: they have the same order, the same smoothing and one vocabulary, the target's, and the
+background's counts are scaled down to the target's size. A document whose tokens lose less under
+the target model than under the background resembles the target.
 
 The vocabulary has a fixed largest size and goes to every task. The n-gram counts grow with the
 corpus, so they stay spread over the cluster, and each block of documents fetches those it needs.
@@ -80,8 +81,8 @@ def cross_entropy_difference(
     copies do count, so it is best to deduplicate first.
 
     A null text is empty and has just the end mark. Where ``is_target`` is null it is false, and
-    without any target text the target model is uniform. Rows are scored whether their ids are
-    repeated or null, and each copy counts. An empty table gives no rows.
+    without any target text every score is 0. Rows are scored whether their ids are repeated or
+    null. An empty table gives no rows.
     """
     if order < 1 or (max_words + FIRST_WORD) ** order > 1 << ORDER_SHIFT:
         raise ValueError(f"order {order} is not possible with a vocabulary of {max_words} words")
@@ -170,6 +171,10 @@ def _losses(
         elsewhere[1, order] = totals[1, found] - own
         counts.append(elsewhere)
 
+    shrink = counts[0][0] / np.maximum(counts[0][1], 1)
+    for count in counts:
+        count[1] *= shrink
+
     chance = (counts[1] + 1) / (counts[0] + shape.n_symbols)
     for shorter, seen in zip(counts[1:], counts[2:], strict=False):
         context = np.roll(shorter, 1, axis=1)

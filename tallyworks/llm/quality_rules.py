@@ -116,7 +116,7 @@ def rule_hits(lines: Lines) -> np.ndarray:
         "symbols": (counts["symbols"] >= 2) & (4 * counts["symbols"] > words),
         "shouting": (words >= 3) & (2 * (counts["capitals"] + counts["exclamations"]) > characters),
         "figures": 2 * counts["digits"] > characters,
-        "repetitive": 4 * np.maximum(lines.repeated_words, lines.echoed_words) > 3 * words,
+        "repetitive": (4 * lines.repeated_words > 3 * words) | (2 * lines.echoed_words > words),
         "duplicate": lines.is_duplicate,
         "notice": lines.contain(NOTICES, among=words <= 30),
         "fragment": (words > 0) & (words < 5) & ~lines.ends_sentence,

@@ -30,6 +30,8 @@ def plain_scores(rows, is_target, order, max_words):
         seen, total = Counter(), 0
         for other in members - {doc}:
             seen.update(own[other])
+        shrink = sum(len(positions[other]) for other in target - {doc}) / seen[()]
+        seen = Counter({gram: count * shrink for gram, count in seen.items()})
         for gram in positions[doc]:
             chance = (seen[gram[-1:]] + 1) / (seen[()] + n_symbols)
             for size in range(2, order + 1):
