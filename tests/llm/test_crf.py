@@ -41,7 +41,8 @@ def test_a_fit_recovers_the_model_that_drew_partly_hidden_labels():
         states.extend(draw.choice(paths, p=chances))
     states = np.where(draw.random(len(states)) < 0.2, UNKNOWN, states)
 
-    found = fit_chain_model(features, states, bounds, ChainModel(np.zeros(2), np.zeros((2, 2))), 0.1)
+    neutral = ChainModel(np.zeros(2), np.zeros((2, 2)))
+    found = fit_chain_model(features, states, bounds, neutral, 0.1)
     assert np.allclose(found.weights, true.weights, atol=0.15)
     assert np.allclose(found.transitions - found.transitions[0, 0], true.transitions, atol=0.15)
 

@@ -37,7 +37,8 @@ def assert_meets_targets(rows):
         own = by_source[source]
         assert all(row.source_size == sizes[source] for row in own)
         assert all(row.target == pytest.approx(target) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        missed_by = abs(sum(row.taken for row in own) - target)
+        assert missed_by <= max(row.size for row in own) / 2 + 1e-6
         epochs = target / (sizes[source] or 1)
         assert {row.copies for row in own} <= {math.floor(epochs), math.ceil(epochs)}
 
@@ -68,7 +69,8 @@ def test_the_lowest_keys_fill_what_whole_epochs_leave(table, shuffle_partitions)
 def test_named_weights_and_missing_measures(table):
     rows = [(1, "a", 4, None), (2, None, 4, math.nan), (3, "other", 4, 1.0), (4, "a", None, -1.0)]
     mix = mix_sources(table(rows, MEASURED), {"a": 2, None: 1, "absent": 9})
-    assert_rows(mix.select("doc_id", "target", "taken"), [(1, 8, 8), (2, 4, 4), (3, 0, 0), (4, 8, 0)])
+    expected = [(1, 8, 8), (2, 4, 4), (3, 0, 0), (4, 8, 0)]
+    assert_rows(mix.select("doc_id", "target", "taken"), expected)
     with pytest.raises(ValueError, match="negative"):
         mix_sources(table(rows, MEASURED), [-1])
 

@@ -2,6 +2,8 @@ import pandas as pd
 import pytest
 
 from tallyworks.llm import queries, queries_sql
+from tallyworks.llm.__main__ import main
+from tallyworks.sources.stored import read_published
 from tests.comparison import assert_matches_sql
 
 
@@ -26,5 +28,12 @@ def repetitive_dir(small_dir, tmp_path_factory):
     ],
     ids=["archived_pages", "exact_copies", "near_copies"],
 )
-def test_the_query_gives_what_its_sql_gives(spark, repetitive_dir, query, sql):
+def test_the_query_gives_what_its_sql_gives(spark, repetitive_dir, saved_plans, query, sql):
     assert_matches_sql(query(spark, repetitive_dir), sql, repetitive_dir)
+    assert not [plan for plan in saved_plans if "Cartesian" in plan or "NestedLoop" in plan]
+
+
+def test_a_query_can_be_run_from_a_shell(spark, tiny_dir, tmp_path):
+    main(["exact_copies", "--data-dir", tiny_dir, "--output-dir", str(tmp_path)])
+    published = read_published(spark, str(tmp_path), "exact_copies")
+    assert_matches_sql(published, queries_sql.EXACT_COPIES, tiny_dir)
