@@ -12,9 +12,9 @@ rows whose slacks add up to less than 0 are known not to match. With 0 for all,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +38,11 @@ FOLLOWERS = "doc_id bigint, signature binary, leader bigint"
 SEATS = "first_group bigint, last_group bigint, step bigint, seats binary"
 
 
-class Scheme(NamedTuple):
+@dataclass(frozen=True)
+class Scheme:
     """The shape of signatures, of ``bits`` bits a place, and of their keys.
 
-    The defaults miss about one in 10,000 pairs whose similarity is exactly 0.8, and fewer than one
-    in ten million at 0.85. Longer chunks give fewer chance matches, and need more chunks.
+    Longer chunks give fewer chance matches; more of them keep the :meth:`miss_rate` down.
     """
 
     chunks: int = 24
@@ -50,6 +50,10 @@ class Scheme(NamedTuple):
     chunk_errors: int = 1
     bits: int = 8
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.chunk_errors < self.chunk_length <= 8 and 0 < self.bits <= 8):
+            raise ValueError(f"{self} needs chunks of up to 8 places, and places of up to 8 bits")
+
     @property
     def length(self) -> int:
         """The places in a signature."""
@@ -69,10 +73,15 @@ class Scheme(NamedTuple):
     @property
     def n_keys(self) -> int:
         """The keys under which each signature is filed."""
-        if not (0 <= self.chunk_errors < self.chunk_length <= 8 and 0 < self.bits <= 8):
-            raise ValueError(f"{self} needs chunks of up to 8 places, and places of up to 8 bits")
         return self.chunks * len(self.blanks)
 
+    def miss_rate(self, similarity: float) -> float:
+        """The chance that MinHash signatures of two sets with this similarity are not close."""
+        differ, chances = (1 - similarity) * (1 - 0.5**self.bits), np.ones(1)
+        for _ in range(self.length):
+            chances = np.convolve(chances, [1 - differ, differ])
+        return chances[self.max_distance + 1 :].sum()
+
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """All signatures' first keys, then their second, and so on; the high bits say which."""
         kept = _as_numbers(np.uint8(0xFF) * ~self.blanks)

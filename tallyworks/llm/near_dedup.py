@@ -33,6 +33,7 @@ from tallyworks.llm.texts import chunked
 from tallyworks.operators.joins import broadcast_if_small, join_salted
 from tallyworks.workspace import save_table, scratch_folder
 
+MOST_MISSES = 0.01
 GROUP_SHINGLES = 4_000_000
 
 SETS = "doc_id bigint, digest binary, n_shingles bigint, shingles binary"
@@ -50,9 +51,11 @@ def mark_near_copies(
     that links lead to, and that document is kept.
 
     A null or wordless text has no shingles and is linked with nothing; nor is a row without an id.
-    Rows that share an id get the same component, and if their texts differ, one of those texts
-    stands for them. An empty table gives no rows.
+    Repeated rows share their result. If rows with one id differ in text, each joins its exact
+    copies, but only one is compared with other texts. An empty table gives no rows.
     """
+    if scheme.miss_rate(min_percent / 100) > MOST_MISSES:
+        raise ValueError(f"{scheme} would miss many links at {min_percent}%; use shorter chunks")
     texts = id_and_text(docs)
     sketches = save_table(texts.mapInArrow(partial(_sketch, shingle_words, scheme), SKETCHES))
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

@@ -15,7 +15,6 @@ Any block can be decoded from its checkpoint alone.
 from __future__ import annotations
 
 import json
-import math
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import bounds_of, from_binary, owners, to_binary
-from tallyworks.llm.corpus import id_and_text
+from tallyworks.llm.corpus import count_groups, id_and_text, uniform
 from tallyworks.llm.files import claim_folder, create_file, open_file, qualified
 from tallyworks.llm.huffman import HuffmanCode, block_sizes, code_lengths
 from tallyworks.llm.texts import chunked
@@ -46,9 +45,10 @@ CHECKPOINT = np.dtype("<i8")
 
 FRAME_BYTES = 1 << 20
 ENCODE_BYTES = 128 << 10
-TOKENS_PER_TASK = 32_000_000
+TOKENS_PER_TASK = 128_000_000
+DRAWS_PER_FILE = 32
 
-TOKENIZED = "doc_id bigint, ids binary"
+TOKENIZED = "doc_id bigint, n_tokens bigint, ids binary"
 ENCODED = "file_no int, doc_id bigint, n_tokens bigint, checkpoints binary, codes binary"
 FRAMES = """
     file_no bigint, offset bigint, n_bytes bigint, n_tokens bigint, first_doc_id bigint,
@@ -64,13 +64,14 @@ def write_token_files(
     end_id: int,
     max_code_bits: int = 20,
     block_ids: int = 256,
+    file_tokens: int = TOKENS_PER_TASK,
 ) -> None:
     """Tokenize each text, add ``end_id``, and write all ids by ascending ``doc_id``.
 
     Texts are tokenized once, and shuffled only in their encoded form. A null text is empty, so its
     document is ``end_id`` alone. Rows without an id come first, and rows that share one are all
     written, in the order of their codes. An empty table gives a folder that reads as no rows.
-    ``output_dir`` must be new or empty.
+    ``output_dir`` must be new or empty, and a file holds up to about ``file_tokens`` ids.
     """
     spark = docs.sparkSession
     folder = claim_folder(spark, output_dir)
@@ -84,7 +85,8 @@ def write_token_files(
         counts = _id_counts(tokenized, id_type, n_ids)
         code = HuffmanCode(code_lengths(counts, max_code_bits), block_ids)
 
-        limits = _file_limits(tokenized, _n_tasks(spark, counts.sum()))
+        n_tokens = int(counts.sum())
+        limits = _file_limits(tokenized, n_tokens, count_groups(spark, n_tokens, file_tokens))
         in_order = (
             tokenized.mapInArrow(partial(_encode, code, id_type, limits), ENCODED)
             .repartitionById(len(limits) + 1, "file_no")
@@ -114,24 +116,25 @@ def read_token_files(
         starts_in_time = F.coalesce("first_doc_id", F.lit(highest)) <= highest
         frames = frames.where(starts_in_time & (F.col("last_doc_id") >= lowest))
     (n_tokens,) = frames.agg(F.sum("n_tokens")).first()
-    tasks = frames.repartitionByRange(_n_tasks(spark, n_tokens or 0), "start")
+    tasks = frames.repartitionByRange(count_groups(spark, n_tokens or 0, TOKENS_PER_TASK), "start")
     documents = tasks.mapInArrow(partial(_read_frames, folder, code), DOCUMENTS)
     return documents.where(F.col("doc_id").between(*doc_ids)) if doc_ids else documents
 
 
-def _n_tasks(spark: SparkSession, n_tokens: int) -> int:
-    return max(math.ceil(n_tokens / TOKENS_PER_TASK), spark.sparkContext.defaultParallelism)
-
-
 def _file_path(folder: str, file_no: int) -> str:
     return f"{folder}/part-{file_no:06d}.huff"
 
 
-def _file_limits(tokenized: DataFrame, n_files: int) -> list[int]:
-    """The last id of each file but the last. They are fixed before any task relies on them."""
-    shares = [(file + 1) / n_files for file in range(n_files)]
-    (limits,) = tokenized.agg(F.percentile_approx("doc_id", shares, 20 * n_files)).first()
-    return sorted(set(limits or []))[:-1]
+def _file_limits(tokenized: DataFrame, n_tokens: int, n_files: int) -> list[int]:
+    """The last id of each file but the last, from a sample in which every token is as likely.
+
+    The limits only even out the files. They are fixed before any task relies on them.
+    """
+    n_draws = DRAWS_PER_FILE * n_files
+    is_drawn = uniform(0, "doc_id") * n_tokens < F.col("n_tokens") * n_draws
+    drawn = tokenized.where(is_drawn).select("doc_id").dropna().distinct().limit(2 * n_draws)
+    ids = np.sort(drawn.toArrow()["doc_id"])
+    return [int(share[-1]) for share in np.array_split(ids, n_files) if len(share)][:-1]
 
 
 def _id_counts(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
@@ -147,8 +150,8 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches, size=TOKENIZE_BYTES):
         ids, bounds = encoder.local().encode(batch["text"])
-        packed = to_binary(ids.astype(id_type), bounds)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+        columns = {"n_tokens": np.diff(bounds), "ids": to_binary(ids.astype(id_type), bounds)}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
 
 def _count(
@@ -173,7 +176,7 @@ def _encode(
             {
                 "file_no": np.searchsorted(file_limits, doc_ids).astype(np.int32),
                 "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(bounds),
+                "n_tokens": batch["n_tokens"],
                 "checkpoints": to_binary(encoded.checkpoints, encoded.checkpoint_bounds),
                 "codes": to_binary(encoded.data, encoded.data_bounds),
             }

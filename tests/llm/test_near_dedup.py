@@ -73,6 +73,12 @@ def test_signature_distances_are_binomial_at_the_limit():
     assert distances.var() == pytest.approx(144 * 0.2 * 0.8, rel=0.1)
 
 
+def test_a_scheme_that_would_miss_links_is_refused(documents):
+    assert Scheme().miss_rate(0.8) == pytest.approx(1.09e-4, rel=0.01)
+    with pytest.raises(ValueError, match="shorter chunks"):
+        mark_near_copies(documents([]), min_percent=70)
+
+
 @pytest.mark.parametrize("scheme", [Scheme(3, 4, 0, 1), Scheme(2, 6, 1, 1), Scheme(2, 5, 2, 2)])
 def test_the_join_lists_every_close_pair_across_labels_once(table, monkeypatch, scheme):
     monkeypatch.setattr(hamming_join, "CELL_MEMBERS", 3)

@@ -20,6 +20,10 @@ TOKENIZER = queries.STORAGE_TOKENIZER
 COUNTS = st.integers(1, 5) | st.integers(1, 10**12)
 
 
+def write_small_files(docs, folder):
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER), end_id=2, file_tokens=30_000)
+
+
 @given(st.lists(COUNTS, min_size=2, max_size=8), st.integers(3, 5))
 def test_limited_lengths_are_the_cheapest_that_make_a_code(counts, max_bits):
     counts = sorted(counts, reverse=True)
@@ -63,7 +67,7 @@ def test_each_block_decodes_on_its_own(docs, max_bits):
 
 
 def test_odd_rows_make_an_exact_round_trip_in_id_order(spark, odd_documents, tmp_path, either_size):
-    write_token_files(odd_documents, f"{tmp_path}/out", tokenizer_file(TOKENIZER), end_id=2)
+    write_small_files(odd_documents, f"{tmp_path}/out")
     stored = read_token_files(spark, f"{tmp_path}/out")
     ids = [(n, np.array(library_ids(TOKENIZER, text), "<u4")) for n, text in ODD_ROWS]
     assert_rows(stored.drop("start"), [(n, len(own), own.tobytes()) for n, own in ids])
@@ -84,7 +88,7 @@ def test_the_smallest_corpora(spark, documents, tmp_path, rows):
 
 def test_a_range_of_ids_skips_other_frames_and_damage_is_noticed(spark, documents, tmp_path):
     folder = f"{tmp_path}/out"
-    write_token_files(documents([(n, prose(n)) for n in range(80)]), folder, tokenizer_file(TOKENIZER), 2)
+    write_small_files(documents([(n, prose(n, 1_000)) for n in range(80)]), folder)
     # The last file is damaged on purpose.
     last = max(tmp_path.glob("out/*.huff"))
     last.write_bytes(last.read_bytes()[:-1])
