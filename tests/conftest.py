@@ -21,10 +21,13 @@ TEST_SETTINGS = {
 }
 LARGE_DATA_SETTINGS = {ONE_TASK_ROWS_SETTING: "2", BROADCAST_BYTES_SETTING: "0"}
 
+# As on a cluster, a task that fails is run again.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("tallyworks tests", "local[*]", TEST_SETTINGS)
+    session = build_session("tallyworks tests", f"local[*,{TASK_ATTEMPTS}]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
