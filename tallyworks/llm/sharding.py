@@ -2,7 +2,8 @@
 
 A record's id is hashed into one of thousands of slots, for good. A small map says which shard owns
 each slot. It is drawn up from the bytes in each slot, so that shards come out equal in size, and
-rebalancing edits a few of its entries. Every version of the map is kept.
+rebalancing edits a few of its entries. Every version of the map is kept. Records that are stored by
+slot therefore never have to be written again, whatever becomes of the shards.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.categories import one_of
 from tallyworks.functions.numeric import or_zero
 from tallyworks.llm.corpus import hash_group
 from tallyworks.sources.folders import Folder
@@ -124,8 +126,21 @@ def place_records(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     )
 
 
+def append_by_slot(records: DataFrame, slot_map: SlotMap, table_dir: str) -> None:
+    """Add records to a Parquet table that has a folder for each ``virtual_slot``."""
+    slotted = records.withColumn("virtual_slot", virtual_slot(len(slot_map.shard_of)))
+    by_slot = slotted.hint("rebalance", "virtual_slot").write.partitionBy("virtual_slot")
+    by_slot.parquet(table_dir, mode="append")
+
+
+def shard_records(slotted: DataFrame, slot_map: SlotMap, shard: int) -> DataFrame:
+    """One shard of that table under any version of the map. Only its own slots' files are read."""
+    owned = [slot for slot, owner in enumerate(slot_map.shard_of) if owner == shard]
+    return slotted.where(one_of("virtual_slot", owned))
+
+
 def write_shards(records: DataFrame, slot_map: SlotMap, output_dir: str) -> None:
-    """Write the placed records as Parquet, a folder for each shard. ``output_dir`` must be new."""
+    """Export the placed records as Parquet, a folder for each shard. ``output_dir`` must be new."""
     placed = place_records(records, slot_map).sortWithinPartitions("shard", "position")
     placed.write.partitionBy("shard").parquet(output_dir)
 

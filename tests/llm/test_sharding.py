@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tallyworks.llm import queries
 from tallyworks.llm.sharding import (
     SlotMap,
+    append_by_slot,
     load_slot_map,
     place_records,
     record_size,
+    shard_records,
     update_slot_map,
     write_shards,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 from tests.llm.made_up import ODD_ROWS
 
 SLOT_BYTES = np.random.default_rng(0).integers(0, 1_000, 4_096)
@@ -62,6 +64,20 @@ def test_every_version_is_kept_and_records_keep_their_slots(spark, tmp_path):
     assert_gapless(after, "position")
 
 
+def test_records_stored_by_slot_serve_every_version_of_the_map(spark, tmp_path):
+    records = spark.range(400).selectExpr("id AS doc_id", "id % 50 AS size")
+    maps = [update_slot_map(records, F.col("size"), f"{tmp_path}/maps", n, 16) for n in (2, 3)]
+    for half in ("doc_id < 200", "doc_id >= 200"):
+        append_by_slot(records.where(half), maps[0], f"{tmp_path}/records")
+
+    stored = spark.read.parquet(f"{tmp_path}/records")
+    for slot_map, shard in zip(maps, (1, 2), strict=True):
+        found = shard_records(stored, slot_map, shard).select("doc_id")
+        placed = place_records(records, slot_map).where(F.col("shard") == shard)
+        assert "PartitionFilters: [virtual_slot" in physical_plan(found)
+        assert_rows(found, placed.select("doc_id").collect())
+
+
 def test_odd_rows(odd_documents, tmp_path):
     slot_map = update_slot_map(odd_documents, record_size(), str(tmp_path), 3)
     placed = place_records(odd_documents, slot_map)
