@@ -7,13 +7,14 @@ so other columns may be called anything.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.core import ColumnOrName
+from tallyworks.llm.texts import chunked
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.tables import table_path
@@ -64,6 +65,17 @@ def map_groups(
     return df.groupBy(key).applyInArrow(lambda group: function(group), schema)
 
 
+def text_udf(function: Callable[[pa.Array], pa.Array], result_type: str, text: str) -> Column:
+    """A column of what ``function`` makes of the texts, which it gets in chunks, nulls as empty."""
+
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in chunked(pa.record_batch({"text": column}) for column in columns):
+            yield function(batch["text"].fill_null(""))
+
+    # So marked, it is run once for a row however many expressions use its result.
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.col(text).cast("string"))
+
+
 def sample_documents(docs: DataFrame, candidates: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to ``n`` rows of ``candidates``, drawn by a hash of ``doc_id``, each with its text."""
     present = candidates.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -74,11 +86,18 @@ def sample_documents(docs: DataFrame, candidates: DataFrame, n: int, seed: int)
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, less those whose ``doc_id`` no row of ``marks`` has kept.
 
-    A row that repeats both id and text comes back once. Otherwise a row without an id stays.
+    A row that repeats both id and text comes back once, and only the texts of repeated ids are
+    shuffled to see to that. Otherwise a row without an id stays.
     """
-    ids = marks.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = save_table(ids.where(~F.col("kept") | (F.col("n") > 1)))
-    dropped = broadcast_if_small(exceptions.where(~F.col("kept")).select("doc_id"))
-    left = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    has_repeats = not exceptions.where("kept").isEmpty()
-    return left.dropDuplicates(["doc_id", "text"]) if has_repeats else left
+
+    def join_ids(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select("id"))
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
+
+    by_id = marks.select(F.col("doc_id").alias("id"), "kept").groupBy("id")
+    verdicts = by_id.agg(F.expr("bool_or(kept) or id is null AS stays"), F.count("*").alias("n"))
+    exceptions = save_table(verdicts.where("not stays or n > 1"))
+    single, repeated = join_ids(exceptions, "left_anti"), exceptions.where("stays")
+    if repeated.isEmpty():
+        return single
+    return single.union(join_ids(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -72,7 +72,10 @@ def mark_exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_exact_copies` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`mark_exact_copies` keeps, with all their columns.
+
+    Rows are dropped by id, so one without an id stays. A repeated row comes back once.
+    """
     return keep_marked(docs, mark_exact_copies(docs, fan_in))
 
 

@@ -85,7 +85,10 @@ def mark_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, scheme: Scheme = Scheme()
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_near_copies` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`mark_near_copies` keeps, with all their columns.
+
+    Rows are dropped by id, so one without an id stays. A repeated row comes back once.
+    """
     return keep_marked(docs, mark_near_copies(docs, shingle_words, min_percent, scheme))
 
 

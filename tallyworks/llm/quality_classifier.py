@@ -56,16 +56,14 @@ def fit_quality_model(
 def quality_score(model: ChainModel, text: str = "text") -> Column:
     """A text's score from 0 to 1. A null text is empty, which is one line without words."""
 
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in chunked(pa.record_batch({"text": column}) for column in columns):
-            lines = Lines(batch["text"].fill_null(""))
-            lengths = lines.characters + 1
-            weighted = lines.by_text(_chances(model, lines) * lengths) / lines.by_text(lengths)
-            # The last digits depend on which texts share a batch.
-            yield pa.array(weighted.round(9))
-
-    # So marked, it is run once for a row however many expressions use its result.
-    return F.arrow_udf(score, "double").asNondeterministic()(F.col(text).cast("string"))
+    def score(texts: pa.Array) -> pa.Array:
+        lines = Lines(texts)
+        lengths = lines.characters + 1
+        weighted = lines.by_text(_chances(model, lines) * lengths) / lines.by_text(lengths)
+        # The last digits depend on which texts share a batch.
+        return pa.array(weighted.round(9))
+
+    return text_udf(score, "double", text)
 
 
 def score_quality(docs: DataFrame, model: ChainModel, threshold: float = THRESHOLD) -> DataFrame:

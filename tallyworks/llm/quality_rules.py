@@ -7,18 +7,17 @@ it, and the same words in a menu go with the menu. Judging reads each text once,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import id_and_text, sample_documents
+from tallyworks.llm.corpus import sample_documents, text_udf
 from tallyworks.llm.crf import UNKNOWN, ChainModel, fit_chain_model, with_neighbours
 from tallyworks.llm.lines import Lines, collect_lines
-from tallyworks.llm.texts import chunked
 
 BOILERPLATE, CONTENT = 0, 1
 
@@ -36,6 +35,7 @@ RULE_WEIGHTS = {
 }
 DECISIVE_WEIGHT = -4.0
 SWITCH_WEIGHT = -1.0
+TRAINING_CHAIN_LINES = 64
 
 # Phrases of the legal and technical notices that web pages carry.
 NOTICES = (
@@ -43,12 +43,20 @@ NOTICES = (
     "|enable javascript|lorem ipsum"
 )
 
-JUDGED = """
-    doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
-    n_repeat_words bigint, content_share double, boilerplate_lines array<bigint>
+VERDICT = """
+    n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
+    base_failed boolean, kept boolean, content_share double, boilerplate_lines array<bigint>
 """
 
 
+class Limits(NamedTuple):
+    """What a document needs to be kept: enough content and words, and few repeated words."""
+
+    min_content_share: float = 0.5
+    min_words: int = 20
+    max_repeat_percent: int = 30
+
+
 def rule_model() -> ChainModel:
     """The model that ``RULE_WEIGHTS`` state, in which a change of label has a fixed cost."""
     own = np.array(list(RULE_WEIGHTS.values()))
@@ -70,7 +78,8 @@ def fit_boilerplate_model(
     """
     sample = sample_documents(docs, docs.select("doc_id").distinct(), max_documents, seed)
     hits, lines = collect_lines(sample, rule_hits, max_lines, seed)
-    bounds = np.append(np.flatnonzero(lines["line_no"].to_numpy() % 64 == 0), len(hits))
+    starts_chain = lines["line_no"].to_numpy() % TRAINING_CHAIN_LINES == 0
+    bounds = np.append(np.flatnonzero(starts_chain), len(hits))
     features = with_neighbours(hits, bounds)
 
     names = list(RULE_WEIGHTS)
@@ -81,13 +90,7 @@ def fit_boilerplate_model(
     return fit_chain_model(features, states, bounds, rule_model(), penalty)
 
 
-def judge_documents(
-    docs: DataFrame,
-    model: ChainModel,
-    min_content_share: float = 0.5,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-) -> DataFrame:
+def judge_documents(docs: DataFrame, model: ChainModel, limits: Limits = Limits()) -> DataFrame:
     """The counts, line labels and verdict of every row, whether its id is repeated or null.
 
     - ``n_words``, and ``word_chars``, the code points in them;
@@ -101,12 +104,20 @@ def judge_documents(
 
     A null text is empty: its counts and share are 0, and it fails. An empty table gives no rows.
     """
-    judged = id_and_text(docs).mapInArrow(partial(_judge, model), JUDGED)
-    words = F.col("n_words")
-    failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    kept = ~failed & (F.col("content_share") >= min_content_share)
-    *counts, share, lines = judged.columns
-    return judged.select(*counts, failed.alias("base_failed"), kept.alias("kept"), share, lines)
+    return docs.select("doc_id", _verdict(model, limits)).select("doc_id", "verdict.*")
+
+
+def keep_content(docs: DataFrame, model: ChainModel, limits: Limits = Limits()) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, with the boilerplate lines cut out of ``text``.
+
+    All other columns are unchanged, and each of a set of repeated rows stays or goes alike.
+    """
+    judged = docs.select(F.struct("*").alias("row"), _verdict(model, limits))
+    kept = judged.where("verdict.kept").withColumn("lines", F.split("row.text", "\n"))
+    line_nos = F.sequence(F.lit(0), F.size("lines") - 1)
+    content = F.array_except(line_nos, F.col("verdict.boilerplate_lines").cast("array<int>"))
+    text = F.array_join(F.transform(content, lambda line_no: F.get("lines", line_no)), "\n")
+    return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def rule_hits(lines: Lines) -> np.ndarray:
@@ -126,25 +137,30 @@ def rule_hits(lines: Lines) -> np.ndarray:
     return np.column_stack([hits[name] for name in RULE_WEIGHTS]).astype(np.float64)
 
 
-def _judge(model: ChainModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches):
-        lines = Lines(batch["text"])
-        states = model.viterbi(with_neighbours(rule_hits(lines), lines.bounds), lines.bounds)
-        characters = lines.by_text(lines.characters)
-        content = lines.by_text(lines.characters * (states == CONTENT))
-
-        marked = np.flatnonzero(states == BOILERPLATE)
-        marked_bounds = np.searchsorted(marked, lines.bounds)
-        line_nos = marked - np.repeat(lines.bounds[:-1], np.diff(marked_bounds))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": lines.by_text(lines.words),
-                "word_chars": characters,
-                "n_symbols": lines.by_text(lines.bytes_of_kind["symbols"]),
-                "n_dup_lines": lines.by_text(lines.is_duplicate),
-                "n_repeat_words": lines.by_text(lines.repeated_words),
-                "content_share": content / np.maximum(characters, 1),
-                "boilerplate_lines": pa.ListArray.from_arrays(marked_bounds, line_nos),
-            }
-        )
+def _verdict(model: ChainModel, limits: Limits) -> Column:
+    return text_udf(partial(_judge, model, limits), VERDICT, "text").alias("verdict")
+
+
+def _judge(model: ChainModel, limits: Limits, texts: pa.Array) -> pa.StructArray:
+    lines = Lines(texts)
+    states = model.viterbi(with_neighbours(rule_hits(lines), lines.bounds), lines.bounds)
+    characters = lines.by_text(lines.characters)
+    share = lines.by_text(lines.characters * (states == CONTENT)) / np.maximum(characters, 1)
+    words, repeated = lines.by_text(lines.words), lines.by_text(lines.repeated_words)
+    failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
+
+    marked = np.flatnonzero(states == BOILERPLATE)
+    marked_bounds = np.searchsorted(marked, lines.bounds)
+    line_nos = marked - np.repeat(lines.bounds[:-1], np.diff(marked_bounds))
+    columns = {
+        "n_words": words,
+        "word_chars": characters,
+        "n_symbols": lines.by_text(lines.bytes_of_kind["symbols"]),
+        "n_dup_lines": lines.by_text(lines.is_duplicate),
+        "n_repeat_words": repeated,
+        "base_failed": failed,
+        "kept": ~failed & (share >= limits.min_content_share),
+        "content_share": share,
+        "boilerplate_lines": pa.ListArray.from_arrays(marked_bounds, line_nos),
+    }
+    return pa.record_batch(columns).to_struct_array()

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.llm.exact_dedup import drop_exact_copies, mark_exact_copies, merge_digest_runs
 from tests.comparison import assert_rows, physical_plan
-from tests.llm.made_up import ODD_ROWS
+from tests.llm.made_up import DOCUMENTS, ODD_ROWS
 
 PRINTS = "doc_id bigint, fingerprint binary"
 
@@ -49,6 +49,14 @@ def test_odd_rows(odd_documents, either_size):
     assert_rows(kept.select("doc_id", "text"), {r for r in ODD_ROWS if r[0] not in (101, 103)})
 
 
+def test_a_repeated_row_does_not_send_all_texts_through_a_shuffle(table):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (4, "d"), (None, "e"), (None, "e")]
+    kept = drop_exact_copies(table(rows, DOCUMENTS))
+    single, repeated = physical_plan(kept).split("\n\n")[0].split("+- HashAggregate", 1)
+    assert "LeftAnti" in single and " Exchange" not in single and "LeftSemi" in repeated
+    assert_rows(kept, set(rows) - {(2, "a")})
+
+
 def test_an_empty_table_and_an_impossible_tree(documents):
     assert drop_exact_copies(documents([])).isEmpty()
     with pytest.raises(ValueError, match="power of two"):

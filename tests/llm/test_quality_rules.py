@@ -8,8 +8,14 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import queries
 from tallyworks.llm.lines import Lines
-from tallyworks.llm.quality_rules import fit_boilerplate_model, judge_documents, rule_model
-from tests.comparison import assert_rows
+from tallyworks.llm.quality_rules import (
+    Limits,
+    fit_boilerplate_model,
+    judge_documents,
+    keep_content,
+    rule_model,
+)
+from tests.comparison import assert_rows, physical_plan
 from tests.llm.made_up import ODD_ROWS, junk, prose, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -68,6 +74,18 @@ def test_a_heading_goes_with_its_paragraphs_and_the_same_words_with_a_menu(docum
     assert_rows(judged.select("boilerplate_lines", "kept"), [([3, 4, 5, 6], True)])
 
 
+def test_kept_pages_lose_their_boilerplate_and_nothing_else(odd_documents, documents):
+    article = f"{paragraph(1)}\r\n\nLatest news\n{paragraph(2)}"
+    pages = [(1, f"Home | Shop | Help\n{article}\nAll rights reserved."), (2, junk(3))]
+    docs = odd_documents.unionByName(documents(pages), allowMissingColumns=True)
+    kept = keep_content(docs, rule_model())
+    assert kept.dtypes == docs.dtypes and physical_plan(kept).count(") ArrowEvalPython") == 1
+
+    found = kept.select("doc_id", "text", "row").collect()
+    assert Counter(row.doc_id for row in found) == Counter([1, 110, 7, 7, None, -(2**63), 2**63 - 1])
+    assert {(1, article, None), (7, prose(7), "extra")} <= set(map(tuple, found))
+
+
 def test_the_share_of_content_decides(documents):
     def page(n_content, n_spoilt):
         return paragraph(1, n_content) + "\n" + paragraph(2, n_spoilt).replace(" ", " | ")
@@ -75,7 +93,7 @@ def test_the_share_of_content_decides(documents):
     docs = documents([(1, page(90, 30)), (2, page(30, 90)), (3, junk(4)), (4, prose(5))])
     judged = judge_documents(docs, fit_boilerplate_model(docs)).where("not base_failed")
     assert_rows(judged.select("doc_id", "kept"), [(1, True), (2, False), (3, False), (4, True)])
-    strict = judge_documents(docs, rule_model(), min_content_share=0.9)
+    strict = judge_documents(docs, rule_model(), Limits(min_content_share=0.9))
     assert_rows(strict.where("kept").select("doc_id", "content_share"), [(4, 1.0)])
 
 
