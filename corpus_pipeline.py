@@ -2,6 +2,9 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its
 result is written as Parquet and read again as the next stage's ``docs``.
+
+In every stage a null text counts as empty, a text of any length is read whole, and an empty table
+gives no rows. All but the last return rows of ``docs`` unchanged, whatever extra columns they have.
 """
 
 from __future__ import annotations
@@ -15,28 +18,44 @@ from tallyworks.workspace import save_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled tables, rejects."""
+    """Drop the documents that a classifier, trained on the labelled tables, rejects.
+
+    Only the text counts, so repeated rows share a verdict. A score at the threshold passes.
+    """
     return quality_classifier.drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep the one with the smallest id."""
+    """Of texts that are equal but for white space, keep the one with the smallest id.
+
+    A repeated row comes back once, and otherwise a row without an id stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of five-word shingles.
+
+    The smallest id stays. Rows without words or without an id are in no group, and a repeated row
+    comes back once.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words."""
+    """Leave out or repeat whole documents until each source has its share of the words.
+
+    Null is a source like any other. Rows that share an id, or have none, come equally often.
+    """
     mix = mixing.mix_sources(mixing.measure_documents(docs), SOURCE_WEIGHTS)
     return mixing.repeat_documents(docs, mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in sequences of 1,024 tokens."""
+    """Place every piece of every row, repeats included, in sequences of 1,024 tokens.
+
+    An empty text is a piece that holds just the end id. Rows without an id are placed too.
+    """
     return packing_layout(docs)
 
 
