@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import owners, places
-from tallyworks.llm.corpus import id_and_text, sample_documents
+from tallyworks.llm.corpus import id_and_text, sample_documents, text_udf
 from tallyworks.llm.crf import ChainModel, fit_chain_model, with_neighbours
 from tallyworks.llm.lines import Lines, collect_lines
 from tallyworks.llm.texts import chunked
