@@ -82,7 +82,8 @@ def test_kept_pages_lose_their_boilerplate_and_nothing_else(odd_documents, docum
     assert kept.dtypes == docs.dtypes and physical_plan(kept).count(") ArrowEvalPython") == 1
 
     found = kept.select("doc_id", "text", "row").collect()
-    assert Counter(row.doc_id for row in found) == Counter([1, 110, 7, 7, None, -(2**63), 2**63 - 1])
+    with_prose = [1, 110, 7, 7, None, -(2**63), 2**63 - 1]
+    assert Counter(row.doc_id for row in found) == Counter(with_prose)
     assert {(1, article, None), (7, prose(7), "extra")} <= set(map(tuple, found))
 
 
