@@ -9,7 +9,7 @@ from textwrap import dedent
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyworks import cli
+from tallyworks import cli, workspace
 from tallyworks.jobs import (
     airline,
     books,
@@ -26,10 +26,8 @@ from tallyworks.jobs import (
 )
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import read_csv, write_csv
-from tallyworks.sources.folders import Folder
 from tallyworks.sources.stored import read_published
 from tallyworks.sources.tables import load_table
-from tallyworks.workspace import shared_folder
 from tests.comparison import assert_rows
 from tests.events import event, minute
 
@@ -227,12 +225,12 @@ def test_a_query_can_be_run_by_name(spark, tiny_dir, output, published, capsys):
     assert "site.payback_curve" in capsys.readouterr().err
 
 
-def test_a_job_leaves_no_scratch_copy_even_if_it_fails(spark, file, output):
-    shared = Folder(spark, shared_folder(spark))
-    before = set(shared.names())
+def test_a_job_leaves_no_scratch_copy_even_if_it_fails(spark, file, output, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _spark: str(shared))
     with pytest.raises(PySparkException, match="calls_count"):
         calls.dashboard_panels(spark, file("calls", CALLS.replace(",20,", ",many,")), output)
-    assert not [name for name in set(shared.names()) - before if name.startswith("scratch")]
+    assert shared.is_dir() and not list(shared.glob("scratch*"))
 
 
 def test_feed_jobs_share_one_store(spark, parquet, output, published):
