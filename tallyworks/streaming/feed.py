@@ -69,6 +69,9 @@ class RollupStream:
         ]
         map_concurrently(self._spark, operator.call, steps)
         self._recount(batch.where(is_open), is_open)
+        if not self.table.version().number:
+            # A first batch with nothing to count must still leave a table that can be read.
+            self.table.replace(self._rollup.finish(batch.limit(0)))
 
     def _is_open(self, front: int | None) -> Column:
         """Whether a minute is within the delay of the last batch's front.

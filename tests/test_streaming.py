@@ -87,6 +87,13 @@ def test_far_off_times_hold_up_no_later_batch(spark, table, deliver, output, tmp
     assert whole.count() == 8
 
 
+def test_a_first_batch_with_nothing_to_count_leaves_an_empty_rollup(spark, deliver, output):
+    stream = RollupStream(spark, VISITS, deliver("feed_log", event_at(1, None)), output)
+    stream.catch_up()
+    stream.repair()
+    assert stream.table.read().isEmpty()
+
+
 @pytest.fixture(params=[False, True], ids=["before_write", "after_write"])
 def crash_at(request, monkeypatch):
     """Within the block, a stream dies just before or after it commits to the named table."""
