@@ -69,7 +69,7 @@ def test_an_empty_table_an_empty_target_and_an_impossible_order(documents):
         cross_entropy_difference(documents([]), F.lit(True), order=4)
 
 
-def test_documents_labelled_bad_are_further_from_the_target(spark, small_dir):
+def test_documents_labelled_bad_are_further_from_the_target(spark, small_dir, either_size):
     scores = queries.target_likeness(spark, small_dir).toPandas()
     # A document with copies is well known to the background, whatever its quality.
     with connect(small_dir) as connection:
