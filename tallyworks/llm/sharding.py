@@ -1,6 +1,6 @@
 """Sharding through fixed virtual slots.
 
-A record's id is hashed into one of thousands of slots, for good. A small map says which shard owns
+A record's key is hashed into one of thousands of slots, for good. A small map says which shard owns
 each slot. It is drawn up from the bytes in each slot, so that shards come out equal in size, and
 rebalancing edits a few of its entries. Every version of the map is kept. Records that are stored by
 slot therefore never have to be written again, whatever becomes of the shards.
@@ -9,34 +9,43 @@ slot therefore never have to be written again, whatever becomes of the shards.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.categories import one_of
 from tallyworks.functions.numeric import or_zero
-from tallyworks.llm.corpus import hash_group
+from tallyworks.llm.corpus import hash_group, uniform
+from tallyworks.operators.ordered import sum_before_in_slices
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import inline_table
 
 SLOTS = 4_096
+BY_ID = ("doc_id",)
+
+STRETCHES = "virtual_slot int, shard int, start double, width double"
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: ``shard_of[slot]`` is the shard that owns the slot."""
+    """One version of the map: ``shard_of[slot]`` is the shard that owns the slot.
+
+    ``key`` names the columns that are hashed to find a record's slot.
+    """
 
     version: int
     n_shards: int
     shard_of: list[int]
+    key: list[str] = field(default_factory=lambda: list(BY_ID))
 
     @classmethod
-    def balanced(cls, slot_bytes: np.ndarray, n_shards: int) -> SlotMap:
+    def balanced(cls, slot_bytes: np.ndarray, n_shards: int, key: Sequence[str] = BY_ID) -> SlotMap:
         """The first version: the largest slots first, each to the shard that is lightest so far."""
         unowned = np.full(len(slot_bytes), n_shards)
-        return cls(1, n_shards, _adopt_orphans(unowned, slot_bytes, n_shards).tolist())
+        return cls(1, n_shards, _adopt_orphans(unowned, slot_bytes, n_shards).tolist(), list(key))
 
     def rebalanced(self, slot_bytes: np.ndarray, n_shards: int, tolerance: float = 0.01) -> SlotMap:
         """The next version, or this one if it needs no edit.
@@ -56,7 +65,7 @@ class SlotMap:
             loads[[heaviest, lightest]] += [-slot_bytes[slot], slot_bytes[slot]]
         if (n_shards, shard_of.tolist()) == (self.n_shards, self.shard_of):
             return self
-        return SlotMap(self.version + 1, n_shards, shard_of.tolist())
+        return SlotMap(self.version + 1, n_shards, shard_of.tolist(), self.key)
 
     def moves_since(self, earlier: SlotMap) -> list[tuple[int, int, int]]:
         """``(slot, old shard, new shard)`` for each slot whose data has to move."""
@@ -69,9 +78,9 @@ def record_size(text: str = "text") -> Column:
     return or_zero(F.octet_length(text)).cast("bigint") + 1
 
 
-def virtual_slot(n_slots: int) -> Column:
-    """The slot of a row's ``doc_id``. Rows that share an id, or have none, share a slot."""
-    return hash_group(n_slots, F.col("doc_id").cast("bigint")).cast("int")
+def virtual_slot(n_slots: int, key: Sequence[str] = BY_ID) -> Column:
+    """The slot of a row. Rows that are equal in ``key``, nulls included, share a slot."""
+    return hash_group(n_slots, *_key_values(key)).cast("int")
 
 
 def load_slot_map(spark: SparkSession, map_dir: str, version: int | None = None) -> SlotMap | None:
@@ -82,21 +91,31 @@ def load_slot_map(spark: SparkSession, map_dir: str, version: int | None = None)
 
 
 def update_slot_map(
-    records: DataFrame, size: Column, map_dir: str, n_shards: int, n_slots: int = SLOTS
+    records: DataFrame,
+    size: Column,
+    map_dir: str,
+    n_shards: int,
+    n_slots: int = SLOTS,
+    key: Sequence[str] = BY_ID,
 ) -> SlotMap:
     """Weigh the slots by the ``size`` of their records, and store a map that balances them.
 
-    The first call fixes ``n_slots``. Later ones edit the latest map, and store a new version only
-    if it changes. A null size weighs nothing, and an empty table deals the slots out in turn.
+    The first call fixes ``n_slots`` and ``key``. Where many rows share an id or have none, add the
+    text to the key, or they all go to one shard. Later calls edit the latest map, and store a new
+    version only if it changes. A null size weighs nothing, and an empty table deals the slots out
+    in turn.
     """
     spark = records.sparkSession
     latest = load_slot_map(spark, map_dir)
-    n_slots = len(latest.shard_of) if latest else n_slots
+    if latest:
+        n_slots, key = len(latest.shard_of), latest.key
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"n_shards must be between 1 and {n_slots}, not {n_shards}")
-    slot_bytes = _slot_totals(records, size, n_slots)
-    balance = latest.rebalanced if latest else SlotMap.balanced
-    slot_map = balance(slot_bytes, n_shards)
+    slot_bytes = _slot_totals(records, size, n_slots, key)
+    if latest:
+        slot_map = latest.rebalanced(slot_bytes, n_shards)
+    else:
+        slot_map = SlotMap.balanced(slot_bytes, n_shards, key)
     if slot_map != latest:
         text = json.dumps(asdict(slot_map))
         Folder(spark, map_dir).create_text(_file_name(slot_map.version), text)
@@ -106,29 +125,29 @@ def update_slot_map(
 def place_records(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position``, replacing columns of those names.
 
-    Positions count a shard's rows from 0 without gaps, by slot and then by id, nulls first. Each
-    of a set of repeated rows has a position of its own. Only a slot's rows meet in one task.
+    Positions count a shard's rows from 0 without gaps, by slot and then by a hash of the key. Each
+    of a set of repeated rows has a position of its own. A shard is numbered in slices of about
+    equal size, which cut through slots, so no slot has to fit one task.
     """
-    n_slots = len(slot_map.shard_of)
-    slot_rows = _slot_totals(records, F.lit(1), n_slots).tolist()
-    filled, starts = [0] * slot_map.n_shards, []
-    for slot, shard in enumerate(slot_map.shard_of):
-        starts.append((slot, shard, filled[shard]))
-        filled[shard] += slot_rows[slot]
-    slots = inline_table(records.sparkSession, starts, "virtual_slot int, shard int, start bigint")
+    n_slots, key = len(slot_map.shard_of), slot_map.key
+    slot_rows = _slot_totals(records, F.lit(1), n_slots, key)
+    stretches = inline_table(records.sparkSession, _stretches(slot_map, slot_rows), STRETCHES)
 
     rows = records.drop("virtual_slot", "shard", "position").select(
-        F.struct("*").alias("row"), virtual_slot(n_slots).alias("virtual_slot")
-    )
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("row.doc_id"))
-    return rows.join(F.broadcast(slots), "virtual_slot").select(
-        "row.*", "virtual_slot", "shard", (F.col("start") + place - 1).alias("position")
+        F.struct("*").alias("row"),
+        virtual_slot(n_slots, key).alias("virtual_slot"),
+        uniform(0, *_key_values(key)).alias("draw"),
     )
+    located = rows.join(F.broadcast(stretches), "virtual_slot")
+    along = F.col("start") + F.col("draw") * F.col("width")
+    ties = ["virtual_slot", *(F.col("row")[name] for name in key)]
+    placed = sum_before_in_slices(located, ["shard"], along, ties, F.lit(1), "position")
+    return placed.select("row.*", "virtual_slot", "shard", "position")
 
 
 def append_by_slot(records: DataFrame, slot_map: SlotMap, table_dir: str) -> None:
     """Add records to a Parquet table that has a folder for each ``virtual_slot``."""
-    slotted = records.withColumn("virtual_slot", virtual_slot(len(slot_map.shard_of)))
+    slotted = records.withColumn("virtual_slot", virtual_slot(len(slot_map.shard_of), slot_map.key))
     by_slot = slotted.hint("rebalance", "virtual_slot").write.partitionBy("virtual_slot")
     by_slot.parquet(table_dir, mode="append")
 
@@ -149,8 +168,23 @@ def _file_name(version: int) -> str:
     return f"slot-map-{version:06d}.json"
 
 
-def _slot_totals(records: DataFrame, value: Column, n_slots: int) -> np.ndarray:
-    by_slot = records.groupBy(virtual_slot(n_slots)).agg(or_zero(F.sum(value)))
+def _key_values(key: Sequence[str]) -> list[Column]:
+    """An id hashes alike whichever integer type a table stores it in."""
+    return [F.col(name).cast("bigint") if name == "doc_id" else F.col(name) for name in key]
+
+
+def _stretches(slot_map: SlotMap, slot_rows: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
+    """Where each slot starts within its shard and how wide it is, as shares of the shard's rows."""
+    shard_rows = np.bincount(slot_map.shard_of, slot_rows)
+    widths = slot_rows / np.maximum(shard_rows[slot_map.shard_of], 1)
+    filled = [0.0] * slot_map.n_shards
+    for slot, (shard, width) in enumerate(zip(slot_map.shard_of, widths.tolist(), strict=True)):
+        yield slot, shard, filled[shard], width
+        filled[shard] += width
+
+
+def _slot_totals(records: DataFrame, value: Column, n_slots: int, key: Sequence[str]) -> np.ndarray:
+    by_slot = records.groupBy(virtual_slot(n_slots, key)).agg(or_zero(F.sum(value)))
     totals = np.zeros(n_slots, np.int64)
     for slot, total in by_slot.collect():
         totals[slot] = total

@@ -78,6 +78,32 @@ def test_records_stored_by_slot_serve_every_version_of_the_map(spark, tmp_path):
         assert_rows(found, placed.select("doc_id").collect())
 
 
+def test_a_large_slot_is_numbered_in_slices_and_alike_in_any_session(spark, shuffle_partitions):
+    records = spark.range(2_000).toDF("doc_id")
+    one_slot = SlotMap(1, 1, [0])
+    placed = place_records(records, one_slot)
+    assert "windowspecdefinition(virtual_slot" not in physical_plan(placed)
+    assert_gapless(placed.toPandas(), "position")
+
+    expected = placed.collect()
+    shuffle_partitions(11)
+    assert_rows(place_records(records.repartition(3), one_slot), expected)
+
+
+def test_a_wider_key_spreads_rows_without_an_id(spark, tmp_path):
+    records = spark.range(3_000).selectExpr("if(id % 3 = 0, null, id) doc_id", "string(id) text")
+    update_slot_map(records, record_size(), str(tmp_path), 7, key=["doc_id", "text"])
+    grown = update_slot_map(records, record_size(), str(tmp_path), 8)
+    assert grown.key == ["doc_id", "text"]
+
+    placed = place_records(records.withColumn("size", record_size()), grown).toPandas()
+    loads = placed.groupby("shard")["size"].sum()
+    assert len(loads) == 8 and np.ptp(loads) <= 0.01 * loads.mean()
+    assert_gapless(placed, "position")
+    in_order = placed.sort_values("position").groupby("shard").virtual_slot
+    assert in_order.is_monotonic_increasing.all()
+
+
 def test_odd_rows(odd_documents, tmp_path):
     slot_map = update_slot_map(odd_documents, record_size(), str(tmp_path), 3)
     placed = place_records(odd_documents, slot_map)
