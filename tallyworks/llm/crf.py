@@ -1,11 +1,13 @@
 """A linear-chain conditional random field with two states, run on many chains at once.
 
-The chains' items lie end to end, delimited by ``bounds``. Each step of a recursion handles the
-items that have the same place in their chain.
+The chains' items lie end to end, delimited by ``bounds``. Chains are cut into segments, and each
+step of a recursion handles the items that have the same place in their segment. The results are
+those of whole chains, but a chain of a million items takes only some thousand steps.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections import deque
 from collections.abc import Callable
@@ -13,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyworks.llm.arrays import places, runs
+from tallyworks.llm.arrays import bounds_of, places, runs
 
 UNKNOWN = -1
 RULED_OUT = -1e4
+SHORTEST_SEGMENT = 16
 
 MAX_ITERATIONS = 1_000
 RELATIVE_TOLERANCE = 1e-6
@@ -35,16 +38,11 @@ class ChainModel(NamedTuple):
 
     def viterbi(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The states of each chain's most probable labelling. Ties go to state 0."""
-        steps, best = _steps(bounds), self.potentials(features)
-        came_from = np.zeros(best.shape, np.intp)
-        for at in steps:
-            paths = best[at - 1, :, None] + self.transitions
-            came_from[at] = paths.argmax(axis=1)
-            best[at] += paths.max(axis=1)
-        states = best.argmax(axis=1)
-        for at in reversed(steps):
-            states[at - 1] = came_from[at, states[at]]
-        return states
+        potentials, lasts = self.potentials(features), bounds[1:] - 1
+        best = potentials + _messages(potentials, self.transitions, bounds, np.maximum)
+        given_next = (best[:, :, None] + self.transitions).argmax(axis=1)
+        given_next[lasts] = best[lasts].argmax(axis=1, keepdims=True)
+        return _trace_back(given_next)
 
     def potentials(self, features: np.ndarray) -> np.ndarray:
         """Each item's own log-potential of either state."""
@@ -98,21 +96,58 @@ def _steps(bounds: np.ndarray) -> list[np.ndarray]:
     return [order[items] for step, items in runs(place[order]) if step]
 
 
+def _messages(
+    potentials: np.ndarray, transitions: np.ndarray, bounds: np.ndarray, join: np.ufunc
+) -> np.ndarray:
+    """For each item and state, the scores of all paths that lead up to it, reduced by ``join``."""
+
+    def advance(arriving: np.ndarray, at: np.ndarray) -> np.ndarray:
+        scores = arriving + potentials[at]
+        return join(scores[..., :1] + transitions[0], scores[..., 1:] + transitions[1])
+
+    place, messages = places(bounds), np.zeros_like(potentials)
+    width = max(math.isqrt(place.max(initial=0)), SHORTEST_SEGMENT)
+    starts = np.flatnonzero(place % width == 0)
+    resumed = starts[place[starts] > 0]
+
+    # Crossing a segment from either state tells what it makes of any message that enters it.
+    crossing = np.where(np.eye(2), 0, -np.inf)[:, None]
+    for back in range(width, 0, -1):
+        crossing = advance(crossing, resumed - back)
+    for segments in _steps(np.searchsorted(starts, bounds)):
+        at = starts[segments]
+        entering, crossed = messages[at - width], crossing[:, np.searchsorted(resumed, at)]
+        messages[at] = join(entering[:, :1] + crossed[0], entering[:, 1:] + crossed[1])
+
+    for at in _steps(np.append(starts, len(place))):
+        messages[at] = advance(messages[at - 1], at - 1)
+    return messages
+
+
+def _trace_back(given_next: np.ndarray) -> np.ndarray:
+    """All states, from each item's best state for either state of the item after it.
+
+    An item is settled whatever follows, or else it copies or flips the next one. Its state is thus
+    that of the next settled item, flipped once for each flip on the way there.
+    """
+    settled = np.flatnonzero(given_next[:, 0] == given_next[:, 1])
+    next_settled = np.repeat(settled, np.diff(settled, prepend=-1))
+    ones_before = bounds_of(given_next[:, 0])
+    return (ones_before[next_settled + 1] - ones_before[:-1]) % 2
+
+
 def _forward_backward(
     potentials: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
 ) -> Posterior:
-    steps, forward, backward = _steps(bounds), potentials.copy(), np.zeros_like(potentials)
-    for at in steps:
-        last = forward[at - 1]
-        forward[at] += np.logaddexp(last[:, :1] + transitions[0], last[:, 1:] + transitions[1])
+    forward = potentials + _messages(potentials, transitions, bounds, np.logaddexp)
+    mirrored = len(potentials) - bounds[::-1]
+    backward = _messages(potentials[::-1], transitions.T, mirrored, np.logaddexp)[::-1]
     log_partitions = np.logaddexp(*forward[bounds[1:] - 1].T)
     forward -= np.repeat(log_partitions, np.diff(bounds))[:, None]
 
-    expected = np.zeros((2, 2))
-    for at in reversed(steps):
-        onward = transitions + (potentials[at] + backward[at])[:, None, :]
-        backward[at - 1] = np.logaddexp(onward[..., 0], onward[..., 1])
-        expected += np.exp(forward[at - 1, :, None] + onward).sum(axis=0)
+    at = np.flatnonzero(places(bounds))
+    before, onward = forward[at - 1].T.copy(), (potentials + backward)[at].T.copy()
+    expected = np.exp(before[:, None] + transitions[..., None] + onward).sum(axis=2)
     return Posterior(log_partitions.sum(), np.exp(np.minimum(forward + backward, 0)), expected)
 
 

@@ -32,6 +32,33 @@ def test_marginals_and_best_paths_are_exact(lengths, seed):
         assert best[start:end].tolist() == paths[chances.argmax()].tolist()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_segments_give_the_results_of_whole_chains(monkeypatch, seed):
+    draw, bounds = np.random.default_rng(seed), bounds_of([1, 19, 20, 21, 401, 40, 1, 41])
+    model = ChainModel(draw.normal(size=3), 2 * draw.normal(size=(2, 2)))
+    features = draw.normal(size=(bounds[-1], 3))
+    marginals, best = model.marginals(features, bounds), model.viterbi(features, bounds)
+    monkeypatch.setattr(crf, "SHORTEST_SEGMENT", bounds[-1])
+    assert np.allclose(marginals, model.marginals(features, bounds))
+    assert np.array_equal(best, model.viterbi(features, bounds))
+
+
+def test_the_last_item_sways_a_very_long_chain_in_few_steps(monkeypatch):
+    steps, taken = crf._steps, []
+
+    def counted_steps(bounds):
+        taken.extend(found := steps(bounds))
+        return found
+
+    monkeypatch.setattr(crf, "_steps", counted_steps)
+    features, bounds = np.zeros((250_000, 1)), np.array([0, 250_000])
+    features[-1] = np.log(3)
+    never_changing = ChainModel(np.ones(1), 50 * (np.eye(2) - 1))
+    assert np.allclose(never_changing.marginals(features, bounds), 0.75)
+    assert never_changing.viterbi(features, bounds).all()
+    assert len(taken) < 5_000
+
+
 def test_a_fit_recovers_the_model_that_drew_partly_hidden_labels():
     draw = np.random.default_rng(0)
     true = ChainModel(np.array([1.5, -1.0]), np.array([[0.0, -1.0], [-1.0, 0.0]]))
