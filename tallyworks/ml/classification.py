@@ -38,12 +38,14 @@ def random_forest(
     """A random forest that tries the square root of the features at each split.
 
     A leaf holds at least ``min_leaf_share`` of the rows, so a tree doesn't grow with the table.
+    Rows remember their place in each tree, so the trees aren't sent to every task at every level.
     """
     return lambda n_rows: RandomForestClassifier(
         numTrees=trees,
         maxDepth=depth,
         minWeightFractionPerNode=min_leaf_share,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     )
 
