@@ -29,14 +29,18 @@ def replace_time_range(table: StoredTable, rows: DataFrame, time: str, span: Tim
 def upsert_rows(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], touched: Collection[str] | None = None
 ) -> None:
-    """Insert rows, replacing stored ones with the same keys. The keys decide the partition.
+    """Insert rows, replacing stored ones with the same keys.
 
-    A caller that knows the ``touched`` partitions saves a pass over the rows.
+    The keys identify a row and decide its partition. If the caller knows the ``touched``
+    partitions, ``rows`` is computed only once.
     """
     touched = table.partitions_of(rows) if touched is None else touched
     stored = table.read(touched, if_absent=rows.schema)
-    others = equi_join(stored, rows.select(*keys), keys, "left_anti", null_safe=True)
-    table.replace(others.unionByName(rows), touched)
+    # The union refuses other columns than the stored ones, and lists them in the stored order.
+    whole = F.struct(*stored.unionByName(rows).columns)
+    old, new = stored.select(*keys, whole.alias("_old")), rows.select(*keys, whole.alias("_new"))
+    both = equi_join(old, new, keys, "full", null_safe=True)
+    table.replace(both.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*"), touched)
 
 
 @dataclass(frozen=True)

@@ -199,3 +199,12 @@ def test_depth_is_a_mean_over_rollup_rows_relative_to_the_largest(table, store):
     depth = store.panels(FeedSelection(["pets"], ["18-25"], span)).where("panel = 'depth'")
     assert_rows(depth.drop("panel", "dt"), [("show", 20.0, 1.0), ("click", 5.0, 0.25)])
     assert store.panels(FeedSelection([], ["18-25"], span)).isEmpty()
+
+
+def test_an_upsert_computes_its_rows_once(spark, tmp_path, saved_plans):
+    stored = StoredTable(spark, f"{tmp_path}/totals")
+    stored.replace(spark.range(2).selectExpr("id", "'old' AS note"))
+    rows = spark.range(1, 3).selectExpr("if(id = 1, null, 'new') AS note", "id")
+    upsert_rows(stored, rows, ["id"])
+    assert saved_plans[-1].count("Range (1, 3") == 1
+    assert_rows(stored.read(), [(0, "old"), (1, None), (2, "new")])
