@@ -5,8 +5,9 @@ matched: they have the same order, the same smoothing and one vocabulary, the ta
 background's counts are scaled down to the target's size. A document whose tokens lose less under
 the target model than under the background resembles the target.
 
-The vocabulary has a fixed largest size and goes to every task. The n-gram counts grow with the
-corpus, so they stay spread over the cluster, and each block of documents fetches those it needs.
+The vocabulary and the n-gram counts grow with the corpus, so both stay spread over the cluster.
+Each chunk of texts lists its distinct words and joins them to the vocabulary, so a word is looked
+up once for a chunk however common it is. Each block of documents then fetches the counts it needs.
 """
 
 from __future__ import annotations
@@ -18,17 +19,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import from_binary, owners, run_bounds, sums, to_binary
+from tallyworks.llm.arrays import from_binary, mix, owners, run_bounds, to_binary
 from tallyworks.llm.census import Tally, census
 from tallyworks.llm.corpus import id_and_text
 from tallyworks.llm.texts import Texts, chunked
-from tallyworks.workspace import save_table
+from tallyworks.operators.ordered import number_rows
+from tallyworks.workspace import save_table, scratch_folder
 
 BOUNDARY, UNKNOWN_WORD, FIRST_WORD = 0, 1, 2
 ORDER_SHIFT = 56
+LOOKUP_BYTES = 4 << 20
+ENTRY_TYPE = np.dtype("<i4")
 
 # About how often a block of documents uses each of its n-grams, over all orders.
 GRAM_USES = 4
@@ -37,6 +42,10 @@ GRAM_USES = 4
 BACKOFF_COUNT = 10.0
 BACKOFF_SHARE = 0.5
 
+LISTED = """
+    doc_id bigint, in_target boolean, chunk bigint, entries binary, words array<bigint>,
+    target_uses array<bigint>
+"""
 ENCODED = "doc_id bigint, in_target boolean, n_tokens bigint, tokens binary"
 SCORED = """
     doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double
@@ -55,92 +64,110 @@ class NgramShape(NamedTuple):
         return np.min_scalar_type(self.n_symbols - 1)
 
     def grams(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order from 0 up, a number for the n-gram that ends at each token."""
-        packed = np.zeros(len(tokens), np.int64)
-        for order in range(self.order + 1):
-            yield packed | order << ORDER_SHIFT
+        """For each order from 0 up, a number for the n-gram that ends at each token.
+
+        Its digits are the n-gram's tokens where those fit, and otherwise it is a 64-bit hash.
+        """
+        packed = np.zeros(len(tokens), np.uint64)
+        yield packed.view(np.int64)
+        for order in range(1, self.order + 1):
             context = np.roll(packed, 1)
             context[bounds[:-1]] = BOUNDARY
-            packed = context * self.n_symbols + tokens
+            if self.n_symbols**order <= 1 << ORDER_SHIFT:
+                packed = context * self.n_symbols + tokens
+            else:
+                packed = mix(mix(mix(context) + order) + tokens)
+            yield (packed ^ np.uint64(order) << ORDER_SHIFT).view(np.int64)
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    is_target: Column,
-    order: int = 2,
-    max_words: int = 65_534,
-    min_count: int = 2,
+    docs: DataFrame, is_target: Column, order: int = 2, *, min_count: int = 2
 ) -> DataFrame:
     """``doc_id, in_target, n_tokens, target_loss, background_loss, score`` of every row.
 
     Losses are in bits per token. ``score`` is the first less the second, so lower is nearer to the
-    target. Tokens are words with A to Z lower-cased, and an end mark. The vocabulary has the words
-    that the target uses at least ``min_count`` times, up to the ``max_words`` most frequent and
-    without any tied across that limit; all others are one unknown word. A document's own n-grams
-    are left out of the counts that score it, so being in the target is no advantage. Those of its
-    copies do count, so it is best to deduplicate first.
+    target. Tokens are words with A to Z lower-cased, and an end mark. The vocabulary has every word
+    that the target uses at least ``min_count`` times; all others are one unknown word. A document's
+    own n-grams are left out of the counts that score it, so being in the target is no advantage.
+    Those of its copies do count, so it is best to deduplicate first.
 
     A null text is empty and has just the end mark. Where ``is_target`` is null it is false, and
     without any target text every score is 0. Rows are scored whether their ids are repeated or
     null. An empty table gives no rows.
     """
-    if order < 1 or (max_words + FIRST_WORD) ** order > 1 << ORDER_SHIFT:
-        raise ValueError(f"order {order} is not possible with a vocabulary of {max_words} words")
+    if order < 1:
+        raise ValueError(f"order {order} is not possible; it must be at least 1")
     rows = id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(rows.where("in_target").select("text"), max_words, min_count)
-    shape = NgramShape(order, len(vocabulary) + FIRST_WORD)
+    with scratch_folder(docs.sparkSession) as scratch:
+        listed = save_table(rows.mapInArrow(partial(_list_words, LOOKUP_BYTES), LISTED), scratch)
+        vocabulary = save_table(_vocabulary(listed, min_count), scratch)
+        shape = NgramShape(order, vocabulary.count() + FIRST_WORD)
+        encoded = _look_up(shape, listed, vocabulary)
+        numbered = save_table(encoded.withColumn("row_no", F.monotonically_increasing_id()))
 
-    encoded = rows.mapInArrow(partial(_encode, shape, vocabulary), ENCODED)
-    numbered = save_table(encoded.withColumn("row_no", F.monotonically_increasing_id()))
     (n_tokens,) = numbered.agg(F.sum("n_tokens")).first()
     count, score = partial(_distinct_grams, shape), partial(_score, shape)
     scored = census(numbered, "row_no", order * (n_tokens or 0) // GRAM_USES, count, score, SCORED)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> np.ndarray:
-    """The hashes of the vocabulary's words, sorted."""
-    by_chunk = target.mapInArrow(_count_words, "word bigint, n bigint")
-    counts = by_chunk.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    top = counts.orderBy(F.desc("n")).limit(max_words + 1).toArrow()
-    words, n = top["word"].to_numpy(), top["n"].to_numpy()
-    return np.sort(words[n > n.min()] if len(words) > max_words else words)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = [Texts(pc.ascii_lower(chunk["text"])).word_hashes for chunk in chunked([batch])]
-        words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": words, "n": counts})
-
-
-def _encode(
-    shape: NgramShape, vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches):
+def _list_words(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as entries of a list of word hashes, which the first row of its chunk holds."""
+    first_chunk = TaskContext.get().partitionId() << 32
+    for chunk, batch in enumerate(chunked(batches, size=chunk_bytes), first_chunk):
         texts = Texts(pc.ascii_lower(batch["text"]))
-        found = pc.index_in(texts.word_hashes.view(np.int64), pa.array(vocabulary))
-        words = pc.add(found, FIRST_WORD).fill_null(UNKNOWN_WORD).to_numpy()
-        tokens = np.insert(words.astype(shape.token_type), texts.words_of_texts[1:], BOUNDARY)
-        bounds = texts.words_of_texts + np.arange(len(texts) + 1)
+        listed = pa.array(texts.word_hashes.view(np.int64)).dictionary_encode()
+        words, entries = listed.dictionary, listed.indices.to_numpy().astype(ENTRY_TYPE)
+        in_target = batch["in_target"].to_numpy(zero_copy_only=False)[owners(texts.words_of_texts)]
+        target_uses = np.bincount(entries[in_target], minlength=len(words))
+        all_in_first_row = pa.array([0] + [len(words)] * len(batch), pa.int32())
         yield (
             batch.drop_columns("text")
-            .append_column("n_tokens", pa.array(np.diff(bounds)))
-            .append_column("tokens", to_binary(tokens, bounds))
+            .append_column("chunk", pa.repeat(chunk, len(batch)))
+            .append_column("entries", to_binary(entries, texts.words_of_texts))
+            .append_column("words", pa.ListArray.from_arrays(all_in_first_row, words))
+            .append_column("target_uses", pa.ListArray.from_arrays(all_in_first_row, target_uses))
         )
 
 
+def _vocabulary(listed: DataFrame, min_count: int) -> DataFrame:
+    """``word, token``. Frequent words get the small tokens, which compress best."""
+    by_chunk = listed.select(F.inline(F.arrays_zip("words", "target_uses"))).toDF("word", "n")
+    counts = by_chunk.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    ranked = number_rows(counts.where(F.col("n") >= min_count), [], [F.desc("n"), "word"])
+    return ranked.select("word", (F.col("place") - 1 + FIRST_WORD).alias("token"))
+
+
+def _look_up(shape: NgramShape, listed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    asked = listed.select("chunk", F.posexplode("words").alias("entry", "word"))
+    known = asked.join(vocabulary, "word").select(F.col("chunk").alias("asker"), "entry", "token")
+    chunks = listed.select("doc_id", "in_target", "chunk", "entries").groupBy("chunk")
+    return chunks.cogroup(known.groupBy("asker")).applyInArrow(partial(_encode, shape), ENCODED)
+
+
+def _encode(shape: NgramShape, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    entries, words_of_texts = from_binary(chunk["entries"], ENTRY_TYPE)
+    by_entry = np.full(entries.max(initial=0) + 1, UNKNOWN_WORD, shape.token_type)
+    by_entry[known["entry"].to_numpy()] = known["token"].to_numpy()
+    tokens = np.insert(by_entry[entries], words_of_texts[1:], BOUNDARY)
+    bounds = words_of_texts + np.arange(len(chunk) + 1)
+    return (
+        chunk.select(["doc_id", "in_target"])
+        .append_column("n_tokens", pa.array(np.diff(bounds)))
+        .append_column("tokens", to_binary(tokens, bounds))
+    )
+
+
 def _distinct_grams(shape: NgramShape, block: pa.Table) -> Tally:
     """A block's sorted n-grams of all orders, and their counts in its target and in all of it."""
     tokens, bounds = from_binary(block["tokens"], shape.token_type)
     in_target = np.repeat(block["in_target"].to_numpy(), np.diff(bounds))
-    keys, counts = [], []
-    for grams in shape.grams(tokens, bounds):
-        flagged = np.sort(grams << 1 | in_target)
-        equal = run_bounds(flagged >> 1)
-        keys.append(flagged[equal[:-1]] >> 1)
-        counts.append([sums(flagged & 1, equal), np.diff(equal)])
-    return np.concatenate(keys), np.hstack(counts)
+    grams = np.vstack(list(shape.grams(tokens, bounds)))
+    keys, uses = np.unique(grams, return_counts=True)
+    target_keys, target_uses = np.unique(grams[:, in_target], return_counts=True)
+    counts = np.vstack([np.zeros_like(uses), uses])
+    counts[0, np.searchsorted(keys, target_keys)] = target_uses
+    return keys, counts
 
 
 def _score(shape: NgramShape, block: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries
+from tallyworks.llm import cross_entropy, queries
 from tallyworks.llm.cross_entropy import cross_entropy_difference
 from tallyworks.llm.queries_sql import NEAR_COPIES
 from tests.comparison import assert_rows, connect
@@ -14,10 +14,10 @@ from tests.llm.made_up import ODD_ROWS, junk, lower_words_of, prose
 END, UNKNOWN = " end", " unknown"
 
 
-def plain_scores(rows, is_target, order, max_words):
+def plain_scores(rows, is_target, order, min_count=2):
     """Each document under two models that are counted, in dictionaries, from all the others."""
     uses = Counter(word for n, text in rows if is_target(n) for word in lower_words_of(text))
-    too_rare = max([1, *sorted(uses.values(), reverse=True)[max_words:]])
+    too_rare = min_count - 1
     positions = []
     for _, text in rows:
         words = [word if uses[word] > too_rare else UNKNOWN for word in lower_words_of(text)]
@@ -48,16 +48,34 @@ def plain_scores(rows, is_target, order, max_words):
         yield doc_id, doc in target, len(positions[doc]), *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize(("order", "max_words"), [(1, 500), (2, 30), (3, 65_534)])
-def test_scores_equal_those_of_plain_models(documents, order, max_words):
+@pytest.mark.parametrize(
+    ("order", "min_count"), [(1, 2), (2, 2), (2, 1), (2, 5), (3, 2), (4, 2), (9, 2)]
+)
+def test_scores_equal_those_of_plain_models(documents, order, min_count):
     rows = [(n, junk(n) if n % 5 == 1 else prose(n)) for n in range(40)]
-    found = cross_entropy_difference(documents(rows), F.col("doc_id") % 5 > 2, order, max_words)
-    assert_rows(found, plain_scores(rows, lambda n: n % 5 > 2, order, max_words), 1e-7)
+    is_target = F.col("doc_id") % 5 > 2
+    found = cross_entropy_difference(documents(rows), is_target, order, min_count=min_count)
+    assert_rows(found, plain_scores(rows, lambda n: n % 5 > 2, order, min_count), 1e-7)
+
+
+def test_a_large_vocabulary_keeps_every_word(documents, either_size):
+    # Made-up words: the target uses 70,000 of them twice, more than 16 bits can tell apart.
+    spans = [range(70_000), range(70_500), range(0, 80_000, 7), range(69_900, 70_100)]
+    rows = [(n, " ".join(f"w{word}" for word in span)) for n, span in enumerate(spans)]
+    found = cross_entropy_difference(documents(rows), F.col("doc_id") < 2)
+    assert_rows(found, plain_scores(rows, lambda n: n < 2, 2), 1e-7)
+
+
+def test_words_are_counted_across_chunks(documents, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "LOOKUP_BYTES", 1)
+    rows = [*((n, prose(n)) for n in range(12)), (12, " "), (13, "unseen"), (14, None)]
+    found = cross_entropy_difference(documents(rows), F.col("doc_id") < 8)
+    assert_rows(found, plain_scores(rows, lambda n: n < 8, 2), 1e-7)
 
 
 def test_odd_rows(odd_documents):
     found = cross_entropy_difference(odd_documents, F.col("doc_id") < 110)
-    expected = plain_scores(ODD_ROWS, lambda n: n is not None and n < 110, 2, 65_534)
+    expected = plain_scores(ODD_ROWS, lambda n: n is not None and n < 110, 2)
     assert_rows(found, expected, 1e-7)
 
 
@@ -65,8 +83,8 @@ def test_an_empty_table_an_empty_target_and_an_impossible_order(documents):
     assert cross_entropy_difference(documents([]), F.lit(True)).isEmpty()
     alone = cross_entropy_difference(documents([(1, "a b")]), F.lit(False))
     assert_rows(alone, [(1, False, 3, 1.0, 1.0, 0.0)])
-    with pytest.raises(ValueError, match="order 4"):
-        cross_entropy_difference(documents([]), F.lit(True), order=4)
+    with pytest.raises(ValueError, match="order 0"):
+        cross_entropy_difference(documents([]), F.lit(True), order=0)
 
 
 def test_documents_labelled_bad_are_further_from_the_target(spark, small_dir, either_size):
