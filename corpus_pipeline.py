@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to the token ids of packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its
 result is written as Parquet and read again as the next stage's ``docs``.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.llm import exact_dedup, mixing, near_dedup, quality_classifier
 from tallyworks.llm.corpus import load_corpus_table
-from tallyworks.llm.queries import SOURCE_WEIGHTS, packing_layout, quality_model
+from tallyworks.llm.queries import SOURCE_WEIGHTS, packed_ids, quality_model
 from tallyworks.workspace import save_table
 
 
@@ -54,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in sequences of 1,024 tokens.
 
+    Each piece has its token ``ids``, and a sequence's pieces are stored together, by ``offset``.
     An empty text is a piece that holds just the end id. Rows without an id are placed too.
     """
-    return packing_layout(docs)
+    return packed_ids(docs)
 
 
 STAGES = [

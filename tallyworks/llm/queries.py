@@ -86,6 +86,16 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def packed_ids(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`packing_layout` with their ``ids``, each sequence's together, in order."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    placed = packing.pack_pieces(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token ids, and describe each as it is read back."""
     folder = run_folder(spark, "tokens")

@@ -1,17 +1,21 @@
 from collections import Counter
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyworks.llm.corpus import load_corpus_table
+from tallyworks.llm.queries import PACKING_TOKENIZER, packing_layout
 from tallyworks.workspace import save_table
 from tests.comparison import assert_rows
 from tests.llm import test_exact_dedup, test_near_dedup
-from tests.llm.made_up import words_of
+from tests.llm.made_up import prose, words_of
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_packing import assert_gapless
+from tests.llm.test_tokens import library_ids
 
 
 def run_stages(spark, docs, data_dir):
@@ -49,6 +53,23 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, tiny_dir):
     assert_rows(corpus_pipeline.run(spark, tiny_dir), packed)
 
 
+def test_the_last_stage_stores_the_ids_of_whole_sequences(spark, tiny_dir, documents):
+    texts = {n: prose(n, 40 * n) for n in range(15)}
+    docs = documents(texts.items())
+    packed = save_table(corpus_pipeline.pack_sequences(spark, docs, tiny_dir))
+    rows = packed.collect()
+
+    found = {n: [] for n in texts}
+    for row in sorted(rows, key=lambda row: row.piece):
+        found[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert found == {n: library_ids(PACKING_TOKENIZER, text) for n, text in texts.items()}
+
+    runs = [[row.offset for row in run] for _, run in groupby(rows, lambda row: row.sequence_id)]
+    assert len(runs) == len({row.sequence_id for row in rows})
+    assert all(offsets == sorted(offsets) for offsets in runs)
+    assert_rows(packed.drop("ids"), packing_layout(docs).collect())
+
+
 @pytest.mark.parametrize("has_rows", [True, False], ids=["odd_rows", "no_rows"])
 def test_odd_tables_pass_through_all_stages(spark, tiny_dir, odd_documents, has_rows):
     docs = odd_documents.withColumn("source", F.lit(None).cast("string")).where(F.lit(has_rows))
